@@ -5,3 +5,33 @@ folder below ``spark.checkpoint.dir``, so it can be tried on any dataset without
 anything; scheduled work calls :mod:`skillsift.jobs` or :mod:`skillsift.streaming` with its own
 paths instead.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = (
+    "build",
+    "collection",
+    "quality",
+    "maintenance",
+    "search",
+    "skills",
+    "market",
+    "discovery",
+    "live",
+    "steps",
+)
+
+
+def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every plan by name, area by area."""
+    modules = (importlib.import_module(f"{__name__}.{area}") for area in AREAS)
+    return {
+        name: plan
+        for module in modules
+        for name, plan in inspect.getmembers(module, inspect.isfunction)
+        if plan.__module__ == module.__name__ and not name.startswith("_")
+    }

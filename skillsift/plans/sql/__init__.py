@@ -16,19 +16,22 @@ def defined_plans() -> list[str]:
 
 
 def definition(plan: str) -> str:
-    """A plan's statement, preceded by the views that it needs."""
+    """A plan's statement, ready to run."""
+    return with_views((_FOLDER / f"{plan}.sql").read_text(encoding="utf-8"))
+
+
+def with_views(statement: str) -> str:
+    """A statement preceded by the views that it needs."""
     views, needed = _statements(_FOLDER / "views"), {}
 
-    def add_views_of(statement: str) -> None:
-        for name in re.findall(r"(?:FROM|JOIN)\s+(\w+)", statement):
-            if name in views and name not in needed:
-                add_views_of(views[name])
-                needed[name] = views[name]
+    def add(name: str, sql: str) -> None:
+        for used in re.findall(r"(?:FROM|JOIN)\s+(\w+)", sql):
+            if used in views and used not in needed:
+                add(used, views[used])
+        needed[name] = f"{name} AS (\n{sql})"
 
-    statement = (_FOLDER / f"{plan}.sql").read_text(encoding="utf-8")
-    add_views_of(statement)
-    parts = ",\n".join(f"{name} AS (\n{sql})" for name, sql in {**needed, "result": statement}.items())
-    return f"WITH {parts}\nSELECT * FROM result"
+    add("result", statement)
+    return "WITH " + ",\n".join(needed.values()) + "\nSELECT * FROM result"
 
 
 def _statements(folder) -> dict[str, str]:

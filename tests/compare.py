@@ -5,6 +5,7 @@ import math
 import duckdb
 from pyspark.sql import DataFrame
 
+from skillsift.plans.sql import with_views
 from skillsift.sources.dataset import TABLES
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
@@ -18,6 +19,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement, which may use the views of the plan definitions."""
+    with connect(data_dir) as connection:
+        return connection.sql(with_views(statement)).fetchall()
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a DataFrame as tuples, in a fixed order."""
     return in_order(map(tuple, (frame.select(*columns) if columns else frame).collect()))
@@ -51,5 +58,5 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert frame.dtypes == list(zip(expected.columns, types)), (frame.dtypes, types)
+        assert frame.dtypes == list(zip(expected.columns, types))
         assert_same_rows(frame.collect(), expected.fetchall())
