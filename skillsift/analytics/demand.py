@@ -62,7 +62,8 @@ def top_skills_by_city(tagged: DataFrame, k: int = 5, country: str = COUNTRY) ->
 
 def monthly_demand(tagged: DataFrame) -> DataFrame:
     """Per month of publication and skill: its jobs, their share, and the month before."""
-    dated = tagged.select("skills", F.trunc("posted_date", "month").alias("posted_month")).dropna()
+    month = F.trunc("posted_date", "month").alias("posted_month")
+    dated = tagged.select("skills", month).dropna(subset="posted_month")
     months = Window.partitionBy("skill").orderBy("posted_month")
     follows_on = F.lag("posted_month").over(months) == F.add_months("posted_month", -1)
     return count_with_totals(dated, "posted_month").select(
@@ -100,14 +101,15 @@ def category_rollup(jobs: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     # Cleaned jobs are already partitioned by id, so this distinct adds no shuffle.
     pairs = taxonomy.with_category(taxonomy.explode(jobs))
     members = pairs.select("id", "workplace_type", F.inline(levels)).distinct()
-    kind = F.col("workplace_type")
-    counts = members.groupBy("grain", "skill_category", "skill").agg(
-        F.count("*").alias("n_jobs"),
-        *(F.count_if(kind == name).alias(f"n_{name.lower()}") for name in WORKPLACE_TYPES),
-        F.count_if(kind.isNull() | ~kind.isin(*WORKPLACE_TYPES)).alias("n_other"),
+    # A member that is not a job keeps the overall row there when no job has a skill.
+    overall = jobs.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("grain"))
+    kind = F.coalesce("workplace_type", F.lit("")).alias("kind")
+    counted = members.select("*", kind).unionByName(overall, allowMissingColumns=True)
+    return counted.groupBy("grain", "skill_category", "skill").agg(
+        F.count("kind").alias("n_jobs"),
+        *(F.count_if(F.col("kind") == name).alias(f"n_{name.lower()}") for name in WORKPLACE_TYPES),
+        F.count_if(~F.col("kind").isin(*WORKPLACE_TYPES)).alias("n_other"),
     )
-    always = jobs.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("grain"))
-    return counts.join(always, "grain", "full").fillna(0)
 
 
 def _share() -> Column:

@@ -32,8 +32,10 @@ def find_terms(text: Column, terms: Iterable[str], whole_words: bool = True) ->
     anything, wherever a term may start. The cost therefore follows the length of the text rather
     than the number of terms, and overlapping occurrences are all found.
     """
-    lowered = F.lower(F.concat(F.lit(" "), text) if whole_words else text)
-    before, after = (f"[^{WORD_CHARACTERS}]", f"(?![{WORD_CHARACTERS}])") if whole_words else ("", "")
+    lowered, before, after = F.lower(text), "", ""
+    if whole_words:
+        lowered = F.concat(F.lit(" "), lowered)
+        before, after = f"[^{WORD_CHARACTERS}]", f"(?![{WORD_CHARACTERS}])"
     sweeps = [
         F.regexp_extract_all(lowered, F.lit(f"{before}(?=({_merged_pattern(layer)}){after})"), 1)
         for layer in _layers(set(terms), whole_words)
@@ -75,5 +77,7 @@ def _merged_pattern(terms: list[str]) -> str:
         return re.escape(terms[0])
     shared = commonprefix(terms)
     endings = groupby((term[len(shared) :] for term in terms), key=lambda ending: ending[:1])
-    branches = "|".join(_merged_pattern(list(branch)) for _, branch in endings)
-    return f"{re.escape(shared)}(?:{branches})"
+    branches = {initial: _merged_pattern(list(branch)) for initial, branch in endings}
+    # Most places match no branch, and one look at the next character is cheaper than trying each.
+    guard = f"(?=[{re.escape(''.join(branches))}])" if len(branches) > 2 and all(branches) else ""
+    return f"{re.escape(shared)}{guard}(?:{'|'.join(branches.values())})"

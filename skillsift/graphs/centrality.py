@@ -12,7 +12,9 @@ DAMPING = 0.85
 
 _STEPS_PER_CYCLE = 8
 _MAX_CYCLES = 50
-_MAX_BROADCAST_NODES = 500_000
+
+# A node has at most one move to every other, so up to this size no hub can swamp a task.
+_MAX_UNSPLIT_NODES = 2_000_000
 
 
 def tool_centrality(jobs: DataFrame, tolerance: float = 1e-8) -> DataFrame:
@@ -22,7 +24,7 @@ def tool_centrality(jobs: DataFrame, tolerance: float = 1e-8) -> DataFrame:
 
 
 def page_rank(
-    pairs: DataFrame, tolerance: float, max_broadcast: int = _MAX_BROADCAST_NODES
+    pairs: DataFrame, tolerance: float, max_unsplit: int = _MAX_UNSPLIT_NODES
 ) -> DataFrame:
     """``name``, ``n_neighbours`` and ``rank`` in an undirected graph (``a``, ``b``, weight ``n``).
 
@@ -36,7 +38,7 @@ def page_rank(
     n_nodes = nodes.count()
     ranks = nodes.select("node", F.try_divide(F.lit(1.0), F.lit(n_nodes)).alias("r0"))
     if n_nodes:
-        ranks = _converge(ranks, _moves(arcs, nodes), nodes, n_nodes, tolerance, max_broadcast)
+        ranks = _converge(ranks, _moves(arcs, nodes), nodes, n_nodes, tolerance, max_unsplit)
     return nodes.join(ranks, "node").select("name", "n_neighbours", F.col("r0").alias("rank"))
 
 
@@ -54,7 +56,7 @@ def _converge(
     nodes: DataFrame,
     n_nodes: int,
     tolerance: float,
-    max_broadcast: int,
+    max_unsplit: int,
 ) -> DataFrame:
     jump = (1 - DAMPING) / n_nodes
     steps = range(1, _STEPS_PER_CYCLE + 1)
@@ -62,8 +64,8 @@ def _converge(
     for _ in range(_MAX_CYCLES):
         trail = ranks
         for step in steps:
-            # Stored ranks are shuffled for the join, which lets Spark split the moves of a hub.
-            trail = F.broadcast(trail) if n_nodes <= max_broadcast else materialise(trail)
+            # A step takes one shuffle. Storing the ranks adds one, and lets Spark split hubs.
+            trail = trail.hint("shuffle_hash") if n_nodes <= max_unsplit else materialise(trail)
             history = (F.expr(f"sum(IF(node = target, r{i}, 0)) AS r{i}") for i in range(step))
             arrived = (F.expr(f"sum(chance * r{step - 1})") + jump).alias(f"r{step}")
             trail = moves.join(trail, "node").groupBy("target").agg(*history, arrived)

@@ -48,7 +48,8 @@ def _optimise(links: DataFrame, min_gain: float) -> DataFrame:
         return members
 
     best, best_quality = members, -1.0
-    members = _move_tools(links, members, total, F.col("is_larger"))
+    to_stronger_tool = F.struct("volume", "option") > F.struct("strength", "tool")
+    members = _move_tools(links, members, total, to_stronger_tool)
     for cycle in count():
         for turn in (2 * cycle, 2 * cycle + 1):
             its_turn = F.xxhash64("tool", F.lit(turn)) % _WAITING_ODDS != 0
@@ -81,10 +82,9 @@ def _move_tools(links: DataFrame, members: DataFrame, total: float, may_move: Co
     strength, is_home = F.col("strength"), F.col("option") == F.col("community")
     others = F.col("volume") - F.when(is_home, strength).otherwise(0)
     gain = F.round(F.col("tie") - strength * others / total, 6)
-    is_larger = F.struct("volume", "option") > F.struct("strength", "tool")
-    allowed = options.withColumn("is_larger", is_larger).where(is_home | may_move)
-    choice = F.max(F.struct(gain, is_home, "option"))["option"]
-    return materialise(allowed.groupBy("tool", "strength").agg(choice.alias("community")))
+    outcome = F.when(may_move, F.col("option")).otherwise(F.col("community"))
+    choice = F.max_by(outcome, F.struct(gain, is_home, "option")).alias("community")
+    return materialise(options.groupBy("tool", "strength").agg(choice))
 
 
 def _community_ties(links: DataFrame, members: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ def collect_batches(
     warn_about_small_runs(fetches.run_progress(outcomes))
     ends = outcomes.where(F.col("outcome") == fetches.COMPLETE).select(*BATCH_KEY, "stop_page")
     needed = pages.join(ends, list(BATCH_KEY)).where(F.col("page") <= F.col("stop_page"))
-    chunks = needed.select(
+    # An empty last page must not open a further file.
+    chunks = needed.where((F.col("page") == 0) | (F.array_size("results") > 0)).select(
         *BATCH_KEY,
         F.floor(F.col("page") / pages_per_file).alias("piece_no"),
         F.col("page").alias("chunk_no"),

@@ -14,35 +14,35 @@ similarity is exact.
 
 import math
 from fractions import Fraction
-from itertools import combinations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillsift.functions.text import folded_set
 from skillsift.operators.ordering import top_per_group
-from skillsift.workspace import materialise
+from skillsift.workspace import materialise, spread
 
 MAX_EXACT_TOOLS = 12
 
 _BANDS = 16
 _BAND_LENGTHS = (3, 6, 12)
+_JOB = ("id", "company", "size")
 
 
 def similar_jobs(jobs: DataFrame, k: int = 5, threshold: float = 0.6) -> DataFrame:
     """Up to ``k`` rows per job: ``similar_id``, ``match_rank`` and ``similarity``."""
+    tools = F.sort_array(F.transform(folded_set("technical_tools"), lambda tool: F.xxhash64(tool)))
     listed = jobs.dropna(subset=["id", "company_name"]).select(
-        "id",
-        F.col("company_name").alias("company"),
-        F.explode(F.array(F.sort_array(folded_set("technical_tools")))).alias("tools"),
+        "id", F.xxhash64("company_name").alias("company"), tools.alias("tools")
     )
-    profiles = materialise(listed.withColumn("size", F.size("tools")).where("size > 0"))
+    profiles = materialise(spread(listed.withColumn("size", F.size("tools")), "id"))
     ratio = Fraction(str(threshold))
 
-    candidates = _short_list_matches(profiles, k, ratio).union(_long_list_matches(profiles, k, ratio))
+    found = _short_list_matches(profiles, k, ratio).union(_long_list_matches(profiles, k, ratio))
     pairs = (
-        candidates.where(F.col("similarity") >= threshold)
+        found.where(F.col("similarity") >= threshold)
+        .repartition("id")
         .groupBy("id", "similar_id")
         .agg(F.max("similarity").alias("similarity"))
     )
@@ -56,63 +56,58 @@ def _short_list_matches(profiles: DataFrame, k: int, ratio: Fraction) -> DataFra
     A pair may also meet under part of its overlap, and is then underrated. But if it fails to meet
     under the whole overlap, k better jobs did, so an underrated pair never reaches the top k.
     """
-    choices = [
-        {"size": size, "places": places}
+    masks = [
+        {"size": size, "mask": mask}
         for size in range(1, MAX_EXACT_TOOLS + 1)
-        for n_shared in range(math.ceil(ratio * size), size + 1)
-        for places in combinations(range(size), n_shared)
+        for mask in range(1, 1 << size)
+        if mask.bit_count() >= ratio * size
     ]
-    subsets = F.broadcast(profiles.sparkSession.createDataFrame(pa.Table.from_pylist(choices)))
-    overlap = F.transform("places", lambda place: F.col("tools")[place])
-    signed = (
-        profiles.join(subsets, "size")
-        .withColumns({"overlap": overlap, "n_shared": F.size("places")})
-        .select("id", "company", "size", "n_shared", *_wide_hash("overlap"))
+    subsets = F.broadcast(profiles.sparkSession.createDataFrame(pa.Table.from_pylist(masks)))
+    # Hashes skip nulls. Two of them give 96 bits, so that trillions of overlaps do not collide.
+    overlap = ", ".join(f"IF(mask & {1 << i} > 0, tools[{i}], NULL)" for i in range(MAX_EXACT_TOOLS))
+    signed = profiles.join(subsets, "size").selectExpr(
+        *_JOB, "bit_count(mask) AS n_shared", f"xxhash64({overlap}) AS x", f"hash({overlap}) AS y"
     )
-    met = _meet(signed, signed, k, F.col("size"))
+    met = _meet(signed, ["x", "y"], _shortlist(signed, ["x", "y"], "size", k))
     similarity = F.col("n_shared") / (F.col("size") + F.col("other_size") - F.col("n_shared"))
     return met.select("id", "similar_id", similarity.alias("similarity"))
 
 
 def _long_list_matches(profiles: DataFrame, k: int, ratio: Fraction) -> DataFrame:
-    is_long = F.col("size") > MAX_EXACT_TOOLS
     within_reach = profiles.where(F.col("size") >= math.ceil(ratio * (MAX_EXACT_TOOLS + 1)))
     minima = F.transform(
         F.sequence(F.lit(1), F.lit(max(_BAND_LENGTHS))),
         lambda row: F.array_min(F.transform("tools", lambda tool: F.xxhash64(tool, "band", row))),
     )
-    banded = (
+    signed = materialise(
         within_reach.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
         .withColumn("minima", minima)
         .withColumn("length", F.explode(F.lit(list(_BAND_LENGTHS))))
-        .select("id", "company", "size", F.xxhash64(F.slice("minima", 1, "length")).alias("hash"))
+        .select(*_JOB, F.xxhash64(F.slice("minima", 1, "length")).alias("x"))
+        .withColumn("is_long", F.col("size") > MAX_EXACT_TOOLS)
     )
-    # Long lists look among all others, shorter ones only among the long.
-    offering = banded.withColumn("check", is_long.cast("int"))
-    seeking = banded.withColumn("check", F.explode(F.sequence((~is_long).cast("int"), F.lit(1))))
-    met = _meet(seeking, offering, k, F.xxhash64("id", "hash")).select("id", "similar_id").distinct()
+    # Long lists get a shortlist of their own, where the many shorter ones cannot crowd them out.
+    met = _meet(signed, ["x"], _shortlist(signed, ["x", "is_long"], F.xxhash64("id", "x"), k))
+    pairs = met.where(F.greatest("size", "other_size") > MAX_EXACT_TOOLS).select("id", "similar_id")
 
     tools = within_reach.select("id", "tools")
-    both = met.join(tools, "id").join(tools.toDF("similar_id", "other_tools"), "similar_id")
-    n_shared = F.size(F.array_intersect("tools", "other_tools"))
-    similarity = n_shared / (F.size("tools") + F.size("other_tools") - n_shared)
+    both = pairs.distinct().join(tools, "id").join(tools.toDF("similar_id", "theirs"), "similar_id")
+    n_shared = F.size(F.array_intersect("tools", "theirs"))
+    similarity = n_shared / (F.size("tools") + F.size("theirs") - n_shared)
     return both.select("id", "similar_id", similarity.alias("similarity"))
 
 
-def _meet(seeking: DataFrame, offering: DataFrame, k: int, preference: Column) -> DataFrame:
-    """Pair each seeking row with the other companies' jobs on its signature's shortlist."""
-    signature, order = ["hash", "check"], [preference, "id"]
-    per_company = top_per_group(offering, [*signature, "company"], order, k, "_rank")
-    shortlist = top_per_group(per_company, signature, order, 2 * k, "_rank").select(
-        *signature,
-        F.col("id").alias("similar_id"),
-        F.col("company").alias("other_company"),
-        F.col("size").alias("other_size"),
-    )
-    met = seeking.join(materialise(shortlist), signature)
-    return met.where(F.col("company") != F.col("other_company"))
+def _shortlist(signed: DataFrame, keys: list[str], preference: Column | str, k: int) -> DataFrame:
+    per_company = top_per_group(signed, [*keys, "company"], [preference, "id"], k, "_rank")
+    return top_per_group(per_company, keys, [preference, "id"], 2 * k, "_rank")
 
 
-def _wide_hash(column: str) -> list[Column]:
-    """Two independent hashes, 96 bits in all, so that trillions of overlaps do not collide."""
-    return [F.xxhash64(column).alias("hash"), F.hash(column).alias("check")]
+def _meet(signed: DataFrame, signature: list[str], shortlist: DataFrame) -> DataFrame:
+    """Pair each job with the other companies' jobs on the shortlists of its signatures."""
+    listed = Window.partitionBy(*signature)
+    is_shared = F.min("company").over(listed) != F.max("company").over(listed)
+    offers = shortlist.withColumn("is_shared", is_shared).where("is_shared").select(*signature, *_JOB)
+    others = materialise(offers.toDF(*signature, "similar_id", "other_company", "other_size"))
+    # Spark sizes the signatures by the jobs that they come from, and might broadcast them.
+    met = signed.hint("merge").join(others, signature)
+    return met.where(F.col("company") != F.col("other_company"))

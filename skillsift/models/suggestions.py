@@ -1,5 +1,6 @@
 """Which skills an employer is likely to ask for next, judging by employers like it."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from skillsift.operators import cooccurrence
 from skillsift.operators.ordering import top_per_group
 from skillsift.operators.taxonomy import Taxonomy
-from skillsift.workspace import materialise
+from skillsift.workspace import materialise, spread
 
 # Every company is taken to have this skill. It leads to all others, by their plain popularity.
 _ANY_COMPANY = ""
@@ -33,14 +34,15 @@ def suggest_skills(jobs: DataFrame, taxonomy: Taxonomy, cutoff: date, k: int = 5
     together = cooccurrence.count_together(companies, voters)
     holders = cooccurrence.item_counts(together).toDF("voter", "n_holders")
     seen = cooccurrence.both_directions(together, "voter", "skill").join(holders, "voter")
-    votes = seen.select("voter", "skill", (F.col("n") / F.col("n_holders")).alias("vote"))
+    # A skill that a company already has rules itself out.
+    vote = F.when(F.col("voter") == F.col("skill"), -math.inf).otherwise(F.col("n") / F.col("n_holders"))
     unseen = taxonomy.terms.select(F.lit(_ANY_COMPANY), "skill", F.lit(0.0))
-
-    offers = companies.withColumn("voter", F.explode(voters)).join(votes.union(unseen), "voter")
-    scores = (
-        offers.where(~F.array_contains(voters, F.col("skill")))
-        .groupBy("company_name", "skill", F.array_contains("later", F.col("skill")).alias("hit"))
-        .agg(F.round(F.sum("vote"), 9).alias("score"))
-    )
-    best = top_per_group(scores, ["company_name"], [F.desc("score"), "skill"], k, "suggestion_rank")
-    return best.select("company_name", "suggestion_rank", "skill", "hit")
+    votes = materialise(seen.select("voter", "skill", vote.alias("vote")).union(unseen))
+
+    # Votes multiply the rows, so companies are spread out first and then scored where they lie.
+    voting = spread(companies, "company_name").withColumn("voter", F.explode(voters))
+    scores = voting.join(votes, "voter").groupBy("company_name", "skill").agg(F.sum("vote").alias("score"))
+    best_first = [F.round("score", 9).desc(), "skill"]
+    best = top_per_group(scores.where("score >= 0"), ["company_name"], best_first, k, "suggestion_rank")
+    hit = F.array_contains("later", F.col("skill")).alias("hit")
+    return best.join(companies, "company_name").select("company_name", "suggestion_rank", "skill", hit)

@@ -14,6 +14,7 @@ _BOTH_NAMES_RATE = 0.15
 
 # The log odds that a tool stands for a given skill, before its jobs are looked at.
 _PRIOR = -8.0
+_PRIOR_IF_STARTS_ALIKE = -3.0
 _PRIOR_IF_SPELLED_ALIKE = 2.0
 
 
@@ -24,7 +25,7 @@ def propose_synonyms(jobs: DataFrame, taxonomy: Taxonomy, min_confidence: float
     *replaces* the skill: it is listed in the roles that want the skill, by jobs that then lack the
     skill. ``n_expected`` is how many of the tool's jobs would have the skill going by their roles,
     and ``n_together`` how many do. ``confidence`` weighs that shortfall as a Poisson likelihood
-    ratio, starting from better odds if the two are spelled alike.
+    ratio, starting from better odds if the names resemble each other ('pyton', 'golang').
     """
     role = F.coalesce(fold("core_job_title"), F.lit("")).alias("role")
     tools = folded_set("technical_tools").alias("tools")
@@ -44,7 +45,12 @@ def propose_synonyms(jobs: DataFrame, taxonomy: Taxonomy, min_confidence: float
         .fillna({"n_together": 0})
     )
 
-    prior = F.when(F.col("distance").isNull(), _PRIOR).otherwise(_PRIOR_IF_SPELLED_ALIKE)
+    extends_skill = F.col("tool").startswith(F.col("skill")) & (F.length("skill") > 1)
+    prior = (
+        F.when(F.col("distance").isNotNull(), _PRIOR_IF_SPELLED_ALIKE)
+        .when(extends_skill, _PRIOR_IF_STARTS_ALIKE)
+        .otherwise(_PRIOR)
+    )
     log_odds = (
         prior
         + (1 - _BOTH_NAMES_RATE) * F.col("n_expected")

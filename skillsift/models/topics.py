@@ -6,8 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillsift.functions.text import words
-from skillsift.workspace import materialise
+from skillsift.workspace import materialise, spread
 
 MIX = "id STRING, topic_no INT, weight DOUBLE, topic_words STRING"
 
@@ -16,9 +15,10 @@ _WORDS_PER_TOPIC = 8
 _MAX_JOB_SHARE = 0.5
 _MIN_JOB_SHARE = 0.002
 
-# Online learning updates the topics this often, from mini-batches that add up to this many passes.
+# Online learning updates the topics this often. Its mini-batches add up to one pass over the jobs,
+# or to several where that would make them too small.
 _UPDATES = 20
-_PASSES = 3
+_MIN_MINI_BATCH = 1000
 
 
 def description_topics(jobs: DataFrame, n_topics: int = 8, seed: int = 1) -> DataFrame:
@@ -26,15 +26,16 @@ def description_topics(jobs: DataFrame, n_topics: int = 8, seed: int = 1) -> Dat
 
     A job's weights sum to 1. A description without any word of the vocabulary has no rows.
     """
-    texts = materialise(jobs.select("id", words("description").alias("words")))
-    vocabulary = _vocabulary(texts)
+    words = F.regexp_extract_all(F.lower("description"), F.lit(r"\p{L}{3,}"), 0)
+    texts = materialise(spread(jobs.select("id", F.coalesce(words, F.array()).alias("words")), "id"))
+    n_jobs = texts.count()
+    vocabulary = _vocabulary(texts, n_jobs)
     if not vocabulary:
         return jobs.sparkSession.createDataFrame([], MIX)
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     documents = encoder.transform(texts)
-    lda = LDA(
-        k=n_topics, maxIter=_UPDATES, subsamplingRate=_PASSES / _UPDATES, learningOffset=1.0, seed=seed
-    )
+    rate = min(1.0, max(1 / _UPDATES, _MIN_MINI_BATCH / n_jobs))
+    lda = LDA(k=n_topics, maxIter=_UPDATES, subsamplingRate=rate, learningOffset=1.0, seed=seed)
     model = lda.fit(documents)
 
     strongest = (-model.topicsMatrix().toArray()).argsort(axis=0)[:_WORDS_PER_TOPIC]
@@ -44,9 +45,8 @@ def description_topics(jobs: DataFrame, n_topics: int = 8, seed: int = 1) -> Dat
     return mixes.withColumn("topic_words", names[F.col("topic_no")])
 
 
-def _vocabulary(texts: DataFrame) -> list[str]:
-    """The commonest words that are neither function words, numbers, boilerplate nor one-offs."""
-    n_jobs = texts.count()
+def _vocabulary(texts: DataFrame, n_jobs: int) -> list[str]:
+    """The commonest words that are neither function words, boilerplate nor one-offs."""
     counts = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
     telling = counts.where(
         F.col("count").between(max(2, _MIN_JOB_SHARE * n_jobs), _MAX_JOB_SHARE * n_jobs)
@@ -54,4 +54,4 @@ def _vocabulary(texts: DataFrame) -> list[str]:
     languages = ("english", "dutch")
     stop_words = {word for name in languages for word in StopWordsRemover.loadDefaultStopWords(name)}
     common = telling.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)
-    return [row.word for row in common if row.word not in stop_words and not row.word.isdigit()]
+    return [row.word for row in common if row.word not in stop_words]

@@ -58,7 +58,7 @@ class TermMatcher:
         if self._whole_words:
             offered = F.regexp_extract_all(lowered, F.lit(_WORD_OR_SIGN), 0)
             needed = _longest(F.regexp_extract_all(term, F.lit(_WORD_OR_SIGN), 0))
-            confirmed = (term == F.col("_anchor")) | contains_word(lowered, term)
+            confirmed = term.rlike(rf"^[{WORD_CHARACTERS}]+\z") | contains_word(lowered, term)
         else:
             offered = _short_substrings(lowered)
             needed = F.substring(term, 1, _GRAM_LENGTH)

@@ -9,6 +9,11 @@ from pyspark.sql.window import WindowSpec
 from skillsift.operators.joins import join_on
 from skillsift.workspace import materialise
 
+# The session setting for the most rows of one group that a single task should put in order.
+MAX_GROUP_ROWS = "spark.skillsift.maxGroupRows"
+_DEFAULT_MAX_GROUP_ROWS = 200_000
+_SAMPLES_PER_LARGE_GROUP = 200
+
 _SLICE = "_slice"
 _PLACE = "_place"
 
@@ -30,67 +35,97 @@ def top_per_group(
 class SlicedWindow:
     """An ordered window whose groups may be too large for one task.
 
-    An ordinary window sends a whole group to one task. Here :meth:`slice` cuts the sorted rows
-    into ranges of about equal size, wherever the cuts fall. Each function then runs within the
-    slices, and a group that crosses a cut is corrected from one summary row per slice.
+    An ordinary window sends a whole group to one task. Here :meth:`slice` finds the large groups
+    and cuts their sorted rows into ranges of about equal size, wherever the cuts fall. Each
+    function then runs within the slices, and a group that crosses a cut is corrected from one
+    summary row per slice. Without large groups, what remains is an ordinary window.
     """
 
     def __init__(self, keys: Sequence[str], order: Sequence[Column | str]):
         self._keys = list(keys)
-        self._sort = [*keys, *order]
-        self._in_slice = Window.partitionBy(_SLICE, *keys).orderBy(_PLACE)
-        self._over_slices = Window.partitionBy(*keys).orderBy(_SLICE)
+        self._order = list(order)
 
     def slice(self, rows: DataFrame) -> DataFrame:
-        """Prepare rows for the other methods. The cuts are sampled, so they are stored."""
-        ranged = rows.repartitionByRange(*self._sort).sortWithinPartitions(*self._sort)
+        """Store rows in the form that the other methods take.
+
+        Sampling decides which groups are cut and where, but it has no bearing on any result.
+        """
+        stored = materialise(rows)
+        grouped = stored.withColumn("_group", F.xxhash64(F.lit(0), *self._keys))
+        limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
+        fraction = min(1.0, _SAMPLES_PER_LARGE_GROUP / limit)
+        sizes = grouped.select("_group").sample(fraction, seed=0).groupBy("_group").count()
+        large = sizes.where(F.col("count") > limit * fraction)
+        if large.isEmpty():
+            return stored
+
+        large, sort = materialise(large), [*self._keys, *self._order]
+        ranges = grouped.join(large, "_group", "left_semi").repartitionByRange(*sort)
         places = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
-        return materialise(ranged.withColumns(places))
+        cut = materialise(ranges.sortWithinPartitions(*sort).withColumns(places))
+        whole = grouped.join(large, "_group", "left_anti")
+        return cut.unionByName(whole, allowMissingColumns=True).drop("_group")
 
     def position(self, sliced: DataFrame, name: str) -> DataFrame:
         """Add each row's place in its group, counted from 0."""
         return self.total_before(sliced, F.lit(1), name)
 
-    def total_before(
-        self, sliced: DataFrame, weight: Column, name: str, group_total: str | None = None
-    ) -> DataFrame:
-        """Add the sum of ``weight`` over the group's earlier rows, and optionally over all."""
-
-        def sums(value: Column, window: WindowSpec) -> Column:
-            earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-            whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            before = F.coalesce(F.sum(value).over(earlier), F.lit(0))
-            return F.struct(before.alias("before"), F.sum(value).over(whole).alias("total"))
-
-        local = sliced.withColumn("_local", sums(weight, self._in_slice))
-        rows = self._with_carry(local, F.sum(weight), lambda total: sums(total, self._over_slices))
-        added = {name: F.col("_local.before") + F.coalesce("_carry.before", F.lit(0))}
-        if group_total:
-            added[group_total] = F.coalesce("_carry.total", "_local.total")
-        return rows.withColumns(added).drop("_local", "_carry")
+    def total_before(self, sliced: DataFrame, weight: Column, name: str) -> DataFrame:
+        """Add the sum of ``weight`` over the group's earlier rows."""
+        earlier = (Window.unboundedPreceding, -1)
+        rows = self._local_and_carry(
+            sliced,
+            local=lambda window: F.sum(weight).over(window.rowsBetween(*earlier)),
+            summary=F.sum(weight),
+            carry=lambda total, slices: F.sum(total).over(slices.rowsBetween(*earlier)),
+        )
+        total = F.coalesce("_local", F.lit(0)) + F.coalesce("_carry", F.lit(0))
+        return rows.withColumn(name, total).drop("_local", "_carry")
+
+    def total(self, sliced: DataFrame, weight: Column, name: str) -> DataFrame:
+        """Add the sum of ``weight`` over the whole group."""
+        whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+        rows = self._local_and_carry(
+            sliced,
+            local=lambda window: F.sum(weight).over(window.rowsBetween(*whole)),
+            summary=F.sum(weight),
+            carry=lambda total, slices: F.sum(total).over(slices.rowsBetween(*whole)),
+        )
+        return rows.withColumn(name, F.coalesce("_carry", "_local")).drop("_local", "_carry")
 
     def previous(self, sliced: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
         """Add ``columns`` of the group's preceding row as a struct; null for its first row."""
         value = F.struct(*columns)
-        local = sliced.withColumn("_local", F.lag(value).over(self._in_slice))
-        rows = self._with_carry(
-            local, F.max_by(value, _PLACE), lambda last: F.lag(last).over(self._over_slices)
+        rows = self._local_and_carry(
+            sliced,
+            local=lambda window: F.lag(value).over(window),
+            summary=F.max_by(value, _PLACE),
+            carry=lambda last, slices: F.lag(last).over(slices),
         )
         return rows.withColumn(name, F.coalesce("_local", "_carry")).drop("_local", "_carry")
 
-    def _with_carry(
-        self, rows: DataFrame, summary: Column, carry: Callable[[Column], Column]
+    def _local_and_carry(
+        self,
+        rows: DataFrame,
+        local: Callable[[WindowSpec], Column],
+        summary: Column,
+        carry: Callable[[Column, WindowSpec], Column],
     ) -> DataFrame:
-        """Add ``_carry`` to the rows of groups that lie in several slices.
+        """Add ``_local``, from a row's own slice, and ``_carry``, from its group's other slices.
 
         A cut divides at most one group, so the broadcast has at most two rows per slice.
         """
-        part = [_SLICE, *self._keys]
-        summaries = rows.groupBy(*part).agg(summary.alias("_summary"))
+        is_cut = _SLICE in rows.columns
+        part = [_SLICE, *self._keys] if is_cut else self._keys
+        with_local = rows.withColumn("_local", local(Window.partitionBy(*part).orderBy(*self._order)))
+        if not is_cut:
+            return with_local.withColumn("_carry", F.lit(None))
+        group = Window.partitionBy(*self._keys)
+        summaries = rows.where(F.col(_SLICE).isNotNull()).groupBy(*part).agg(summary.alias("_sum"))
         carried = summaries.select(
             *part,
-            carry(F.col("_summary")).alias("_carry"),
-            F.count("*").over(Window.partitionBy(*self._keys)).alias("_n_slices"),
+            carry(F.col("_sum"), group.orderBy(_SLICE)).alias("_carry"),
+            F.count("*").over(group).alias("_n_slices"),
         )
         divided = carried.where(F.col("_n_slices") > 1).drop("_n_slices")
-        return join_on(rows, F.broadcast(divided), part, "left")
+        return join_on(with_local, F.broadcast(materialise(divided)), part, "left")

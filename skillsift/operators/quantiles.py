@@ -20,7 +20,7 @@ def describe_values(
     value, count = F.col(column), F.col("count")
     window = SlicedWindow(keys, [column])
     counted = window.slice(rows.where(value.isNotNull()).groupBy(*keys, column).count())
-    placed = window.total_before(counted, count, "n_lower", group_total="n_group")
+    placed = window.total(window.total_before(counted, count, "n_lower"), count, "n_group")
 
     def quantile(share: float) -> Column:
         place = (F.col("n_group") - 1) * share

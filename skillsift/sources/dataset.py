@@ -1,6 +1,7 @@
 """The collector's Parquet dataset: a folder with one table ``<name>.parquet`` per kind of input."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from skillsift.schema import BATCH, POSTING, POSTING_LIST
 from skillsift.sources import storage
@@ -21,6 +22,7 @@ TABLES = {
 }
 
 _MICRO_BATCH_BYTES_PER_CORE = 1 << 30
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,10 +36,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not storage.is_folder(spark, path):
         # A file stream takes a folder or a pattern, but not the name of a single file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLES[name]).options(**micro_batch_limit(spark)).parquet(path)
+    return file_stream(spark).schema(TABLES[name]).parquet(path)
 
 
-def micro_batch_limit(spark: SparkSession) -> dict[str, int]:
-    """The option that makes a file stream work off a backlog in steps that suit the cluster."""
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that works off a backlog of files in steps that suit the cluster.
+
+    Left alone, Spark looks up the files of a micro-batch with one task for each. Unless the
+    session has its own limit for that, it is given one of a task per core.
+    """
     cores = spark.sparkContext.defaultParallelism
-    return {"maxBytesPerTrigger": cores * _MICRO_BATCH_BYTES_PER_CORE}
+    spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, str(cores)))
+    return spark.readStream.option("maxBytesPerTrigger", cores * _MICRO_BATCH_BYTES_PER_CORE)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skillsift.functions.stamps import batch_file_name
 from skillsift.schema import BATCH, BATCH_KEY
 from skillsift.sources import named_files, storage
-from skillsift.sources.dataset import micro_batch_limit
+from skillsift.sources.dataset import file_stream
 
 SUFFIX = ".json"
 
@@ -18,7 +18,8 @@ SUFFIX = ".json"
 MAX_POSTINGS_PER_FILE = 30_000
 
 # The recursive lookup stops Spark from taking a sub-folder such as 'day=1' for a partition.
-_WHOLE_FILES = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": f"*{SUFFIX}"}
+_WHOLE_FILES = {"format": "binaryFile", "recursiveFileLookup": True, "pathGlobFilter": f"*{SUFFIX}"}
+_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -55,7 +56,7 @@ def read_batches(spark: SparkSession, raw_dir: str, allow_empty: bool = False) -
     listing = named_files.list_files(spark, raw_dir, SUFFIX)
     if listing.num_rows == 0 and not allow_empty:
         raise FileNotFoundError(f"{raw_dir} holds no {SUFFIX} file")
-    files = _top_level(spark.read.load(raw_dir, "text", **_WHOLE_FILES), raw_dir)
+    files = _top_level(spark.read.load(raw_dir, **_WHOLE_FILES), raw_dir)
     skipped = listing.filter(listing["n_bytes"].to_numpy() == 0)
     if skipped.num_rows:
         files = files.union(spark.createDataFrame(skipped).select("file_path", F.lit("")))
@@ -69,8 +70,8 @@ def read_named_batches(names: DataFrame, raw_dir: str) -> DataFrame:
 
 def stream_batches(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The files of the folder as they land, however old their modification time is."""
-    options = {**_WHOLE_FILES, **micro_batch_limit(spark), "maxFileAge": "36500d"}
-    return parse_batches(_top_level(spark.readStream.load(raw_dir, "text", **options), raw_dir))
+    reader = file_stream(spark).schema(_BINARY_FILE).option("maxFileAge", "36500d")
+    return parse_batches(_top_level(reader.load(raw_dir, **_WHOLE_FILES), raw_dir))
 
 
 def write_batches(chunks: DataFrame, raw_dir: str) -> int:
@@ -116,10 +117,11 @@ def restore_folder(files: DataFrame, raw_dir: str) -> int:
     return named_files.write_files(files.withColumnRenamed("body", "text"), raw_dir)
 
 
-def _top_level(texts: DataFrame, raw_dir: str) -> DataFrame:
-    """Name the files of a text scan, and prune those in sub-folders before they are opened."""
-    folder = F.lit(storage.qualify(texts.sparkSession, raw_dir))
+def _top_level(files: DataFrame, raw_dir: str) -> DataFrame:
+    """Name the files of a scan, and prune those in sub-folders before they are opened."""
+    folder = F.lit(storage.qualify(files.sparkSession, raw_dir))
     step = F.lit("/+")
     is_top_level = F.regexp_count("_metadata.file_path", step) <= F.regexp_count(folder, step) + 1
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return texts.where(is_top_level).select(name.alias("file_path"), F.col("value").alias("body"))
+    body = F.col("content").cast("string")
+    return files.where(is_top_level).select(name.alias("file_path"), body.alias("body"))

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +20,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -48,7 +49,8 @@ def keep_current(
     is valid without the other. The stream polls every ``interval`` (such as '5 minutes'); without
     one, it ends once it has caught up.
     """
-    staging = new_folder(changes.sparkSession, "micro-batch")
+    spark = changes.sparkSession
+    staging = new_folder(spark, "micro-batch")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # The rows are computed, and state advances, exactly once however often they are read.
@@ -56,18 +58,23 @@ def keep_current(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _defaults(changes.sparkSession, _STATE_SETTINGS):
+    with _defaults(spark, _STATE_SETTINGS):
         return LiveTable(table, writer.start(checkpointLocation=f"{table.path}/_checkpoint"))
 
 
+def batch_time() -> Column:
+    """The time of the micro-batch: the same for all of its rows, and again when it is replayed."""
+    return F.current_timestamp()
+
+
 def first_arrivals(stream: DataFrame, lowest: str | None = None) -> DataFrame:
     """Each distinct row of a stream, once, in the micro-batch in which it first arrives.
 
     Rows that differ only in the column ``lowest`` count as one, with the lowest value so far.
     ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before
-    the shuffle, and the time of a micro-batch, which a replay repeats, tells whether it is new.
+    the shuffle, and the times of their micro-batches tell whether the row is new.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    stamped = stream.withColumn("_batch_time", batch_time())
     is_new = F.min("_batch_time") == F.max("_batch_time")
     keys = [column for column in stream.columns if column != lowest]
     values = [F.min(lowest).alias(lowest)] if lowest else []

@@ -9,7 +9,7 @@ from skillsift.operators.postings import unnest
 from skillsift.operators.taxonomy import Taxonomy
 from skillsift.schema import FEED_ORDER, FILE_ORDER, JOB_HEADLINE
 from skillsift.sources.keyed_table import KeyedTable
-from skillsift.streaming.runner import LiveTable, keep_current
+from skillsift.streaming.runner import LiveTable, batch_time, keep_current
 
 
 def live_jobs(batches: DataFrame, path: str, interval: str | None = None) -> LiveTable:
@@ -35,7 +35,7 @@ def live_job_skills(
     id's rows are replaced; a posting that is merely seen again writes nothing.
     """
     table = KeyedTable(sightings.sparkSession, path, ["id"])
-    stamped = standardise(sightings).withColumn("batch_time", F.current_timestamp())
+    stamped = standardise(sightings).withColumn("batch_time", batch_time())
     job = F.struct(*JOB_HEADLINE, "technical_tools", "batch_time")
     firsts = stamped.groupBy("id").agg(
         F.min_by(job, F.struct(*FEED_ORDER)).alias("job"), F.max("batch_time").alias("now")

@@ -38,3 +38,8 @@ def materialise(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or new_folder(spark, "step")
     rows.write.parquet(path, mode="overwrite")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Use all shuffle partitions for rows that cause far more work than their bytes suggest."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)

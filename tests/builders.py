@@ -86,7 +86,8 @@ def deliver(folder: Path, name: str, rows: list[dict]) -> None:
     """Add a file to a dataset table that is a folder."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, name), table / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(arrow_table(rows, name), table / ".draft")
+    (table / ".draft").rename(table / f"{uuid.uuid4().hex}.parquet")
 
 
 def save(folder: Path, name: str, content: dict | str) -> None:

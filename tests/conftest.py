@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from skillsift.operators.ordering import MAX_GROUP_ROWS
 from tests.awkward import awkward_tables
 from tests.builders import write_dataset
 
@@ -44,11 +45,12 @@ def settings(spark):
 
 @pytest.fixture
 def spread_out(settings):
-    """Make small inputs run like large ones: over many partitions, and without broadcasts."""
+    """Make small inputs run like large ones: many partitions, divided groups, no broadcasts."""
     settings(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            MAX_GROUP_ROWS: "4",
         }
     )
 
