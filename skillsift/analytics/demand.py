@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillsift.defaults import COUNTRY, WORKPLACE_TYPES
+from skillsift.functions.lists import distinct_values, each_and_total
 from skillsift.functions.predicates import in_country
 from skillsift.functions.text import folded_set
 from skillsift.operators.ordering import top_per_group
@@ -29,20 +30,15 @@ def rank_skills(counts: DataFrame, k: int = TOP_SKILLS, within: Sequence[str] =
     return ranked.select(*within, "skill_rank", *(c for c in counts.columns if c not in within))
 
 
-def each_skill_and_total(skills: Column | str = "skills") -> Column:
-    """Explode a list of skills, with one extra null that stands for the job itself.
+def count_with_totals(tagged: DataFrame, key: str) -> DataFrame:
+    """Per ``key`` and skill: ``n_jobs`` with the skill, and ``n_group_jobs`` with or without.
 
-    Grouping by the result counts a group's jobs per skill and in total in a single pass.
+    The window runs over finished counts, so the taxonomy bounds it however large a group is.
     """
-    return F.explode(F.array_append(skills, None))
-
-
-def count_with_totals(tagged: DataFrame, key: str) -> DataFrame:
-    """Per ``key`` and skill: ``n_jobs`` with the skill, and ``n_group_jobs`` with or without."""
-    counts = tagged.withColumn("skill", each_skill_and_total()).groupBy(key, "skill").count()
-    total = F.max("count").over(Window.partitionBy(key))
-    shares = counts.select(key, "skill", F.col("count").alias("n_jobs"), total.alias("n_group_jobs"))
-    return shares.where(F.col("skill").isNotNull())
+    members = tagged.withColumn("skill", each_and_total("skills"))
+    counts = members.groupBy(key, "skill").agg(F.count("*").alias("n_jobs"))
+    total = F.max("n_jobs").over(Window.partitionBy(key))
+    return counts.withColumn("n_group_jobs", total).dropna(subset="skill")
 
 
 def top_skills_by_phrase(tagged: DataFrame, sightings: DataFrame, k: int = TOP_SKILLS) -> DataFrame:
@@ -77,9 +73,8 @@ def monthly_demand(tagged: DataFrame) -> DataFrame:
 
 def industry_demand(tagged: DataFrame) -> DataFrame:
     """Per industry and skill: its share of the industry's jobs, and its lift over the market."""
-    # The null that every job gets as one more industry stands for the whole market.
-    with_market = F.array_union(F.coalesce("company_industries", F.array()), F.array(F.lit(None)))
-    by_industry = tagged.select("skills", F.explode(with_market).alias("industry"))
+    industry_or_market = each_and_total(distinct_values("company_industries"))
+    by_industry = tagged.select("skills", industry_or_market.alias("industry"))
     shares = materialise(count_with_totals(by_industry, "industry").withColumn("share", _share()))
     is_market = F.col("industry").isNull()
     market = shares.where(is_market).select("skill", F.col("share").alias("market_share"))
@@ -90,17 +85,14 @@ def industry_demand(tagged: DataFrame) -> DataFrame:
 
 def category_rollup(jobs: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Jobs per skill, per category and overall, by workplace type. A job counts once per row."""
-
-    def level(grain: str, *kept: str) -> Column:
-        keys = (F.col(c) if c in kept else F.lit(None).alias(c) for c in ("skill_category", "skill"))
-        return F.struct(F.lit(grain).alias("grain"), *keys)
-
-    levels = F.array(
-        level("skill", "skill_category", "skill"), level("category", "skill_category"), level("all")
-    )
+    levels = """stack(3,
+        'skill', skill_category, skill,
+        'category', skill_category, NULL,
+        'all', NULL, NULL
+    ) AS (grain, skill_category, skill)"""
     # Cleaned jobs are already partitioned by id, so this distinct adds no shuffle.
     pairs = taxonomy.with_category(taxonomy.explode(jobs))
-    members = pairs.select("id", "workplace_type", F.inline(levels)).distinct()
+    members = pairs.selectExpr("id", "workplace_type", levels).distinct()
     # A member that is not a job keeps the overall row there when no job has a skill.
     overall = jobs.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("grain"))
     kind = F.coalesce("workplace_type", F.lit("")).alias("kind")

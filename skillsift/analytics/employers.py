@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillsift.analytics.demand import each_skill_and_total
 from skillsift.defaults import LOOK_BACK_DAYS
+from skillsift.functions.lists import each_and_total
 from skillsift.functions.stamps import fetch_day
 from skillsift.operators.taxonomy import Taxonomy
 from skillsift.schema import FEED_ORDER
@@ -24,7 +24,7 @@ def hiring_profiles(tagged: DataFrame) -> DataFrame:
         return F.when(F.col("skill").isNull(), fact)
 
     head_count = F.when(F.col("company_size").isNotNull(), F.struct(*FEED_ORDER, "company_size"))
-    facts = tagged.dropna(subset="company_name").withColumn("skill", each_skill_and_total())
+    facts = tagged.dropna(subset="company_name").withColumn("skill", each_and_total("skills"))
     title = once_per_job(F.col("core_job_title")).alias("title")
     parts = facts.groupBy("company_name", "skill", title).agg(
         F.count("*").alias("n"),

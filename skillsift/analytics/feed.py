@@ -1,12 +1,15 @@
-"""What the raw feed holds and how much its phrases overlap, without de-duplicating it first."""
+"""What the raw feed holds, and what that says about how the collector should be set up."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillsift.defaults import PAGE_SIZE
+from skillsift.functions.lists import each_and_total
 from skillsift.functions.stamps import fetch_day
 from skillsift.functions.text import folded_set
 from skillsift.operators.cooccurrence import count_together, jaccard, pairs_with_totals
-from skillsift.operators.dedup import identified
+from skillsift.operators.dedup import first_sightings, identified
+from skillsift.schema import FEED_ORDER
 from skillsift.workspace import materialise
 
 # 2 ** 15 registers give a standard error of 0.6%.
@@ -44,7 +47,7 @@ def frequent_tools(sightings: DataFrame, min_share: float = 0.005) -> DataFrame:
     Counts are exact: each task reduces its rows to a count per tool, which is no more to shuffle
     than a frequent-items sketch would be.
     """
-    tool_or_total = F.explode(F.array_append(folded_set("technical_tools"), None))
+    tool_or_total = each_and_total(folded_set("technical_tools"))
     counts = materialise(sightings.select(tool_or_total.alias("tool")).groupBy("tool").count())
     n_total = counts.agg(F.max("count")).scalar()
     tools = counts.dropna().select("tool", F.col("count").alias("n_rows"), n_total.alias("n_total"))
@@ -66,3 +69,26 @@ def phrase_overlap(sightings: DataFrame) -> DataFrame:
         F.col("n_both").alias("n_shared"),
         jaccard().alias("jaccard"),
     )
+
+
+def page_yield(sightings: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Per phrase and result page: the postings received, and those that were seen there first.
+
+    ``share_found`` is the part of the phrase's new postings that a cap after this page would keep.
+    """
+    page = F.floor(F.col("pos") / page_size).cast("int").alias("page")
+    seen = identified(sightings).select("id", *FEED_ORDER)
+    received = seen.distinct().groupBy("query", page).agg(F.count("*").alias("n_postings"))
+    new = first_sightings(seen).groupBy("query", page).agg(F.count("*").alias("n_new"))
+    phrase = Window.partitionBy("query")
+    share = F.try_divide(F.sum("n_new").over(phrase.orderBy("page")), F.sum("n_new").over(phrase))
+    return received.join(new, ["query", "page"], "left").fillna(0).withColumn("share_found", share)
+
+
+def delivery_delays(sightings: DataFrame) -> DataFrame:
+    """The rows by ``days_late``, from fetch day to arrival, and the share that is in by then."""
+    days_late = F.datediff(F.col("arrived_at").cast("date"), fetch_day()).alias("days_late")
+    delays = sightings.groupBy(days_late).agg(F.count("*").alias("n_rows"))
+    n_arrived = F.sum("n_rows").over(Window.orderBy("days_late"))
+    n_all = F.sum("n_rows").over(Window.partitionBy())
+    return delays.withColumn("share_arrived", n_arrived / n_all)

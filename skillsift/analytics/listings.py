@@ -1,8 +1,11 @@
 """The life of a listing: when it appears, how it is edited, how long it stays, when it returns."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillsift.defaults import MAX_GAP_DAYS
 from skillsift.functions.stamps import fetch_day
 from skillsift.functions.text import fold
 from skillsift.operators.dedup import identified, summarise_sightings
@@ -19,9 +22,8 @@ def daily_flow(sightings: DataFrame) -> DataFrame:
 
     Only the daily totals, a row per day, pass through the running sum.
     """
-    periods = identified(sightings).groupBy("id").agg(
-        F.min(fetch_day()).alias("first_day"), F.max(fetch_day()).alias("last_day")
-    )
+    seen = identified(sightings).withColumn("day", fetch_day()).groupBy("id")
+    periods = seen.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     events = periods.selectExpr("stack(2, first_day, true, last_day, false) AS (day, is_new)")
     totals = events.groupBy("day").agg(
         F.count_if("is_new").alias("n_in"), F.count_if(~F.col("is_new")).alias("n_out")
@@ -48,9 +50,8 @@ def duration_by_skill(sightings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 
     The built-in median is safe here: it keeps a count per distinct value, and these are days.
     """
-    jobs = summarise_sightings(identified(sightings), ["technical_tools"])
-    timed = jobs.withColumn("days", F.datediff(fetch_day("last_fetched_at"), fetch_day()))
-    return taxonomy.explode(timed).groupBy("skill").agg(
+    jobs = taxonomy.explode(_with_durations(sightings))
+    return jobs.groupBy("skill").agg(
         F.count("*").alias("n_jobs"),
         F.avg("days").alias("mean_days"),
         F.median("days").alias("median_days"),
@@ -58,6 +59,27 @@ def duration_by_skill(sightings: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     )
 
 
+def survival_by_skill(
+    sightings: DataFrame, taxonomy: Taxonomy, as_of: date, max_gap: int = MAX_GAP_DAYS
+) -> DataFrame:
+    """Per skill and age in ``days``: the ``share_open`` of postings that stay listed for longer.
+
+    Plain durations make young postings look short-lived. This Kaplan-Meier estimate counts a
+    posting as closed only once it has been absent for over ``max_gap`` days; the others count for
+    as long as they were observed. Its windows hold one row per day.
+    """
+    jobs = taxonomy.explode(_with_durations(sightings))
+    is_closed = F.datediff(F.lit(as_of), fetch_day("last_fetched_at")) > max_gap
+    oldest_first = Window.partitionBy("skill").orderBy(F.desc("days"))
+    ages = jobs.groupBy("skill", "days").agg(
+        F.sum(F.count("*")).over(oldest_first).alias("n_listed"),
+        F.count_if(is_closed).alias("n_closed"),
+    )
+    staying = 1 - F.col("n_closed") / F.col("n_listed")
+    share_open = F.product(staying).over(Window.partitionBy("skill").orderBy("days"))
+    return ages.withColumn("share_open", share_open)
+
+
 def reposts(jobs: DataFrame) -> DataFrame:
     """Jobs that repeat an earlier job's company, title and location, and the days in between."""
     names = ["company_name", "title", "location"]
@@ -82,19 +104,26 @@ def change_history(sightings: DataFrame) -> DataFrame:
     seen = identified(sightings).select("id", *FEED_ORDER, *VERSIONED_FIELDS).distinct()
     window = SlicedWindow(["id"], FEED_ORDER)
     compared = window.previous(window.slice(seen), VERSIONED_FIELDS, "before")
-    marked = compared.withColumn("is_start", ~F.struct(*VERSIONED_FIELDS).eqNullSafe(F.col("before")))
+    is_same = F.struct(*VERSIONED_FIELDS).eqNullSafe(F.col("before"))
+    marked = compared.withColumn("is_start", ~is_same)
     starts = F.col("is_start").cast("int")
     counted = window.total_before(marked, starts, "n_started")
 
     # The first sighting of a version also closes the version before it.
     own_version = F.col("n_started") + starts
-    concerned = counted.withColumn("version_no", F.explode(F.sequence("n_started", own_version)))
+    versions_concerned = F.sequence(F.greatest("n_started", F.lit(1)), own_version)
+    concerned = counted.withColumn("version_no", F.explode(versions_concerned))
     is_own = F.col("version_no") == own_version
     opening = F.struct(*VERSIONED_FIELDS, F.col("fetched_at").alias("valid_from"))
-    versions = concerned.where(F.col("version_no") > 0).groupBy("id", "version_no").agg(
+    versions = concerned.groupBy("id", "version_no").agg(
         F.max(F.when(is_own & F.col("is_start"), opening)).alias("opening"),
         F.max(F.when(~is_own, F.col("fetched_at"))).alias("valid_to"),
         F.count_if(is_own).alias("n_sightings"),
     )
     version_no = F.col("version_no").cast("int")
     return versions.select("id", version_no, "opening.*", "valid_to", "n_sightings")
+
+
+def _with_durations(sightings: DataFrame) -> DataFrame:
+    jobs = summarise_sightings(identified(sightings), ["technical_tools"])
+    return jobs.withColumn("days", F.datediff(fetch_day("last_fetched_at"), fetch_day()))

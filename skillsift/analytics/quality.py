@@ -2,12 +2,15 @@
 
 import logging
 from collections.abc import Callable
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.defaults import COUNTRY, RUN_TARGET
 from skillsift.functions import predicates
+from skillsift.functions.lists import distinct_values
 from skillsift.functions.parsing import parse_salary
 from skillsift.functions.stamps import batch_label
 from skillsift.schema import BATCH_KEY, FIELD_PATHS
@@ -17,11 +20,14 @@ log = logging.getLogger(__name__)
 # Each coverage count, and the name of its share of all postings.
 SHARES = {"n_with_tools": "tools_share", "n_with_salary": "salary_share", "n_in_nl": "nl_share"}
 
+# Gives the column of a raw posting that has a certain flat name.
+FieldReader = Callable[[str], Column]
+
 _RUNS_IN_WARNING = 10
 
 
-def coverage_checks(field: Callable[[str], Column] = F.col) -> dict[str, Column]:
-    """The condition behind each coverage count. ``field`` gives a raw posting's flat fields."""
+def coverage_checks(field: FieldReader = F.col) -> dict[str, Column]:
+    """The condition behind each coverage count."""
     return {
         "n_with_tools": predicates.has_tools(field("technical_tools")),
         "n_with_salary": predicates.has_salary(parse_salary(field("salary_max"))),
@@ -96,7 +102,7 @@ def batch_counts(batches: DataFrame) -> DataFrame:
         batch_label().alias("label"),
         "total_results",
         posting_count().alias("n_postings"),
-        _length(F.array_except("jobs.id", F.array(F.lit(None)))).alias("n_ids"),
+        _length(distinct_values("jobs.id")).alias("n_ids"),
     )
     matches = F.col("n_postings") == F.col("total_results")
     return counts.distinct().withColumn("count_matches", matches)
@@ -122,15 +128,11 @@ def warn_about_small_runs(runs: DataFrame) -> None:
         log.warning("Runs with too few postings: %s%s. Try more phrases or days.", named, more)
 
 
-def _count_postings(condition: Callable[[Callable[[str], Column]], Column]) -> Column:
-    def passes(posting: Column) -> Column:
-        def field(name: str) -> Column:
-            value = posting
-            for step in FIELD_PATHS[name].split("."):
-                value = value[step]
-            return value
+def _count_postings(condition: Callable[[FieldReader], Column]) -> Column:
+    """The postings of a batch that meet a condition on their flat fields."""
 
-        return condition(field)
+    def passes(posting: Column) -> Column:
+        return condition(lambda name: reduce(getitem, FIELD_PATHS[name].split("."), posting))
 
     return _length(F.filter("jobs", passes))
 

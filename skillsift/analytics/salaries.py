@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skillsift.functions.lists import distinct_values
 from skillsift.operators.quantiles import describe_values
 from skillsift.operators.taxonomy import Taxonomy
 from skillsift.workspace import materialise
@@ -41,12 +42,11 @@ def salary_by_country(jobs: DataFrame, rank_error: float = 0.001) -> DataFrame:
 
     Mergeable sketches make this a single aggregate with no sort.
     """
-    countries = F.array_except("workplace_countries", F.array(F.lit(None)))
     marks = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
     sketch = F.percentile_approx("salary_max", list(marks.values()), round(1 / rank_error))
     return (
         paying_jobs(jobs)
-        .withColumn("country", F.explode(countries))
+        .withColumn("country", F.explode(distinct_values("workplace_countries")))
         .groupBy("country", "currency")
         .agg(F.count("*").alias("n_jobs"), *(sketch[i].alias(name) for i, name in enumerate(marks)))
     )

@@ -34,7 +34,8 @@ def field_profile(files: DataFrame) -> DataFrame:
     """
     bodies = files.where(is_batch_file(F.col("file_path"))).select("file_path", "body")
     per_file = bodies.mapInArrow(_count_files, "file STRING, path STRING, type STRING, n BIGINT")
-    return per_file.groupBy(F.col("path").alias("field_path"), F.col("type").alias("json_type")).agg(
+    fields = per_file.groupBy(F.col("path").alias("field_path"), F.col("type").alias("json_type"))
+    return fields.agg(
         F.sum("n").alias("n_values"),
         F.count("*").alias("n_files"),
         F.min("file").alias("first_file"),

@@ -12,6 +12,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skillsift.functions.lists import computed_once
 from skillsift.operators.cooccurrence import count_together, item_counts, pairs_with_totals
 from skillsift.operators.taxonomy import Taxonomy
 from skillsift.workspace import materialise
@@ -56,12 +57,11 @@ def frequent_sets(tagged: DataFrame, min_share: float = 0.01, min_jobs: int = 5)
 def jobs_within_reach(tagged: DataFrame, profile: Sequence[str]) -> DataFrame:
     """The jobs that ask for a skill of the profile and for at most one skill outside it."""
     known = F.lit([skill.lower() for skill in profile]).cast("array<string>")
-    # Going through a generator keeps Spark from repeating the tagging inside the filter.
-    gaps = F.struct(F.size("skills").alias("n"), F.array_except("skills", known).alias("missing"))
-    compared = tagged.select("id", "title", F.inline(F.array(gaps)))
-    n_matched = F.col("n") - F.size("missing")
-    return compared.where((n_matched >= 1) & (F.size("missing") <= 1)).select(
-        "id", "title", n_matched.alias("n_matched"), F.get("missing", 0).alias("missing_skill")
+    jobs = tagged.withColumn("skills", computed_once(F.col("skills")))
+    missing = F.array_except("skills", known)
+    n_matched = F.size("skills") - F.size(missing)
+    return jobs.where((n_matched >= 1) & (F.size(missing) <= 1)).select(
+        "id", "title", n_matched.alias("n_matched"), F.get(missing, 0).alias("missing_skill")
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillsift.analytics.demand import each_skill_and_total
+from skillsift.functions.lists import each_and_total
 from skillsift.functions.terms import contains_word
 from skillsift.functions.text import folded_set, letters_and_digits
 from skillsift.operators.taxonomy import Taxonomy
@@ -47,7 +47,7 @@ def match_audit(jobs: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 
 def spelling_variants(jobs: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """Tools that just miss a skill, their jobs, and those that so lack the skill (``n_lost``)."""
-    listed = each_tool(taxonomy.tag(jobs)).withColumn("skill", each_skill_and_total())
+    listed = each_tool(taxonomy.tag(jobs)).withColumn("skill", each_and_total("skills"))
     counts = materialise(listed.groupBy("tool", "skill").count())
     tools = counts.where(F.col("skill").isNull()).select("tool", F.col("count").alias("n_jobs"))
     misses = near_misses(tools, taxonomy).join(counts, ["tool", "skill"], "left")

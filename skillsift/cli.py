@@ -18,6 +18,7 @@ from skillsift.sources.dataset import read_table
 from skillsift.sources.keyed_table import KeyedTable
 from skillsift.sources.raw_folder import read_batches, stream_batches
 from skillsift.streaming.tables import live_jobs
+from skillsift.workspace import discard_own_folders
 
 _ROWS_SHOWN = 20
 
@@ -25,6 +26,7 @@ _ARGUMENTS = {
     "raw_dir": {"help": "folder of raw JSON batches"},
     "data_dir": {"help": "folder of the collector's Parquet tables"},
     "out_dir": {"help": "folder to write to"},
+    "new_dir": {"help": "folder to create"},
     "table_dir": {"help": "folder of a table that takes updates"},
     "plan": {"help": "name of a plan, as listed by the command 'plans'"},
     "--keys": {"nargs": "+", "default": ["id"], "help": "the table's key columns (default: id)"},
@@ -46,6 +48,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments.command(arguments)
     except FileNotFoundError as error:
         raise SystemExit(f"skillsift: {error}") from error
+    finally:
+        if spark := SparkSession.getActiveSession():
+            discard_own_folders(spark)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -59,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
             sub_parser.add_argument(argument, **_ARGUMENTS[argument])
 
     add("collect", _collect, "data_dir", "raw_dir", "--max-pages")
-    add("scan", _scan, "raw_dir", "out_dir")
+    add("scan", _scan, "raw_dir", "new_dir")
     add("profile", _profile, "raw_dir")
     add("rebuild", _rebuild, "raw_dir", "out_dir", "--run-date", "--taxonomy", "--strict")
     add("resume", _resume, "out_dir", "--taxonomy")
@@ -67,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest", _ingest, "raw_dir", "out_dir", "--run-date")
     add("watch", _watch, "raw_dir", "table_dir", "--every")
     add("compact", _compact, "table_dir", "--keys")
-    add("archive", _archive, "raw_dir", "out_dir")
+    add("archive", _archive, "raw_dir", "new_dir")
     add("plans", _list_plans)
     add("run", _run_plan, "plan", "data_dir", "--output")
     return parser
@@ -81,7 +86,7 @@ def _collect(args: argparse.Namespace) -> None:
 
 def _scan(args: argparse.Namespace) -> None:
     """Check the raw files, and list the unreadable ones in a quarantine table."""
-    report = inspection.scan_folder(_session(), args.raw_dir, f"{args.out_dir}/unreadable.parquet")
+    report = inspection.scan_folder(_session(), args.raw_dir, args.new_dir)
     _show(report.orderBy("readable", "file_path"))
 
 
@@ -128,9 +133,9 @@ def _compact(args: argparse.Namespace) -> None:
 
 def _archive(args: argparse.Namespace) -> None:
     """Rewrite the raw folder as JSON Lines by day, and show what the archive holds."""
-    spark, archive_dir = _session(), f"{args.out_dir}/archive"
-    archive.write_archive(read_batches(spark, args.raw_dir), archive_dir)
-    _show(archive.archive_totals(archive.read_archive(spark, archive_dir)).orderBy("day_stamp"))
+    spark = _session()
+    archive.write_archive(read_batches(spark, args.raw_dir), args.new_dir)
+    _show(archive.archive_totals(archive.read_archive(spark, args.new_dir)).orderBy("day_stamp"))
 
 
 def _list_plans(args: argparse.Namespace) -> None:

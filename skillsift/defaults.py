@@ -50,3 +50,9 @@ COMMITMENT_TYPES = ("Full Time", "Part Time", "Contract", "Internship")
 # Postings on a full result page, and the postings a collection run is expected to reach.
 PAGE_SIZE = 40
 RUN_TARGET = 500
+
+# A posting that has not been seen for longer than this counts as taken down.
+MAX_GAP_DAYS = 14
+
+# The currency in which salaries are modelled.
+SALARY_CURRENCY = "EUR"

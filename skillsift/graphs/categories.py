@@ -1,6 +1,5 @@
 """Proposing categories for unlisted tools from the listed tools that they appear with."""
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -20,20 +19,21 @@ def propagate_categories(jobs: DataFrame, terms: DataFrame) -> DataFrame:
     """
     together = cooccurrence.count_together(jobs, folded_set("technical_tools"))
     tools = cooccurrence.item_counts(together).select(F.col("item").alias("tool"))
-    pairs = cooccurrence.pairs_with_totals(together).withColumn("similarity", cooccurrence.jaccard())
+    similarity = cooccurrence.jaccard().alias("similarity")
+    pairs = cooccurrence.pairs_with_totals(together).select("a", "b", similarity)
     listed = terms.select(F.col("skill").alias("tool"), F.col("skill_category").alias("category"))
     seeds = tools.join(listed, "tool").withColumn("via_tool", F.lit(None).cast("string"))
 
-    waves = [materialise(seeds.withColumn("round_no", F.lit(0)))]
-    links = cooccurrence.both_directions(pairs.select("a", "b", "similarity"), "via_tool", "tool")
-    links = materialise(links.join(waves[0].select("tool"), "tool", "left_anti"))
+    labelled = wave = materialise(seeds.withColumn("round_no", F.lit(0)))
+    links = cooccurrence.both_directions(pairs, "via_tool", "tool")
+    links = materialise(links.join(labelled.select("tool"), "tool", "left_anti"))
     for wave_no in count(1):
-        labelled = reduce(DataFrame.unionByName, waves)
-        donors = waves[-1].select(F.col("tool").alias("via_tool"), "category")
+        donors = wave.select(F.col("tool").alias("via_tool"), "category")
         offers = links.join(donors, "via_tool").join(labelled.select("tool"), "tool", "left_anti")
         best = F.min(F.struct(-F.col("similarity"), "via_tool", "category")).alias("best")
         taken = offers.groupBy("tool").agg(best).select("tool", "best.category", "best.via_tool")
-        waves.append(materialise(taken.withColumn("round_no", F.lit(wave_no))))
-        if waves[-1].isEmpty():
-            result = tools.join(labelled, "tool", "left")
-            return result.select("tool", "category", "round_no", "via_tool")
+        wave = materialise(taken.withColumn("round_no", F.lit(wave_no)))
+        if wave.isEmpty():
+            break
+        labelled = labelled.unionByName(wave)
+    return tools.join(labelled, "tool", "left").select("tool", "category", "round_no", "via_tool")

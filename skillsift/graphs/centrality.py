@@ -1,7 +1,7 @@
 """How central each tool is in the network of tools that jobs list together (PageRank)."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.functions.text import folded_set
@@ -10,12 +10,15 @@ from skillsift.workspace import materialise
 
 DAMPING = 0.85
 
-_STEPS_PER_CYCLE = 8
-_MAX_CYCLES = 50
-
 # A node has at most one move to every other, so up to this size no hub can swamp a task.
 _MAX_UNSPLIT_NODES = 2_000_000
 
+# A cycle leaves a trail of ranks per node: r0 at its start, then r1, r2 and so on after each step.
+_STEPS = range(1, 9)
+_RANKS = [f"r{step}" for step in _STEPS]
+_CHANGES = [f"(r{step} - r{step - 1})" for step in _STEPS]
+_MAX_CYCLES = 50
+
 
 def tool_centrality(jobs: DataFrame, tolerance: float = 1e-8) -> DataFrame:
     """Per tool that shares a job with another: its ``n_neighbours`` and its ``centrality``."""
@@ -28,66 +31,68 @@ def page_rank(
 ) -> DataFrame:
     """``name``, ``n_neighbours`` and ``rank`` in an undirected graph (``a``, ``b``, weight ``n``).
 
-    A cycle walks a few steps and then jumps to the combination of them that changes least
-    (reduced rank extrapolation), which halves the steps that plain iteration needs. It ends when
-    a step would change no rank by more than the share ``tolerance``.
+    A cycle walks a few steps and then jumps to the mix of them that changes least (reduced rank
+    extrapolation), which halves the steps that plain iteration needs. It ends when a step would
+    change no rank by more than the share ``tolerance``.
     """
     arcs = both_directions(pairs, "name", "neighbour")
-    degrees = arcs.groupBy("name").agg(F.count("*").alias("n_neighbours"), F.sum("n").alias("mass"))
-    nodes = materialise(degrees.sortWithinPartitions("name").withColumn("node", F.monotonically_increasing_id()))
+    nodes = _nodes(arcs)
     n_nodes = nodes.count()
-    ranks = nodes.select("node", F.try_divide(F.lit(1.0), F.lit(n_nodes)).alias("r0"))
-    if n_nodes:
-        ranks = _converge(ranks, _moves(arcs, nodes), nodes, n_nodes, tolerance, max_unsplit)
-    return nodes.join(ranks, "node").select("name", "n_neighbours", F.col("r0").alias("rank"))
+    if n_nodes == 0:
+        return nodes.select("name", "n_neighbours", F.lit(0.0).alias("rank"))
+
+    moves = _moves(arcs, nodes)
+    ranks = nodes.select("node", F.lit(1 / n_nodes).alias("r0"))
+    for _ in range(_MAX_CYCLES):
+        trail = _walk(ranks, moves, (1 - DAMPING) / n_nodes, split_hubs=n_nodes > max_unsplit)
+        weights = _steadiest_mix(trail.join(nodes, "node"))
+        rank, change = _mix(weights, _RANKS), _mix(weights, _CHANGES)
+        ranks = trail.select("node", rank.alias("r0"))
+        if trail.where(F.abs(change) > tolerance * rank).isEmpty():
+            ranked = nodes.join(ranks, "node")
+            return ranked.select("name", "n_neighbours", F.col("r0").alias("rank"))
+    raise RuntimeError(f"Ranks did not settle to {tolerance} in {_MAX_CYCLES} cycles")
+
+
+def _nodes(arcs: DataFrame) -> DataFrame:
+    """Each name with a number to go by, its neighbours, and the total weight of its arcs."""
+    degrees = arcs.groupBy("name").agg(F.count("*").alias("n_neighbours"), F.sum("n").alias("mass"))
+    ordered = degrees.sortWithinPartitions("name")
+    return materialise(ordered.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _moves(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The chance of each move, and a loop of chance 0 along which a node keeps its own history."""
-    targets = nodes.select(F.col("name").alias("neighbour"), F.col("node").alias("target"))
-    numbered = arcs.join(nodes, "name").join(targets, "neighbour")
-    moves = numbered.select("node", "target", (DAMPING * F.col("n") / F.col("mass")).alias("chance"))
+    """The chance of each move, and a loop of chance 0 along which a node keeps its own trail."""
+    targets = nodes.select("name", "node").toDF("neighbour", "target")
+    chance = (DAMPING * F.col("n") / F.col("mass")).alias("chance")
+    moves = arcs.join(nodes, "name").join(targets, "neighbour").select("node", "target", chance)
     return materialise(moves.union(nodes.select("node", "node", F.lit(0.0))))
 
 
-def _converge(
-    ranks: DataFrame,
-    moves: DataFrame,
-    nodes: DataFrame,
-    n_nodes: int,
-    tolerance: float,
-    max_unsplit: int,
-) -> DataFrame:
-    jump = (1 - DAMPING) / n_nodes
-    steps = range(1, _STEPS_PER_CYCLE + 1)
-    changes = [f"(r{step} - r{step - 1})" for step in steps]
-    for _ in range(_MAX_CYCLES):
-        trail = ranks
-        for step in steps:
-            # A step takes one shuffle. Storing the ranks adds one, and lets Spark split hubs.
-            trail = trail.hint("shuffle_hash") if n_nodes <= max_unsplit else materialise(trail)
-            history = (F.expr(f"sum(IF(node = target, r{i}, 0)) AS r{i}") for i in range(step))
-            arrived = (F.expr(f"sum(chance * r{step - 1})") + jump).alias(f"r{step}")
-            trail = moves.join(trail, "node").groupBy("target").agg(*history, arrived)
-            trail = trail.withColumnRenamed("target", "node")
-        trail = materialise(trail)
-
-        weights = _steadiest_mix(trail.join(nodes, "node"), changes)
-        mixed = " + ".join(f"{weight!r}D * r{step}" for weight, step in zip(weights, steps))
-        change = " + ".join(f"{weight!r}D * {term}" for weight, term in zip(weights, changes))
-        ranks = trail.selectExpr("node", f"{mixed} AS r0")
-        if trail.selectExpr(f"max(abs(({change}) / ({mixed})))").first()[0] <= tolerance:
-            return ranks
-    raise RuntimeError(f"Ranks did not settle to {tolerance} in {_MAX_CYCLES} cycles")
+def _walk(trail: DataFrame, moves: DataFrame, jump: float, split_hubs: bool) -> DataFrame:
+    for step in _STEPS:
+        # A step takes one shuffle. Storing the ranks adds another, and lets Spark split hubs.
+        sources = materialise(trail) if split_hubs else trail.hint("shuffle_hash")
+        kept = (F.expr(f"sum(IF(node = target, r{i}, 0)) AS r{i}") for i in range(step))
+        arrived = (F.expr(f"sum(chance * r{step - 1})") + jump).alias(f"r{step}")
+        stepped = moves.join(sources, "node").groupBy("target").agg(*kept, arrived)
+        trail = stepped.withColumnRenamed("target", "node")
+    return materialise(trail)
 
 
-def _steadiest_mix(trail: DataFrame, changes: list[str]) -> list[float]:
-    """Weights that sum to 1 and minimise the squared size of the weighted changes."""
-    products = ", ".join(f"sum({one} * {other} / mass)" for one in changes for other in changes)
-    gram = np.reshape(trail.selectExpr(f"array({products})").first()[0], (len(changes), -1))
+def _steadiest_mix(trail: DataFrame) -> np.ndarray:
+    """Weights for the steps that sum to 1 and minimise the squared size of the mixed change."""
+    n_steps = len(_STEPS)
+    products = ", ".join(f"sum({one} * {other} / mass)" for one in _CHANGES for other in _CHANGES)
+    gram = np.reshape(trail.selectExpr(f"array({products})").first()[0], (n_steps, n_steps))
     sizes = np.sqrt(np.diag(gram))
-    if sizes[-1] <= 1e-9 * sizes[0]:
-        return [0.0] * (len(changes) - 1) + [1.0]
-    scaled = gram / np.outer(sizes, sizes) + 1e-13 * np.eye(len(changes))
+    if sizes.min() <= 1e-9 * sizes.max():
+        return np.eye(n_steps)[-1]
+    # Successive changes are nearly parallel, so the system is scaled and slightly regularised.
+    scaled = gram / np.outer(sizes, sizes) + 1e-13 * np.eye(n_steps)
     weights = np.linalg.solve(scaled, 1 / sizes) / sizes
-    return (weights / weights.sum()).tolist()
+    return weights / weights.sum()
+
+
+def _mix(weights: np.ndarray, terms: list[str]) -> Column:
+    return sum(F.expr(term) * weight for term, weight in zip(terms, weights.tolist()))

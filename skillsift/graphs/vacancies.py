@@ -24,7 +24,8 @@ def cluster_vacancies(sightings: DataFrame) -> DataFrame:
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
     linked = members.join(materialise(clusters), "component").withColumnRenamed("node", "id")
-    return links.select("id").distinct().join(linked, "id", "left").select(
+    every_id = links.select("id").distinct()
+    return every_id.join(linked, "id", "left").select(
         "id",
         F.coalesce("cluster_id", "id").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
@@ -62,11 +63,10 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 
 
 def _each_link() -> Column:
-    """Explode a sighting into what it may share with others, or into one null if it has nothing."""
+    """Explode a sighting into what it may share with others, or into nulls if it has nothing."""
     url, company, number = F.col("apply_url"), F.col("company_name"), F.col("requisition_id")
     by_url = F.when(url != "", F.concat(F.lit("url "), url))
-    # Placeholders such as 'n/a' have no digit. The length keeps the two parts from running together.
-    by_number = F.when(
-        (company != "") & number.rlike("[0-9]"), F.concat_ws(" ", F.length(company), company, number)
-    )
+    # The length keeps the two parts from running together. Placeholders like 'n/a' have no digit.
+    requisition = F.concat_ws(" ", F.length(company), company, number)
+    by_number = F.when((company != "") & number.rlike("[0-9]"), requisition)
     return F.explode(F.array(F.coalesce(by_url, by_number), F.coalesce(by_number, by_url)))

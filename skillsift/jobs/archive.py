@@ -1,10 +1,13 @@
 """An archive of raw postings as JSON Lines by fetch day. Unlike batch files, it can be split."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillsift.operators.postings import unnest_records
-from skillsift.schema import BATCH_KEY, FIELD_PATHS, POSTING
+from skillsift.operators.cleaning import clean_jobs
+from skillsift.operators.postings import flatten, unnest_records
+from skillsift.schema import BATCH_KEY, FIELD_PATHS, FILE_ORDER, POSTING
 
 ARCHIVE = (
     "file_path STRING, fetched_at STRING, query STRING, pos INT,"
@@ -13,9 +16,9 @@ ARCHIVE = (
 
 
 def write_archive(batches: DataFrame, archive_dir: str) -> None:
-    """Write every posting of the raw files as one line, in a folder per day. Needs no shuffle."""
+    """Write a new archive: a line per posting, in a folder per day. Needs no shuffle."""
     lines = unnest_records(batches, ["file_path", *BATCH_KEY]).withColumn("day_stamp", _day_stamp())
-    lines.write.partitionBy("day_stamp").json(archive_dir, mode="overwrite")
+    lines.write.partitionBy("day_stamp").json(archive_dir)
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -23,6 +26,12 @@ def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     return spark.read.schema(ARCHIVE).json(archive_dir)
 
 
+def jobs_from_archive(lines: DataFrame, run_date: date | None = None) -> DataFrame:
+    """The same cleaned jobs as the archived files would give, without reading any file whole."""
+    sightings = flatten(lines.select(*FILE_ORDER, "posting.*"), FILE_ORDER)
+    return clean_jobs(sightings, FILE_ORDER, run_date)
+
+
 def archive_totals(lines: DataFrame) -> DataFrame:
     """Per day: the files, postings, ids and description characters, to check against the source."""
     description = F.col(f"posting.{FIELD_PATHS['description_html']}")

@@ -30,7 +30,8 @@ def collect_batches(
     A fetch without hits gets an empty batch. A failed one gets none and does not stop the others,
     and a run that stays under its target only causes a warning.
     """
-    outcomes = materialise(fetches.fetch_outcomes(fetches.page_summaries(pages), max_pages=max_pages))
+    summaries = fetches.page_summaries(pages)
+    outcomes = materialise(fetches.fetch_outcomes(summaries, max_pages=max_pages))
     warn_about_small_runs(fetches.run_progress(outcomes))
     ends = outcomes.where(F.col("outcome") == fetches.COMPLETE).select(*BATCH_KEY, "stop_page")
     needed = pages.join(ends, list(BATCH_KEY)).where(F.col("page") <= F.col("stop_page"))
@@ -53,7 +54,8 @@ def collect_and_rebuild(
     batches = read_batches(spark, raw_dir, allow_empty=True)
     tables = JobTables(spark, out_dir)
     # File names do not sort like phrases, whose spaces they spell as underscores.
-    tables.write(jobs_from_batches(batches, run_date, file_order=[*BATCH_KEY, "file_path"]), taxonomy)
+    jobs = jobs_from_batches(batches, run_date, file_order=[*BATCH_KEY, "file_path"])
+    tables.write(jobs, taxonomy)
     return tables
 
 
@@ -82,7 +84,8 @@ def export_searches(
     )
     openings = searches.select("phrase", F.lit(0).alias("piece_no"), F.lit(-1).alias("chunk_no"))
     chunks = found.unionByName(openings, allowMissingColumns=True)
-    return write_batches(chunks.withColumns({"query": F.col("phrase"), "fetched_at": stamp}), raw_dir)
+    batch_key = {"query": F.col("phrase"), "fetched_at": stamp}
+    return write_batches(chunks.withColumns(batch_key), raw_dir)
 
 
 def split_batches(batches: DataFrame, raw_dir: str, piece_size: int) -> int:
@@ -111,7 +114,8 @@ def describe_pieces(files: DataFrame) -> DataFrame:
 
 def describe_batches(files: DataFrame, target: int = RUN_TARGET) -> DataFrame:
     """Per saved batch: its size, its first and last id, and how its run did against the target."""
-    batches = describe_pieces(files).groupBy(*BATCH_KEY, batch_label().alias("label")).agg(
+    pieces = describe_pieces(files)
+    batches = pieces.groupBy(*BATCH_KEY, batch_label().alias("label")).agg(
         F.sum("total_results").alias("total_results"),
         F.min_by("first_id", "piece_no").alias("first_id"),
         F.max_by("last_id", "piece_no").alias("last_id"),
@@ -126,6 +130,7 @@ def list_saved_hits(files: DataFrame, piece_size: int = MAX_POSTINGS_PER_FILE) -
         files.select(*BATCH_KEY, piece_number().alias("piece_no"), F.col("jobs.id").alias("ids"))
     )
     sizes = materialise(pieces.groupBy(*BATCH_KEY).agg(F.sum(F.size("ids")).alias("total_results")))
-    hits = pieces.join(sizes, list(BATCH_KEY)).select("*", F.posexplode_outer("ids").alias("i", "id"))
-    pos = F.col("piece_no") * piece_size + F.col("i")
-    return hits.select("query", batch_label().alias("label"), "total_results", pos.alias("pos"), "id")
+    sized = pieces.join(sizes, list(BATCH_KEY))
+    hits = sized.select("*", F.posexplode_outer("ids").alias("place", "id"))
+    pos = (F.col("piece_no") * piece_size + F.col("place")).alias("pos")
+    return hits.select("query", batch_label().alias("label"), "total_results", pos, "id")

@@ -17,10 +17,10 @@ log = logging.getLogger(__name__)
 
 
 def scan_folder(spark: SparkSession, raw_dir: str, quarantine_path: str) -> DataFrame:
-    """Describe every raw file, and record the unreadable ones in a quarantine table."""
+    """Describe every raw file, and record the unreadable ones in a new quarantine table."""
     report = materialise(describe_files(read_batches(spark, raw_dir)))
     unreadable = report.where(~F.col("readable")).select("file_path")
-    unreadable.withColumn("raw_dir", F.lit(raw_dir)).write.parquet(quarantine_path, mode="overwrite")
+    unreadable.withColumn("raw_dir", F.lit(raw_dir)).write.parquet(quarantine_path)
     return report
 
 
@@ -31,12 +31,15 @@ def profile_folder(spark: SparkSession, raw_dir: str) -> DataFrame:
     if first is not None:
         posting = first.asDict(recursive=True)["first_posting"]
         log.info("First posting of %s:\n%s", first.file_path, pformat(posting, sort_dicts=False))
-    shown = {f"first_{name}": F.col(f"first_posting.{FIELD_PATHS[name]}") for name in ("id", "title")}
+    shown = {
+        "first_id": F.col("first_posting.id"),
+        "first_title": F.col(f"first_posting.{FIELD_PATHS['title']}"),
+    }
     return profiles.withColumns(shown).drop("readable", "first_posting")
 
 
 def validate_postings(postings: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
-    """Sort a feed of nested postings into ``accepted.parquet`` and ``quarantine.parquet``.
+    """Sort nested postings into the new tables ``accepted.parquet`` and ``quarantine.parquet``.
 
     Quarantined postings are kept whole, with their ``problems``; the result lists those, one per
     row. With ``strict``, a bad date or salary raises ``ValueError`` before anything is written.
@@ -48,10 +51,11 @@ def validate_postings(postings: DataFrame, out_dir: str, strict: bool = False) -
             raise ValueError(f"Posting {bad.id} has a {bad.problem}: {bad.bad_value!r}")
     is_clean = F.size("problems") == 0
     accepted = distinct_sightings(checked.where(is_clean).drop("problems"))
-    accepted.write.parquet(f"{out_dir}/accepted.parquet", mode="overwrite")
+    accepted.write.parquet(f"{out_dir}/accepted.parquet")
     quarantine_path = f"{out_dir}/quarantine.parquet"
-    distinct_sightings(checked.where(~is_clean)).write.parquet(quarantine_path, mode="overwrite")
-    return _list_problems(postings.sparkSession.read.schema(checked.schema).parquet(quarantine_path))
+    distinct_sightings(checked.where(~is_clean)).write.parquet(quarantine_path)
+    quarantined = postings.sparkSession.read.schema(checked.schema).parquet(quarantine_path)
+    return _list_problems(quarantined)
 
 
 def _list_problems(checked: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def replace_job_skills(
 
 
 def merge_report(table: KeyedTable, since: int, replaced: str = "replaced") -> DataFrame:
-    """The table with the ``merge_action`` that the merge after version ``since`` took on each job."""
+    """The table with each job's ``merge_action`` in the merge that followed version ``since``."""
     action = (
         F.when(F.col(COMMIT_NO) <= since, "kept")
         .when(F.col(_WAS_STORED), replaced)

@@ -88,7 +88,8 @@ class JobTables:
             .when(F.col("old_category") != F.col("new_category"), "moved")
         )
         compared = join_on(old, new, pair, "full").withColumn("change", change)
-        return compared.dropna(subset="change").select(*pair, "change", "old_category", "new_category")
+        changed = compared.dropna(subset="change")
+        return changed.select(*pair, "change", "old_category", "new_category")
 
     def top_skills(self, k: int = TOP_SKILLS) -> DataFrame:
         """The most requested skills in the stored tables, beside the number of all jobs."""

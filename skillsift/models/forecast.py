@@ -10,7 +10,11 @@ from skillsift.operators.taxonomy import Taxonomy
 
 
 def forecast_demand(
-    jobs: DataFrame, taxonomy: Taxonomy, as_of: date, look_back: int = LOOK_BACK_DAYS, n_ahead: int = 4
+    jobs: DataFrame,
+    taxonomy: Taxonomy,
+    as_of: date,
+    look_back: int = LOOK_BACK_DAYS,
+    n_ahead: int = 4,
 ) -> DataFrame:
     """For every skill: the new postings expected in each of the next ``n_ahead`` weeks.
 
@@ -33,7 +37,8 @@ def forecast_demand(
     )
     coming = F.explode(F.sequence(F.lit(n_weeks), F.lit(n_weeks + n_ahead - 1)))
     line = F.col("n_history_jobs") / n_weeks + F.col("moment") / spread * (F.col("week") - middle)
-    return taxonomy.for_every_skill(sums).withColumn("week", coming).select(
+    ahead = taxonomy.for_every_skill(sums).withColumn("week", coming)
+    return ahead.select(
         "skill",
         F.date_add(F.lit(first_monday), F.col("week") * 7).alias("week_start"),
         F.greatest(line, F.lit(0.0)).alias("forecast_jobs"),

@@ -6,6 +6,7 @@ are the ``test`` split, the other labelled jobs are ``train``, and the rest are
 
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,13 +16,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skillsift.defaults import SALARY_CURRENCY
 from skillsift.functions.text import fold, folded_set, words
 from skillsift.workspace import materialise
 
 log = logging.getLogger(__name__)
 
-SALARY_CURRENCY = "EUR"
-
 # Salaries further than this factor from the median are monthly figures or typing errors.
 _PLAUSIBLE_FACTOR = 3.0
 _SALARY_FEATURES = 512
@@ -69,7 +69,7 @@ def impute_salaries(jobs: DataFrame, cutoff: date) -> Imputation:
     def median_error(guess: Column) -> Column:
         return F.percentile_approx(F.abs(guess - F.col("label")), 0.5)
 
-    return _tested(scored, "predicted_salary", median, median_error, "Salary: median absolute error")
+    return _tested(scored, "predicted_salary", median, median_error, "Median salary error")
 
 
 def impute_seniority(jobs: DataFrame, cutoff: date) -> Imputation:
@@ -101,14 +101,15 @@ def _classify(jobs: DataFrame, column: str, tokens: Column, cutoff: date) -> Imp
     names = F.lit(classes)
     encoder = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES)
     numbered = train.withColumn("target", F.array_position(names, F.col("label")) - 1)
-    model = NaiveBayes(labelCol="target", smoothing=0.1).fit(encoder.transform(numbered))
+    bayes = NaiveBayes(labelCol="target", smoothing=0.1, rawPredictionCol="", probabilityCol="")
+    model = bayes.fit(encoder.transform(numbered))
     scored = model.transform(encoder.transform(examples))
     scored = scored.withColumn("predicted", names[F.col("prediction").cast("int")])
 
     def accuracy(guess: Column) -> Column:
         return F.avg((guess == F.col("label")).cast("int"))
 
-    return _tested(scored, "predicted", classes[0], accuracy, f"{column}: accuracy")
+    return _tested(scored, "predicted", classes[0], accuracy, f"Accuracy of {column}")
 
 
 def _examples(jobs: DataFrame, label: Column, tokens: Column, cutoff: date) -> DataFrame:
@@ -137,7 +138,13 @@ def _prefixed(kind: str, values: Column) -> Column:
     return F.transform(values, lambda value: F.concat(F.lit(f"{kind}="), value))
 
 
-def _tested(scored: DataFrame, column: str, constant, measure, title: str) -> Imputation:
+def _tested(
+    scored: DataFrame,
+    column: str,
+    constant: float | str,
+    measure: Callable[[Column], Column],
+    title: str,
+) -> Imputation:
     test = scored.where(F.col("split") == "test")
     score, baseline = test.agg(measure(F.col(column)), measure(F.lit(constant))).first()
     log.info("%s on test jobs is %s, against %s for a constant guess", title, score, baseline)
@@ -146,4 +153,5 @@ def _tested(scored: DataFrame, column: str, constant, measure, title: str) -> Im
 
 def _without_model(examples: DataFrame, column: str, kind: str) -> Imputation:
     log.warning("There are no jobs to learn %s from", column)
-    return Imputation(examples.select("id", "split", F.lit(None).cast(kind).alias(column)), None, None)
+    unknown = F.lit(None).cast(kind).alias(column)
+    return Imputation(examples.select("id", "split", unknown), score=None, baseline=None)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.analytics.salaries import paying_jobs
-from skillsift.models.imputation import SALARY_CURRENCY
+from skillsift.defaults import SALARY_CURRENCY
 from skillsift.operators.cooccurrence import count_together
 from skillsift.operators.taxonomy import Taxonomy
 from skillsift.workspace import materialise

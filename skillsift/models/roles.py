@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.analytics.demand import count_with_totals
+from skillsift.functions.lists import computed_once
 from skillsift.workspace import materialise
 
 log = logging.getLogger(__name__)
@@ -21,7 +22,7 @@ def cluster_roles(tagged: DataFrame, n_clusters: int = 8, seed: int = 1) -> Data
     K-means iterates over the distinct sets of skills, weighted by their jobs, which are far fewer
     than the jobs themselves. Each cluster's size and leading skills are logged.
     """
-    listed = tagged.select("id", F.explode(F.array(F.sort_array("skills"))).alias("skills"))
+    listed = tagged.select("id", computed_once(F.sort_array("skills")).alias("skills"))
     jobs = materialise(listed.where(F.size("skills") > 0))
     members = _assign(jobs, n_clusters, seed)
 
@@ -31,7 +32,7 @@ def cluster_roles(tagged: DataFrame, n_clusters: int = 8, seed: int = 1) -> Data
 
     overlap = F.aggregate("skills", F.lit(0.0), lambda total, skill: total + F.col("centre")[skill])
     sq_distance = F.greatest(F.size("skills") - 2 * overlap + F.col("sq_length"), F.lit(0.0))
-    return members.join(centres, "cluster_no").select(
+    return members.join(F.broadcast(centres), "cluster_no").select(
         "id", F.size("skills").alias("n_skills"), "cluster_no", sq_distance.alias("sq_distance")
     )
 
@@ -40,7 +41,8 @@ def describe_clusters(members: DataFrame) -> DataFrame:
     """Per cluster: its jobs, its leading skills, and its ``centre`` as a map of skill shares."""
     share = F.col("n_jobs") / F.col("n_group_jobs")
     by_share = F.sort_array(F.collect_list(F.struct(-share, "skill")))["skill"]
-    return count_with_totals(members, "cluster_no").groupBy("cluster_no").agg(
+    counts = count_with_totals(members, "cluster_no")
+    return counts.groupBy("cluster_no").agg(
         F.max("n_group_jobs").alias("size"),
         F.slice(by_share, 1, _LEADING_SKILLS).alias("leading_skills"),
         F.map_from_entries(F.collect_list(F.struct("skill", share))).alias("centre"),
@@ -53,6 +55,6 @@ def _assign(jobs: DataFrame, n_clusters: int, seed: int) -> DataFrame:
         return jobs.withColumn("cluster_no", F.lit(0))
     sets = materialise(jobs.groupBy("skills").count().sortWithinPartitions("skills"))
     encoder = CountVectorizer(inputCol="skills", outputCol="features").fit(sets)
-    k_means = KMeans(k=n_clusters, weightCol="count", predictionCol="cluster_no", maxIter=50, seed=seed)
-    model = k_means.fit(encoder.transform(sets))
+    k_means = KMeans(k=n_clusters, weightCol="count", maxIter=50, seed=seed)
+    model = k_means.fit(encoder.transform(sets)).setPredictionCol("cluster_no")
     return model.transform(encoder.transform(jobs)).drop("features")

@@ -64,7 +64,8 @@ def _short_list_matches(profiles: DataFrame, k: int, ratio: Fraction) -> DataFra
     ]
     subsets = F.broadcast(profiles.sparkSession.createDataFrame(pa.Table.from_pylist(masks)))
     # Hashes skip nulls. Two of them give 96 bits, so that trillions of overlaps do not collide.
-    overlap = ", ".join(f"IF(mask & {1 << i} > 0, tools[{i}], NULL)" for i in range(MAX_EXACT_TOOLS))
+    chosen = (f"IF(getbit(mask, {i}) = 1, tools[{i}], NULL)" for i in range(MAX_EXACT_TOOLS))
+    overlap = ", ".join(chosen)
     signed = profiles.join(subsets, "size").selectExpr(
         *_JOB, "bit_count(mask) AS n_shared", f"xxhash64({overlap}) AS x", f"hash({overlap}) AS y"
     )
@@ -106,7 +107,8 @@ def _meet(signed: DataFrame, signature: list[str], shortlist: DataFrame) -> Data
     """Pair each job with the other companies' jobs on the shortlists of its signatures."""
     listed = Window.partitionBy(*signature)
     is_shared = F.min("company").over(listed) != F.max("company").over(listed)
-    offers = shortlist.withColumn("is_shared", is_shared).where("is_shared").select(*signature, *_JOB)
+    shared = shortlist.withColumn("is_shared", is_shared).where("is_shared")
+    offers = shared.select(*signature, *_JOB)
     others = materialise(offers.toDF(*signature, "similar_id", "other_company", "other_size"))
     # Spark sizes the signatures by the jobs that they come from, and might broadcast them.
     met = signed.hint("merge").join(others, signature)

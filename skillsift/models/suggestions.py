@@ -31,18 +31,25 @@ def suggest_skills(jobs: DataFrame, taxonomy: Taxonomy, cutoff: date, k: int = 5
     companies = materialise(histories.where(F.size("known") > 0))
     voters = F.array_append("known", _ANY_COMPANY)
 
-    together = cooccurrence.count_together(companies, voters)
-    holders = cooccurrence.item_counts(together).toDF("voter", "n_holders")
-    seen = cooccurrence.both_directions(together, "voter", "skill").join(holders, "voter")
-    # A skill that a company already has rules itself out.
-    vote = F.when(F.col("voter") == F.col("skill"), -math.inf).otherwise(F.col("n") / F.col("n_holders"))
-    unseen = taxonomy.terms.select(F.lit(_ANY_COMPANY), "skill", F.lit(0.0))
-    votes = materialise(seen.select("voter", "skill", vote.alias("vote")).union(unseen))
-
     # Votes multiply the rows, so companies are spread out first and then scored where they lie.
     voting = spread(companies, "company_name").withColumn("voter", F.explode(voters))
-    scores = voting.join(votes, "voter").groupBy("company_name", "skill").agg(F.sum("vote").alias("score"))
-    best_first = [F.round("score", 9).desc(), "skill"]
-    best = top_per_group(scores.where("score >= 0"), ["company_name"], best_first, k, "suggestion_rank")
+    scores = (
+        voting.join(_votes(cooccurrence.count_together(companies, voters), taxonomy), "voter")
+        .groupBy("company_name", "skill")
+        .agg(F.round(F.sum("vote"), 9).alias("score"))
+        .where(F.col("score") >= 0)
+    )
+    best = top_per_group(scores, ["company_name"], [F.desc("score"), "skill"], k, "suggestion_rank")
     hit = F.array_contains("later", F.col("skill")).alias("hit")
-    return best.join(companies, "company_name").select("company_name", "suggestion_rank", "skill", hit)
+    checked = best.join(companies, "company_name")
+    return checked.select("company_name", "suggestion_rank", "skill", hit)
+
+
+def _votes(together: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """What each ``voter`` gives to each ``skill``. A skill that a company has rules itself out."""
+    holders = cooccurrence.item_counts(together).toDF("voter", "n_holders")
+    seen = cooccurrence.both_directions(together, "voter", "skill").join(holders, "voter")
+    share = F.col("n") / F.col("n_holders")
+    vote = F.when(F.col("voter") == F.col("skill"), -math.inf).otherwise(share)
+    never_asked = taxonomy.terms.select(F.lit(_ANY_COMPANY), "skill", F.lit(0.0))
+    return materialise(seen.select("voter", "skill", vote.alias("vote")).union(never_asked))

@@ -1,11 +1,15 @@
 """Tool names that stand in for a skill, such as 'k8s' for 'kubernetes'."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.analytics.demand import count_with_totals
 from skillsift.analytics.taxonomy_audit import near_misses
+from skillsift.functions.terms import contains_word
 from skillsift.functions.text import fold, folded_set
+from skillsift.operators.ordering import top_per_group
 from skillsift.operators.taxonomy import Taxonomy
 from skillsift.workspace import materialise
 
@@ -14,7 +18,7 @@ _BOTH_NAMES_RATE = 0.15
 
 # The log odds that a tool stands for a given skill, before its jobs are looked at.
 _PRIOR = -8.0
-_PRIOR_IF_STARTS_ALIKE = -3.0
+_PRIOR_IF_RESEMBLING = -3.0
 _PRIOR_IF_SPELLED_ALIKE = 2.0
 
 
@@ -23,42 +27,53 @@ def propose_synonyms(jobs: DataFrame, taxonomy: Taxonomy, min_confidence: float
 
     Tools of one ecosystem also share their contexts, so similar contexts are not enough. A synonym
     *replaces* the skill: it is listed in the roles that want the skill, by jobs that then lack the
-    skill. ``n_expected`` is how many of the tool's jobs would have the skill going by their roles,
-    and ``n_together`` how many do. ``confidence`` weighs that shortfall as a Poisson likelihood
+    skill. ``n_expected`` is how many of the tool's jobs would list the skill going by their roles,
+    and ``n_together`` how many do. ``confidence`` weighs that shortfall as a binomial likelihood
     ratio, starting from better odds if the names resemble each other ('pyton', 'golang').
     """
-    role = F.coalesce(fold("core_job_title"), F.lit("")).alias("role")
-    tools = folded_set("technical_tools").alias("tools")
-    profiles = materialise(taxonomy.tag(jobs).select(role, tools, "skills"))
-    listings = profiles.withColumn("tool", F.explode("tools"))
-
-    usage = materialise(listings.groupBy("tool", "role").count())
-    totals = usage.groupBy("tool").agg(F.sum("count").alias("n_jobs"))
-    rates = count_with_totals(profiles, "role")
-    expected = usage.join(materialise(rates), "role").groupBy("tool", "skill").agg(
-        F.sum(F.col("count") * F.col("n_jobs") / F.col("n_group_jobs")).alias("n_expected")
-    )
-    together = listings.withColumn("skill", F.explode("skills")).groupBy("tool", "skill")
-    evidence = (
-        expected.join(together.agg(F.count("*").alias("n_together")), ["tool", "skill"], "left")
-        .join(near_misses(totals.select("tool"), taxonomy), ["tool", "skill"], "left")
-        .fillna({"n_together": 0})
-    )
-
-    extends_skill = F.col("tool").startswith(F.col("skill")) & (F.length("skill") > 1)
+    tool, skill = F.col("tool"), F.col("skill")
+    extends_skill = tool.startswith(skill) & (F.length(skill) > 1) & ~tool.contains(" ")
+    has_swapped_letters = (F.length(skill) > 5) & (F.levenshtein(tool, skill, 2) >= 0)
     prior = (
         F.when(F.col("distance").isNotNull(), _PRIOR_IF_SPELLED_ALIKE)
-        .when(extends_skill, _PRIOR_IF_STARTS_ALIKE)
+        .when(extends_skill | has_swapped_letters, _PRIOR_IF_RESEMBLING)
         .otherwise(_PRIOR)
     )
+    rate = F.col("n_expected") / (F.col("n_jobs") + 1)
+    rate_if_synonym = rate * _BOTH_NAMES_RATE
     log_odds = (
         prior
-        + (1 - _BOTH_NAMES_RATE) * F.col("n_expected")
-        + F.log(F.lit(_BOTH_NAMES_RATE)) * F.col("n_together")
+        + F.col("n_together") * math.log(_BOTH_NAMES_RATE)
+        + (F.col("n_jobs") - F.col("n_together")) * F.log((1 - rate_if_synonym) / (1 - rate))
     )
-    confidence = (1 / (1 + F.exp(-log_odds))).alias("confidence")
-    proposal = F.struct(F.round(log_odds, 6), "skill", "n_expected", "n_together", confidence)
-    best = evidence.where(confidence >= min_confidence).groupBy("tool").agg(F.max(proposal).alias("best"))
-    return best.join(totals, "tool").select(
-        "tool", "best.skill", "n_jobs", "best.n_expected", "best.n_together", "best.confidence"
+    weighed = _evidence(jobs, taxonomy).withColumn("confidence", 1 / (1 + F.exp(-log_odds)))
+    likely = weighed.where((F.col("confidence") >= min_confidence) & ~contains_word(tool, skill))
+    best = top_per_group(likely, ["tool"], [F.round(log_odds, 6).desc(), "skill"], 1, "_rank")
+    return best.select("tool", "skill", "n_jobs", "n_expected", "n_together", "confidence")
+
+
+def _evidence(jobs: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """The counts for every tool and skill that occur in a common role.
+
+    Only a skill listed by its exact name counts, since false hits such as 'Go-live' would blur it.
+    """
+    role = F.coalesce(fold("core_job_title"), F.lit("")).alias("role")
+    tagged = taxonomy.tag(jobs).withColumn("tools", folded_set("technical_tools"))
+    exact = F.array_intersect("skills", "tools").alias("skills")
+    profiles = materialise(tagged.select(role, "tools", exact))
+    listings = profiles.withColumn("tool", F.explode("tools"))
+
+    usage = materialise(listings.groupBy("tool", "role").count())
+    totals = usage.groupBy("tool").agg(F.sum("count").alias("n_jobs"))
+    in_role = F.col("count") * F.col("n_jobs") / F.col("n_group_jobs")
+    by_role = usage.join(materialise(count_with_totals(profiles, "role")), "role")
+    pair = ["tool", "skill"]
+    together = listings.withColumn("skill", F.explode("skills")).groupBy(pair)
+    return (
+        by_role.groupBy(pair)
+        .agg(F.sum(in_role).alias("n_expected"))
+        .join(together.agg(F.count("*").alias("n_together")), pair, "left")
+        .join(near_misses(totals.select("tool"), taxonomy), pair, "left")
+        .join(totals, "tool")
+        .fillna({"n_together": 0})
     )

@@ -10,6 +10,7 @@ from skillsift.workspace import materialise, spread
 
 MIX = "id STRING, topic_no INT, weight DOUBLE, topic_words STRING"
 
+_LANGUAGES = ("english", "dutch")
 _VOCABULARY_SIZE = 5000
 _WORDS_PER_TOPIC = 8
 _MAX_JOB_SHARE = 0.5
@@ -26,8 +27,9 @@ def description_topics(jobs: DataFrame, n_topics: int = 8, seed: int = 1) -> Dat
 
     A job's weights sum to 1. A description without any word of the vocabulary has no rows.
     """
-    words = F.regexp_extract_all(F.lower("description"), F.lit(r"\p{L}{3,}"), 0)
-    texts = materialise(spread(jobs.select("id", F.coalesce(words, F.array()).alias("words")), "id"))
+    text = F.lower(F.coalesce("description", F.lit("")))
+    words = F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), 0).alias("words")
+    texts = materialise(spread(jobs.select("id", words), "id"))
     n_jobs = texts.count()
     vocabulary = _vocabulary(texts, n_jobs)
     if not vocabulary:
@@ -47,11 +49,8 @@ def description_topics(jobs: DataFrame, n_topics: int = 8, seed: int = 1) -> Dat
 
 def _vocabulary(texts: DataFrame, n_jobs: int) -> list[str]:
     """The commonest words that are neither function words, boilerplate nor one-offs."""
-    counts = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = counts.where(
-        F.col("count").between(max(2, _MIN_JOB_SHARE * n_jobs), _MAX_JOB_SHARE * n_jobs)
-    )
-    languages = ("english", "dutch")
-    stop_words = {word for name in languages for word in StopWordsRemover.loadDefaultStopWords(name)}
-    common = telling.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)
+    uses = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    is_telling = F.col("count").between(max(2, _MIN_JOB_SHARE * n_jobs), _MAX_JOB_SHARE * n_jobs)
+    common = uses.where(is_telling).orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)
+    stop_words = set().union(*map(StopWordsRemover.loadDefaultStopWords, _LANGUAGES))
     return [row.word for row in common if row.word not in stop_words]

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skillsift.functions.lists import computed_once
 from skillsift.workspace import materialise
 
 _BLOCK = 128
@@ -32,7 +33,7 @@ def count_together(
     def cut(number: str) -> Column:
         return F.slice("items", F.col(number) * block + 1, block)
 
-    ordered = lists.select(F.explode(F.array(F.sort_array(items))).alias("items"))
+    ordered = lists.select(computed_once(F.sort_array(items)).alias("items"))
     tiles = (
         ordered.where(F.size("items") > 0)
         .withColumn("i", numbers_from(F.lit(0)))

@@ -33,7 +33,8 @@ def fetch_outcomes(
     if max_pages is not None and max_pages < 1:
         raise ValueError("max_pages must be at least 1")
     page, is_own = F.col("page"), F.col("wanted") == F.col("page")
-    named = summaries.withColumn("wanted", F.explode(F.array(F.lit(0), page, page.cast("long") + 1)))
+    first_own_and_next = F.array(F.lit(0), page, page.cast("long") + 1)
+    named = summaries.withColumn("wanted", F.explode(first_own_and_next))
     wanted = named.groupBy(*BATCH_KEY, "wanted").agg(
         F.max(F.when(is_own, F.col("n_results"))).alias("n_on_page"),
         F.max(F.when(is_own, F.col("error_text"))).alias("error_text"),

@@ -117,7 +117,8 @@ class SlicedWindow:
         """
         is_cut = _SLICE in rows.columns
         part = [_SLICE, *self._keys] if is_cut else self._keys
-        with_local = rows.withColumn("_local", local(Window.partitionBy(*part).orderBy(*self._order)))
+        in_slice = Window.partitionBy(*part).orderBy(*self._order)
+        with_local = rows.withColumn("_local", local(in_slice))
         if not is_cut:
             return with_local.withColumn("_carry", F.lit(None))
         group = Window.partitionBy(*self._keys)

@@ -22,7 +22,8 @@ def rank_by_relevance(texts: DataFrame, searches: DataFrame, k: int = PAGE_SIZE)
     Scores that agree to six decimals rank by id, so that the order of summing cannot decide.
     """
     asked = searches.select("search_id", F.explode(F.array_distinct(words("phrase"))).alias("word"))
-    vocabulary = searches.select(F.explode(F.array_append(words("phrase"), _EVERY_JOB)).alias("word"))
+    wanted = F.explode(F.array_append(words("phrase"), _EVERY_JOB))
+    vocabulary = searches.select(wanted.alias("word"))
     occurrences = texts.select("id", words("text").alias("words")).select(
         "id",
         F.size("words").alias("length"),

@@ -48,7 +48,8 @@ def number_hits(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def paginate(hits: DataFrame, page_size: int = defaults.PAGE_SIZE) -> DataFrame:
     """Put each search's hits on pages numbered from 0, up to the search's own ``max_pages``."""
-    numbered = number_hits(hits.select("search_id", "max_pages", "id", "posted_date"), ["search_id"])
+    listed = hits.select("search_id", "max_pages", "id", "posted_date")
+    numbered = number_hits(listed, ["search_id"])
     paged = numbered.withColumn("page", F.floor(F.col("pos") / page_size).cast("int"))
     wanted = F.col("max_pages").isNull() | (F.col("page") < F.col("max_pages"))
     return paged.where(wanted).select("search_id", "page", "pos", "id", "posted_date")
@@ -76,13 +77,16 @@ def filter_counts(jobs: DataFrame, searches: DataFrame, as_of: Column) -> DataFr
         if_open("workplace_types").alias("n_workplace"),
         if_open("commitment_types").alias("n_commitment"),
     )
+    by_shared_value = {
+        "n_country": (F.col("workplace_countries"), F.array("country")),
+        "n_workplace": (F.array("workplace_type"), F.col("workplace_types")),
+        "n_commitment": (F.col("commitment"), F.col("commitment_types")),
+    }
     parts = [
         open_filters,
         _passing_phrase(kinds, searches, as_of),
-        _sharing(kinds, F.col("workplace_countries"), searches, F.array("country"), "n_country"),
         _passing_look_back(kinds, searches, as_of),
-        _sharing(kinds, F.array("workplace_type"), searches, F.col("workplace_types"), "n_workplace"),
-        _sharing(kinds, F.col("commitment"), searches, F.col("commitment_types"), "n_commitment"),
+        *(_sharing(kinds, searches, name, *lists) for name, lists in by_shared_value.items()),
     ]
     counts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_jobs", *_FILTER_COUNTS)]
@@ -117,7 +121,7 @@ def _passing_phrase(kinds: DataFrame, searches: DataFrame, as_of: Column) -> Dat
 
 
 def _sharing(
-    kinds: DataFrame, held: Column, searches: DataFrame, allowed: Column, name: str
+    kinds: DataFrame, searches: DataFrame, name: str, held: Column, allowed: Column
 ) -> DataFrame:
     """Job counts of the lists ``held`` that share a value with a search's list ``allowed``."""
     lists = kinds.groupBy(held.alias("held")).agg(F.sum("n").alias(name))

@@ -90,7 +90,7 @@ def listed_terms(skill_lists: DataFrame) -> DataFrame:
 
     ``n_categories`` above 1 shows that the lists disagree; ``listed_at`` is that first place.
     """
-    entries = skill_lists.select("list_id", "category", F.posexplode("terms").alias("place", "term"))
+    entries = skill_lists.select("*", F.posexplode("terms").alias("place", "term"))
     skills = entries.withColumn("skill", fold("term")).where(F.col("skill") != "")
     listed_at = F.struct("list_id", "place")
     return skills.groupBy("skill").agg(

@@ -61,7 +61,9 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         raw_batches=unnest(batches, [*BATCH_KEY, "total_results"], fields=shown),
         result_pages=unnest(pages, [*BATCH_KEY, "page"], "results", fields=shown),
     )
-    return combined.select("origin", *BATCH_KEY, "page", "pos", "total_results", "arrival_day", *shown)
+    return combined.select(
+        "origin", *BATCH_KEY, "page", "pos", "total_results", "arrival_day", *shown
+    )
 
 
 def dedup_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +76,9 @@ def clean_postings(
 ) -> DataFrame:
     """Each job's parsed dates and salaries, and its description without markup."""
     jobs = clean_jobs(inputs.feed(spark, data_dir), run_date=run_date, strict=strict)
-    return jobs.select("id", "posted_date", "ingestion_date", "salary_min", "salary_max", "description")
+    return jobs.select(
+        "id", "posted_date", "ingestion_date", "salary_min", "salary_max", "description"
+    )
 
 
 def skill_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skillsift.analytics.demand import skill_counts
 from skillsift.jobs import archive, collect
+from skillsift.jobs.rebuild import JobTables
 from skillsift.operators import fetches
 from skillsift.operators.search import default_searches
 from skillsift.plans import inputs
@@ -56,6 +57,18 @@ def split_raw_batches(spark: SparkSession, data_dir: str, piece_size: int = 100)
 
 def archive_as_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw files as JSON Lines by day, and account for what the archive holds."""
+    return archive.archive_totals(_archived(spark, data_dir))
+
+
+def rebuild_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the raw files, rebuild both tables from the archive alone, and rank the skills."""
+    tables = JobTables(spark, new_folder(spark, "tables"))
+    jobs = archive.jobs_from_archive(_archived(spark, data_dir), inputs.RUN_DATE)
+    tables.write(jobs, inputs.taxonomy(spark, data_dir))
+    return tables.top_skills()
+
+
+def _archived(spark: SparkSession, data_dir: str) -> DataFrame:
     archive_dir = new_folder(spark, "archive")
     archive.write_archive(read_batches(spark, inputs.raw_folder(spark, data_dir)), archive_dir)
-    return archive.archive_totals(archive.read_archive(spark, archive_dir))
+    return archive.read_archive(spark, archive_dir)

@@ -35,7 +35,9 @@ def predict_salary(spark: SparkSession, data_dir: str, cutoff: date = inputs.CUT
     return imputation.impute_salaries(inputs.jobs(spark, data_dir), cutoff).predictions
 
 
-def predict_seniority(spark: SparkSession, data_dir: str, cutoff: date = inputs.CUTOFF) -> DataFrame:
+def predict_seniority(
+    spark: SparkSession, data_dir: str, cutoff: date = inputs.CUTOFF
+) -> DataFrame:
     """A seniority level for every job, from the wording of its title and description."""
     return imputation.impute_seniority(inputs.jobs(spark, data_dir), cutoff).predictions
 
@@ -49,7 +51,8 @@ def predict_job_category(
 
 def skill_salary_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factor by which each skill raises pay when seniority and other skills are equal."""
-    return pay_premium.skill_premiums(inputs.jobs(spark, data_dir), inputs.taxonomy(spark, data_dir))
+    taxonomy = inputs.taxonomy(spark, data_dir)
+    return pay_premium.skill_premiums(inputs.jobs(spark, data_dir), taxonomy)
 
 
 def cluster_roles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned row per posting: its first sighting."""
-    return clean_jobs(flatten(read_table(spark, data_dir, "raw_postings"), FEED_ORDER), run_date=RUN_DATE)
+    postings = read_table(spark, data_dir, "raw_postings")
+    return clean_jobs(flatten(postings, FEED_ORDER), run_date=RUN_DATE)
 
 
 def taxonomy(spark: SparkSession, data_dir: str) -> Taxonomy:

@@ -29,8 +29,10 @@ def ingest_new_files(spark: SparkSession, data_dir: str, cutoff: date = inputs.C
     return loader.ledger.read()
 
 
-def merge_new_postings(spark: SparkSession, data_dir: str, cutoff: date = inputs.CUTOFF) -> DataFrame:
-    """Merge what arrived from the cutoff on into the jobs stored before, and show each job's fate."""
+def merge_new_postings(
+    spark: SparkSession, data_dir: str, cutoff: date = inputs.CUTOFF
+) -> DataFrame:
+    """Merge what arrived from the cutoff on into the stored jobs, and show each job's fate."""
     table = KeyedTable(spark, new_folder(spark, "jobs"), ["id"])
     for delivery in _deliveries(spark, data_dir, cutoff):
         merge.merge_first_sightings(table, delivery, run_date=inputs.RUN_DATE)

@@ -1,5 +1,7 @@
 """Pay, employers and the turnover of listings."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skillsift.analytics import employers, listings, salaries
@@ -55,6 +57,14 @@ def listing_duration_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.duration_by_skill(inputs.feed(spark, data_dir), taxonomy)
 
 
+def listing_survival_by_skill(
+    spark: SparkSession, data_dir: str, as_of: date = inputs.RUN_DATE
+) -> DataFrame:
+    """The share of each skill's postings still listed after so many days, open ones included."""
+    taxonomy = inputs.taxonomy(spark, data_dir)
+    return listings.survival_by_skill(inputs.feed(spark, data_dir), taxonomy, as_of)
+
+
 def repost_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vacancies that were advertised again under a new id, and how long the company waited."""
     return listings.reposts(inputs.jobs(spark, data_dir))

@@ -56,4 +56,15 @@ def approx_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_tools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tools that at least one in 200 sightings lists, known to the taxonomy or not."""
-    return feed.frequent_tools(inputs.feed(spark, data_dir)).withColumnRenamed("n_rows", "approx_rows")
+    tools = feed.frequent_tools(inputs.feed(spark, data_dir))
+    return tools.withColumnRenamed("n_rows", "approx_rows")
+
+
+def page_depth_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many new postings each further result page brings, to choose a page cap per phrase."""
+    return feed.page_yield(inputs.feed(spark, data_dir))
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late sightings arrive, to know after how many days a day's figures have settled."""
+    return feed.delivery_delays(inputs.feed(spark, data_dir))

@@ -54,8 +54,8 @@ def parse_posted_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sighting's salary bounds as numbers."""
-    bounds = (parsing.parse_salary(F.col(name)).alias(name) for name in ("salary_min", "salary_max"))
-    return inputs.feed(spark, data_dir).select(*FEED_ORDER, "id", *bounds)
+    bounds = {name: parsing.parse_salary(F.col(name)) for name in ("salary_min", "salary_max")}
+    return inputs.feed(spark, data_dir).withColumns(bounds).select(*FEED_ORDER, "id", *bounds)
 
 
 def stamp_ingestion_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,12 +134,14 @@ def preview_jobs(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 def tools_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of sightings that list tools."""
-    return quality.coverage(inputs.feed(spark, data_dir), quality.coverage_checks()["n_with_tools"])
+    has_tools = quality.coverage_checks()["n_with_tools"]
+    return quality.coverage(inputs.feed(spark, data_dir), has_tools)
 
 
 def salary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of sightings that give a salary."""
-    return quality.coverage(inputs.feed(spark, data_dir), quality.coverage_checks()["n_with_salary"])
+    has_salary = quality.coverage_checks()["n_with_salary"]
+    return quality.coverage(inputs.feed(spark, data_dir), has_salary)
 
 
 def country_coverage(spark: SparkSession, data_dir: str, code: str = defaults.COUNTRY) -> DataFrame:
@@ -163,7 +165,9 @@ def filter_country(spark: SparkSession, data_dir: str, code: str = defaults.COUN
     return _jobs_where(spark, data_dir, predicates.in_country(F.col("workplace_countries"), code))
 
 
-def filter_keyword(spark: SparkSession, data_dir: str, phrase: str = defaults.PHRASES[0]) -> DataFrame:
+def filter_keyword(
+    spark: SparkSession, data_dir: str, phrase: str = defaults.PHRASES[0]
+) -> DataFrame:
     """The jobs whose title contains a phrase."""
     return _jobs_where(spark, data_dir, predicates.has_keyword(F.col("title"), F.lit(phrase)))
 

@@ -7,7 +7,9 @@ from skillsift.schema import BATCH, POSTING, POSTING_LIST
 from skillsift.sources import storage
 
 TABLES = {
-    "raw_postings": f"{POSTING}, fetched_at STRING, query STRING, pos INT, arrived_at TIMESTAMP_NTZ",
+    "raw_postings": (
+        f"{POSTING}, fetched_at STRING, query STRING, pos INT, arrived_at TIMESTAMP_NTZ"
+    ),
     "raw_batches": BATCH,
     "raw_files": "file_path STRING, modified_at TIMESTAMP_NTZ, body STRING",
     "result_pages": (
@@ -47,4 +49,6 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     """
     cores = spark.sparkContext.defaultParallelism
     spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, str(cores)))
-    return spark.readStream.option("maxBytesPerTrigger", cores * _MICRO_BATCH_BYTES_PER_CORE)
+    step = cores * _MICRO_BATCH_BYTES_PER_CORE
+    # By default a file that lands late, with a time over a week in the past, would be skipped.
+    return spark.readStream.options(maxBytesPerTrigger=step, maxFileAge="36500d")

@@ -1,5 +1,6 @@
 """A Parquet table that takes inserts, replacements and deletes without being rewritten."""
 
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -14,18 +15,17 @@ _DELETED = "is_deleted"
 
 
 class _Commit(NamedTuple):
+    """A finished change, in the folder ``commit=<number>.<kind>.<attempt>.<label>``."""
+
+    folder: str
     number: int
     kind: str
     label: str
 
     @classmethod
-    def from_folder(cls, name: str) -> "_Commit":
-        number, kind, label = name.removeprefix("commit=").split(".", 2)
-        return cls(int(number), kind, label)
-
-    @property
-    def folder(self) -> str:
-        return f"commit={self.number:010d}.{self.kind}.{self.label}"
+    def from_folder(cls, folder: str) -> "_Commit":
+        number, kind, _, label = folder.removeprefix("commit=").split(".", 3)
+        return cls(folder, int(number), kind, label)
 
 
 class KeyedTable:
@@ -60,13 +60,12 @@ class KeyedTable:
             raise FileNotFoundError(f"{self.path} holds no table")
         start = max((c.number for c in commits if c.kind == "snapshot"), default=commits[0].number)
         live = [commit for commit in commits if commit.number >= start]
-        rows = self._scan(live)
-        if of is not None:
-            rows = join_on(rows, of.select(*self.keys), self.keys, "left_semi")
+        rows = self._scan(live, of)
         replacements = [commit for commit in live[1:] if commit.kind == "replace"]
         if not replacements:
             return rows
-        replaced = self._scan(replacements).groupBy(*self.keys).agg(F.max(COMMIT_NO).alias("_last"))
+        last = F.max(COMMIT_NO).alias("_last")
+        replaced = self._scan(replacements, of).groupBy(*self.keys).agg(last)
         current = F.col("_last").isNull() | (F.col(COMMIT_NO) >= F.col("_last"))
         return join_on(rows, replaced, self.keys, "left").where(current).drop("_last")
 
@@ -92,17 +91,20 @@ class KeyedTable:
         commits = self._commits()
         if any(commit.label == label for commit in commits):
             return
-        commit = _Commit(commits[-1].number + 1 if commits else 1, kind, label or "rows")
+        number = commits[-1].number + 1 if commits else 1
+        folder = f"commit={number:010d}.{kind}.{uuid.uuid4().hex[:8]}.{label or 'rows'}"
         marked = rows if _DELETED in rows.columns else rows.withColumn(_DELETED, deleted)
         writer = marked.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{commit.folder}", mode="overwrite")
+        writer.parquet(f"{self.path}/{folder}")
 
     def _commits(self) -> list[_Commit]:
         names = storage.finished_writes(self.spark, self.path)
         return [_Commit.from_folder(name) for name in names]
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
+    def _scan(self, commits: list[_Commit], of: DataFrame | None) -> DataFrame:
         folders = [f"{self.path}/{commit.folder}" for commit in commits]
         rows = self.spark.read.option("basePath", self.path).parquet(*folders)
+        if of is not None:
+            rows = join_on(rows, of.select(*self.keys).distinct(), self.keys, "left_semi")
         number = F.substring_index("commit", ".", 1).cast("long")
         return rows.withColumn(COMMIT_NO, number).drop("commit")

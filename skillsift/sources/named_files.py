@@ -13,6 +13,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -53,11 +54,11 @@ def read_files(names: DataFrame, folder: str) -> DataFrame:
 
 
 def write_files(fragments: DataFrame, folder: str) -> int:
-    """Write each file as the concatenation of its ``text`` rows; return the number of files.
+    """Write rows of ``text`` to files; return the number of files.
 
-    The rows of one ``file_path`` must be adjacent and in order. They are streamed to a hidden
-    file that gets its name once it is complete, so a reader never sees half a file and a repeated
-    task only replaces a file with the same content.
+    A row with a ``file_path`` starts a file, and the rows without one that follow it in the same
+    partition continue it. Text is streamed to a hidden file that gets its name once it is
+    complete, so a reader never sees half a file, and a repeated task only writes the same again.
     """
     uri = storage.qualify(fragments.sparkSession, folder)
     target, target_root = _open(uri)
@@ -65,17 +66,15 @@ def write_files(fragments: DataFrame, folder: str) -> int:
 
     def write(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = _open(uri)
-        rows = (row for c in chunks for row in zip(c["file_path"].to_pylist(), c["text"]))
         n_files = 0
-        for name, parts in groupby(rows, key=itemgetter(0)):
+        for name, parts in groupby(_text_by_file(chunks), key=itemgetter(0)):
             if posixpath.isabs(name) or ".." in name.split("/"):
                 raise ValueError(f"{name!r} does not lie below the folder")
             if "/" in name:
                 file_system.create_dir(f"{root}/{posixpath.dirname(name)}")
             draft = f"{root}/.{uuid.uuid4().hex}"
-            with file_system.open_output_stream(draft, buffer_size=1 << 20) as file:
-                for _, text in parts:
-                    file.write(text.as_buffer())
+            with file_system.open_output_stream(draft) as file:
+                file.writelines(text for _, text in parts)
             file_system.move(draft, f"{root}/{name}")
             n_files += 1
         yield pa.record_batch({"n_files": [n_files]})
@@ -84,6 +83,18 @@ def write_files(fragments: DataFrame, folder: str) -> int:
     return written.agg(F.sum("n_files")).first()[0] or 0
 
 
+def _text_by_file(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    """For each chunk, the joined text of every file that it holds rows of."""
+    name = None
+    for chunk in chunks:
+        names, texts = chunk.columns
+        starts = sorted({0, *pc.indices_nonzero(names.is_valid()).to_pylist()})
+        runs = pa.ListArray.from_arrays([*starts, len(texts)], texts)
+        for start, text in zip(starts, pc.binary_join(runs, pa.scalar("", texts.type))):
+            name = names[start].as_py() or name
+            yield name, text.as_buffer()
+
+
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, rest = uri.split(":", 1)
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")

@@ -70,8 +70,8 @@ def read_named_batches(names: DataFrame, raw_dir: str) -> DataFrame:
 
 def stream_batches(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The files of the folder as they land, however old their modification time is."""
-    reader = file_stream(spark).schema(_BINARY_FILE).option("maxFileAge", "36500d")
-    return parse_batches(_top_level(reader.load(raw_dir, **_WHOLE_FILES), raw_dir))
+    files = file_stream(spark).schema(_BINARY_FILE).load(raw_dir, **_WHOLE_FILES)
+    return parse_batches(_top_level(files, raw_dir))
 
 
 def write_batches(chunks: DataFrame, raw_dir: str) -> int:
@@ -108,7 +108,7 @@ def write_batches(chunks: DataFrame, raw_dir: str) -> int:
         F.when(F.col("is_last"), "\n]}\n"),
     )
     name = batch_file_name(F.col("fetched_at"), F.col("query"), F.col("piece_no"))
-    fragments = placed.select(name.alias("file_path"), text.alias("text"))
+    fragments = placed.withColumns({"file_path": F.when(F.col("is_first"), name), "text": text})
     return named_files.write_files(fragments, raw_dir)
 
 

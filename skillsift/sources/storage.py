@@ -1,30 +1,31 @@
 """Folder listings and marker files, on whichever file system the session is set up for."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """``path`` as an encoded absolute URI, which means the same on every machine."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString().rstrip("/")
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isDirectory(location)
 
 
 def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the sub-folders that a Spark write has completed."""
-    file_system, pattern = _locate(spark, f"{folder}/*/_SUCCESS")
+    file_system, pattern = locate(spark, f"{folder}/*/_SUCCESS")
     markers = file_system.globStatus(pattern) or []
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
@@ -34,7 +35,7 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """The text of a short file, or None if it is missing or was left empty."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -44,6 +45,7 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

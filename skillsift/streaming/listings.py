@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillsift.defaults import MAX_GAP_DAYS
 from skillsift.functions.stamps import fetch_day
 from skillsift.operators.cleaning import standardise
 from skillsift.operators.dedup import identified
@@ -11,8 +12,6 @@ from skillsift.schema import FEED_ORDER
 from skillsift.sources.keyed_table import KeyedTable
 from skillsift.streaming.runner import LiveTable, first_arrivals, keep_current
 
-MAX_GAP_DAYS = 14
-
 
 def live_search_alerts(
     sightings: DataFrame, searches: DataFrame, path: str, interval: str | None = None

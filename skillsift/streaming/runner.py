@@ -6,14 +6,14 @@ grows with the number of keys, and is kept in RocksDB rather than on the executo
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skillsift.sources.keyed_table import KeyedTable
-from skillsift.workspace import materialise, new_folder
+from skillsift.workspace import new_folder
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,15 +24,19 @@ _STATE_SETTINGS = {
 }
 
 
-class LiveTable(NamedTuple):
+@dataclass(frozen=True)
+class LiveTable:
     """A stored table and the running stream that maintains it."""
 
     table: KeyedTable
     query: StreamingQuery
+    _create_empty: Callable[[], None]
 
     def result(self) -> DataFrame:
-        """Wait for the stream to end, and return the table."""
+        """Wait for the stream to end, and return the table; an empty one if nothing ever came."""
         self.query.awaitTermination()
+        if not self.table.version():
+            self._create_empty()
         return self.table.read()
 
 
@@ -54,12 +58,17 @@ def keep_current(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # The rows are computed, and state advances, exactly once however often they are read.
-        apply(materialise(batch, staging), f"batch-{batch_id}")
+        batch.write.parquet(staging, mode="overwrite")
+        apply(spark.read.schema(batch.schema).parquet(staging), f"batch-{batch_id}")
+
+    def create_empty() -> None:
+        apply(spark.createDataFrame([], changes.schema), "empty")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
     with _defaults(spark, _STATE_SETTINGS):
-        return LiveTable(table, writer.start(checkpointLocation=f"{table.path}/_checkpoint"))
+        query = writer.start(checkpointLocation=f"{table.path}/_checkpoint")
+    return LiveTable(table, query, create_empty)
 
 
 def batch_time() -> Column:

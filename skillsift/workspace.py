@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skillsift.sources import storage
+
+_THIS_RUN = f"skillsift-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -14,30 +17,29 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    return _local_folder()
+    return tempfile.gettempdir()
 
 
-@cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="skillsift-")
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in this process's own part of the shared folder."""
+    return f"{shared_folder(spark)}/{_THIS_RUN}/{purpose}-{uuid.uuid4().hex}"
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/skillsift/{purpose}-{uuid.uuid4().hex}"
+def discard_own_folders(spark: SparkSession) -> None:
+    """Remove what this process put in the shared folder. Call it once no result is in use."""
+    file_system, own_part = storage.locate(spark, f"{shared_folder(spark)}/{_THIS_RUN}")
+    file_system.delete(own_part, True)
 
 
-def materialise(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table in the shared folder, and return that table.
 
     This cuts the lineage, and it tells Spark the true size of the rows: a later join broadcasts
     them if they are small, and otherwise shuffles both sides, so that hot keys can be split.
-    A loop that needs only its latest result can reuse one ``path`` from :func:`new_folder`.
     """
-    spark = rows.sparkSession
-    path = path or new_folder(spark, "step")
-    rows.write.parquet(path, mode="overwrite")
-    return spark.read.schema(rows.schema).parquet(path)
+    path = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

@@ -123,7 +123,8 @@ def _batches(rng: random.Random) -> list[dict]:
 
 def _files(rng: random.Random) -> list[dict]:
     def body(size: int | None, **layout) -> str:
-        return json.dumps(batch(rng.choice(PHRASES), _postings(rng, size), rng.choice(RUNS)), **layout)
+        content = batch(rng.choice(PHRASES), _postings(rng, size), rng.choice(RUNS))
+        return json.dumps(content, **layout)
 
     extras = {"_geoloc": [{"lat": 1}, [[None]]], "a.b": {}, "a": {"b": True}, "ID": 1}
     numeric = {**posting("numeric", salary_min=1e3, salary_max=52000), **extras}

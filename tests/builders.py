@@ -30,10 +30,13 @@ def posting(id: str | None, **fields) -> dict:
     return record
 
 
-def sighting(id: str | None, run: str = RUN, pos: int = 0, query: str = "analyst", **fields) -> dict:
+def sighting(
+    id: str | None, run: str = RUN, pos: int = 0, query: str = "analyst", **fields
+) -> dict:
     """A row of the posting feed, which arrived as its run started."""
     origin = {"fetched_at": run, "query": query, "pos": pos}
-    return {**posting(id, **fields), **origin, "arrived_at": datetime.strptime(run, "%Y%m%d_%H%M%S")}
+    arrived_at = datetime.strptime(run, "%Y%m%d_%H%M%S")
+    return {**posting(id, **fields), **origin, "arrived_at": arrived_at}
 
 
 def batch(query: str, jobs: list | None, run: str = RUN) -> dict:
@@ -41,15 +44,19 @@ def batch(query: str, jobs: list | None, run: str = RUN) -> dict:
     return {"query": query, "fetched_at": run, "total_results": len(jobs or []), "jobs": jobs}
 
 
-def page(query: str, number: int, size: int | None, error: str | None = None, run: str = RUN) -> dict:
+def page(
+    query: str, number: int, size: int | None, error: str | None = None, run: str = RUN
+) -> dict:
     """A result page whose postings are named after their phrase, page and place."""
     results = None if size is None else [posting(f"{query}-{number}-{i}") for i in range(size)]
-    return {"fetched_at": run, "query": query, "page": number, "error_text": error, "results": results}
+    request = {"fetched_at": run, "query": query, "page": number}
+    return {**request, "error_text": error, "results": results}
 
 
 def arrow_table(rows: list[dict], schema: str) -> pa.Table:
     """Rows under a DDL schema, or under the schema of the dataset table of that name."""
-    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(TABLES.get(schema, schema))))
+    fields = StructType.fromDDL(TABLES.get(schema, schema))
+    return pa.Table.from_pylist(rows, to_arrow_schema(fields))
 
 
 def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
@@ -94,5 +101,5 @@ def save(folder: Path, name: str, content: dict | str) -> None:
     """Put a raw file in a folder."""
     path = folder / name
     path.parent.mkdir(parents=True, exist_ok=True)
-    body = content if isinstance(content, str) else json.dumps(content, indent=2, ensure_ascii=False)
+    body = content if isinstance(content, str) else json.dumps(content, indent=2)
     path.write_text(body, encoding="utf-8")

@@ -23,13 +23,13 @@ def test_a_working_day(spark, tmp_path, run):
     save(tmp_path, "terms.json", {"systems": ["Rust"]})
 
     assert run("collect", data_dir, raw) == "1filessaved\n"
-    assert "|true|analyst|" in run("scan", raw, out)
+    assert "|true|analyst|" in run("scan", raw, out / "unreadable")
     assert "_analyst.json|2|2|0|0|" in run("profile", raw)
     assert "|1|sql|2|2|" in run("rebuild", raw, out, "--run-date", "2026-03-02")
     assert run("resume", out) == "Nothingtofinish\n"
     assert "|added|1|" in run("retag", out, "--taxonomy", tmp_path / "terms.json")
     assert run("ingest", raw, out) == "1filesloaded\n"
-    assert "|20260301|1|2|2|" in run("archive", raw, out)
+    assert "|20260301|1|2|2|" in run("archive", raw, out / "archive")
     run("watch", raw, live)
     run("compact", live)
     assert KeyedTable(spark, str(live), ["id"]).read().count() == 2

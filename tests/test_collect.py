@@ -69,7 +69,8 @@ def test_exported_hits_keep_their_order_across_files(spark, tmp_path):
     table, started = frame(spark, "raw_postings", postings), datetime(2026, 3, 31)
     assert collect.export_searches(table, searches, str(tmp_path), started, piece_size=10) == 3
     listed = collect.list_saved_hits(read_batches(spark, str(tmp_path)), piece_size=10)
-    assert rows(listed, "pos", "id", "total_results") == [(i, f"j{25 - i:02}", 25) for i in range(25)]
+    newest_first = [(pos, f"j{25 - pos:02}", 25) for pos in range(25)]
+    assert rows(listed, "pos", "id", "total_results") == newest_first
 
 
 def test_split_and_archived_batches_give_back_every_posting_whole(spark, awkward_dir, tmp_path):

@@ -34,7 +34,8 @@ def test_ranks_of_a_star_beside_a_pair(spark, max_unsplit):
     ranks = page_rank(frame(spark, "a STRING, b STRING, n BIGINT", edges), 1e-9, max_unsplit)
     hub = 0.015 * (1 + 0.85 * 7) / (1 - 0.85**2)
     leaves = [(f"leaf {n}", 1, (0.8 - hub) / 7) for n in range(7)]
-    assert_same_rows(ranks.collect(), [("hub", 7, hub), *leaves, ("x", 1, 0.1), ("y", 1, 0.1)], 1e-8)
+    expected = [("hub", 7, hub), *leaves, ("x", 1, 0.1), ("y", 1, 0.1)]
+    assert_same_rows(ranks.collect(), expected, 1e-8)
 
 
 def test_ranks_that_are_right_from_the_start(spark):

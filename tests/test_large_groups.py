@@ -69,7 +69,7 @@ def test_quantiles_equal_those_of_the_sorted_values(skewed):
 def test_long_lists_are_paired_in_blocks(spark):
     rng = random.Random(2)
     lists = [rng.sample("abcdefghijkl", rng.randrange(13)) for _ in range(60)]
-    expected = Counter(p for items in lists for p in combinations_with_replacement(sorted(items), 2))
+    expected = Counter(p for one in lists for p in combinations_with_replacement(sorted(one), 2))
     table = frame(spark, "items ARRAY<STRING>", [(items,) for items in [*lists, None]])
     assert {(a, b): n for a, b, n in count_together(table, "items", block=3).collect()} == expected
 

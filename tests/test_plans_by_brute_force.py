@@ -253,7 +253,8 @@ def test_tool_communities(spark, data_dir, market_dir):
     assert [row[0] for row in result] == sorted(set().union(*tools_by_job(data_dir).values()))
     home = {tool: community for tool, community, *_ in result}
     sizes = Counter(home.values())
-    assert all(home[community] == community and size == sizes[community] for _, community, size, _ in result)
+    for _, community, size, _ in result:
+        assert (home[community], size) == (community, sizes[community])
     if data_dir == market_dir:
         assert home["docker"] == home["kubernetes"] != home["excel"] == home["power bi"]
         assert home["pytorch"] == home["tensorflow"] != home["excel"]
@@ -275,7 +276,8 @@ def test_synonyms_are_never_tools_that_already_give_the_skill(spark, data_dir):
 
 
 def test_synonyms_are_found_by_spelling_and_by_context(spark, large_market_dir):
-    proposed = dict(rows(discovery.discover_skill_synonyms(spark, large_market_dir), "tool", "skill"))
+    proposals = discovery.discover_skill_synonyms(spark, large_market_dir)
+    proposed = dict(rows(proposals, "tool", "skill"))
     wanted = {"k8s": "kubernetes", "golang": "go", "powerbi": "power bi", "pyton": "python"}
     assert wanted.items() <= proposed.items()
     assert not {"docker", "kanban", "html", "crm"} & proposed.keys()

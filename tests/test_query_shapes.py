@@ -29,7 +29,8 @@ TAGGING_PLANS = [
 def explain(spark, market_dir, settings, capsys):
     """The physical plan of a DataFrame or of a named plan, as if all inputs were huge."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    settings({"spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "99"})
+    settings({"spark.sql.maxMetadataStringLength": "9999"})
+    settings({"spark.sql.debug.maxToStringFields": "99"})
 
     def physical_plan(query) -> str:
         (all_plans()[query](spark, market_dir) if isinstance(query, str) else query).explain()
@@ -39,7 +40,8 @@ def explain(spark, market_dir, settings, capsys):
 
 
 def read_fields(plan: str) -> set[str]:
-    return set(re.findall(r"(\w+):(?!struct|array<struct)", " ".join(re.findall("struct<.*", plan))))
+    schemas = " ".join(re.findall("struct<.*", plan))
+    return set(re.findall(r"(\w+):(?!struct|array<struct)", schemas))
 
 
 @pytest.mark.parametrize("name", TAGGING_PLANS)

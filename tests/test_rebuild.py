@@ -96,7 +96,8 @@ def test_resume_finishes_a_stopped_build_from_the_stored_jobs(spark, out_dir):
 
 def test_retag_does_not_touch_the_jobs(spark, tmp_path):
     tables = JobTables(spark, str(tmp_path))
-    tables.write(jobs(spark, [posting(None, tools=["SQL", "R", "Go"])]), taxonomy(spark, "sql", "r"))
+    job = jobs(spark, [posting(None, tools=["SQL", "R", "Go"])])
+    tables.write(job, taxonomy(spark, "sql", "r"))
     files = sorted((tmp_path / "jobs.parquet").iterdir())
     changes = tables.retag(taxonomy(spark, "r", "go"))
     assert rows(changes) == [(None, "go", "added", None, "g"), (None, "sql", "removed", "s", None)]

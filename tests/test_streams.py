@@ -102,11 +102,18 @@ def test_file_stream_takes_files_however_old_they_look(spark, awkward_dir, tmp_p
     assert_equals_batch_result(table, "stream_raw_files_to_jobs", awkward_dir)
 
 
+def test_a_folder_in_which_nothing_lands_gives_an_empty_table(spark, tmp_path):
+    save(tmp_path / "raw", "draft.json.tmp", "{")
+    live = tables.live_jobs(stream_batches(spark, f"{tmp_path}/raw"), f"{tmp_path}/table")
+    assert rows(live.result(), "id", "title") == []
+
+
 def test_a_late_sighting_joins_two_spells_while_the_stream_runs(spark, tmp_path):
     early, middle, late = (sighting("a", f"202603{day}_080000") for day in ("01", "15", "29"))
     deliver(tmp_path, "raw_postings", [early, late])
     feed = inputs.feed_stream(spark, str(tmp_path))
-    table, query = listings.live_listing_spells(feed, f"{tmp_path}/table", interval="1 second")
+    live = listings.live_listing_spells(feed, f"{tmp_path}/table", interval="1 second")
+    table, query = live.table, live.query
     try:
         query.processAllAvailable()
         assert rows(table.read(), "n_sightings") == [(1,), (1,)]
@@ -119,6 +126,7 @@ def test_a_late_sighting_joins_two_spells_while_the_stream_runs(spark, tmp_path)
 
 def test_a_taxonomy_too_large_to_compile_works_on_a_stream(spark, tmp_path):
     deliver(tmp_path, "raw_postings", [sighting("a", tools=["T-SQL", "SQL", "Rust"])])
-    feed, terms = inputs.feed_stream(spark, str(tmp_path)), taxonomy(spark, "sql", "r", max_inline=0)
+    feed = inputs.feed_stream(spark, str(tmp_path))
+    terms = taxonomy(spark, "sql", "r", max_inline=0)
     assert rows(demand.live_top_skills(feed, terms, f"{tmp_path}/top").result()) == [(1, "sql", 1)]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
