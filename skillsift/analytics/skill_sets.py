@@ -72,7 +72,8 @@ def learning_order(tagged: DataFrame, taxonomy: Taxonomy, n_steps: int = 10) ->
     sets and returns a single row.
     """
     spark = tagged.sparkSession
-    sets = tagged.select(F.sort_array("skills").alias("skills"), F.lit(1).alias("n"))
+    listed = tagged.select(computed_once(F.sort_array("skills")).alias("skills"))
+    sets = listed.where(F.size("skills") <= n_steps).withColumn("n", F.lit(1))
     unasked = taxonomy.terms.select(F.array("skill").alias("skills"), F.lit(0).alias("n"))
     weighted = materialise(sets.union(unasked).groupBy("skills").agg(F.sum("n").alias("n")))
 

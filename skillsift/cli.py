@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date
 from pathlib import Path
 
@@ -35,6 +36,7 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail on an unreadable date or salary"},
     "--max-pages": {"type": int, "help": "pages to keep per phrase (default: all)"},
     "--every": {"help": "how often to look, such as '5 minutes' (default: catch up and end)"},
+    "--set": {"action": "append", "metavar": "NAME=VALUE", "help": "an argument of the plan"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
 }
 
@@ -74,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact, "table_dir", "--keys")
     add("archive", _archive, "raw_dir", "new_dir")
     add("plans", _list_plans)
-    add("run", _run_plan, "plan", "data_dir", "--output")
+    add("run", _run_plan, "plan", "data_dir", "--set", "--output")
     return parser
 
 
@@ -149,13 +151,26 @@ def _run_plan(args: argparse.Namespace) -> None:
     plan = all_plans().get(args.plan)
     if plan is None:
         raise SystemExit(f"skillsift: there is no plan {args.plan!r}; see 'skillsift plans'")
-    result = plan(_session(), args.data_dir)
+    options = dict(map(_plan_option, args.set or []))
+    accepted = list(inspect.signature(plan).parameters)[2:]
+    if not options.keys() <= set(accepted):
+        raise SystemExit(f"skillsift: {args.plan} takes {', '.join(accepted) or 'no arguments'}")
+    result = plan(_session(), args.data_dir, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
         _show(result)
 
 
+def _plan_option(setting: str) -> tuple[str, object]:
+    """Read the value in NAME=VALUE as a date, else as JSON, else as plain text."""
+    name, _, value = setting.partition("=")
+    for parse in (date.fromisoformat, json.loads):
+        with suppress(ValueError):
+            return name, parse(value)
+    return name, value
+
+
 def _taxonomy(args: argparse.Namespace) -> Taxonomy:
     if args.taxonomy is None:
         return Taxonomy.from_mapping(_session())

@@ -1,52 +1,56 @@
 """What a skill adds to pay when seniority and the other skills are held equal."""
 
-import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skillsift.analytics.demand import skill_counts
 from skillsift.analytics.salaries import paying_jobs
 from skillsift.defaults import SALARY_CURRENCY
-from skillsift.operators.cooccurrence import count_together
 from skillsift.operators.taxonomy import Taxonomy
 from skillsift.workspace import materialise
 
-MAX_FEATURES = 4096
+# Up to this many weights the normal equations are summed in one pass; beyond it L-BFGS iterates.
+MAX_ONE_PASS_WEIGHTS = 4096
 
-# Skills are lower case, so these names cannot be mistaken for one.
-_INTERCEPT = "INTERCEPT"
-_LEVEL = "LEVEL"
 
-
-def skill_premiums(jobs: DataFrame, taxonomy: Taxonomy, penalty: float = 1.0) -> DataFrame:
+def skill_premiums(
+    jobs: DataFrame,
+    taxonomy: Taxonomy,
+    penalty: float = 1.0,
+    max_one_pass: int = MAX_ONE_PASS_WEIGHTS,
+) -> DataFrame:
     """For every skill: the euro-paying jobs that have it, and its ``pay_factor``.
 
-    This is a ridge regression of the log salary on skills and seniority level, with a free
-    intercept. All inputs are 0 or 1, so its normal equations are just co-occurrence counts and
-    sums. Spark aggregates those, and what is left to solve has the size of the taxonomy.
+    This is a ridge regression of the log salary on skills and seniority level: it minimises the
+    squared errors plus ``penalty`` times the squared weights, with a free intercept.
     """
-    level = F.concat_ws("=", F.lit(_LEVEL), "seniority_level")
+    # Skills are lower case, so a level cannot be mistaken for one.
+    level = F.concat_ws("=", F.lit("LEVEL"), "seniority_level")
     paid = taxonomy.tag(paying_jobs(jobs).where(F.col("currency") == SALARY_CURRENCY))
-    features = F.concat("skills", F.array(level, F.lit(_INTERCEPT))).alias("features")
-    examples = materialise(paid.select(features, F.log("salary_max").alias("log_salary")))
-
-    by_feature = examples.withColumn("feature", F.explode("features")).groupBy("feature")
-    totals = by_feature.agg(F.count("*").alias("n"), F.sum("log_salary").alias("log_sum"))
-    totals = totals.limit(MAX_FEATURES + 1).toArrow()
-    if totals.num_rows > MAX_FEATURES:
-        raise ValueError(f"Salaries can be explained by at most {MAX_FEATURES} skills and levels")
-    weights = _solve(totals, count_together(examples, "features").toArrow(), penalty)
-
-    fitted = {"skill": totals["feature"], "n_jobs": totals["n"], "weight": weights}
-    every_skill = taxonomy.for_every_skill(jobs.sparkSession.createDataFrame(pa.table(fitted)))
-    return every_skill.select("skill", "n_jobs", F.exp("weight").alias("pay_factor"))
-
-
-def _solve(totals: pa.Table, together: pa.Table, penalty: float) -> np.ndarray:
-    names = totals["feature"].to_pylist()
-    place = {name: i for i, name in enumerate(names)}
-    rows, columns = ([place[name] for name in together[end].to_pylist()] for end in "ab")
-    gram = np.zeros((len(names), len(names)))
-    gram[rows, columns] = gram[columns, rows] = together["n"].to_numpy()
-    gram += np.diag([0.0 if name == _INTERCEPT else penalty for name in names])
-    return np.linalg.solve(gram, totals["log_sum"].to_numpy())
+    traits = F.array_append("skills", level).alias("traits")
+    examples = materialise(paid.select(traits, F.log("salary_max").alias("label")))
+
+    counts = skill_counts(examples.select(F.explode("traits").alias("skill")))
+    fitted = counts.join(_weights(examples, penalty, max_one_pass), "skill", "left")
+    pay_factor = F.exp("weight").alias("pay_factor")
+    return taxonomy.for_every_skill(fitted).select("skill", "n_jobs", pay_factor)
+
+
+def _weights(examples: DataFrame, penalty: float, max_one_pass: int) -> DataFrame:
+    spark = examples.sparkSession
+    spreads = F.stddev_pop("label").alias("normal"), F.stddev_samp("label").alias("l-bfgs")
+    labels = examples.agg(F.count("*").alias("n"), *spreads).first()
+    if not labels["normal"]:
+        return spark.createDataFrame([], "skill STRING, weight DOUBLE")
+
+    encoder = CountVectorizer(inputCol="traits", outputCol="features").fit(examples)
+    traits = encoder.vocabulary
+    solver = "normal" if len(traits) <= max_one_pass else "l-bfgs"
+    # Spark averages the errors and divides the penalty by the labels' spread; this undoes both.
+    strength = penalty * labels[solver] / labels["n"]
+    ridge = LinearRegression(regParam=strength, standardization=False, solver=solver, tol=1e-12)
+    weights = ridge.fit(encoder.transform(examples)).coefficients.toArray()
+    return spark.createDataFrame(pa.table({"skill": traits, "weight": weights}))

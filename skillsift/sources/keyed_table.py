@@ -12,6 +12,7 @@ from skillsift.sources import storage
 
 COMMIT_NO = "commit_no"
 _DELETED = "is_deleted"
+_CHANGES_PER_CHECK = 16
 
 
 class _Commit(NamedTuple):
@@ -55,11 +56,7 @@ class KeyedTable:
 
         ``of`` restricts them to the keys in that DataFrame before anything else is shuffled.
         """
-        commits = self._commits()
-        if not commits:
-            raise FileNotFoundError(f"{self.path} holds no table")
-        start = max((c.number for c in commits if c.kind == "snapshot"), default=commits[0].number)
-        live = [commit for commit in commits if commit.number >= start]
+        live = self._live_commits()
         rows = self._scan(live, of)
         replacements = [commit for commit in live[1:] if commit.kind == "replace"]
         if not replacements:
@@ -87,6 +84,18 @@ class KeyedTable:
         """Fold all changes into one snapshot. Readers no longer open the folders before it."""
         self.overwrite(self.entries().drop(COMMIT_NO))
 
+    def compact_if_due(self, every: int = _CHANGES_PER_CHECK) -> None:
+        """After every so many changes, compact if together they are half the size of the base.
+
+        A large table is thus rewritten rarely, and a row only a few times in its life.
+        """
+        base, *changes = self._live_commits()
+        if changes and len(changes) % every == 0:
+            folders = (f"{self.path}/{commit.folder}" for commit in (base, *changes))
+            base_size, *sizes = (storage.size_in_bytes(self.spark, folder) for folder in folders)
+            if 2 * sum(sizes) >= base_size:
+                self.compact()
+
     def _commit(self, kind: str, rows: DataFrame, deleted: Column, label: str | None) -> None:
         commits = self._commits()
         if any(commit.label == label for commit in commits):
@@ -101,6 +110,14 @@ class KeyedTable:
         names = storage.finished_writes(self.spark, self.path)
         return [_Commit.from_folder(name) for name in names]
 
+    def _live_commits(self) -> list[_Commit]:
+        """The latest snapshot and the changes since."""
+        commits = self._commits()
+        if not commits:
+            raise FileNotFoundError(f"{self.path} holds no table")
+        start = max((commit.number for commit in commits if commit.kind == "snapshot"), default=0)
+        return [commit for commit in commits if commit.number >= start]
+
     def _scan(self, commits: list[_Commit], of: DataFrame | None) -> DataFrame:
         folders = [f"{self.path}/{commit.folder}" for commit in commits]
         rows = self.spark.read.option("basePath", self.path).parquet(*folders)

@@ -20,7 +20,11 @@ MAX_POSTINGS_PER_FILE = 30_000
 # The recursive lookup stops Spark from taking a sub-folder such as 'day=1' for a partition.
 _WHOLE_FILES = {"format": "binaryFile", "recursiveFileLookup": True, "pathGlobFilter": f"*{SUFFIX}"}
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "complaint",
+}
 
 
 def is_batch_file(file_path: Column) -> Column:
@@ -28,22 +32,23 @@ def is_batch_file(file_path: Column) -> Column:
     return file_path.endswith(SUFFIX) & ~file_path.contains("/")
 
 
-def is_json_object(body: Column) -> Column:
-    """Whether a text is one whole JSON object and nothing else.
+def parse_batches(files: DataFrame) -> DataFrame:
+    """Parse ``body`` with the batch schema. Salaries may be numbers; unknown fields are skipped.
 
-    Spark's parser salvages what it can and ignores what follows the first value. So the text is
-    placed in front of a field that the parser only reaches if it can skip the text cleanly.
+    A file is readable if it is one whole JSON object and nothing else. Spark's parser salvages
+    what it can and ignores what follows the first value, so the text is placed in front of a field
+    that the parser only reaches if the text ends cleanly. Where the parser complains, a second
+    look that converts nothing tells broken syntax from a value of an unexpected type.
     """
-    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"reached":true}'))
-    reached = F.from_json(wrapped, "reached BOOLEAN", _STANDARD_JSON)["reached"]
-    return body.rlike(r"^\s*\{") & reached.isNotNull()
-
-
-def parse_batches(files: DataFrame) -> DataFrame:
-    """Parse ``body`` with the batch schema. Salaries may be numbers; unknown fields are skipped."""
-    checked = files.withColumn("readable", is_json_object(F.col("body")))
-    batch = F.from_json(F.when(F.col("readable"), F.col("body")), BATCH, _STANDARD_JSON)
-    return checked.withColumn("batch", batch).select("file_path", "readable", "batch.*")
+    wrapped = F.concat(F.lit('{"batch":'), "body", F.lit(',"reached":true}'))
+    typed = f"batch STRUCT<{BATCH}>, reached BOOLEAN, complaint STRING"
+    parsed = files.withColumn("parsed", F.from_json(wrapped, typed, _JSON_OPTIONS))
+    is_flawless = F.col("parsed.reached").isNotNull() & F.col("parsed.complaint").isNull()
+    is_well_formed = F.from_json(wrapped, "reached BOOLEAN", _JSON_OPTIONS)["reached"].isNotNull()
+    readable = F.col("body").rlike(r"^\s*\{") & (is_flawless | is_well_formed)
+    batch = F.when(F.col("readable"), F.col("parsed.batch"))
+    checked = parsed.withColumn("readable", readable).withColumn("batch", batch)
+    return checked.select("file_path", "readable", "batch.*")
 
 
 def list_batch_files(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -23,6 +23,12 @@ def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file."""
     file_system, location = locate(spark, path)

@@ -38,6 +38,7 @@ def live_top_skills(
     def refresh(new_pairs: DataFrame, label: str) -> None:
         add_counts(counts, skill_counts(new_pairs), label)
         ranking.overwrite(rank_skills(counts.read(), k), label)
+        counts.compact_if_due()
 
     pairs = taxonomy.explode(sightings).select("id", "skill")
     return keep_current(ranking, first_arrivals(pairs), refresh, interval)

@@ -39,5 +39,6 @@ def live_run_progress(pages: DataFrame, path: str, interval: str | None = None)
         received.append(new_pages, label)
         outcomes = fetches.fetch_outcomes(received.entries(of=new_pages))
         progress.replace(fetches.run_progress(outcomes), label)
+        received.compact_if_due()
 
     return keep_current(progress, fetches.page_summaries(pages), judge, interval)

@@ -60,6 +60,7 @@ def keep_current(
         # The rows are computed, and state advances, exactly once however often they are read.
         batch.write.parquet(staging, mode="overwrite")
         apply(spark.read.schema(batch.schema).parquet(staging), f"batch-{batch_id}")
+        table.compact_if_due()
 
     def create_empty() -> None:
         apply(spark.createDataFrame([], changes.schema), "empty")

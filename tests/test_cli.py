@@ -39,10 +39,15 @@ def test_plans_can_be_listed_and_run(spark, market_dir, tmp_path, run):
     assert "top_skills" in run("plans")
     run("run", "top_skills", market_dir, "--output", tmp_path / "top")
     assert spark.read.parquet(str(tmp_path / "top")).count() == 20
+    assert "|3|" not in run("run", "top_skills", market_dir, "--set", "k=2")
+    cleaned = run("run", "clean_postings", market_dir, "--set", "run_date=2030-01-02")
+    assert "|2030-01-02|" in cleaned
 
 
 def test_mistakes_end_with_a_message(tmp_path, run):
     with pytest.raises(SystemExit, match="no plan 'nothing'"):
         run("run", "nothing", tmp_path)
+    with pytest.raises(SystemExit, match="top_skills takes k"):
+        run("run", "top_skills", tmp_path, "--set", "n=1")
     with pytest.raises(SystemExit, match="holds no .json file"):
         run("profile", tmp_path)

@@ -6,12 +6,13 @@ from datetime import date
 import pytest
 
 from skillsift.models import imputation
+from skillsift.models.pay_premium import skill_premiums
 from skillsift.models.roles import cluster_roles
 from skillsift.models.similar_jobs import similar_jobs
 from skillsift.models.synonyms import propose_synonyms
 from skillsift.models.topics import description_topics
 from tests.builders import jobs, posting, taxonomy
-from tests.compare import rows
+from tests.compare import assert_same_rows, rows
 from tests.similarity import assert_good_recommendations
 
 CUTOFF = date(2026, 2, 1)
@@ -66,6 +67,23 @@ def test_a_single_salary_is_the_estimate_for_everyone(spark):
     assert [row[2] for row in rows(result.predictions)] == pytest.approx([50000, 50000])
 
 
+def test_both_solvers_give_the_same_premiums(spark):
+    rng = random.Random(10)
+    paid = [
+        posting(
+            str(n),
+            tools=rng.sample("abc", rng.randrange(3)),
+            seniority_level=rng.choice(["Mid", "", None]),
+            salary_max=str(rng.randrange(30_000, 90_000)),
+            salary_currency="EUR",
+        )
+        for n in range(20)
+    ]
+    listed, terms = jobs(spark, paid), taxonomy(spark, *"abcd")
+    iterated = skill_premiums(listed, terms, max_one_pass=0)
+    assert_same_rows(iterated.collect(), skill_premiums(listed, terms).collect(), 1e-6)
+
+
 def test_fewer_distinct_skill_sets_than_clusters(spark):
     listed = jobs(spark, [posting(id, tools=[tool]) for id, tool in zip("abc", ["R", "R", "SQL"])])
     a, b, c = rows(cluster_roles(taxonomy(spark, "r", "sql").tag(listed)))

@@ -1,5 +1,7 @@
 """Stored tables under merges, repeats and stops."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -42,6 +44,16 @@ def test_rows_are_added_replaced_and_deleted_by_key(spark, table):
     assert all("snapshot" in file for file in table.read().inputFiles())
 
 
+@pytest.mark.parametrize("n_stored, n_folders_read", [(1, 1), (50_000, 3)])
+def test_compaction_waits_until_the_changes_weigh_enough(spark, table, n_stored, n_folders_read):
+    table.append(values(spark, *((str(number), number) for number in range(n_stored))))
+    for value in range(2):
+        table.replace(values(spark, ("0", value)))
+        table.compact_if_due(every=2)
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == n_folders_read
+    assert table.read().count() == n_stored
+
+
 def test_a_labelled_change_applies_once(spark, table):
     for _ in range(2):
         table.append(values(spark, ("a", 1)), label="batch-0")
