@@ -84,24 +84,30 @@ def industry_demand(tagged: DataFrame) -> DataFrame:
 
 
 def category_rollup(jobs: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Jobs per skill, per category and overall, by workplace type. A job counts once per row."""
+    """Jobs per skill, per category and overall, by workplace type. A job counts once per row.
+
+    Jobs are counted by their set of skills first, and only the sets are expanded into levels.
+    """
+    kind = F.coalesce("workplace_type", F.lit("")).alias("kind")
+    sets = taxonomy.tag(jobs).groupBy(F.sort_array("skills").alias("skills"), kind).count()
+    pairs = taxonomy.with_category(sets.withColumn("skill", F.explode_outer("skills")).dropna())
     levels = """stack(3,
         'skill', skill_category, skill,
         'category', skill_category, NULL,
         'all', NULL, NULL
     ) AS (grain, skill_category, skill)"""
-    # Cleaned jobs are already partitioned by id, so this distinct adds no shuffle.
-    pairs = taxonomy.with_category(taxonomy.explode(jobs))
-    members = pairs.selectExpr("id", "workplace_type", levels).distinct()
-    # A member that is not a job keeps the overall row there when no job has a skill.
+    members = pairs.selectExpr(*sets.columns, levels).distinct()
+    # A member without jobs keeps the overall row there when no job has a skill.
     overall = jobs.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("grain"))
-    kind = F.coalesce("workplace_type", F.lit("")).alias("kind")
-    counted = members.select("*", kind).unionByName(overall, allowMissingColumns=True)
-    return counted.groupBy("grain", "skill_category", "skill").agg(
-        F.count("kind").alias("n_jobs"),
-        *(F.count_if(F.col("kind") == name).alias(f"n_{name.lower()}") for name in WORKPLACE_TYPES),
-        F.count_if(~F.col("kind").isin(*WORKPLACE_TYPES)).alias("n_other"),
-    )
+    members = members.unionByName(overall, allowMissingColumns=True)
+
+    columns = {
+        "n_jobs": F.col("kind").isNotNull(),
+        **{f"n_{name.lower()}": F.col("kind") == name for name in WORKPLACE_TYPES},
+        "n_other": ~F.col("kind").isin(*WORKPLACE_TYPES),
+    }
+    sums = (F.sum(F.when(c, F.col("count")).otherwise(0)).alias(n) for n, c in columns.items())
+    return members.groupBy("grain", "skill_category", "skill").agg(*sums)
 
 
 def _share() -> Column:

@@ -9,6 +9,7 @@ from skillsift.functions.stamps import fetch_day
 from skillsift.functions.text import folded_set
 from skillsift.operators.cooccurrence import count_together, jaccard, pairs_with_totals
 from skillsift.operators.dedup import first_sightings, identified
+from skillsift.operators.ordering import SlicedWindow
 from skillsift.schema import FEED_ORDER
 from skillsift.workspace import materialise
 
@@ -80,9 +81,12 @@ def page_yield(sightings: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     seen = identified(sightings).select("id", *FEED_ORDER)
     received = seen.distinct().groupBy("query", page).agg(F.count("*").alias("n_postings"))
     new = first_sightings(seen).groupBy("query", page).agg(F.count("*").alias("n_new"))
-    phrase = Window.partitionBy("query")
-    share = F.try_divide(F.sum("n_new").over(phrase.orderBy("page")), F.sum("n_new").over(phrase))
-    return received.join(new, ["query", "page"], "left").fillna(0).withColumn("share_found", share)
+    pages = received.join(new, ["query", "page"], "left").fillna(0)
+
+    window, n_new = SlicedWindow(["query"], ["page"]), F.col("n_new")
+    summed = window.total(window.total_before(window.slice(pages), n_new, "earlier"), n_new, "all")
+    share = F.try_divide(F.col("earlier") + n_new, "all")
+    return summed.select(*pages.columns, share.alias("share_found"))
 
 
 def delivery_delays(sightings: DataFrame) -> DataFrame:

@@ -63,5 +63,5 @@ def salary_outliers(jobs: DataFrame, factor: float = 3.0) -> DataFrame:
         .when(salary * factor < median, "low")
         .when(salary > median * factor, "high")
     )
-    judged = salaries.join(medians, "currency").withColumn("reason", reason)
-    return judged.dropna(subset="reason").select(*salaries.columns, "median_salary", "reason")
+    compared = salaries.join(medians, "currency").withColumn("reason", reason)
+    return compared.dropna(subset="reason").select(*salaries.columns, "median_salary", "reason")

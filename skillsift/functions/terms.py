@@ -18,6 +18,7 @@ WORD_CHARACTERS = "a-z0-9"
 # The ASCII unit separator. Unlike a comma or a bar, it is not part of anything a person types.
 _BETWEEN_TOOLS = "\x1f"
 _WORD_CHARACTER = re.compile(f"[{WORD_CHARACTERS}]")
+_SPAN_UNITS = {True: f"(?:[{WORD_CHARACTERS}]++|[^{WORD_CHARACTERS}])", False: "(?s:.)"}
 
 
 def tool_text(tools: Column | str = "technical_tools") -> Column:
@@ -32,16 +33,19 @@ def find_terms(text: Column, terms: Iterable[str], whole_words: bool = True) ->
     anything, wherever a term may start. The cost therefore follows the length of the text rather
     than the number of terms, and overlapping occurrences are all found.
     """
-    lowered, before, after = F.lower(text), "", ""
-    if whole_words:
-        lowered = F.concat(F.lit(" "), lowered)
-        before, after = f"[^{WORD_CHARACTERS}]", f"(?![{WORD_CHARACTERS}])"
-    sweeps = [
-        F.regexp_extract_all(lowered, F.lit(f"{before}(?=({_merged_pattern(layer)}){after})"), 1)
-        for layer in _layers(set(terms), whole_words)
-    ]
-    nothing = F.array().cast("array<string>")
-    return F.coalesce(F.array_distinct(F.concat(*sweeps)), nothing) if sweeps else nothing
+    layers = _layers(set(terms), whole_words)
+    return _sweep(text, [_merged_pattern(layer) for layer in layers], whole_words)
+
+
+def span_length(term: Column, whole_words: bool = True) -> Column:
+    """The length of a term in words and signs, or in characters if it may lie within a word."""
+    return F.regexp_count(term, F.lit(_SPAN_UNITS[whole_words]))
+
+
+def find_spans(text: Column, lengths: Iterable[int], whole_words: bool = True) -> Column:
+    """Every lower-cased part of ``text`` that a term with one of these lengths could be."""
+    patterns = [f"{_SPAN_UNITS[whole_words]}{{{length}}}+" for length in sorted(lengths)]
+    return _sweep(text, patterns, whole_words)
 
 
 def contains_word(lowered: Column, term: Column) -> Column:
@@ -58,6 +62,17 @@ def contains_word(lowered: Column, term: Column) -> Column:
     return lowered.contains(term) & marked(lowered).contains(marked(term))
 
 
+def _sweep(text: Column, patterns: list[str], whole_words: bool) -> Column:
+    """The distinct matches of the patterns at all places in the lower-cased text."""
+    lowered, before, after = F.lower(text), "", ""
+    if whole_words:
+        lowered = F.concat(F.lit(" "), lowered)
+        before, after = f"[^{WORD_CHARACTERS}]", f"(?![{WORD_CHARACTERS}])"
+    found = [F.regexp_extract_all(lowered, F.lit(f"{before}(?=({p}){after})"), 1) for p in patterns]
+    nothing = F.array().cast("array<string>")
+    return F.coalesce(F.array_distinct(F.concat(*found)), nothing) if found else nothing
+
+
 def _layers(terms: set[str], whole_words: bool) -> list[list[str]]:
     """Split terms into sorted lists within which no two can match at the same place.
 

@@ -11,7 +11,10 @@ LIST_SEPARATOR = " | "
 
 def strip_html_tags(html: Column | str) -> Column:
     """Replace each tag with a space. Entities and the text inside scripts stay."""
-    return F.regexp_replace(html, HTML_TAG, " ")
+    # No tag starts after the last '>', and looking for one from each stray '<' would be quadratic.
+    tail = F.substring_index(html, ">", -1)
+    head = F.left(html, F.length(html) - F.length(tail))
+    return F.concat(F.regexp_replace(head, HTML_TAG, " "), tail)
 
 
 def normalize_whitespace(text: Column | str) -> Column:

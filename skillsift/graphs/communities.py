@@ -29,18 +29,19 @@ def tool_communities(jobs: DataFrame, min_gain: float = 0.01) -> DataFrame:
     links = both_directions(together.where(F.col("a") != F.col("b")), "tool", "other")
     members = _optimise(links, min_gain)
 
-    leader = F.min(F.struct(-F.round("strength"), "tool"))["tool"]
+    leader = F.min(F.struct(-F.col("strength"), "tool"))["tool"]
     named = members.groupBy("community").agg(leader.alias("name"), F.count("*").alias("size"))
     every_tool = item_counts(together).select(F.col("item").alias("tool"))
     return every_tool.join(members.join(materialise(named), "community"), "tool", "left").select(
         "tool",
         F.coalesce("name", "tool").alias("community"),
         F.coalesce("size", F.lit(1)).alias("community_size"),
-        F.coalesce(F.round("strength").cast("long"), F.lit(0)).alias("strength"),
+        F.coalesce(F.col("strength").cast("long"), F.lit(0)).alias("strength"),
     )
 
 
 def _optimise(links: DataFrame, min_gain: float) -> DataFrame:
+    """The best membership found: each linked ``tool`` with its ``strength`` and ``community``."""
     strengths = links.groupBy("tool").agg(F.round(F.sum("n")).alias("strength"))
     members = materialise(strengths.withColumn("community", F.col("tool")))
     total = members.agg(F.sum("strength")).first()[0]
@@ -48,6 +49,7 @@ def _optimise(links: DataFrame, min_gain: float) -> DataFrame:
         return members
 
     best, best_quality = members, -1.0
+    # Every tool starts alone. The first move only goes uphill, so communities form around hubs.
     to_stronger_tool = F.struct("volume", "option") > F.struct("strength", "tool")
     members = _move_tools(links, members, total, to_stronger_tool)
     for cycle in count():
@@ -65,6 +67,7 @@ def _optimise(links: DataFrame, min_gain: float) -> DataFrame:
 
 
 def _volumes(members: DataFrame) -> DataFrame:
+    """The summed strength of each community, which sets how many ties it gets by chance."""
     return members.groupBy("community").agg(F.sum("strength").alias("volume"))
 
 
@@ -88,6 +91,7 @@ def _move_tools(links: DataFrame, members: DataFrame, total: float, may_move: Co
 
 
 def _community_ties(links: DataFrame, members: DataFrame) -> DataFrame:
+    """The weight of the links from each community to each other, and to itself."""
     homes = members.select("tool", "community")
     ends = links.join(homes, "tool").join(homes.toDF("other", "option"), "other")
     return ends.groupBy("community", "option").agg(F.sum("n").alias("tie"))
@@ -114,6 +118,7 @@ def _merge_communities(links: DataFrame, members: DataFrame, total: float) -> Da
 
 
 def _modularity(links: DataFrame, members: DataFrame, total: float) -> float:
+    """The share of ties that stay within communities, less the share that would by chance."""
     inside = _community_ties(links, members).where(F.col("community") == F.col("option"))
     by_chance = _volumes(members).select(-((F.col("volume") / total) ** 2))
     terms = inside.select((F.col("tie") / total).alias("term")).union(by_chance)

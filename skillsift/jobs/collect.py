@@ -16,7 +16,7 @@ from skillsift.operators.search import number_hits, search_hits
 from skillsift.operators.taxonomy import Taxonomy
 from skillsift.schema import BATCH_KEY, FEED_ORDER, POSTING_COLUMNS
 from skillsift.sources.raw_folder import MAX_POSTINGS_PER_FILE, read_batches, write_batches
-from skillsift.workspace import materialise
+from skillsift.workspace import materialise, spread
 
 
 def collect_batches(
@@ -84,8 +84,9 @@ def export_searches(
     )
     openings = searches.select("phrase", F.lit(0).alias("piece_no"), F.lit(-1).alias("chunk_no"))
     chunks = found.unionByName(openings, allowMissingColumns=True)
-    batch_key = {"query": F.col("phrase"), "fetched_at": stamp}
-    return write_batches(chunks.withColumns(batch_key), raw_dir)
+    labelled = chunks.withColumns({"query": F.col("phrase"), "fetched_at": stamp})
+    # Hits are numbered phrase by phrase, but encoding them is the greater work and goes by file.
+    return write_batches(spread(labelled, "query", "piece_no"), raw_dir)
 
 
 def split_batches(batches: DataFrame, raw_dir: str, piece_size: int) -> int:

@@ -120,6 +120,32 @@ def preview(jobs: DataFrame, n: int = 5) -> DataFrame:
     return jobs.select(*JOB_HEADLINE).orderBy(F.asc_nulls_last("id")).limit(n)
 
 
+def build_jobs(
+    spark: SparkSession,
+    raw_dir: str,
+    out_dir: str,
+    run_date: date | None = None,
+    strict: bool = False,
+) -> JobTables:
+    """Replace the jobs table from the raw folder. The run date defaults to today."""
+    tables = JobTables(spark, out_dir)
+    tables.write_jobs(jobs_from_batches(read_batches(spark, raw_dir), run_date, strict))
+    return tables
+
+
+def build_job_skills(
+    spark: SparkSession, raw_dir: str, out_dir: str, taxonomy: Taxonomy
+) -> JobTables:
+    """Replace job_skills straight from the raw folder, for those who need no jobs table.
+
+    Descriptions are then neither shuffled nor cleaned.
+    """
+    tables = JobTables(spark, out_dir)
+    jobs = jobs_from_batches(read_batches(spark, raw_dir))
+    job_skills(jobs, taxonomy).write.parquet(tables.job_skills_path, mode="overwrite")
+    return tables
+
+
 def rebuild(
     spark: SparkSession,
     raw_dir: str,
@@ -129,9 +155,8 @@ def rebuild(
     strict: bool = False,
 ) -> JobTables:
     """Rebuild both tables from the raw folder, by default for today and the built-in taxonomy."""
-    tables = JobTables(spark, out_dir)
-    jobs = jobs_from_batches(read_batches(spark, raw_dir), run_date, strict)
-    tables.write(jobs, taxonomy or Taxonomy.from_mapping(spark))
+    tables = build_jobs(spark, raw_dir, out_dir, run_date, strict)
+    tables.write_job_skills(taxonomy or Taxonomy.from_mapping(spark))
     for job in preview(tables.jobs()).collect():
         log.info("Stored job: %s", job.asDict())
     return tables

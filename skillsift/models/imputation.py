@@ -28,7 +28,8 @@ _SALARY_FEATURES = 512
 _HASHED_FEATURES = 1 << 16
 _MAX_CLASSES = 1000
 
-# A title says more about seniority than the same word somewhere in a description.
+# The title and the years asked for say more about seniority than other words of a description.
+_YEARS_OF_EXPERIENCE = r"[0-9]{1,2}\+? (?:year|jaar)"
 _TITLE_WEIGHT = 4
 
 
@@ -75,7 +76,7 @@ def impute_salaries(jobs: DataFrame, cutoff: date) -> Imputation:
 def impute_seniority(jobs: DataFrame, cutoff: date) -> Imputation:
     """Predict ``seniority_level`` from title and description. The score is the accuracy."""
     title = _prefixed("title", words("title"))
-    experience = F.regexp_extract_all(F.lower("description"), F.lit(r"[0-9]+\+? (?:year|jaar)"), 0)
+    experience = F.regexp_extract_all(F.lower("description"), F.lit(_YEARS_OF_EXPERIENCE), 0)
     telling = F.concat(title, F.array_distinct(F.coalesce(experience, F.array())))
     emphasised = F.flatten(F.array_repeat(telling, _TITLE_WEIGHT))
     tokens = F.concat(emphasised, F.array_distinct(words("description")))

@@ -48,7 +48,8 @@ def fetch_outcomes(
         .when(is_last, COMPLETE)
     )
     stop = F.struct("wanted", outcome.alias("outcome"), "error_text", "n_on_page")
-    # Pages before the stop are full, so only one with more than a page's worth adds information.
+    # Pages before the stop are full, so their results follow from their number. The list is for
+    # pages that hold more than the service should ever send, and is normally empty.
     surplus = F.struct("wanted", (F.col("n_on_page") - page_size).alias("n"))
     stops = wanted.groupBy(*BATCH_KEY).agg(
         F.min(F.when(outcome.isNotNull(), stop)).alias("stop"),

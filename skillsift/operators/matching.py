@@ -3,30 +3,27 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillsift.functions.terms import WORD_CHARACTERS, contains_word, find_terms
+from skillsift.functions.terms import find_spans, find_terms, span_length
+from skillsift.workspace import materialise
 
 MAX_INLINE_TERMS = 20_000
 _MAX_INLINE_TERM_LENGTH = 200
 
-_WORD_OR_SIGN = f"[{WORD_CHARACTERS}]+|[^{WORD_CHARACTERS}]"
-_GRAM_LENGTH = 6
-
 
 class TermMatcher:
     """Finds the lower-case terms of a one-column table in texts, ignoring case.
 
     Up to ``max_inline`` terms are compiled into the query, where matching is one expression with
-    no join. A longer table stays distributed: texts are joined to the terms on a word (or, for
-    substrings, on a few characters) that a match must contain, and each candidate is confirmed.
-    Both ways find the same terms.
+    no join. A longer table stays distributed: each text is cut into all spans that are as long as
+    some term, and those are joined to the table. Both ways find the same terms.
     """
 
     def __init__(
         self, terms: DataFrame, whole_words: bool = True, max_inline: int = MAX_INLINE_TERMS
     ):
-        self._terms = terms.toDF("_term").dropna()
+        self._terms = terms.toDF("term").dropna()
         self._whole_words = whole_words
-        if_short = F.when(F.length("_term") <= _MAX_INLINE_TERM_LENGTH, F.col("_term"))
+        if_short = F.when(F.length("term") <= _MAX_INLINE_TERM_LENGTH, F.col("term"))
         head = [row[0] for row in self._terms.select(if_short).take(max_inline + 1)]
         self._inline = head if len(head) <= max_inline and None not in head else None
 
@@ -39,11 +36,11 @@ class TermMatcher:
         """Add the list of terms in ``text``: each once, in no set order, never null."""
         if self.is_small:
             return rows.withColumn(name, find_terms(text, self._inline, self._whole_words))
-        texts = rows.select(text.alias("_text")).distinct()
-        digested = texts.withColumn("_digest", F.sha2("_text", 256))
-        found = self._join(digested, F.col("_text"), name)
+        digested = rows.withColumn("_digest", F.sha2(text, 256))
+        texts = digested.select("_digest", text.alias("_text")).distinct()
+        found = self.explode(texts, F.col("_text"), name)
         lists = found.groupBy("_digest").agg(F.collect_list(name).alias(name))
-        tagged = rows.withColumn("_digest", F.sha2(text, 256)).join(lists, "_digest", "left")
+        tagged = digested.join(materialise(lists), "_digest", "left")
         return tagged.withColumn(name, F.coalesce(name, F.array())).drop("_digest")
 
     def explode(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
@@ -51,33 +48,7 @@ class TermMatcher:
         if self.is_small:
             found = find_terms(text, self._inline, self._whole_words)
             return rows.withColumn(name, F.explode(found))
-        return self._join(rows, text, name)
-
-    def _join(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
-        lowered, term = F.col("_lowered"), F.col("_term")
-        if self._whole_words:
-            offered = F.regexp_extract_all(lowered, F.lit(_WORD_OR_SIGN), 0)
-            needed = _longest(F.regexp_extract_all(term, F.lit(_WORD_OR_SIGN), 0))
-            confirmed = term.rlike(rf"^[{WORD_CHARACTERS}]+\z") | contains_word(lowered, term)
-        else:
-            offered = _short_substrings(lowered)
-            needed = F.substring(term, 1, _GRAM_LENGTH)
-            confirmed = lowered.contains(term)
-        anchored_terms = self._terms.distinct().withColumn("_anchor", needed)
-        anchored_rows = rows.withColumn("_lowered", F.lower(text)).withColumn(
-            "_anchor", F.explode(F.array_distinct(offered))
-        )
-        matches = anchored_rows.join(anchored_terms, "_anchor").where(confirmed)
-        return matches.drop("_anchor", "_lowered").withColumnRenamed("_term", name)
-
-
-def _longest(parts: Column) -> Column:
-    sized = F.transform(parts, lambda part: F.struct(F.length(part), part.alias("part")))
-    return F.array_max(sized)["part"]
-
-
-def _short_substrings(text: Column) -> Column:
-    def starting_at(start: Column) -> Column:
-        return F.array(*(F.substring(text, start, n) for n in range(_GRAM_LENGTH + 1)))
-
-    return F.flatten(F.transform(F.sequence(F.lit(1), F.length(text) + 1), starting_at))
+        lengths = self._terms.select(span_length(F.col("term"), self._whole_words)).distinct()
+        spans = find_spans(text, [row[0] for row in lengths.collect()], self._whole_words)
+        candidates = rows.withColumn(name, F.explode(spans))
+        return candidates.join(self._terms.toDF(name), name, "left_semi").select(candidates.columns)

@@ -28,22 +28,25 @@ class Taxonomy:
         self.terms = terms
         self._matcher = TermMatcher(terms.select("skill"), max_inline=max_inline)
 
-    @classmethod
-    def from_lists(cls, skill_lists: DataFrame) -> "Taxonomy":
-        """The taxonomy in a table of ``list_id``, ``category`` and ``terms`` as typed in."""
-        return cls(number_terms(listed_terms(skill_lists)))
-
     @classmethod
     def from_mapping(
-        cls, spark: SparkSession, terms: Mapping[str, Sequence[str]] = SKILLS_BY_CATEGORY
+        cls, spark: SparkSession, lists: Mapping[str, Sequence[str]] = SKILLS_BY_CATEGORY
     ) -> "Taxonomy":
-        """The taxonomy in a mapping from category to terms; by default the built-in one."""
-        lists = {
-            "list_id": pa.array(range(len(terms)), pa.int64()),
-            "category": pa.array(terms.keys(), pa.string()),
-            "terms": pa.array(terms.values(), pa.list_(pa.string())),
+        """The taxonomy in a mapping from category to terms; by default the built-in one.
+
+        Terms are folded, and one that is listed twice keeps its first category. For lists that are
+        stored in a table, :func:`listed_terms` does the same.
+        """
+        categories = {}
+        for category, terms in lists.items():
+            for skill in filter(None, (term.lower().strip(" ") for term in terms)):
+                categories.setdefault(skill, category)
+        columns = {
+            "skill": pa.array(categories.keys(), pa.string()),
+            "skill_category": pa.array(categories.values(), pa.string()),
+            "term_no": pa.array(range(len(categories)), pa.int64()),
         }
-        return cls.from_lists(spark.createDataFrame(pa.table(lists)))
+        return cls(spark.createDataFrame(pa.table(columns)))
 
     def tag(self, jobs: DataFrame, text: Column | None = None, name: str = "skills") -> DataFrame:
         """Add each job's list of skills: each once, in no set order, never null."""

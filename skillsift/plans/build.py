@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillsift.functions.text import join_list
-from skillsift.jobs.rebuild import JobTables, jobs_from_batches, rebuild
+from skillsift.jobs.rebuild import build_job_skills, build_jobs, rebuild
 from skillsift.operators.cleaning import clean_jobs
 from skillsift.operators.dedup import summarise_sightings
 from skillsift.operators.postings import lists_as_text, union_sources, unnest
-from skillsift.operators.taxonomy import job_skills, number_terms
+from skillsift.operators.taxonomy import number_terms
 from skillsift.plans import inputs
 from skillsift.schema import BATCH_KEY, FEED_ORDER
 from skillsift.sources.dataset import read_table
-from skillsift.sources.raw_folder import read_batches
 from skillsift.workspace import new_folder
 
 
@@ -30,19 +29,14 @@ def build_jobs_table(
     spark: SparkSession, data_dir: str, run_date: date = inputs.RUN_DATE, strict: bool = False
 ) -> DataFrame:
     """Write the jobs table from the raw files, and show it with its lists as text."""
-    batches = read_batches(spark, inputs.raw_folder(spark, data_dir))
-    tables = JobTables(spark, new_folder(spark, "tables"))
-    tables.write_jobs(jobs_from_batches(batches, run_date, strict))
-    return lists_as_text(tables.jobs())
+    raw_dir, out_dir = inputs.raw_folder(spark, data_dir), new_folder(spark, "tables")
+    return lists_as_text(build_jobs(spark, raw_dir, out_dir, run_date, strict).jobs())
 
 
 def build_job_skills_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the job_skills table alone from the raw files, which spares cleaning descriptions."""
-    jobs = jobs_from_batches(read_batches(spark, inputs.raw_folder(spark, data_dir)))
-    tables = JobTables(spark, new_folder(spark, "tables"))
-    pairs = job_skills(jobs, inputs.taxonomy(spark, data_dir))
-    pairs.write.parquet(tables.job_skills_path, mode="overwrite")
-    return tables.job_skills()
+    """Write the job_skills table from the raw files: one row per posting and skill."""
+    raw_dir, out_dir = inputs.raw_folder(spark, data_dir), new_folder(spark, "tables")
+    return build_job_skills(spark, raw_dir, out_dir, inputs.taxonomy(spark, data_dir)).job_skills()
 
 
 def unnest_postings(spark: SparkSession, data_dir: str) -> DataFrame:

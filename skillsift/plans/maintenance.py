@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from skillsift.analytics.demand import skill_counts
-from skillsift.analytics.listings import change_history
 from skillsift.jobs import merge
+from skillsift.jobs.history import write_history
 from skillsift.jobs.ingest import FileLoader
 from skillsift.jobs.rebuild import JobTables
 from skillsift.operators.cleaning import clean_jobs
@@ -87,11 +87,7 @@ def retag_for_new_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every posting with the period in which it was current."""
-    raw_names = {"salary_min": "yearly_min_compensation", "salary_max": "yearly_max_compensation"}
-    history = change_history(inputs.feed(spark, data_dir)).withColumnsRenamed(raw_names)
-    path = new_folder(spark, "history")
-    history.write.parquet(path)
-    return spark.read.schema(history.schema).parquet(path)
+    return write_history(inputs.feed(spark, data_dir), new_folder(spark, "history"))
 
 
 def _deliveries(spark: SparkSession, data_dir: str, cutoff: date) -> list[DataFrame]:

@@ -17,8 +17,15 @@ SUFFIX = ".json"
 # A reader holds a whole file in memory, so a longer batch continues in numbered further files.
 MAX_POSTINGS_PER_FILE = 30_000
 
-# The recursive lookup stops Spark from taking a sub-folder such as 'day=1' for a partition.
-_WHOLE_FILES = {"format": "binaryFile", "recursiveFileLookup": True, "pathGlobFilter": f"*{SUFFIX}"}
+_WHOLE_FILES = {
+    "format": "binaryFile",
+    "pathGlobFilter": f"*{SUFFIX}",
+    # Otherwise Spark would take a sub-folder such as 'day=1' for a partition.
+    "recursiveFileLookup": True,
+    # Raw files on a mounted disk have no checksum files, and looking for one fails on a ':'.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _JSON_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -57,7 +64,10 @@ def list_batch_files(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def read_batches(spark: SparkSession, raw_dir: str, allow_empty: bool = False) -> DataFrame:
-    """Every file of the folder. Raises ``FileNotFoundError`` if there is none, unless allowed."""
+    """Every file of the folder, including the empty ones that Spark's scan skips.
+
+    Raises ``FileNotFoundError`` if there is no file, unless that is allowed.
+    """
     listing = named_files.list_files(spark, raw_dir, SUFFIX)
     if listing.num_rows == 0 and not allow_empty:
         raise FileNotFoundError(f"{raw_dir} holds no {SUFFIX} file")

@@ -29,16 +29,16 @@ def live_run_progress(pages: DataFrame, path: str, interval: str | None = None)
     """Per run: its complete, failed and waiting phrases, and whether it reaches the target.
 
     A late page can change the outcome of its fetch, so a summary of every page is kept, and the
-    runs that a micro-batch touches are judged again from those.
+    runs that a micro-batch touches are assessed again from those.
     """
     spark = pages.sparkSession
     progress = KeyedTable(spark, path, ["fetched_at"])
     received = KeyedTable(spark, f"{path}/_pages", ["fetched_at"])
 
-    def judge(new_pages: DataFrame, label: str) -> None:
+    def reassess(new_pages: DataFrame, label: str) -> None:
         received.append(new_pages, label)
         outcomes = fetches.fetch_outcomes(received.entries(of=new_pages))
         progress.replace(fetches.run_progress(outcomes), label)
         received.compact_if_due()
 
-    return keep_current(progress, fetches.page_summaries(pages), judge, interval)
+    return keep_current(progress, fetches.page_summaries(pages), reassess, interval)

@@ -130,7 +130,7 @@ def _files(rng: random.Random) -> list[dict]:
     numeric = {**posting("numeric", salary_min=1e3, salary_max=52000), **extras}
     bodies = {
         "b.json": body(40, indent=2, ensure_ascii=False),
-        "a+b c%20é[1].json": body(30),
+        "a+b c%20é[1]: #*?.json": body(30),
         "B.json": "\n " + body(30, indent="\t") + "\r\n",
         "null list.json": body(None),
         "no_header.json": json.dumps({"jobs": [None, numeric, {}]}),

@@ -35,6 +35,11 @@ def test_html_to_text(spark):
     check(spark, "STRING", text.html_to_text, cases)
 
 
+def test_a_long_text_of_stray_brackets_is_cleaned_whole_and_in_linear_time(spark):
+    strays = "1 < " * 250_000 + "2"
+    check(spark, "STRING", text.html_to_text, [(f"<p>é🙂</p>{strays}", f"é🙂 {strays}")])
+
+
 def test_lists(spark):
     joined = [(["a", None, "", "b"], "a |  | b"), ([], ""), (None, "")]
     check(spark, "ARRAY<STRING>", text.join_list, joined)

@@ -27,6 +27,11 @@ def test_built_in_taxonomy_equals_the_standard_table(spark, market_dir):
     assert rows(Taxonomy.from_mapping(spark).terms, *standard.columns) == rows(standard)
 
 
+def test_a_term_listed_twice_keeps_its_first_category(spark):
+    terms = Taxonomy.from_mapping(spark, {"code": [" SQL", "", "C#"], "data": ["sql", "dbt"]}).terms
+    assert rows(terms) == [("c#", "code", 1), ("dbt", "data", 2), ("sql", "code", 0)]
+
+
 @BOTH_WAYS
 def test_standard_skills_in_tool_lists(spark, market_dir, max_inline):
     cases = [
