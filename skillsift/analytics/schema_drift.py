@@ -2,8 +2,9 @@
 
 import json
 import sys
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -64,10 +65,18 @@ def _postings(body: str) -> list:
 
 
 def _count_values(postings: list) -> Counter:
-    values = [("", posting) for posting in postings]
-    for path, value in values:
-        if isinstance(value, dict):
-            values.extend((f"{path}.{key}", inner) for key, inner in value.items())
-        elif isinstance(value, list):
-            values.extend((f"{path}[]", inner) for inner in value)
-    return Counter((path, type(value)) for path, value in values[len(postings) :])
+    """Count by path and type, a path at a time, so that most of the work is done in bulk."""
+    counts, pending = Counter(), [("", postings)]
+    while pending:
+        path, values = pending.pop()
+        kinds = Counter(map(type, values))
+        if path:
+            counts.update({(path, kind): n for kind, n in kinds.items()})
+        if list in kinds:
+            pending.append((f"{path}[]", [v for one in values if type(one) is list for v in one]))
+        if dict in kinds:
+            fields = defaultdict(list)
+            for key, inner in chain.from_iterable(v.items() for v in values if type(v) is dict):
+                fields[key].append(inner)
+            pending.extend((f"{path}.{key}", inner) for key, inner in fields.items())
+    return counts

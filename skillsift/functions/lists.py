@@ -9,6 +9,20 @@ def distinct_values(values: Column | str) -> Column:
     return F.array_except(F.coalesce(values, F.array()), F.array(F.lit(None)))
 
 
+def in_pieces(values: Column, size: int) -> Column:
+    """A list cut into lists of ``size``, the last one shorter. An empty or null list is one piece.
+
+    Elements are picked by index, because ``slice`` would copy the whole list for every piece.
+    """
+    last = F.array_size(values) - 1
+
+    def piece(start: Column) -> Column:
+        return F.transform(F.sequence(start, F.least(start + size - 1, last)), lambda i: values[i])
+
+    pieces = F.transform(F.sequence(F.lit(0), last, F.lit(size)), piece)
+    return F.when(last >= size, pieces).otherwise(F.array(values))
+
+
 def each_and_total(values: Column | str) -> Column:
     """Explode a list without nulls, adding one null that stands for the row as a whole.
 

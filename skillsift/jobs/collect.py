@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skillsift.analytics.quality import warn_about_small_runs
 from skillsift.defaults import PAGE_SIZE, RUN_TARGET
+from skillsift.functions.lists import in_pieces
 from skillsift.functions.stamps import batch_label, fetch_day, piece_number, run_stamp
 from skillsift.jobs.rebuild import JobTables, jobs_from_batches
 from skillsift.operators import fetches
@@ -96,8 +97,7 @@ def split_batches(batches: DataFrame, raw_dir: str, piece_size: int) -> int:
     """
     if piece_size < 1:
         raise ValueError("piece_size must be at least 1")
-    starts = F.sequence(F.lit(1), F.greatest(F.array_size("jobs"), F.lit(1)), F.lit(piece_size))
-    pieces = F.transform(starts, lambda start: F.slice("jobs", start, piece_size))
+    pieces = in_pieces(F.col("jobs"), piece_size)
     chunks = batches.select(*BATCH_KEY, F.posexplode(pieces).alias("piece_no", "jobs"))
     return write_batches(chunks.withColumn("chunk_no", F.lit(0)), raw_dir)
 

@@ -11,7 +11,7 @@ from skillsift.functions.terms import contains_word
 from skillsift.functions.text import fold, folded_set
 from skillsift.operators.ordering import top_per_group
 from skillsift.operators.taxonomy import Taxonomy
-from skillsift.workspace import materialise
+from skillsift.workspace import materialise, spread
 
 # How often a job names a skill as well as its synonym, relative to an unrelated tool.
 _BOTH_NAMES_RATE = 0.15
@@ -66,7 +66,7 @@ def _evidence(jobs: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     usage = materialise(listings.groupBy("tool", "role").count())
     totals = usage.groupBy("tool").agg(F.sum("count").alias("n_jobs"))
     in_role = F.col("count") * F.col("n_jobs") / F.col("n_group_jobs")
-    by_role = usage.join(materialise(count_with_totals(profiles, "role")), "role")
+    by_role = spread(usage, "tool").join(materialise(count_with_totals(profiles, "role")), "role")
     pair = ["tool", "skill"]
     together = listings.withColumn("skill", F.explode("skills")).groupBy(pair)
     return (

@@ -24,13 +24,11 @@ def rank_by_relevance(texts: DataFrame, searches: DataFrame, k: int = PAGE_SIZE)
     asked = searches.select("search_id", F.explode(F.array_distinct(words("phrase"))).alias("word"))
     wanted = F.explode(F.array_append(words("phrase"), _EVERY_JOB))
     vocabulary = searches.select(wanted.alias("word"))
-    occurrences = texts.select("id", words("text").alias("words")).select(
-        "id",
-        F.size("words").alias("length"),
-        F.explode(F.array_append("words", _EVERY_JOB)).alias("word"),
-    )
     index = materialise(
-        occurrences.join(vocabulary, "word", "left_semi")
+        texts.withColumn("words", words("text"))
+        .withColumn("length", F.size("words"))
+        .withColumn("word", F.explode(F.array_append("words", _EVERY_JOB)))
+        .join(vocabulary, "word", "left_semi")
         .groupBy("id", "length", "word")
         .agg(F.count("*").alias("tf"))
     )

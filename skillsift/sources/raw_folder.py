@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillsift.functions.stamps import batch_file_name
+from skillsift.operators.ordering import top_per_group
 from skillsift.schema import BATCH, BATCH_KEY
 from skillsift.sources import named_files, storage
 from skillsift.sources.dataset import file_stream
@@ -99,14 +100,15 @@ def write_batches(chunks: DataFrame, raw_dir: str) -> int:
     in_file = Window.partitionBy(*BATCH_KEY, "piece_no").orderBy("chunk_no")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    encoded = chunks.select(
+    once = top_per_group(chunks, [*BATCH_KEY, "piece_no", "chunk_no"], ["chunk_no"], 1, "_copy")
+    encoded = once.select(
         *BATCH_KEY,
         "piece_no",
         "chunk_no",
         F.coalesce(F.array_size("jobs"), F.lit(0)).alias("n_postings"),
         F.btrim(F.to_json("jobs"), F.lit("[]")).alias("postings"),
     )
-    placed = encoded.distinct().withColumns(
+    placed = encoded.withColumns(
         {
             "total_results": F.sum("n_postings").over(whole_file),
             "n_earlier": F.sum("n_postings").over(earlier),
