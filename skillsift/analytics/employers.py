@@ -15,6 +15,7 @@ SEGMENTS = ("job_category", "seniority_level", "workplace_type")
 def hiring_profiles(tagged: DataFrame) -> DataFrame:
     """Per company: its jobs, titles, visas, period, latest head count and most requested skill.
 
+    The jobs must still carry the columns of their sighting, which tell the latest head count.
     Each job gives a row per skill and one row with its other facts. These are summed per skill or
     title before they are summed per company, so one pass suffices and a staffing agency with a
     third of all jobs is reduced where its rows lie.

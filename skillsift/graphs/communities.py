@@ -6,6 +6,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skillsift.functions.scores import in_millionths
 from skillsift.functions.text import folded_set
 from skillsift.operators.cooccurrence import both_directions, count_together, item_counts
 from skillsift.workspace import materialise
@@ -84,7 +85,7 @@ def _move_tools(links: DataFrame, members: DataFrame, total: float, may_move: Co
     )
     strength, is_home = F.col("strength"), F.col("option") == F.col("community")
     others = F.col("volume") - F.when(is_home, strength).otherwise(0)
-    gain = F.round(F.col("tie") - strength * others / total, 6)
+    gain = in_millionths(F.col("tie") - strength * others / total)
     outcome = F.when(may_move, F.col("option")).otherwise(F.col("community"))
     choice = F.max_by(outcome, F.struct(gain, is_home, "option")).alias("community")
     return materialise(options.groupBy("tool", "strength").agg(choice))
@@ -105,7 +106,7 @@ def _merge_communities(links: DataFrame, members: DataFrame, total: float) -> Da
         .join(volumes, "community")
         .join(volumes.toDF("option", "option_volume"), "option")
     )
-    gain = F.round(F.col("tie") - F.col("volume") * F.col("option_volume") / total, 6)
+    gain = in_millionths(F.col("tie") - F.col("volume") * F.col("option_volume") / total)
     is_larger = F.struct("option_volume", "option") > F.struct("volume", "community")
     worthwhile = options.where((F.col("option") != F.col("community")) & (gain > 0))
     best = F.max(F.struct(gain, "option", is_larger.alias("is_larger"))).alias("best")

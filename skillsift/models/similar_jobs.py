@@ -36,7 +36,7 @@ def similar_jobs(jobs: DataFrame, k: int = 5, threshold: float = 0.6) -> DataFra
     listed = jobs.dropna(subset=["id", "company_name"]).select(
         "id", F.xxhash64("company_name").alias("company"), tools.alias("tools")
     )
-    profiles = materialise(spread(listed.withColumn("size", F.size("tools")), "id"))
+    profiles = materialise(spread(listed.withColumn("size", F.size("tools")), F.xxhash64("id")))
     ratio = Fraction(str(threshold))
 
     found = _short_list_matches(profiles, k, ratio).union(_long_list_matches(profiles, k, ratio))

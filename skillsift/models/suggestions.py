@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skillsift.functions.scores import in_millionths
 from skillsift.operators import cooccurrence
 from skillsift.operators.ordering import top_per_group
 from skillsift.operators.taxonomy import Taxonomy
@@ -36,7 +37,7 @@ def suggest_skills(jobs: DataFrame, taxonomy: Taxonomy, cutoff: date, k: int = 5
     scores = (
         voting.join(_votes(cooccurrence.count_together(companies, voters), taxonomy), "voter")
         .groupBy("company_name", "skill")
-        .agg(F.round(F.sum("vote"), 9).alias("score"))
+        .agg(in_millionths(F.sum("vote")).alias("score"))
         .where(F.col("score") >= 0)
     )
     best = top_per_group(scores, ["company_name"], [F.desc("score"), "skill"], k, "suggestion_rank")

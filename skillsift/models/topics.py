@@ -29,7 +29,7 @@ def description_topics(jobs: DataFrame, n_topics: int = 8, seed: int = 1) -> Dat
     """
     text = F.lower(F.coalesce("description", F.lit("")))
     words = F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), 0).alias("words")
-    texts = materialise(spread(jobs.select("id", words), "id"))
+    texts = materialise(spread(jobs.select("id", words), F.xxhash64("id")))
     n_jobs = texts.count()
     vocabulary = _vocabulary(texts, n_jobs)
     if not vocabulary:

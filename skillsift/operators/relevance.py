@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.defaults import PAGE_SIZE
+from skillsift.functions.scores import in_millionths
 from skillsift.functions.text import words
 from skillsift.operators.ordering import top_per_group
 from skillsift.workspace import materialise
@@ -19,7 +20,7 @@ def rank_by_relevance(texts: DataFrame, searches: DataFrame, k: int = PAGE_SIZE)
     """The ``k`` best rows of (``id``, ``text``) for each search's phrase, with their ``score``.
 
     Texts are read and tokenised once; only the counts of words that some phrase uses are kept.
-    Scores that agree to six decimals rank by id, so that the order of summing cannot decide.
+    Scores that agree to six decimals rank by id.
     """
     asked = searches.select("search_id", F.explode(F.array_distinct(words("phrase"))).alias("word"))
     wanted = F.explode(F.array_append(words("phrase"), _EVERY_JOB))
@@ -45,6 +46,6 @@ def rank_by_relevance(texts: DataFrame, searches: DataFrame, k: int = PAGE_SIZE)
     gain = F.col("idf") * (SATURATION + 1) * F.col("tf") / (F.col("tf") + damping)
     gains = index.join(weights, "word").select("search_id", "id", gain.alias("gain"))
     scores = gains.groupBy("search_id", "id").agg(F.sum("gain").alias("score"))
-    best_first = [F.round("score", 6).desc(), F.asc_nulls_last("id")]
+    best_first = [in_millionths(F.col("score")).desc(), F.asc_nulls_last("id")]
     best = top_per_group(scores, ["search_id"], best_first, k, "hit_rank")
     return best.select("search_id", "hit_rank", "id", "score")

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from skillsift.sources import storage
 
@@ -42,6 +42,9 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use all shuffle partitions for rows that cause far more work than their bytes suggest."""
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Use all shuffle partitions for rows that cause far more work than their bytes suggest.
+
+    Spark skips this for rows that it has just shuffled by the same keys; pass their hash instead.
+    """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
