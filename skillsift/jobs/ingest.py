@@ -40,17 +40,17 @@ class FileLoader:
         n_tasks = max(self.spark.sparkContext.defaultParallelism, (n_bytes or 0) // _BYTES_PER_TASK)
         batches = materialise(read_named_batches(unseen.repartition(n_tasks, "file_path"), raw_dir))
 
-        self._add_jobs(jobs_from_batches(batches, run_date), load_no)
+        self._add_jobs(jobs_from_batches(batches, run_date))
         self._record_files(batches, load_no)
         return n_files
 
-    def _add_jobs(self, jobs: DataFrame, load_no: int) -> None:
+    def _add_jobs(self, jobs: DataFrame) -> None:
         if self.jobs.version():
             jobs = join_on(jobs, self.jobs.entries(of=jobs).select("id"), ["id"], "left_anti")
-        self.jobs.append(jobs.withColumn("load_no", F.lit(load_no)))
+        self.jobs.append(jobs)
 
     def _record_files(self, batches: DataFrame, load_no: int) -> None:
-        added = self.jobs.read().where(F.col("load_no") == load_no).groupBy("file_path").count()
+        added = self.jobs.read().groupBy("file_path").count()
         self.ledger.append(
             batches.join(added, "file_path", "left").select(
                 "file_path",

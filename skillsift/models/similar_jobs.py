@@ -1,9 +1,9 @@
 """For every job, the most similar jobs at other companies, by the Jaccard similarity of tools.
 
 Nearly a third of all jobs list SQL, so pairing the jobs that share a tool is out of the question.
-Instead jobs meet under *signatures*, and each signature keeps a shortlist of 2k jobs with at most
-k from one company. Whatever a job's own company, that leaves k others at least as good as any job
-not on the list. The work is therefore linear in the number of jobs.
+Instead jobs meet under *signatures*. To recommend k jobs, each signature keeps a shortlist twice
+that long, with at most k from one company. Whatever a job's own company, that leaves k others at
+least as good as any job not on the list. The work is therefore linear in the number of jobs.
 
 For lists of up to ``MAX_EXACT_TOOLS`` tools the signatures are all the overlaps that could reach
 the threshold, and the result is exact. Longer lists have too many subsets, so pairs that involve
@@ -99,6 +99,7 @@ def _long_list_matches(profiles: DataFrame, k: int, ratio: Fraction) -> DataFram
 
 
 def _shortlist(signed: DataFrame, keys: list[str], preference: Column | str, k: int) -> DataFrame:
+    """The jobs with the lowest ``preference``: k per company, and of those 2 * k in all."""
     per_company = top_per_group(signed, [*keys, "company"], [preference, "id"], k, "_rank")
     return top_per_group(per_company, keys, [preference, "id"], 2 * k, "_rank")
 

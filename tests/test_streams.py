@@ -6,9 +6,11 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from skillsift.operators.postings import flatten
 from skillsift.plans import inputs
 from skillsift.plans.sql import definition
-from skillsift.sources.dataset import read_table, stream_table
+from skillsift.schema import FEED_ORDER
+from skillsift.sources.dataset import TABLES, read_table, stream_table
 from skillsift.sources.keyed_table import KeyedTable
 from skillsift.sources.raw_folder import stream_batches
 from skillsift.streaming import demand, listings, monitoring, tables
@@ -124,6 +126,16 @@ def test_a_late_sighting_joins_two_spells_while_the_stream_runs(spark, tmp_path)
         query.stop()
 
 
+def test_a_stream_compacts_its_table_and_keeps_counting(spark, tmp_path):
+    for number in range(19):
+        deliver(tmp_path, "raw_postings", [sighting("a", pos=number), sighting("a", pos=0)])
+    reader = spark.readStream.schema(TABLES["raw_postings"]).option("maxFilesPerTrigger", 1)
+    feed = flatten(reader.parquet(f"{tmp_path}/raw_postings.parquet"), FEED_ORDER)
+    days = monitoring.live_daily_coverage(feed, f"{tmp_path}/table").result()
+    assert rows(days, "n_postings") == [(19,)]
+    assert len({os.path.dirname(file) for file in days.inputFiles()}) == 3
+
+
 def test_a_taxonomy_too_large_to_compile_works_on_a_stream(spark, tmp_path):
     deliver(tmp_path, "raw_postings", [sighting("a", tools=["T-SQL", "SQL", "Rust"])])
     feed = inputs.feed_stream(spark, str(tmp_path))

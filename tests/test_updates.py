@@ -116,6 +116,19 @@ def test_a_load_never_reads_a_recorded_file_again(spark, tmp_path):
     assert loader.ledger.version() == 1
 
 
+def test_compacting_during_a_stop_does_not_upset_the_ledger(spark, tmp_path, monkeypatch):
+    raw, loader = tmp_path / "raw", FileLoader(spark, str(tmp_path / "out"))
+    assert loader.load(str(raw)) == 0
+    save(raw, "a.json", batch("q", [posting("x"), posting("y")]))
+    with monkeypatch.context() as patch:
+        patch.setattr(loader.ledger, "append", lambda rows: None)
+        loader.load(str(raw))
+    loader.jobs.compact()
+    loader.ledger.compact()
+    assert loader.load(str(raw)) == 1
+    assert rows(loader.ledger.read(), "file_path", "n_new_jobs") == [("a.json", 2)]
+
+
 def test_a_stopped_load_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
     raw, out_dir = tmp_path / "raw", str(tmp_path / "out")
     save(raw, "b.json", batch("q", [posting("x"), posting(None)]))
