@@ -31,10 +31,15 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

@@ -1,23 +1,35 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
 import uuid
+import weakref
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from skillsift.sources import storage
 
 _THIS_RUN = f"skillsift-{uuid.uuid4().hex}"
+_STORED: "weakref.WeakKeyDictionary[DataFrame, str]" = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``, or else one in the session's warehouse.
+
+    A cluster whose warehouse is on a local disk has to name a folder. What this process puts in
+    the warehouse is removed when it ends.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/skillsift-scratch"
+    file_system, own_part = storage.locate(spark, f"{folder}/{_THIS_RUN}")
+    on_one_machine = spark.sparkContext.master.startswith("local")
+    if file_system.getUri().getScheme() == "file" and not on_one_machine:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    return tempfile.gettempdir()
+    file_system.mkdirs(own_part)
+    file_system.deleteOnExit(own_part)
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -39,7 +51,16 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _STORED[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialise` returned and that nothing reads again."""
+    for table in tables:
+        file_system, folder = storage.locate(table.sparkSession, _STORED.pop(table))
+        file_system.delete(folder, True)
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -48,3 +69,19 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     Spark skips this for rows that it has just shuffled by the same keys; pass their hash instead.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
