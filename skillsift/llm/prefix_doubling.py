@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from skillsift.llm import arrays
 from skillsift.llm.runtime import bucket_count, settle
-from skillsift.workspace import discard
 
 _FIRST_LENGTH = 7
 _UNIQUE = 0
@@ -30,30 +29,32 @@ _BLOCK = (
 _RESULT = "passage binary, owner long, spans array<long>"
 
 
-def repeated_spans(passages: DataFrame, threshold: int, block_bytes: int) -> DataFrame:
+def repeated_spans(blocks: DataFrame, threshold: int, pairs_per_task: int) -> DataFrame:
     """Find the strings of ``threshold`` bytes that also start in a passage with a lower ``owner``.
 
-    ``passages`` has one row per distinct ``passage``, with its ``bytes``, ``length`` and ``owner``,
-    and an ``anchor`` that brings similar ones into one block. Each comes back with the ``spans``
-    that such strings cover, as alternating starts and ends. The result is a stored table.
+    Each ``passage`` of the ``blocks`` comes back with the ``spans`` that such strings cover, as
+    alternating starts and ends. The result is a stored table; that of the blocks is used up.
     """
-    blocks, length = settle(_blocks(passages, block_bytes)), _FIRST_LENGTH
+    length = _FIRST_LENGTH
     while length < threshold:
         n_open = blocks.agg(F.sum("n_open")).first()[0]
-        if n_open:
-            n_buckets = bucket_count(passages.sparkSession, n_open, block_bytes)
-            step = _Pass(length, min(length, threshold - length), threshold, n_buckets)
-            result, length = step.apply(blocks), length + step.offset
-        else:
+        if not n_open:
             unique = blocks.select(F.inline(F.arrays_zip("passages", "owners")))
             spans = F.array().cast("array<long>")
-            result, length = unique.toDF("passage", "owner").withColumn("spans", spans), threshold
-        earlier, blocks = blocks, settle(result)
-        discard(earlier)
+            return settle(unique.toDF("passage", "owner").withColumn("spans", spans), blocks)
+        n_buckets = bucket_count(blocks.sparkSession, n_open, pairs_per_task)
+        step = _Pass(length, min(length, threshold - length), threshold, n_buckets)
+        blocks, length = step.apply(blocks), length + step.offset
     return blocks
 
 
-def _blocks(passages: DataFrame, block_bytes: int) -> DataFrame:
+def in_blocks(passages: DataFrame, block_bytes: int) -> DataFrame:
+    """Lay distinct passages end to end, in blocks of about ``block_bytes``, to be stored.
+
+    A ``passage`` has its ``bytes``, ``length`` and ``owner``, and an ``anchor`` that brings similar
+    ones into one block.
+    """
+
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.slices_by_weight(batch["length"].to_numpy(), block_bytes):
@@ -98,9 +99,10 @@ class _Pass:
 
         packet = "block long, bucket long, records binary"
         sent = blocks.drop("passages").mapInArrow(send, packet)
-        replies = sent.groupBy("bucket").applyInArrow(rank, packet)
+        replies = settle(sent.groupBy("bucket").applyInArrow(rank, packet))
         answered = blocks.groupBy("block").cogroup(replies.groupBy("block"))
-        return answered.applyInArrow(receive, _RESULT if self.is_last else f"{_BLOCK}, block long")
+        schema = _RESULT if self.is_last else f"{_BLOCK}, block long"
+        return settle(answered.applyInArrow(receive, schema), blocks, replies)
 
     def _send(self, block: pa.RecordBatch) -> pa.RecordBatch:
         ranks, at, starts, counts, buckets = self._sorted_positions(block)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillsift.sources import storage
-from skillsift.workspace import materialise, session_settings, shared_folder
+from skillsift.workspace import discard, materialise, session_settings, shared_folder
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -34,14 +34,17 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(context.applicationId)
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, *used_up: DataFrame) -> DataFrame:
     """Store ``rows`` in the shared folder, and free the shuffle files that led to them at once.
 
     Left alone, Spark keeps those files until it next collects garbage, so the scratch space of a
-    job with many steps would be the sum of all steps instead of the largest.
+    job with many steps would be the sum of all steps instead of the largest. For the same reason,
+    earlier results that nothing will read again can be named as ``used_up``.
     """
     with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
-        return materialise(rows)
+        stored = materialise(rows)
+    discard(*used_up)
+    return stored
 
 
 def whole_text(name: str = "text") -> Column:

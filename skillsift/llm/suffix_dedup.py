@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from skillsift.llm import arrays
 from skillsift.llm.passages import candidate_passages
-from skillsift.llm.prefix_doubling import repeated_spans
+from skillsift.llm.prefix_doubling import in_blocks, repeated_spans
 from skillsift.llm.runtime import row_key, settle, ship_package, whole_text
-from skillsift.workspace import discard
 
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _CUT = pa.struct(
@@ -71,7 +70,9 @@ def _covered_spans(docs: DataFrame, min_bytes: int, block_bytes: int) -> DataFra
     passages = settle(candidate_passages(docs, min_bytes))
     distinct = passages.groupBy("passage", "anchor", "length", "bytes")
     distinct = settle(distinct.agg(F.min("doc_id").alias("owner")))
-    repeats = repeated_spans(distinct, min_bytes, block_bytes)
+    passages = settle(passages.drop("anchor", "bytes"), passages)
+    blocks = settle(in_blocks(distinct, block_bytes), distinct)
+    repeats = repeated_spans(blocks, min_bytes, block_bytes)
 
     # A later holder of a passage finds all of its strings in the first holder.
     whole = F.array(F.lit(0), "length")
@@ -81,9 +82,8 @@ def _covered_spans(docs: DataFrame, min_bytes: int, block_bytes: int) -> DataFra
         F.transform(own, lambda offset: offset + F.col("start")).alias("spans"),
     )
     by_document = placed.where(F.size("spans") > 0).groupBy("key")
-    spans = settle(by_document.agg(F.flatten(F.collect_set("spans")).alias("spans")))
-    discard(passages, distinct, repeats)
-    return spans
+    spans = by_document.agg(F.flatten(F.collect_set("spans")).alias("spans"))
+    return settle(spans, passages, repeats)
 
 
 def _cut(text: bytes, spans: list[int] | None) -> tuple:
