@@ -10,23 +10,27 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.defaults import SALARY_CURRENCY
 from skillsift.functions.text import fold, folded_set, words
+from skillsift.operators.ordering import top_per_group
 from skillsift.workspace import materialise
 
 log = logging.getLogger(__name__)
 
 # Salaries further than this factor from the median are monthly figures or typing errors.
 _PLAUSIBLE_FACTOR = 3.0
-_SALARY_FEATURES = 512
 _HASHED_FEATURES = 1 << 16
-_MAX_CLASSES = 1000
+
+# Naive Bayes adds this to every count, and keeps room for so many tokens that it has not seen.
+_SMOOTHING = 0.1
+_UNSEEN_TOKENS = 1 << 16
+# Log probabilities are summed as whole millionths, so that the order of the sum cannot matter.
+_UNITS = 1e6
 
 # The title and the years asked for say more about seniority than other words of a description.
 _YEARS_OF_EXPERIENCE = r"[0-9]{1,2}\+? (?:year|jaar)"
@@ -45,7 +49,8 @@ class Imputation:
 def impute_salaries(jobs: DataFrame, cutoff: date) -> Imputation:
     """Estimate each job's yearly salary in euros. The score is the median absolute error.
 
-    The model is a ridge regression of the log salary on role, seniority, place and tools.
+    The model is a ridge regression of the log salary on role, seniority, place and tools. All
+    traits take part, however rare; hashing keeps the model's size fixed.
     """
     salary = F.col("salary_max")
     label = F.when((F.col("salary_currency") == SALARY_CURRENCY) & (salary > 0), salary)
@@ -57,11 +62,11 @@ def impute_salaries(jobs: DataFrame, cutoff: date) -> Imputation:
 
     low, high = median / _PLAUSIBLE_FACTOR, median * _PLAUSIBLE_FACTOR
     plausible = train.where(F.col("label").between(low, high)).withColumn("target", F.log("label"))
-    encoder = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=_SALARY_FEATURES, binary=True
-    ).fit(plausible)
+    encoder = HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True
+    )
     regression = LinearRegression(
-        labelCol="target", solver="normal", standardization=False, regParam=1 / plausible.count()
+        labelCol="target", solver="l-bfgs", standardization=False, regParam=1 / plausible.count()
     )
     model = regression.fit(encoder.transform(plausible))
     estimate = F.exp(F.greatest(F.least("prediction", F.lit(math.log(high))), F.lit(math.log(low))))
@@ -89,28 +94,44 @@ def impute_job_category(jobs: DataFrame, cutoff: date) -> Imputation:
 
 
 def _classify(jobs: DataFrame, column: str, tokens: Column, cutoff: date) -> Imputation:
-    """Naive Bayes over hashed tokens, which learns from any amount of data in one aggregate."""
     examples = _examples(jobs, F.col(column), tokens, cutoff)
+    examples = examples.withColumn("input", F.xxhash64("tokens"))
     train = examples.where(F.col("split") == "train")
-    by_frequency = train.groupBy("label").count().orderBy(F.desc("count"), "label")
-    classes = [row.label for row in by_frequency.take(_MAX_CLASSES + 1)]
-    if not classes:
+    sizes = F.count("*").alias("n_jobs"), F.sum(F.size("tokens")).alias("n_tokens")
+    classes = materialise(train.groupBy("label").agg(*sizes))
+    commonest = classes.orderBy(F.desc("n_jobs"), "label").first()
+    if commonest is None:
         return _without_model(examples, "predicted", "string")
-    if len(classes) > _MAX_CLASSES:
-        raise ValueError(f"{column} has over {_MAX_CLASSES} values: it is free text, not a class")
 
-    names = F.lit(classes)
-    encoder = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_HASHED_FEATURES)
-    numbered = train.withColumn("target", F.array_position(names, F.col("label")) - 1)
-    bayes = NaiveBayes(labelCol="target", smoothing=0.1, rawPredictionCol="", probabilityCol="")
-    model = bayes.fit(encoder.transform(numbered))
-    scored = model.transform(encoder.transform(examples))
-    scored = scored.withColumn("predicted", names[F.col("prediction").cast("int")])
+    guesses = materialise(_naive_bayes(train, classes, examples))
+    scored = examples.join(guesses, "input", "left").fillna({"predicted": commonest.label})
 
     def accuracy(guess: Column) -> Column:
         return F.avg((guess == F.col("label")).cast("int"))
 
-    return _tested(scored, "predicted", classes[0], accuracy, f"Accuracy of {column}")
+    return _tested(scored, "predicted", commonest.label, accuracy, f"Accuracy of {column}")
+
+
+def _naive_bayes(train: DataFrame, classes: DataFrame, examples: DataFrame) -> DataFrame:
+    """The ``predicted`` label of each distinct ``input``, among those seen with one of its tokens.
+
+    The model is a table of counts by token and label, so there may be any number of either.
+    """
+
+    def units(ratio: Column) -> Column:
+        return (F.log(ratio) * _UNITS).cast("long")
+
+    counts = train.select("label", F.explode("tokens").alias("token")).groupBy("token", "label")
+    weights = materialise(counts.agg(units(1 + F.count("*") / _SMOOTHING).alias("weight")))
+    n_possible = weights.select("token").distinct().count() + _UNSEEN_TOKENS
+
+    inputs = examples.select("input", "tokens").distinct().withColumn("size", F.size("tokens"))
+    listed = inputs.select("input", "size", F.explode("tokens").alias("token"))
+    evidence = listed.join(weights, "token").groupBy("input", "size", "label").sum("weight")
+    if_unseen = units(_SMOOTHING / (F.col("n_tokens") + _SMOOTHING * n_possible))
+    score = units(F.col("n_jobs")) + F.col("size") * if_unseen + F.col("sum(weight)")
+    best = top_per_group(evidence.join(classes, "label"), ["input"], [-score, "label"], 1, "_rank")
+    return best.select("input", F.col("label").alias("predicted"))
 
 
 def _examples(jobs: DataFrame, label: Column, tokens: Column, cutoff: date) -> DataFrame:

@@ -1,7 +1,6 @@
 """What a skill adds to pay when seniority and the other skills are held equal."""
 
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +8,13 @@ from pyspark.sql import functions as F
 from skillsift.analytics.demand import skill_counts
 from skillsift.analytics.salaries import paying_jobs
 from skillsift.defaults import SALARY_CURRENCY
+from skillsift.models.encoding import fit_full_vocabulary
 from skillsift.operators.taxonomy import Taxonomy
 from skillsift.workspace import materialise
 
 # Up to this many weights the normal equations are summed in one pass; beyond it L-BFGS iterates.
 MAX_ONE_PASS_WEIGHTS = 4096
+_MAX_ITERATIONS = 10_000
 
 
 def skill_premiums(
@@ -46,11 +47,12 @@ def _weights(examples: DataFrame, penalty: float, max_one_pass: int) -> DataFram
     if not labels["normal"]:
         return spark.createDataFrame([], "skill STRING, weight DOUBLE")
 
-    encoder = CountVectorizer(inputCol="traits", outputCol="features").fit(examples)
+    encoder = fit_full_vocabulary(examples, "traits")
     traits = encoder.vocabulary
     solver = "normal" if len(traits) <= max_one_pass else "l-bfgs"
     # Spark averages the errors and divides the penalty by the labels' spread; this undoes both.
     strength = penalty * labels[solver] / labels["n"]
     ridge = LinearRegression(regParam=strength, standardization=False, solver=solver, tol=1e-12)
+    ridge.setMaxIter(_MAX_ITERATIONS)
     weights = ridge.fit(encoder.transform(examples)).coefficients.toArray()
     return spark.createDataFrame(pa.table({"skill": traits, "weight": weights}))

@@ -3,17 +3,18 @@
 import logging
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.analytics.demand import count_with_totals
 from skillsift.functions.lists import computed_once
+from skillsift.models.encoding import fit_full_vocabulary
 from skillsift.workspace import materialise
 
 log = logging.getLogger(__name__)
 
 _LEADING_SKILLS = 5
+_MAX_ITERATIONS = 10_000
 
 
 def cluster_roles(tagged: DataFrame, n_clusters: int = 8, seed: int = 1) -> DataFrame:
@@ -54,7 +55,9 @@ def _assign(jobs: DataFrame, n_clusters: int, seed: int) -> DataFrame:
     if jobs.isEmpty():
         return jobs.withColumn("cluster_no", F.lit(0))
     sets = materialise(jobs.groupBy("skills").count().sortWithinPartitions("skills"))
-    encoder = CountVectorizer(inputCol="skills", outputCol="features").fit(sets)
-    k_means = KMeans(k=n_clusters, weightCol="count", maxIter=50, seed=seed)
+    encoder = fit_full_vocabulary(sets, "skills")
+    k_means = KMeans(k=n_clusters, weightCol="count", maxIter=_MAX_ITERATIONS, seed=seed)
     model = k_means.fit(encoder.transform(sets)).setPredictionCol("cluster_no")
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        raise RuntimeError(f"The clusters did not settle in {_MAX_ITERATIONS} iterations")
     return model.transform(encoder.transform(jobs)).drop("features")

@@ -1,116 +1,119 @@
 """For every job, the most similar jobs at other companies, by the Jaccard similarity of tools.
 
 Nearly a third of all jobs list SQL, so pairing the jobs that share a tool is out of the question.
-Instead jobs meet under *signatures*. To recommend k jobs, each signature keeps a shortlist twice
-that long, with at most k from one company. Whatever a job's own company, that leaves k others at
-least as good as any job not on the list. The work is therefore linear in the number of jobs.
-
-For lists of up to ``MAX_EXACT_TOOLS`` tools the signatures are all the overlaps that could reach
-the threshold, and the result is exact. Longer lists have too many subsets, so pairs that involve
-one meet under MinHash signatures of growing length: short ones find distant partners, and long
-ones split the crowds that short ones gather. Only those pairs can be missed, and every reported
-similarity is exact.
+Equal lists are searched once, in an LSH forest (Bawa, Condie and Ganesan, 2005). In each tree the
+lists are sorted by a string of MinHashes, so a crowd that shares the first ones is split by the
+next, as far as needed. Each list is then compared exactly with the lists around it, which are those
+that share the longest prefix. The work is linear, and the same for lists of any length.
+
+To recommend k jobs, a *shortlist* twice that long with at most k from one company is enough:
+whatever a job's own company, that leaves k others at least as good as any job not on the list.
 """
 
-import math
-from fractions import Fraction
+import sys
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.functions.text import folded_set
-from skillsift.operators.ordering import top_per_group
+from skillsift.operators.ordering import SlicedWindow, top_per_group
 from skillsift.workspace import materialise, spread
 
-MAX_EXACT_TOOLS = 12
+# Task code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_PAIR = "list BIGINT, other BIGINT, similarity DOUBLE"
+_DEPTH = 24
+_LISTS_PER_TASK = 8192
 
-_BANDS = 16
-_BAND_LENGTHS = (3, 6, 12)
-_JOB = ("id", "company", "size")
 
+def similar_jobs(
+    jobs: DataFrame, k: int = 5, threshold: float = 0.6, n_trees: int = 12, reach: int = 128
+) -> DataFrame:
+    """Up to ``k`` rows per job: ``similar_id``, ``match_rank`` and the exact ``similarity``.
 
-def similar_jobs(jobs: DataFrame, k: int = 5, threshold: float = 0.6) -> DataFrame:
-    """Up to ``k`` rows per job: ``similar_id``, ``match_rank`` and ``similarity``."""
+    More trees, or a longer ``reach`` to either side within one, miss fewer of the best matches.
+    """
     tools = F.sort_array(F.transform(folded_set("technical_tools"), lambda tool: F.xxhash64(tool)))
     listed = jobs.dropna(subset=["id", "company_name"]).select(
         "id", F.xxhash64("company_name").alias("company"), tools.alias("tools")
     )
-    profiles = materialise(spread(listed.withColumn("size", F.size("tools")), F.xxhash64("id")))
-    ratio = Fraction(str(threshold))
-
-    found = _short_list_matches(profiles, k, ratio).union(_long_list_matches(profiles, k, ratio))
-    pairs = (
-        found.where(F.col("similarity") >= threshold)
-        .repartition("id")
-        .groupBy("id", "similar_id")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    best = top_per_group(pairs, ["id"], [F.desc("similarity"), "similar_id"], k, "match_rank")
+    profiles = materialise(listed.withColumn("list", F.xxhash64("tools")))
+    profiles = profiles.where(F.size("tools") > 0)
+
+    # A list that several companies have offers a job to everyone, like a company of its own.
+    owner = F.when(F.min("company") == F.max("company"), F.min("company")).otherwise(F.col("list"))
+    lists = materialise(profiles.groupBy("list", "tools").agg(owner.alias("company")))
+    itself = lists.select("list", "list", F.lit(1.0))
+    others = _similar_lists(lists, k, threshold, n_trees, reach)
+    pairs = materialise(others.distinct().union(itself))
+
+    offers = _shortlist(profiles, ["id"], k).select("list", "company", "id")
+    offered = pairs.join(materialise(offers.toDF("other", "company", "similar_id")), "other")
+    best_first = [F.desc("similarity"), "similar_id"]
+    choices = materialise(_shortlist(offered, best_first, k).withColumnRenamed("company", "theirs"))
+    allowed = profiles.join(choices, "list").where(F.col("company") != F.col("theirs"))
+    best = top_per_group(allowed, ["id"], best_first, k, "match_rank")
     return best.select("id", "similar_id", "match_rank", "similarity")
 
 
-def _short_list_matches(profiles: DataFrame, k: int, ratio: Fraction) -> DataFrame:
-    """Of all jobs that hold a given overlap, those with the fewest tools are the most similar.
+def _shortlist(jobs: DataFrame, order: list[Column | str], k: int) -> DataFrame:
+    per_company = top_per_group(jobs, ["list", "company"], order, k, "_rank")
+    return top_per_group(per_company, ["list"], order, 2 * k, "_rank").drop("_rank")
 
-    A pair may also meet under part of its overlap, and is then underrated. But if it fails to meet
-    under the whole overlap, k better jobs did, so an underrated pair never reaches the top k.
-    """
-    masks = [
-        {"size": size, "mask": mask}
-        for size in range(1, MAX_EXACT_TOOLS + 1)
-        for mask in range(1, 1 << size)
-        if mask.bit_count() >= ratio * size
-    ]
-    subsets = F.broadcast(profiles.sparkSession.createDataFrame(pa.Table.from_pylist(masks)))
-    # Hashes skip nulls. Two of them give 96 bits, so that trillions of overlaps do not collide.
-    chosen = (f"IF(getbit(mask, {i}) = 1, tools[{i}], NULL)" for i in range(MAX_EXACT_TOOLS))
-    overlap = ", ".join(chosen)
-    signed = profiles.join(subsets, "size").selectExpr(
-        *_JOB, "bit_count(mask) AS n_shared", f"xxhash64({overlap}) AS x", f"hash({overlap}) AS y"
-    )
-    met = _meet(signed, ["x", "y"], _shortlist(signed, ["x", "y"], "size", k))
-    similarity = F.col("n_shared") / (F.col("size") + F.col("other_size") - F.col("n_shared"))
-    return met.select("id", "similar_id", similarity.alias("similarity"))
 
+def _similar_lists(
+    lists: DataFrame, k: int, threshold: float, n_trees: int, reach: int
+) -> DataFrame:
+    """For each ``list`` and tree, a shortlist of ``other`` lists with their ``similarity``."""
 
-def _long_list_matches(profiles: DataFrame, k: int, ratio: Fraction) -> DataFrame:
-    within_reach = profiles.where(F.col("size") >= math.ceil(ratio * (MAX_EXACT_TOOLS + 1)))
-    minima = F.transform(
-        F.sequence(F.lit(1), F.lit(max(_BAND_LENGTHS))),
-        lambda row: F.array_min(F.transform("tools", lambda tool: F.xxhash64(tool, "band", row))),
-    )
-    signed = materialise(
-        within_reach.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
-        .withColumn("minima", minima)
-        .withColumn("length", F.explode(F.lit(list(_BAND_LENGTHS))))
-        .select(*_JOB, F.xxhash64(F.slice("minima", 1, "length")).alias("x"))
-        .withColumn("is_long", F.col("size") > MAX_EXACT_TOOLS)
+    @F.pandas_udf("array<binary>")
+    def paths(tool_lists: pd.Series) -> pd.Series:
+        return tool_lists.map(lambda tools: _paths(tools, multipliers))
+
+    def compare(leaves: pd.DataFrame) -> pd.DataFrame:
+        leaves = leaves.sort_values("place", ignore_index=True)
+        starts = range(0, len(leaves), reach)
+        return pd.concat([_best_around(leaves, start, reach, k, threshold) for start in starts])
+
+    multipliers = np.random.default_rng(0).integers(1 << 63, size=(n_trees, _DEPTH, 1)) | 1
+    planted = spread(lists, "list").select("*", F.posexplode_outer(paths("tools")))
+    window = SlicedWindow(["tree"], ["path", "list"])
+    leaves = window.position(window.slice(planted.toDF(*lists.columns, "tree", "path")), "place")
+    stretch = F.xxhash64("tree", F.floor(F.col("place") / _LISTS_PER_TASK)).alias("stretch")
+    stretches = spread(leaves.select(*lists.columns, "place", stretch), "stretch")
+    return stretches.groupBy("stretch").applyInPandas(compare, _PAIR)
+
+
+def _paths(tools: np.ndarray, multipliers: np.ndarray) -> list[bytes]:
+    """Per tree, two bytes of each of a list's MinHashes."""
+    return [path.tobytes() for path in ((multipliers * tools).min(axis=2) >> 16).astype(np.uint16)]
+
+
+def _best_around(
+    leaves: pd.DataFrame, start: int, reach: int, k: int, threshold: float
+) -> pd.DataFrame:
+    """Compare the ``reach`` lists from ``start`` on with those around, as a matrix product."""
+    around = leaves[max(0, start - reach) : start + 2 * reach]
+    own = np.arange(len(around))[min(start, reach) :][:reach]
+    sizes = around["tools"].map(len).to_numpy()
+    _, tools, uses = np.unique(
+        np.concatenate(around["tools"].to_list()), return_inverse=True, return_counts=True
     )
-    # Long lists get a shortlist of their own, where the many shorter ones cannot crowd them out.
-    met = _meet(signed, ["x"], _shortlist(signed, ["x", "is_long"], F.xxhash64("id", "x"), k))
-    pairs = met.where(F.greatest("size", "other_size") > MAX_EXACT_TOOLS).select("id", "similar_id")
-
-    tools = within_reach.select("id", "tools")
-    both = pairs.distinct().join(tools, "id").join(tools.toDF("similar_id", "theirs"), "similar_id")
-    n_shared = F.size(F.array_intersect("tools", "theirs"))
-    similarity = n_shared / (F.size("tools") + F.size("theirs") - n_shared)
-    return both.select("id", "similar_id", similarity.alias("similarity"))
-
-
-def _shortlist(signed: DataFrame, keys: list[str], preference: Column | str, k: int) -> DataFrame:
-    """The jobs with the lowest ``preference``: k per company, and of those 2 * k in all."""
-    per_company = top_per_group(signed, [*keys, "company"], [preference, "id"], k, "_rank")
-    return top_per_group(per_company, keys, [preference, "id"], 2 * k, "_rank")
-
-
-def _meet(signed: DataFrame, signature: list[str], shortlist: DataFrame) -> DataFrame:
-    """Pair each job with the other companies' jobs on the shortlists of its signatures."""
-    listed = Window.partitionBy(*signature)
-    is_shared = F.min("company").over(listed) != F.max("company").over(listed)
-    shared = shortlist.withColumn("is_shared", is_shared).where("is_shared")
-    offers = shared.select(*signature, *_JOB)
-    others = materialise(offers.toDF(*signature, "similar_id", "other_company", "other_size"))
-    # Spark sizes the signatures by the jobs that they come from, and might broadcast them.
-    met = signed.hint("merge").join(others, signature)
-    return met.where(F.col("company") != F.col("other_company"))
+    can_match, column = uses[tools] > 1, np.cumsum(uses > 1)
+    holds = np.zeros((len(around), column[-1] + 1), np.float32)
+    holds[np.repeat(np.arange(len(around)), sizes)[can_match], column[tools[can_match]]] = 1
+    shared = holds[own] @ holds.T
+    shared[np.arange(len(own)), own] = -1
+    similarity = shared / (sizes[own, None] + sizes - shared)
+
+    rows, others = np.nonzero(similarity >= threshold)
+    names, companies = around["list"].to_numpy(), around["company"].to_numpy()
+    pairs = pd.DataFrame({"list": names[own[rows]], "other": names[others]})
+    pairs = pairs.assign(similarity=similarity[rows, others], company=companies[others])
+    ranked = pairs.sort_values("similarity", ascending=False, kind="stable")
+    kept = ranked.groupby(["list", "company"]).head(k).groupby("list").head(2 * k)
+    return kept.drop(columns="company")

@@ -2,78 +2,106 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillsift.analytics.demand import count_with_totals
-from skillsift.analytics.taxonomy_audit import near_misses
+from skillsift.functions.lists import each_and_total
 from skillsift.functions.terms import contains_word
 from skillsift.functions.text import fold, folded_set
+from skillsift.operators.cooccurrence import both_directions, count_together
 from skillsift.operators.ordering import top_per_group
 from skillsift.operators.taxonomy import Taxonomy
 from skillsift.workspace import materialise, spread
 
 # How often a job names a skill as well as its synonym, relative to an unrelated tool.
 _BOTH_NAMES_RATE = 0.15
-
-# The log odds that a tool stands for a given skill, before its jobs are looked at.
-_PRIOR = -8.0
-_PRIOR_IF_RESEMBLING = -3.0
-_PRIOR_IF_SPELLED_ALIKE = 2.0
+# A rare tool's context is known only roughly, so a few of the most similar skills are candidates.
+_CANDIDATES = 3
+# The log odds that a tool stands for one of those, before its jobs are looked at.
+_PRIOR = -4.0
+# The likelihood ratio from which evidence is worth a person's look.
+_REVIEW_RATIO = 10
 
 
 def propose_synonyms(jobs: DataFrame, taxonomy: Taxonomy, min_confidence: float = 0.5) -> DataFrame:
     """For each tool that seems to be another name of a skill: that skill, and the evidence.
 
-    Tools of one ecosystem also share their contexts, so similar contexts are not enough. A synonym
-    *replaces* the skill: it is listed in the roles that want the skill, by jobs that then lack the
-    skill. ``n_expected`` is how many of the tool's jobs would list the skill going by their roles,
-    and ``n_together`` how many do. ``confidence`` weighs that shortfall as a binomial likelihood
-    ratio, starting from better odds if the names resemble each other ('pyton', 'golang').
+    A synonym has much the same *context* as its skill: the tools that a name is listed with. So
+    do the tools of one ecosystem, but a synonym also *replaces* the skill. ``n_expected`` is how
+    many of the tool's jobs would list the skill going by their roles, ``n_together`` how many do,
+    and ``confidence`` weighs that shortfall as a binomial likelihood ratio. The tool may be a
+    skill itself. Spelling is no evidence.
+
+    The ``proposal`` is 'merge', except for a longer word that is built on the skill's name. Such a
+    word is coined to tell two things apart as often as not, and usage cannot show which, so it is
+    listed for 'review' whenever its jobs speak for a synonym, whatever the confidence.
     """
-    tool, skill = F.col("tool"), F.col("skill")
-    extends_skill = tool.startswith(skill) & (F.length(skill) > 1) & ~tool.contains(" ")
-    has_swapped_letters = (F.length(skill) > 5) & (F.levenshtein(tool, skill, 2) >= 0)
-    prior = (
-        F.when(F.col("distance").isNotNull(), _PRIOR_IF_SPELLED_ALIKE)
-        .when(extends_skill | has_swapped_letters, _PRIOR_IF_RESEMBLING)
-        .otherwise(_PRIOR)
-    )
+    role = F.coalesce(fold("core_job_title"), F.lit("")).alias("role")
+    profiles = materialise(jobs.select(role, folded_set("technical_tools").alias("tools")))
+    evidence = _with_expectations(_nearest_skills(profiles, taxonomy), profiles)
+
     rate = F.col("n_expected") / (F.col("n_jobs") + 1)
-    rate_if_synonym = rate * _BOTH_NAMES_RATE
+    n_apart = F.col("n_jobs") - F.col("n_together")
     log_odds = (
-        prior
+        _PRIOR
         + F.col("n_together") * math.log(_BOTH_NAMES_RATE)
-        + (F.col("n_jobs") - F.col("n_together")) * F.log((1 - rate_if_synonym) / (1 - rate))
+        + n_apart * F.log((1 - rate * _BOTH_NAMES_RATE) / (1 - rate))
     )
-    weighed = _evidence(jobs, taxonomy).withColumn("confidence", 1 / (1 + F.exp(-log_odds)))
-    likely = weighed.where((F.col("confidence") >= min_confidence) & ~contains_word(tool, skill))
-    best = top_per_group(likely, ["tool"], [F.round(log_odds, 6).desc(), "skill"], 1, "_rank")
-    return best.select("tool", "skill", "n_jobs", "n_expected", "n_together", "confidence")
+    judged = evidence.withColumns(
+        {
+            "confidence": 1 / (1 + F.exp(-log_odds)),
+            "proposal": F.when(_is_compound(), "review").otherwise("merge"),
+        }
+    )
+    best = top_per_group(judged, ["tool"], [F.round(log_odds, 6).desc(), "skill"], 1, "_rank")
+    is_suggestive = log_odds - _PRIOR > math.log(_REVIEW_RATIO)
+    is_likely = (F.col("confidence") >= min_confidence) | (_is_compound() & is_suggestive)
+    return best.where(is_likely & ~contains_word(F.col("tool"), F.col("skill"))).drop("_rank")
 
 
-def _evidence(jobs: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """The counts for every tool and skill that occur in a common role.
+def _is_compound() -> Column:
+    tool, skill = F.col("tool"), F.col("skill")
+    is_built_on = (F.length(skill) > 1) & (tool.startswith(skill) | tool.endswith(skill))
+    return is_built_on & F.replace(tool, skill, F.lit(" ")).rlike(r"\p{L}{2}")
 
-    Only a skill listed by its exact name counts, since false hits such as 'Go-live' would blur it.
+
+def _nearest_skills(profiles: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Per ``tool``: each ``skill`` among the few with the closest context, or that it builds on.
+
+    A companion weighs the less the commoner it is. Only a skill listed by its exact name counts,
+    since false hits such as 'Go-live' would blur its context.
     """
-    role = F.coalesce(fold("core_job_title"), F.lit("")).alias("role")
-    tagged = taxonomy.tag(jobs).withColumn("tools", folded_set("technical_tools"))
-    exact = F.array_intersect("skills", "tools").alias("skills")
-    profiles = materialise(tagged.select(role, "tools", exact))
-    listings = profiles.withColumn("tool", F.explode("tools"))
-
-    usage = materialise(listings.groupBy("tool", "role").count())
-    totals = usage.groupBy("tool").agg(F.sum("count").alias("n_jobs"))
-    in_role = F.col("count") * F.col("n_jobs") / F.col("n_group_jobs")
-    by_role = spread(usage, "tool").join(materialise(count_with_totals(profiles, "role")), "role")
-    pair = ["tool", "skill"]
-    together = listings.withColumn("skill", F.explode("skills")).groupBy(pair)
-    return (
-        by_role.groupBy(pair)
-        .agg(F.sum(in_role).alias("n_expected"))
-        .join(together.agg(F.count("*").alias("n_together")), pair, "left")
-        .join(near_misses(totals.select("tool"), taxonomy), pair, "left")
-        .join(totals, "tool")
-        .fillna({"n_together": 0})
+    pairs = count_together(profiles, "tools").where(F.col("a") != F.col("b"))
+    contexts = both_directions(pairs, "tool", "companion")
+    totals = materialise(contexts.groupBy("companion").agg(F.sum("n").alias("total")))
+    weighted = contexts.join(totals, "companion").withColumn("weight", F.col("n") / F.sqrt("total"))
+    lengths = weighted.groupBy("tool").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    unit = (F.col("weight") / F.col("length")).alias("weight")
+    vectors = weighted.join(materialise(lengths), "tool").select("tool", "companion", unit)
+    vectors = materialise(spread(vectors, F.xxhash64("tool")))
+
+    of_skills = vectors.toDF("skill", "companion", "theirs").join(taxonomy.terms, "skill", "semi")
+    products = vectors.join(materialise(of_skills), "companion").where("tool != skill")
+    cosine = F.round(F.sum(F.col("weight") * F.col("theirs")), 9).alias("context_similarity")
+    cosines = products.groupBy("tool", "skill").agg(cosine)
+    most_similar = [F.desc("context_similarity"), "skill"]
+    nearest = top_per_group(cosines, ["tool"], most_similar, _CANDIDATES, "_rank").drop("_rank")
+    chosen = nearest.union(cosines.where(_is_compound())).distinct()
+    counted = chosen.join(contexts.toDF("tool", "skill", "n_together"), ["tool", "skill"], "left")
+    return materialise(counted.fillna({"n_together": 0}))
+
+
+def _with_expectations(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add each tool's ``n_jobs``, and the ``n_expected`` of them to list the skill."""
+    listings = profiles.withColumn("tool", each_and_total("tools"))
+    usage = materialise(listings.groupBy("role", "tool").count())
+    roles = usage.where(F.col("tool").isNull()).select("role", F.col("count").alias("n_in_role"))
+    by_role = (
+        candidates.join(usage, "tool")
+        .join(roles, "role")
+        .join(usage.toDF("role", "skill", "n_with_skill"), ["role", "skill"], "left")
+    )
+    share = F.coalesce("n_with_skill", F.lit(0)) / F.col("n_in_role")
+    return by_role.groupBy(*candidates.columns).agg(
+        F.sum("count").alias("n_jobs"), F.sum(F.col("count") * share).alias("n_expected")
     )

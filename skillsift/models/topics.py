@@ -1,56 +1,64 @@
 """The recurring themes of job descriptions (latent Dirichlet allocation)."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.workspace import materialise, spread
 
-MIX = "id STRING, topic_no INT, weight DOUBLE, topic_words STRING"
-
 _LANGUAGES = ("english", "dutch")
-_VOCABULARY_SIZE = 5000
+# Numerals, quantifiers and modal verbs: function words that Spark's English list lacks.
+_MORE_STOP_WORDS = """
+    one two three four five six seven eight nine ten every everyone everything many much several
+    another others also may might must shall within without
+""".split()
+_ENTITY = r"&#?[A-Za-z0-9]+;"
+_HASHED_WORDS = 1 << 16
 _WORDS_PER_TOPIC = 8
-_MAX_JOB_SHARE = 0.5
-_MIN_JOB_SHARE = 0.002
-
-# Online learning updates the topics this often. Its mini-batches add up to one pass over the jobs,
-# or to several where that would make them too small.
-_UPDATES = 20
-_MIN_MINI_BATCH = 1000
+_PASSES = 12
 
 
 def description_topics(jobs: DataFrame, n_topics: int = 8, seed: int = 1) -> DataFrame:
     """One row per job and topic: the topic's ``weight`` in the description, and its main words.
 
-    A job's weights sum to 1. A description without any word of the vocabulary has no rows.
+    Every pass of the fit sees all jobs, and all their words but function words; hashing keeps the
+    model's size fixed. A job's weights sum to 1, and are equal if its description has no words.
     """
-    text = F.lower(F.coalesce("description", F.lit("")))
-    words = F.regexp_extract_all(text, F.lit(r"\p{L}{3,}"), 0).alias("words")
-    texts = materialise(spread(jobs.select("id", words), F.xxhash64("id")))
-    n_jobs = texts.count()
-    vocabulary = _vocabulary(texts, n_jobs)
-    if not vocabulary:
-        return jobs.sparkSession.createDataFrame([], MIX)
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    documents = encoder.transform(texts)
-    rate = min(1.0, max(1 / _UPDATES, _MIN_MINI_BATCH / n_jobs))
-    lda = LDA(k=n_topics, maxIter=_UPDATES, subsamplingRate=rate, learningOffset=1.0, seed=seed)
-    model = lda.fit(documents)
-
-    strongest = (-model.topicsMatrix().toArray()).argsort(axis=0)[:_WORDS_PER_TOPIC]
-    names = F.lit([", ".join(vocabulary[i] for i in topic) for topic in strongest.T])
-    weights = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic_no", "weight")
-    mixes = model.transform(documents).select("id", weights).where(F.col("weight") > 0)
-    return mixes.withColumn("topic_words", names[F.col("topic_no")])
-
-
-def _vocabulary(texts: DataFrame, n_jobs: int) -> list[str]:
-    """The commonest words that are neither function words, boilerplate nor one-offs."""
-    uses = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    is_telling = F.col("count").between(max(2, _MIN_JOB_SHARE * n_jobs), _MAX_JOB_SHARE * n_jobs)
-    common = uses.where(is_telling).orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)
-    stop_words = set().union(*map(StopWordsRemover.loadDefaultStopWords, _LANGUAGES))
-    return [row.word for row in common if row.word not in stop_words]
+    texts = materialise(spread(jobs.select("id", _words().alias("words")), F.xxhash64("id")))
+    if texts.where(F.size("words") > 0).isEmpty():
+        names = [""] * n_topics
+        mixed = texts.withColumn("mix", F.array_repeat(F.lit(0.0), n_topics))
+    else:
+        encoder = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS)
+        # With all jobs in every update and next to no decay, online learning is batch learning.
+        lda = LDA(k=n_topics, maxIter=_PASSES, subsamplingRate=1.0, learningDecay=1e-9, seed=seed)
+        model = lda.setOptimizeDocConcentration(False).fit(encoder.transform(texts))
+        names = _topic_names(model, texts, encoder)
+        mixed = model.transform(encoder.transform(texts))
+        mixed = mixed.withColumn("mix", vector_to_array(F.col("topicDistribution")))
+
+    weight = F.when(F.size("words") > 0, F.col("weight")).otherwise(1 / n_topics).alias("weight")
+    rows = mixed.select("id", "words", F.posexplode("mix").alias("topic_no", "weight"))
+    topic_words = F.get(F.lit(names), "topic_no").alias("topic_words")
+    return rows.select("id", "topic_no", weight, topic_words)
+
+
+def _words() -> Column:
+    text = F.lower(F.regexp_replace(F.coalesce("description", F.lit("")), _ENTITY, " "))
+    built_in = map(StopWordsRemover.loadDefaultStopWords, _LANGUAGES)
+    stop_words = set(_MORE_STOP_WORDS).union(*built_in)
+    words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
+    return F.filter(words, lambda word: ~word.isin(sorted(stop_words)))
+
+
+def _topic_names(model: LDAModel, texts: DataFrame, encoder: HashingTF) -> list[str]:
+    """Each topic's strongest hash slots, spelled as the commonest word in each."""
+    strongest = (-model.topicsMatrix().toArray()).argsort(axis=0)[:_WORDS_PER_TOPIC].T
+    uses = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+    hashed = encoder.transform(uses.withColumn("words", F.array("word")))
+    slotted = hashed.withColumn("slot", F.unwrap_udt("features")["indices"][0])
+    shown = slotted.where(F.col("slot").isin(strongest.ravel().tolist())).groupBy("slot")
+    words = dict(shown.agg(F.max_by("word", F.struct("count", "word"))).collect())
+    return [", ".join(words[slot] for slot in topic if slot in words) for topic in strongest]

@@ -43,6 +43,31 @@ def test_similar_long_lists_are_nearly_all_found(spark, n_templates, n_variants)
     check_similar_jobs(spark, variants, min_recall=0.95)
 
 
+@pytest.mark.parametrize("n_jobs, sizes, n_tools", [(2000, [14], 32), (1200, [13, 70, 140], 190)])
+def test_similar_lists_are_found_among_many_that_overlap(spark, n_jobs, sizes, n_tools):
+    rng, names = random.Random(1), [f"t{n}" for n in range(n_tools)]
+    lists = [rng.sample(names, rng.choice(sizes)) for _ in range(n_jobs)]
+    check_similar_jobs(spark, lists, min_recall=0.98)
+
+
+def test_a_rare_trait_earns_its_premium(spark):
+    def paid(name, n, salary, *more):
+        tools = [*(f"t{(n + 60 * k) % 600}" for k in range(10)), *more]
+        return posting(name, tools=tools, salary_max=str(salary), salary_currency="EUR")
+
+    usual = [paid(str(n), n, 50_000) for n in range(1800)]
+    rare = [paid(f"rare {n}", n, 90_000, "apl") for n in range(20)]
+    result = imputation.impute_salaries(jobs(spark, usual + rare), CUTOFF)
+    estimates = dict(rows(result.predictions, "id", "predicted_salary"))
+    assert estimates["rare 0"] > 1.3 * estimates["0"]
+
+
+def test_any_number_of_labels_can_be_learned(spark):
+    listed = [posting(str(n), tools=[f"tool {n}"], job_category=str(n)) for n in range(1001)]
+    result = imputation.impute_job_category(jobs(spark, listed), CUTOFF)
+    assert result.predictions.where("predicted = id").count() == 1001
+
+
 def test_labels_of_test_jobs_do_not_reach_the_model(spark):
     early = posting("a", tools=["SQL"], job_category="Analytics", posted_date_raw="2026-01-31")
     late = posting("b", tools=["Rust"], job_category="Software", posted_date_raw="2026-02-01")
@@ -98,10 +123,12 @@ def test_planted_topics_are_recovered(spark):
         ["dashboards", "reports", "metrics", "charts", "forecasts", "queries"],
         ["clusters", "networks", "servers", "backups", "firewalls", "alerts"],
     ]
-    texts = [" ".join(["the", "company", *rng.choices(themes[n % 3], k=20)]) for n in range(150)]
+    texts = [" ".join(["the&nbsp;company", *rng.choices(themes[n % 3], k=20)]) for n in range(150)]
     listed = [posting(str(n), description_html=text) for n, text in enumerate([*texts, None])]
-    mixes = description_topics(jobs(spark, listed), n_topics=3).where("weight > 0.8")
-    main_topics = rows(mixes, "id", "topic_words")
+    mixes = description_topics(jobs(spark, listed), n_topics=3)
+    assert mixes.count() == 3 * 151
+    main_topics = rows(mixes.where("weight > 0.8"), "id", "topic_words")
+    assert not any("nbsp" in words for _, words in main_topics)
     assert len(main_topics) == 150
     assert all(set(words.split(", ")[:6]) == set(themes[int(id) % 3]) for id, words in main_topics)
 
@@ -117,3 +144,9 @@ def test_a_synonym_replaces_a_skill_whereas_a_companion_joins_it(spark):
     ]
     proposals = propose_synonyms(jobs(spark, listed), taxonomy(spark, "kubernetes", "excel"))
     assert rows(proposals, "tool", "skill") == [("k8s", "kubernetes")]
+
+    both_known = propose_synonyms(jobs(spark, listed), taxonomy(spark, "kubernetes", "k8s", "helm"))
+    assert rows(both_known, "tool", "skill", "proposal") == [
+        ("k8s", "kubernetes", "merge"),
+        ("kubernetes", "k8s", "merge"),
+    ]

@@ -265,7 +265,7 @@ def test_description_topics(spark, data_dir):
     totals = Counter()
     for id, _, weight, _ in result:
         totals[id] += weight
-    assert set(totals) <= {id for (id,) in query(data_dir, "SELECT id FROM jobs")}
+    assert set(totals) == {id for (id,) in query(data_dir, "SELECT id FROM jobs")}
     assert list(totals.values()) == pytest.approx([1] * len(totals))
     assert all(len(names) == 1 for names in grouped((row[1], row[3]) for row in result).values())
 
@@ -281,3 +281,6 @@ def test_synonyms_are_found_by_spelling_and_by_context(spark, large_market_dir):
     wanted = {"k8s": "kubernetes", "golang": "go", "powerbi": "power bi", "pyton": "python"}
     assert wanted.items() <= proposed.items()
     assert not {"docker", "kanban", "html", "crm"} & proposed.keys()
+    merged = {tool for (tool,) in rows(proposals.where("proposal = 'merge'"), "tool")}
+    assert "k8s" in merged
+    assert not {"nosql", "gitops"} & merged
