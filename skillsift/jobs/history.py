@@ -8,8 +8,13 @@ from skillsift.analytics.listings import change_history
 _RAW_NAMES = {"salary_min": "yearly_min_compensation", "salary_max": "yearly_max_compensation"}
 
 
+def versions(sightings: DataFrame) -> DataFrame:
+    """The rows of the history table."""
+    return change_history(sightings).withColumnsRenamed(_RAW_NAMES)
+
+
 def write_history(sightings: DataFrame, path: str) -> DataFrame:
     """Write every version of every posting as a new Parquet table, and return that table."""
-    history = change_history(sightings).withColumnsRenamed(_RAW_NAMES)
+    history = versions(sightings)
     history.write.parquet(path)
     return sightings.sparkSession.read.schema(history.schema).parquet(path)

@@ -43,8 +43,20 @@ def upsert_latest(table: KeyedTable, delivery: DataFrame, run_date: date | None
 def sync_job_skills(table: KeyedTable, delivery: DataFrame, taxonomy: Taxonomy) -> None:
     """Keep a job_skills table in step with the latest version of each posting."""
     winners = _winners(table, latest_sightings(delivery), delivery, FEED_ORDER, gt)
-    jobs = standardise(winners).select(*JOB_HEADLINE, *FEED_ORDER, "technical_tools")
-    replace_job_skills(table, jobs, taxonomy)
+    replace_job_skills(table, skill_inputs(winners), taxonomy)
+
+
+def merge_first_skills(
+    table: KeyedTable, delivery: DataFrame, taxonomy: Taxonomy, label: str | None = None
+) -> None:
+    """Keep a job_skills table equal to a full rebuild, given the ``skill_inputs`` of a delivery."""
+    winners = _winners(table, first_sightings(delivery), delivery, FEED_ORDER, lt)
+    replace_job_skills(table, winners.drop(_WAS_STORED), taxonomy, label)
+
+
+def skill_inputs(sightings: DataFrame) -> DataFrame:
+    """The cleaned columns of flat postings that a job_skills table needs."""
+    return standardise(sightings).select(*JOB_HEADLINE, *FEED_ORDER, "technical_tools")
 
 
 def replace_job_skills(

@@ -59,3 +59,9 @@ def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's spells of being listed, to see when it disappears and returns."""
     feed = inputs.feed_stream(spark, data_dir)
     return listings.live_listing_spells(feed, new_folder(spark, "spells")).result()
+
+
+def stream_posting_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every posting, corrected whenever a late sighting falls inside one."""
+    feed = inputs.feed_stream(spark, data_dir)
+    return listings.live_history(feed, new_folder(spark, "history")).result()

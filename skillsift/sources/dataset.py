@@ -24,7 +24,6 @@ TABLES = {
 }
 
 _MICRO_BATCH_BYTES_PER_CORE = 1 << 30
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,13 +41,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A stream reader that works off a backlog of files in steps that suit the cluster.
-
-    Left alone, Spark looks up the files of a micro-batch with one task for each. Unless the
-    session has its own limit for that, it is given one of a task per core.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    spark.conf.set(_LISTING_TASKS, spark.conf.get(_LISTING_TASKS, str(cores)))
-    step = cores * _MICRO_BATCH_BYTES_PER_CORE
+    """A stream reader that works off a backlog of files in steps that suit the cluster."""
+    step = spark.sparkContext.defaultParallelism * _MICRO_BATCH_BYTES_PER_CORE
     # By default a file that lands late, with a time over a week in the past, would be skipped.
     return spark.readStream.options(maxBytesPerTrigger=step, maxFileAge="36500d")

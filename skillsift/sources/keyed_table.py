@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,22 +12,39 @@ from skillsift.operators.joins import join_on
 from skillsift.sources import storage
 
 COMMIT_NO = "commit_no"
+# The session setting for the size at which compaction divides its result into key buckets.
+BUCKET_BYTES = "spark.skillsift.bucketBytes"
+
+_DEFAULT_BUCKET_BYTES = 32 << 20
+_MAX_BUCKETS = 1 << 16
+_BUCKET = "key_bucket"
 _DELETED = "is_deleted"
 _CHANGES_PER_CHECK = 16
+_FOLDED = "folded"
+
+_written_by_this_process: set[str] = set()
 
 
 class _Commit(NamedTuple):
-    """A finished change, in the folder ``commit=<number>.<kind>.<attempt>.<label>``."""
+    """A finished change, in the folder ``commit=<number>.<kind>.<attempt>.<label>``.
+
+    The kind of a compaction goes on with ``-<since>-<buckets>``: the first change that it stands
+    for, and the number of its key buckets.
+    """
 
     folder: str
     number: int
     kind: str
     label: str
+    since: int
+    n_buckets: int
 
     @classmethod
     def from_folder(cls, folder: str) -> "_Commit":
-        number, kind, _, label = folder.removeprefix("commit=").split(".", 3)
-        return cls(folder, int(number), kind, label)
+        number, form, _, label = folder.removeprefix("commit=").split(".", 3)
+        kind, *details = form.split("-")
+        since, n_buckets = details or (1 if kind == "snapshot" else number, 1)
+        return cls(folder, int(number), kind, label, int(since), int(n_buckets))
 
 
 class KeyedTable:
@@ -48,24 +66,32 @@ class KeyedTable:
         return max((commit.number for commit in self._commits()), default=0)
 
     def read(self) -> DataFrame:
-        """The current rows. The result keeps showing this version when the table changes."""
+        """The current rows. The result keeps showing this version for at least 16 more changes."""
         return self.entries().where(~F.col(_DELETED)).drop(_DELETED, COMMIT_NO)
 
     def entries(self, of: DataFrame | None = None) -> DataFrame:
         """The current rows and the markers of deleted keys, with the ``commit_no`` of each.
 
-        ``of`` restricts them to the keys in that DataFrame before anything else is shuffled.
+        ``of`` restricts them to the keys in that DataFrame before anything else is shuffled, and
+        only the buckets of those keys are opened.
         """
         live = self._live_commits()
-        rows = self._scan(live, of)
+        slots = None
+        if of is not None and any(commit.n_buckets > 1 for commit in live):
+            slots = [row[0] for row in of.select(self._bucket(_MAX_BUCKETS)).distinct().collect()]
+        rows = self._scan(live, of, slots)
         replacements = [commit for commit in live[1:] if commit.kind == "replace"]
         if not replacements:
             return rows
         last = F.max(COMMIT_NO).alias("_last")
-        replaced = self._scan(replacements, of).groupBy(*self.keys).agg(last)
+        replaced = self._scan(replacements, of, slots).groupBy(*self.keys).agg(last)
         current = F.col("_last").isNull() | (F.col(COMMIT_NO) >= F.col("_last"))
         return join_on(rows, replaced, self.keys, "left").where(current).drop("_last")
 
+    def written_after(self, version: int) -> DataFrame:
+        """What the changes after a version wrote; a compaction also writes older rows again."""
+        return self._scan([commit for commit in self._live_commits() if commit.number > version])
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows and leave all stored ones in place."""
         self._commit("append", rows, F.lit(False), label)
@@ -82,46 +108,105 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Fold all changes into one snapshot. Readers no longer open the folders before it."""
-        self.overwrite(self.entries().drop(COMMIT_NO))
+        live = self._live_commits()
+        self._fold(live, sum(map(self._size, live)))
 
     def compact_if_due(self, every: int = _CHANGES_PER_CHECK) -> None:
-        """After every so many changes, compact if together they are half the size of the base.
+        """Fold the latest changes into one, once there are so many or they outgrow a bucket.
 
-        A large table is thus rewritten rarely, and a row only a few times in its life.
+        An older folder is folded in as well only if what follows it is at least half its size. A
+        row is thus rewritten a few times in its life, and readers open a few folders.
         """
-        base, *changes = self._live_commits()
-        if changes and len(changes) % every == 0:
-            folders = (f"{self.path}/{commit.folder}" for commit in (base, *changes))
-            base_size, *sizes = (storage.size_in_bytes(self.spark, folder) for folder in folders)
-            if 2 * sum(sizes) >= base_size:
-                self.compact()
+        live = self._live_commits()
+        if live[-1].number % every == 0:
+            self._expire()
+        folded = [place for place, commit in enumerate(live) if commit.label == _FOLDED]
+        start = folded[-1] + 1 if folded else 0
+        n_bytes = sum(map(self._size, live[start:]))
+        if len(live) - max(start, 1) < every and n_bytes <= self._bucket_bytes():
+            return
+        if start == 0 and n_bytes <= self._bucket_bytes():
+            start, n_bytes = 1, n_bytes - self._size(live[0])
+        while start and 2 * n_bytes >= (size := self._size(live[start - 1])):
+            start, n_bytes = start - 1, n_bytes + size
+        self._fold(live[start:], n_bytes)
+
+    def _fold(self, commits: list[_Commit], n_bytes: int) -> None:
+        """Write the current rows of the keys in the latest ``commits``, to stand for those."""
+        since = commits[0].since
+        rows = self.entries(None if since == 1 else self._scan(commits)).drop(COMMIT_NO)
+        n_buckets = min(_MAX_BUCKETS, 1 << (n_bytes // self._bucket_bytes()).bit_length())
+        if n_buckets > 1 and not self._scan(commits).isEmpty():
+            rows = rows.withColumn(_BUCKET, self._bucket(n_buckets)).hint("rebalance", _BUCKET)
+        else:
+            n_buckets = 1
+        kind = "snapshot" if since == 1 else "replace"
+        self._write(commits[-1].number + 1, f"{kind}-{since}-{n_buckets}", _FOLDED, rows)
+        self._expire()
+
+    def _expire(self) -> None:
+        """Remove this process's own folders that none of the last 16 versions reads."""
+        commits = self._commits()
+        old = [c for c in commits if c.number <= commits[-1].number - _CHANGES_PER_CHECK]
+        unread = {f"{self.path}/{commit.folder}" for commit in set(old) - set(_live_among(old))}
+        for folder in unread & _written_by_this_process:
+            file_system, location = storage.locate(self.spark, folder)
+            file_system.delete(location, True)
+            _written_by_this_process.remove(folder)
 
     def _commit(self, kind: str, rows: DataFrame, deleted: Column, label: str | None) -> None:
         commits = self._commits()
-        if any(commit.label == label for commit in commits):
-            return
-        number = commits[-1].number + 1 if commits else 1
-        folder = f"commit={number:010d}.{kind}.{uuid.uuid4().hex[:8]}.{label or 'rows'}"
-        marked = rows if _DELETED in rows.columns else rows.withColumn(_DELETED, deleted)
-        writer = marked.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{folder}")
+        if not any(commit.label == label for commit in commits):
+            number = commits[-1].number + 1 if commits else 1
+            self._write(number, kind, label or "rows", rows.withColumn(_DELETED, deleted))
+
+    def _write(self, number: int, form: str, label: str, rows: DataFrame) -> None:
+        folder = f"{self.path}/commit={number:010d}.{form}.{uuid.uuid4().hex[:8]}.{label}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder, partitionBy=_BUCKET if _BUCKET in rows.columns else None)
+        _written_by_this_process.add(folder)
 
     def _commits(self) -> list[_Commit]:
         names = storage.finished_writes(self.spark, self.path)
         return [_Commit.from_folder(name) for name in names]
 
     def _live_commits(self) -> list[_Commit]:
-        """The latest snapshot and the changes since."""
         commits = self._commits()
         if not commits:
             raise FileNotFoundError(f"{self.path} holds no table")
-        start = max((commit.number for commit in commits if commit.kind == "snapshot"), default=0)
-        return [commit for commit in commits if commit.number >= start]
-
-    def _scan(self, commits: list[_Commit], of: DataFrame | None) -> DataFrame:
-        folders = [f"{self.path}/{commit.folder}" for commit in commits]
-        rows = self.spark.read.option("basePath", self.path).parquet(*folders)
+        return _live_among(commits)
+
+    def _scan(
+        self, commits: list[_Commit], of: DataFrame | None = None, slots: list[int] | None = None
+    ) -> DataFrame:
+        parts = []
+        for n_buckets in sorted({commit.n_buckets for commit in commits}):
+            folders = [f"{self.path}/{c.folder}" for c in commits if c.n_buckets == n_buckets]
+            part = self.spark.read.option("basePath", self.path).parquet(*folders)
+            if n_buckets > 1 and slots is not None:
+                wanted = ", ".join(map(str, {-1, *(slot % n_buckets for slot in slots)}))
+                part = part.where(f"{_BUCKET} IN ({wanted})")
+            parts.append(part.drop(_BUCKET))
+        rows = reduce(DataFrame.unionByName, parts)
         if of is not None:
             rows = join_on(rows, of.select(*self.keys).distinct(), self.keys, "left_semi")
         number = F.substring_index("commit", ".", 1).cast("long")
         return rows.withColumn(COMMIT_NO, number).drop("commit")
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(n_buckets))
+
+    def _bucket_bytes(self) -> int:
+        return int(self.spark.conf.get(BUCKET_BYTES, str(_DEFAULT_BUCKET_BYTES)))
+
+    def _size(self, commit: _Commit) -> int:
+        return storage.size_in_bytes(self.spark, f"{self.path}/{commit.folder}")
+
+
+def _live_among(commits: list[_Commit]) -> list[_Commit]:
+    """The commits that no later one stands for."""
+    live = []
+    for commit in reversed(commits):
+        if not live or commit.number < live[-1].since:
+            live.append(commit)
+    return live[::-1]

@@ -1,7 +1,5 @@
 """Live skill demand. A posting counts once for every skill that any of its sightings has."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,17 +8,7 @@ from skillsift.functions.stamps import fetch_day
 from skillsift.operators.dedup import identified
 from skillsift.operators.taxonomy import Taxonomy
 from skillsift.sources.keyed_table import KeyedTable
-from skillsift.streaming.runner import (
-    LiveTable,
-    add_counts,
-    batch_time,
-    first_arrivals,
-    keep_current,
-)
-
-# Weeks and windows are numbered from this day, and state is kept per block of this many windows.
-_A_MONDAY = date(1970, 1, 5)
-_BLOCK = 16
+from skillsift.streaming.runner import LiveTable, add_counts, first_arrivals, keep_current
 
 
 def live_top_skills(
@@ -53,27 +41,15 @@ def live_window_demand(
 ) -> LiveTable:
     """Postings per skill in windows of ``n_weeks`` that start every Monday.
 
-    A posting lies in many consecutive windows, so one row of state covers a block of them. It
-    notes the micro-batch in which the posting and skill entered each, and only entries are counted.
+    A posting and skill is counted when it first enters a window, however late that is.
     """
     table = KeyedTable(sightings.sparkSession, path, ["window_start", "skill"])
-    week = F.floor(F.datediff(fetch_day(), F.lit(_A_MONDAY)) / 7)
-    blocks = F.sequence(F.floor((week - n_weeks + 1) / _BLOCK), F.floor(week / _BLOCK))
-    members = taxonomy.explode(identified(sightings).withColumns({"week": week, "blocks": blocks}))
-    stamped = members.withColumn("block", F.explode("blocks")).withColumn("now", batch_time())
-
-    windows = [F.col("block") * _BLOCK + offset for offset in range(_BLOCK)]
-    entered_at = (
-        F.min(F.when(F.col("week").between(window, window + n_weeks - 1), F.col("now")))
-        for window in windows
-    )
-    entered = (F.when(time == F.max("now"), window) for time, window in zip(entered_at, windows))
-    state = stamped.groupBy("id", "skill", "block").agg(F.array(*entered).alias("entered"))
-    entries = state.select("skill", F.explode("entered").alias("window")).dropna()
+    monday = F.trunc(fetch_day(), "week")
+    starts = F.array(*(F.date_sub(monday, 7 * weeks) for weeks in range(n_weeks)))
+    pairs = taxonomy.explode(identified(sightings))
+    members = pairs.select("id", "skill", F.explode(starts).alias("window_start"))
 
-    def count(new_entries: DataFrame, label: str) -> None:
-        start = F.date_add(F.lit(_A_MONDAY), F.col("window").cast("int") * 7)
-        counts = new_entries.groupBy(start.alias("window_start"), "skill")
-        add_counts(table, counts.agg(F.count("*").alias("n_jobs")), label)
+    def count(entries: DataFrame, label: str) -> None:
+        add_counts(table, entries.groupBy(*table.keys).agg(F.count("*").alias("n_jobs")), label)
 
-    return keep_current(table, entries, count, interval)
+    return keep_current(table, first_arrivals(members), count, interval)

@@ -1,10 +1,12 @@
-"""Following single postings live: alerts for saved searches, and spells of being listed."""
+"""Following single postings live: alerts for saved searches, edits, and spells of being listed."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillsift.analytics.listings import VERSIONED_FIELDS
 from skillsift.defaults import MAX_GAP_DAYS
 from skillsift.functions.stamps import fetch_day
+from skillsift.jobs.history import versions
 from skillsift.operators.cleaning import standardise
 from skillsift.operators.dedup import identified
 from skillsift.operators.search import search_hits
@@ -16,13 +18,13 @@ from skillsift.streaming.runner import LiveTable, first_arrivals, keep_current
 def live_search_alerts(
     sightings: DataFrame, searches: DataFrame, path: str, interval: str | None = None
 ) -> LiveTable:
-    """One alert per search and posting, with the first run in which it was found to match.
+    """One alert per search and posting, with a run in which it was found to match.
 
     Phrases are read when the stream starts, so a new one takes effect after a restart.
     """
     table = KeyedTable(sightings.sparkSession, path, ["search_id", "id"])
     hits = search_hits(standardise(identified(sightings)), searches, fetch_day())
-    alerts = first_arrivals(hits.select(*table.keys, "phrase", "fetched_at"), lowest="fetched_at")
+    alerts = first_arrivals(hits.select(*table.keys, "phrase", "fetched_at"), table.keys)
     return keep_current(table, alerts, table.append, interval)
 
 
@@ -47,6 +49,24 @@ def live_listing_spells(
     return keep_current(table, first_arrivals(seen), extend, interval)
 
 
+def live_history(sightings: DataFrame, path: str, interval: str | None = None) -> LiveTable:
+    """Every version of every posting, with the period in which it was current.
+
+    A late sighting can split a version or renumber later ones. So the compared fields of every
+    sighting are kept, and the postings that a micro-batch touches are worked out again from those.
+    """
+    spark = sightings.sparkSession
+    history, seen = KeyedTable(spark, path, ["id"]), KeyedTable(spark, f"{path}/_seen", ["id"])
+
+    def revise(new_rows: DataFrame, label: str) -> None:
+        seen.append(new_rows, label)
+        history.replace(versions(seen.entries(of=new_rows)), label)
+        seen.compact_if_due()
+
+    compared = identified(sightings).select("id", *FEED_ORDER, *VERSIONED_FIELDS)
+    return keep_current(history, compared, revise, interval)
+
+
 def merge_spells(spells: DataFrame, max_gap: int = MAX_GAP_DAYS) -> DataFrame:
     """Join an id's spells that overlap or lie within ``max_gap`` days of each other.
 

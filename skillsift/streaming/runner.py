@@ -4,11 +4,11 @@ Postings arrive weeks late and none may be dropped, so no stream has a watermark
 grows with the number of keys, and is kept in RocksDB rather than on the executors' heaps.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +22,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Left alone, Spark looks up the files of a micro-batch with one task for each.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LANES = 64
 
 
 @dataclass(frozen=True)
@@ -67,29 +70,21 @@ def keep_current(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _defaults(spark, _STATE_SETTINGS):
+    listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    with _defaults(spark, _STATE_SETTINGS | listing):
         query = writer.start(checkpointLocation=f"{table.path}/_checkpoint")
     return LiveTable(table, query, create_empty)
 
 
-def batch_time() -> Column:
-    """The time of the micro-batch: the same for all of its rows, and again when it is replayed."""
-    return F.current_timestamp()
+def first_arrivals(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """One row of a stream for each value of ``keys`` (by default all columns), as it first arrives.
 
-
-def first_arrivals(stream: DataFrame, lowest: str | None = None) -> DataFrame:
-    """Each distinct row of a stream, once, in the micro-batch in which it first arrives.
-
-    Rows that differ only in the column ``lowest`` count as one, with the lowest value so far.
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before
-    the shuffle, and the times of their micro-batches tell whether the row is new.
+    Keyed state decides what is new, so no clock has a say. The copies of a row are first thinned
+    out in separate lanes, or all of them would go to one task.
     """
-    stamped = stream.withColumn("_batch_time", batch_time())
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    keys = [column for column in stream.columns if column != lowest]
-    values = [F.min(lowest).alias(lowest)] if lowest else []
-    seen = stamped.groupBy(*keys).agg(is_new.alias("_is_new"), *values)
-    return seen.where("_is_new").drop("_is_new")
+    keys = list(keys or stream.columns)
+    in_lanes = stream.withColumn("_lane", F.spark_partition_id() % _LANES)
+    return in_lanes.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(keys)
 
 
 def add_counts(table: KeyedTable, increments: DataFrame, label: str) -> None:

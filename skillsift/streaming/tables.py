@@ -1,15 +1,13 @@
 """Streams that keep the jobs and job_skills tables equal to a full rebuild."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skillsift.jobs.merge import merge_first_sightings, replace_job_skills
-from skillsift.operators.cleaning import standardise
+from skillsift.jobs.merge import merge_first_sightings, merge_first_skills, skill_inputs
 from skillsift.operators.postings import unnest
 from skillsift.operators.taxonomy import Taxonomy
-from skillsift.schema import FEED_ORDER, FILE_ORDER, JOB_HEADLINE
+from skillsift.schema import FILE_ORDER
 from skillsift.sources.keyed_table import KeyedTable
-from skillsift.streaming.runner import LiveTable, batch_time, keep_current
+from skillsift.streaming.runner import LiveTable, keep_current
 
 
 def live_jobs(batches: DataFrame, path: str, interval: str | None = None) -> LiveTable:
@@ -31,18 +29,12 @@ def live_job_skills(
 ) -> LiveTable:
     """The job_skills table of a stream of flat postings.
 
-    The state holds each id's first sighting so far. When a late row turns out to be earlier, the
+    Each row records which sighting it came from. When a late row turns out to be earlier, the
     id's rows are replaced; a posting that is merely seen again writes nothing.
     """
     table = KeyedTable(sightings.sparkSession, path, ["id"])
-    stamped = standardise(sightings).withColumn("batch_time", batch_time())
-    job = F.struct(*JOB_HEADLINE, "technical_tools", "batch_time")
-    firsts = stamped.groupBy("id").agg(
-        F.min_by(job, F.struct(*FEED_ORDER)).alias("job"), F.max("batch_time").alias("now")
-    )
-    changed = firsts.where(F.col("job.batch_time") == F.col("now")).select("job.*")
 
-    def replace(jobs: DataFrame, label: str) -> None:
-        replace_job_skills(table, jobs, taxonomy, label)
+    def merge(delivery: DataFrame, label: str) -> None:
+        merge_first_skills(table, delivery, taxonomy, label)
 
-    return keep_current(table, changed.drop("batch_time"), replace, interval)
+    return keep_current(table, skill_inputs(sightings), merge, interval)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,11 +21,12 @@ from tests.compare import assert_same_rows, connect, rows
 
 
 @pytest.fixture
-def replay(monkeypatch):
+def replay(monkeypatch, tmp_path):
     """Feed rows to a stream in three shuffled deliveries, with a restart after each.
 
     The second delivery also crashes right after its first write, before Spark has recorded the
-    micro-batch as done, so that the restart has to run that micro-batch again.
+    micro-batch as done, so that the restart has to run that micro-batch again. It then finds a
+    time in its log that lies decades before the first delivery, as if the clock had stepped back.
     """
     commit = KeyedTable._commit
 
@@ -40,6 +42,9 @@ def replay(monkeypatch):
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                     patch.setattr(KeyedTable, "_commit", commit_and_crash)
                     start().result()
+                log = tmp_path / "table/_checkpoint/offsets/1"
+                log.write_text(re.sub(r'(?<="batchTimestampMs":)\d+', "1000", log.read_text()))
+                log.with_name(".1.crc").unlink(missing_ok=True)
             else:
                 result = start().result()
         return result
@@ -62,6 +67,7 @@ def assert_equals_batch_result(table, plan, data_dir, ignoring=None):
         ("stream_sliding_skill_demand", demand.live_window_demand, "taxonomy"),
         ("stream_search_alerts", listings.live_search_alerts, "searches"),
         ("stream_listing_spells", listings.live_listing_spells, None),
+        ("stream_posting_change_history", listings.live_history, None),
         ("stream_daily_coverage", monitoring.live_daily_coverage, None),
     ],
 )
