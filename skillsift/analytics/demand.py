@@ -12,8 +12,10 @@ from skillsift.defaults import COUNTRY, WORKPLACE_TYPES
 from skillsift.functions.lists import distinct_values, each_and_total
 from skillsift.functions.predicates import in_country
 from skillsift.functions.text import folded_set
+from skillsift.operators.dedup import identified
 from skillsift.operators.ordering import top_per_group
 from skillsift.operators.taxonomy import Taxonomy
+from skillsift.schema import FEED_ORDER
 from skillsift.workspace import materialise
 
 TOP_SKILLS = 20
@@ -41,10 +43,14 @@ def count_with_totals(tagged: DataFrame, key: str) -> DataFrame:
     return counts.withColumn("n_group_jobs", total).dropna(subset="skill")
 
 
-def top_skills_by_phrase(tagged: DataFrame, sightings: DataFrame, k: int = TOP_SKILLS) -> DataFrame:
+def top_skills_by_phrase(
+    sightings: DataFrame, taxonomy: Taxonomy, k: int = TOP_SKILLS
+) -> DataFrame:
     """The top skills among the jobs that each phrase ever returned, and their share of those."""
-    returned = sightings.select("id", "query").distinct()
-    counts = count_with_totals(tagged.select("id", "skills").join(returned, "id"), "query")
+    tools = F.min_by("technical_tools", F.struct(*FEED_ORDER)).alias("technical_tools")
+    jobs = identified(sightings).groupBy("id").agg(tools, F.collect_set("query").alias("queries"))
+    returned = taxonomy.tag(jobs).select("skills", F.explode_outer("queries").alias("query"))
+    counts = count_with_totals(returned, "query")
     return rank_skills(counts, k, ["query"]).withColumn("share", _share()).drop("n_group_jobs")
 
 

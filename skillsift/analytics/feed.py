@@ -8,7 +8,7 @@ from skillsift.functions.lists import each_and_total
 from skillsift.functions.stamps import fetch_day
 from skillsift.functions.text import folded_set
 from skillsift.operators.cooccurrence import count_together, jaccard, pairs_with_totals
-from skillsift.operators.dedup import first_sightings, identified
+from skillsift.operators.dedup import identified
 from skillsift.operators.ordering import SlicedWindow
 from skillsift.schema import FEED_ORDER
 from skillsift.workspace import materialise
@@ -73,14 +73,15 @@ def phrase_overlap(sightings: DataFrame) -> DataFrame:
 
 
 def page_yield(sightings: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Per phrase and result page: the postings received, and those that were seen there first.
+    """Per phrase and result page: the postings received, and those that no run had on a lower one.
 
-    ``share_found`` is the part of the phrase's new postings that a cap after this page would keep.
+    ``share_found`` is the part of the phrase's postings that a cap after this page would keep.
     """
     page = F.floor(F.col("pos") / page_size).cast("int").alias("page")
     seen = identified(sightings).select("id", *FEED_ORDER)
     received = seen.distinct().groupBy("query", page).agg(F.count("*").alias("n_postings"))
-    new = first_sightings(seen).groupBy("query", page).agg(F.count("*").alias("n_new"))
+    lowest = seen.groupBy("query", "id").agg(F.min("pos").alias("pos"))
+    new = lowest.groupBy("query", page).agg(F.count("*").alias("n_new"))
     pages = received.join(new, ["query", "page"], "left").fillna(0)
 
     window, n_new = SlicedWindow(["query"], ["page"]), F.col("n_new")

@@ -45,10 +45,13 @@ def coverage_by(postings: DataFrame, key: str) -> DataFrame:
     """Coverage counts and shares per value of ``key``, and one row with ``is_total`` for all."""
     checks = [F.count_if(check).alias(name) for name, check in coverage_checks().items()]
     groups = postings.groupBy(key).agg(F.count("*").alias("n_postings"), *checks)
+    twice = groups.withColumn("is_total", F.explode(F.lit([False, True])))
+    # A row without counts keeps the total there when there are no postings.
+    seed = postings.sparkSession.range(1, numPartitions=1).select(F.lit(True).alias("is_total"))
+    rows = twice.unionByName(seed, allowMissingColumns=True)
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_postings", *SHARES)]
-    total = groups.agg(F.lit(True).alias("is_total"), *sums)
-    rows = groups.select(F.lit(False).alias("is_total"), "*")
-    return _with_shares(rows.unionByName(total, allowMissingColumns=True))
+    value = F.when(~F.col("is_total"), F.col(key)).alias(key)
+    return _with_shares(rows.groupBy("is_total", value).agg(*sums))
 
 
 def usable_jobs(jobs: DataFrame, country: str = COUNTRY) -> DataFrame:

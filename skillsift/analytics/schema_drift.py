@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from skillsift.sources.raw_folder import is_batch_file
 
@@ -24,6 +25,10 @@ _JSON_TYPES = {
     bool: "boolean",
     type(None): "null",
 }
+_VALUE = pa.schema(
+    dict.fromkeys(("file_path", "field_path", "json_type", "text_value"), pa.string())
+    | {"number_value": pa.float64()}
+)
 
 
 def field_profile(files: DataFrame) -> DataFrame:
@@ -43,6 +48,57 @@ def field_profile(files: DataFrame) -> DataFrame:
     )
 
 
+def first_postings(files: DataFrame) -> DataFrame:
+    """Per file with postings: its first ``posting`` as indented JSON, unknown fields included."""
+    bodies = files.select("file_path", "body")
+    return bodies.mapInArrow(_indent_firsts, "file_path STRING, posting STRING")
+
+
+def first_posting_values(files: DataFrame) -> DataFrame:
+    """One row per value, at any depth, in each file's first posting.
+
+    ``field_path`` is the value's JSON Pointer. Strings and booleans are given as ``text_value``,
+    and numbers as ``number_value``.
+    """
+    return files.select("file_path", "body").mapInArrow(_walk_firsts, from_arrow_schema(_VALUE))
+
+
+def _indent_firsts(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
+        for name, body in zip(*chunk.columns):
+            for posting in _postings(body.as_py(), parse_int=int)[:1]:
+                text = json.dumps(posting, indent=2, ensure_ascii=False)
+                yield pa.record_batch({"file_path": [name.as_py()], "posting": [_encodable(text)]})
+
+
+def _walk_firsts(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
+        rows = [
+            dict(zip(_VALUE.names, (name.as_py(), *value)))
+            for name, body in zip(*chunk.columns)
+            for posting in _postings(body.as_py())[:1]
+            for value in _values_in(posting)
+        ]
+        yield pa.RecordBatch.from_pylist(rows, _VALUE)
+
+
+def _values_in(posting: object) -> Iterator[tuple]:
+    pending = [("", posting)]
+    while pending:
+        path, value = pending.pop()
+        kind = type(value)
+        text = _encodable(value) if kind is str else json.dumps(value) if kind is bool else None
+        yield _encodable(path), _JSON_TYPES[kind], text, value if kind is float else None
+        members = value.items() if kind is dict else enumerate(value if kind is list else ())
+        for key, inner in members:
+            pending.append((f"{path}/{str(key).replace('~', '~0').replace('/', '~1')}", inner))
+
+
+def _encodable(text: str) -> str:
+    """JSON can spell half of a surrogate pair, which UTF-8 cannot."""
+    return text.encode(errors="replace").decode()
+
+
 def _count_files(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks:
         rows = [
@@ -54,10 +110,11 @@ def _count_files(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist(rows)
 
 
-def _postings(body: str) -> list:
+def _postings(body: str, parse_int: type = float) -> list:
+    """A file that is nested too deeply here is far beyond what the batch reader accepts, too."""
     try:
         # NaN and Infinity are not JSON; int() rejects them.
-        batch = json.loads(body, parse_int=float, parse_constant=int)
+        batch = json.loads(body, parse_int=parse_int, parse_constant=int)
     except (ValueError, RecursionError):
         return []
     postings = batch.get("jobs") if isinstance(batch, dict) else None

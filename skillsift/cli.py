@@ -6,11 +6,12 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import suppress
-from datetime import date
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skillsift.defaults import PHRASES
 from skillsift.jobs import archive, collect, inspection, rebuild
 from skillsift.jobs.ingest import FileLoader
 from skillsift.operators.taxonomy import Taxonomy
@@ -35,6 +36,8 @@ _ARGUMENTS = {
     "--taxonomy": {"type": Path, "help": "JSON file that maps categories to lists of terms"},
     "--strict": {"action": "store_true", "help": "fail on an unreadable date or salary"},
     "--max-pages": {"type": int, "help": "pages to keep per phrase (default: all)"},
+    "--phrases": {"nargs": "+", "default": PHRASES, "help": "what to look for in titles"},
+    "--started": {"type": datetime.fromisoformat, "help": "time of the run, UTC (default: now)"},
     "--every": {"help": "how often to look, such as '5 minutes' (default: catch up and end)"},
     "--set": {"action": "append", "metavar": "NAME=VALUE", "help": "an argument of the plan"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
@@ -66,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
             sub_parser.add_argument(argument, **_ARGUMENTS[argument])
 
     add("collect", _collect, "data_dir", "raw_dir", "--max-pages")
+    add("search", _search, "data_dir", "raw_dir", "--phrases", "--started")
     add("scan", _scan, "raw_dir", "new_dir")
     add("profile", _profile, "raw_dir")
     add("rebuild", _rebuild, "raw_dir", "out_dir", "--run-date", "--taxonomy", "--strict")
@@ -86,6 +90,13 @@ def _collect(args: argparse.Namespace) -> None:
     print(f"{collect.collect_batches(pages, args.raw_dir, args.max_pages)} files saved")
 
 
+def _search(args: argparse.Namespace) -> None:
+    """Search the feed under the default filters, and add each phrase's hits to the raw folder."""
+    postings = read_table(_session(), args.data_dir, "raw_postings")
+    started = args.started or datetime.now(timezone.utc)
+    print(f"{collect.run_search(postings, args.raw_dir, started, args.phrases)} files saved")
+
+
 def _scan(args: argparse.Namespace) -> None:
     """Check the raw files, and list the unreadable ones in a quarantine table."""
     report = inspection.scan_folder(_session(), args.raw_dir, args.new_dir)

@@ -1,8 +1,11 @@
 """Conditions on postings. Each is true or false, never null: a missing value does not match.
 
-Search settings are columns, so they can be literals or come from a table of saved searches.
+Search settings may be columns of a table of saved searches. Given as plain values, those on salary,
+date and workplace become comparisons that Spark pushes down to a Parquet scan.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ def has_tools(tools: Column) -> Column:
 
 def has_salary(salary_max: Column) -> Column:
     """The parsed maximum salary is filled in. Job boards write zero for 'not given'."""
-    return _holds(salary_max != 0)
+    return salary_max.isNotNull() & (salary_max != 0)
 
 
 def in_country(countries: Column, code: Column | str) -> Column:
@@ -29,11 +32,16 @@ def has_keyword(title: Column, phrase: Column) -> Column:
 
 def is_recent(posted_date: Column, as_of: Column, days: Column | int) -> Column:
     """The posting appeared on ``as_of`` or at most ``days`` days before it."""
+    if isinstance(days, int):
+        within = posted_date.between(F.date_sub(as_of, days), as_of)
+        return posted_date.isNotNull() & as_of.isNotNull() & within
     return _holds(F.datediff(as_of, posted_date).between(0, days))
 
 
-def has_workplace_type(workplace_type: Column, allowed: Column) -> Column:
+def has_workplace_type(workplace_type: Column, allowed: Column | Sequence[str]) -> Column:
     """The workplace type is in the list ``allowed``."""
+    if not isinstance(allowed, Column):
+        return workplace_type.isNotNull() & workplace_type.isin(list(allowed))
     return _holds(F.array_contains(allowed, workplace_type))
 
 

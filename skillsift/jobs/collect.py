@@ -1,49 +1,55 @@
 """Jobs that write the raw folder: from result pages, from searches, and from oversized batches."""
 
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillsift.analytics.quality import warn_about_small_runs
-from skillsift.defaults import PAGE_SIZE, RUN_TARGET
+from skillsift.defaults import PAGE_SIZE, PHRASES, RUN_TARGET
 from skillsift.functions.lists import in_pieces
 from skillsift.functions.stamps import batch_label, fetch_day, piece_number, run_stamp
 from skillsift.jobs.rebuild import JobTables, jobs_from_batches
 from skillsift.operators import fetches
-from skillsift.operators.cleaning import clean_jobs
+from skillsift.operators.cleaning import standardise
+from skillsift.operators.dedup import first_sightings, latest_sightings
 from skillsift.operators.postings import flatten
-from skillsift.operators.search import number_hits, search_hits
+from skillsift.operators.search import default_searches, number_hits, search_hits
 from skillsift.operators.taxonomy import Taxonomy
 from skillsift.schema import BATCH_KEY, FEED_ORDER, POSTING_COLUMNS
-from skillsift.sources.raw_folder import MAX_POSTINGS_PER_FILE, read_batches, write_batches
-from skillsift.workspace import materialise, spread
+from skillsift.sources.raw_folder import read_batches, write_batches
+from skillsift.workspace import materialise
+
+_POSTINGS_PER_PART = 200
 
 
 def collect_batches(
     pages: DataFrame,
     raw_dir: str,
     max_pages: int | None = None,
-    pages_per_file: int = MAX_POSTINGS_PER_FILE // PAGE_SIZE,
+    pages_per_file: int | None = None,
 ) -> int:
     """Save every complete fetch in a log of result pages as a batch; return the files written.
 
+    A batch is one file, unless ``pages_per_file`` asks to continue in numbered files.
     A fetch without hits gets an empty batch. A failed one gets none and does not stop the others,
     and a run that stays under its target only causes a warning.
     """
     summaries = fetches.page_summaries(pages)
     outcomes = materialise(fetches.fetch_outcomes(summaries, max_pages=max_pages))
+    fetches.warn_about_failures(outcomes)
     warn_about_small_runs(fetches.run_progress(outcomes))
     ends = outcomes.where(F.col("outcome") == fetches.COMPLETE).select(*BATCH_KEY, "stop_page")
     needed = pages.join(ends, list(BATCH_KEY)).where(F.col("page") <= F.col("stop_page"))
     # An empty last page must not open a further file.
     chunks = needed.where((F.col("page") == 0) | (F.array_size("results") > 0)).select(
         *BATCH_KEY,
-        F.floor(F.col("page") / pages_per_file).alias("piece_no"),
+        _piece_no("page", pages_per_file),
         F.col("page").alias("chunk_no"),
         F.col("results").alias("jobs"),
     )
-    return write_batches(chunks, raw_dir)
+    return write_batches(chunks, raw_dir, _POSTINGS_PER_PART // PAGE_SIZE)
 
 
 def collect_and_rebuild(
@@ -65,39 +71,64 @@ def export_searches(
     searches: DataFrame,
     raw_dir: str,
     started: datetime,
-    piece_size: int = MAX_POSTINGS_PER_FILE,
+    piece_size: int | None = None,
+    choose: Callable[[DataFrame], DataFrame] = first_sightings,
 ) -> int:
     """Run searches with distinct phrases over a feed of nested postings, and save their hits.
 
-    The hits of each phrase form a batch of the run ``started``, newest first. Returns the number
-    of files written.
+    Of each id, the sighting that ``choose`` picks is searched. The hits of each phrase form a batch
+    of the run ``started``, newest first, in one file unless ``piece_size`` asks for several.
+    Returns the number of files written, and warns if the run stays under its target.
+
+    Choosing and numbering use a few narrow columns. Whole postings are read once, filtered by the
+    searches, and only then joined in.
     """
     stamp = F.lit(run_stamp(started))
-    records = postings.withColumn("posting", F.struct(*POSTING_COLUMNS))
-    jobs = clean_jobs(flatten(records, [*FEED_ORDER, "posting"]))
-    hits = search_hits(jobs, searches, fetch_day(stamp))
-    numbered = number_hits(hits.select("phrase", "posted_date", "id", "posting"), ["phrase"])
-    found = numbered.select(
-        "phrase",
-        F.floor(F.col("pos") / piece_size).alias("piece_no"),
-        F.col("pos").alias("chunk_no"),
-        F.array("posting").alias("jobs"),
+
+    def hits_among(sightings: DataFrame) -> DataFrame:
+        return search_hits(standardise(sightings), searches, fetch_day(stamp))
+
+    records = postings.withColumns(
+        {"sighting": F.struct(*FEED_ORDER), "jobs": F.array(F.struct(*POSTING_COLUMNS))}
+    )
+    chosen = hits_among(choose(flatten(records, [*FEED_ORDER, "sighting"])))
+    numbered = number_hits(chosen.select("phrase", "posted_date", "id", "sighting"), ["phrase"])
+    payloads = hits_among(flatten(records, ["sighting", "jobs"]))
+    found = numbered.join(payloads, ["phrase", "sighting"]).select(
+        "phrase", _piece_no("pos", piece_size), F.col("pos").alias("chunk_no"), "jobs"
     )
-    openings = searches.select("phrase", F.lit(0).alias("piece_no"), F.lit(-1).alias("chunk_no"))
+    openings = searches.select("phrase", F.lit(0).alias("piece_no"), F.lit(0).alias("chunk_no"))
     chunks = found.unionByName(openings, allowMissingColumns=True)
     labelled = chunks.withColumns({"query": F.col("phrase"), "fetched_at": stamp})
-    # Hits are numbered phrase by phrase, but encoding them is the greater work and goes by file.
-    return write_batches(spread(labelled, "query", "piece_no"), raw_dir)
+    n_files = write_batches(labelled, raw_dir, _POSTINGS_PER_PART)
+
+    run = numbered.agg(stamp.alias("fetched_at"), F.count("*").alias("n_postings"))
+    warn_about_small_runs(run.withColumn("below_target", F.col("n_postings") < RUN_TARGET))
+    return n_files
+
+
+def run_search(
+    postings: DataFrame, raw_dir: str, started: datetime, phrases: Sequence[str] = PHRASES
+) -> int:
+    """Add one run of ``phrases`` under the default filters to a raw folder; return its files.
+
+    The run sees the latest version of each posting that had arrived when it ``started``.
+    """
+    spark = postings.sparkSession
+    wanted = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(phrases))).alias("phrase"))
+    start = F.to_timestamp_ntz(F.lit(run_stamp(started)), F.lit("yyyyMMdd_HHmmss"))
+    known, searches = postings.where(F.col("arrived_at") < start), default_searches(wanted)
+    return export_searches(known, searches, raw_dir, started, choose=latest_sightings)
 
 
-def split_batches(batches: DataFrame, raw_dir: str, piece_size: int) -> int:
-    """Save batches as files of at most ``piece_size`` postings; return the files written.
+def split_batches(batches: DataFrame, raw_dir: str, piece_size: int | None) -> int:
+    """Save batches as files of at most ``piece_size`` postings, or whole; return their number.
 
     Batches are cut before the shuffle, so the pieces of a huge one spread over the cluster.
     """
-    if piece_size < 1:
+    if piece_size is not None and piece_size < 1:
         raise ValueError("piece_size must be at least 1")
-    pieces = in_pieces(F.col("jobs"), piece_size)
+    pieces = in_pieces(F.col("jobs"), piece_size) if piece_size else F.array("jobs")
     chunks = batches.select(*BATCH_KEY, F.posexplode(pieces).alias("piece_no", "jobs"))
     return write_batches(chunks.withColumn("chunk_no", F.lit(0)), raw_dir)
 
@@ -125,7 +156,7 @@ def describe_batches(files: DataFrame, target: int = RUN_TARGET) -> DataFrame:
     return batches.withColumns({"run_total": run_total, "below_target": run_total < target})
 
 
-def list_saved_hits(files: DataFrame, piece_size: int = MAX_POSTINGS_PER_FILE) -> DataFrame:
+def list_saved_hits(files: DataFrame, piece_size: int | None = None) -> DataFrame:
     """The ids in exported batches with their ``pos``; an empty batch gives one row of nulls."""
     pieces = materialise(
         files.select(*BATCH_KEY, piece_number().alias("piece_no"), F.col("jobs.id").alias("ids"))
@@ -133,5 +164,26 @@ def list_saved_hits(files: DataFrame, piece_size: int = MAX_POSTINGS_PER_FILE) -
     sizes = materialise(pieces.groupBy(*BATCH_KEY).agg(F.sum(F.size("ids")).alias("total_results")))
     sized = pieces.join(sizes, list(BATCH_KEY))
     hits = sized.select("*", F.posexplode_outer("ids").alias("place", "id"))
-    pos = (F.col("piece_no") * piece_size + F.col("place")).alias("pos")
+    pos = (F.col("piece_no") * (piece_size or 0) + F.col("place")).alias("pos")
     return hits.select("query", batch_label().alias("label"), "total_results", pos, "id")
+
+
+def describe_runs(files: DataFrame, target: int = RUN_TARGET) -> DataFrame:
+    """Per saved file: its hits, those that no earlier run had, and whether its run fell short."""
+    saved = materialise(files.withColumn("ids", F.col("jobs.id")).drop("jobs"))
+    hits = saved.select("file_path", "fetched_at", F.explode("ids").alias("id"))
+    debuts = hits.groupBy("id").agg(F.min("fetched_at").alias("fetched_at"))
+    new = hits.join(debuts, ["id", "fetched_at"]).groupBy("file_path").count()
+    run_total = F.sum("total_results").over(Window.partitionBy("fetched_at"))
+    return saved.join(new, "file_path", "left").select(
+        F.col("fetched_at").alias("run_stamp"),
+        F.col("query").alias("phrase"),
+        F.col("file_path").alias("file_name"),
+        "total_results",
+        F.coalesce("count", F.lit(0)).alias("n_new"),
+        (run_total < target).alias("below_target"),
+    )
+
+
+def _piece_no(place: str, piece_size: int | None) -> Column:
+    return (F.floor(F.col(place) / piece_size) if piece_size else F.lit(0)).alias("piece_no")

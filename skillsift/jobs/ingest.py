@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skillsift.analytics.quality import posting_count
 from skillsift.jobs.rebuild import jobs_from_batches
 from skillsift.operators.joins import join_on
+from skillsift.sources import storage
 from skillsift.sources.keyed_table import KeyedTable
 from skillsift.sources.raw_folder import list_batch_files, read_named_batches
 from skillsift.workspace import materialise
@@ -27,6 +28,7 @@ class FileLoader:
         self.spark = spark
         self.jobs = KeyedTable(spark, f"{out_dir}/jobs", ["id"])
         self.ledger = KeyedTable(spark, f"{out_dir}/loaded_files", ["file_path"])
+        self._recorded_up_to = f"{out_dir}/loaded_files/_JOBS_VERSION"
 
     def load(self, raw_dir: str, run_date: date | None = None) -> int:
         """Load the files that are not in the ledger yet; return how many there were."""
@@ -34,6 +36,7 @@ class FileLoader:
         unseen = list_batch_files(self.spark, raw_dir)
         if load_no > 1:
             unseen = unseen.join(self.ledger.read(), "file_path", "left_anti")
+        unseen = materialise(unseen)
         n_files, n_bytes = unseen.agg(F.count("*"), F.sum("n_bytes")).first()
         if n_files == 0 and load_no > 1:
             return 0
@@ -42,6 +45,8 @@ class FileLoader:
 
         self._add_jobs(jobs_from_batches(batches, run_date))
         self._record_files(batches, load_no)
+        self.jobs.compact_if_due()
+        storage.write_marker(self.spark, self._recorded_up_to, str(self.jobs.version()))
         return n_files
 
     def _add_jobs(self, jobs: DataFrame) -> None:
@@ -50,7 +55,9 @@ class FileLoader:
         self.jobs.append(jobs)
 
     def _record_files(self, batches: DataFrame, load_no: int) -> None:
-        added = self.jobs.read().groupBy("file_path").count()
+        """Only what was written since the last finished load can hold jobs of these files."""
+        version = int(storage.read_marker(self.spark, self._recorded_up_to) or 0)
+        added = self.jobs.written_after(version).groupBy("file_path").count()
         self.ledger.append(
             batches.join(added, "file_path", "left").select(
                 "file_path",

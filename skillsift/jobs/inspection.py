@@ -1,16 +1,16 @@
 """Jobs that look at raw input before a build does, and set aside what would spoil it."""
 
 import logging
-from pprint import pformat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillsift.analytics.quality import describe_files, profile_files
+from skillsift.analytics.schema_drift import first_posting_values, first_postings
 from skillsift.operators.cleaning import MISSING_ID, posting_problems
 from skillsift.operators.dedup import distinct_sightings
 from skillsift.schema import FEED_ORDER, FIELD_PATHS
-from skillsift.sources.raw_folder import read_batches
+from skillsift.sources.raw_folder import read_batches, read_bodies, read_every_file
 from skillsift.workspace import materialise
 
 log = logging.getLogger(__name__)
@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 
 def scan_folder(spark: SparkSession, raw_dir: str, quarantine_path: str) -> DataFrame:
     """Describe every raw file, and record the unreadable ones in a new quarantine table."""
-    report = materialise(describe_files(read_batches(spark, raw_dir)))
+    report = materialise(describe_files(read_every_file(spark, raw_dir, ["id", "salary_max"])))
     unreadable = report.where(~F.col("readable")).select("file_path")
     unreadable.withColumn("raw_dir", F.lit(raw_dir)).write.parquet(quarantine_path)
     return report
@@ -26,11 +26,12 @@ def scan_folder(spark: SparkSession, raw_dir: str, quarantine_path: str) -> Data
 
 def profile_folder(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Give the coverage of every readable raw file, and log the folder's first posting in full."""
-    profiles = materialise(profile_files(read_batches(spark, raw_dir))).where("readable")
+    fields = ["id", "title", "technical_tools", "salary_max", "workplace_countries"]
+    batches = read_batches(spark, raw_dir, fields=fields).where("readable")
+    profiles = materialise(profile_files(batches))
     first = profiles.where(F.col("n_postings") > 0).orderBy("file_path").first()
     if first is not None:
-        posting = first.asDict(recursive=True)["first_posting"]
-        log.info("First posting of %s:\n%s", first.file_path, pformat(posting, sort_dicts=False))
+        _show_first_posting(spark, raw_dir, first.file_path)
     shown = {
         "first_id": F.col("first_posting.id"),
         "first_title": F.col(f"first_posting.{FIELD_PATHS['title']}"),
@@ -38,6 +39,14 @@ def profile_folder(spark: SparkSession, raw_dir: str) -> DataFrame:
     return profiles.withColumns(shown).drop("readable", "first_posting")
 
 
+def inspect_folder(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """List every value in each file's first posting, and log the first of those postings whole."""
+    values = materialise(first_posting_values(read_bodies(spark, raw_dir)))
+    if first_file := values.agg(F.min("file_path")).first()[0]:
+        _show_first_posting(spark, raw_dir, first_file)
+    return values
+
+
 def validate_postings(postings: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
     """Sort nested postings into the new tables ``accepted.parquet`` and ``quarantine.parquet``.
 
@@ -58,6 +67,13 @@ def validate_postings(postings: DataFrame, out_dir: str, strict: bool = False) -
     return _list_problems(quarantined)
 
 
+def _show_first_posting(spark: SparkSession, raw_dir: str, file_path: str) -> None:
+    if log.isEnabledFor(logging.INFO):
+        file = read_bodies(spark, raw_dir, allow_empty=True).where(F.col("file_path") == file_path)
+        for row in first_postings(file).collect():
+            log.info("First posting of %s, as delivered:\n%s", file_path, row.posting)
+
+
 def _list_problems(checked: DataFrame) -> DataFrame:
     problems = checked.select(*FEED_ORDER, "id", F.inline("problems"))
     return problems.select(*FEED_ORDER, "problem", "id", "bad_value")

@@ -1,6 +1,7 @@
 """The full build: from the raw folder to the jobs and job_skills tables, and a report on them."""
 
 import logging
+import time
 import uuid
 from collections.abc import Sequence
 from datetime import date
@@ -29,6 +30,9 @@ class JobTables:
     job_skills is always derived from the jobs as written, so both hold the same copy of a posting
     and the raw input is read once. Each finished table carries the id of its build; different ids
     show that a build stopped between its two writes.
+
+    A table is written beside the published one and takes its place only when it is complete. The
+    table that it replaces is kept below ``_replaced``, to go back to or to expire.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
@@ -51,16 +55,14 @@ class JobTables:
 
     def write_jobs(self, jobs: DataFrame) -> None:
         """Start a new build by replacing the jobs table. Where a job was seen is not published."""
-        jobs.drop(*FEED_ORDER, *FILE_ORDER).write.parquet(self.jobs_path, mode="overwrite")
-        storage.write_marker(self.spark, f"{self.jobs_path}/{_BUILD_MARKER}", uuid.uuid4().hex)
+        _publish(jobs.drop(*FEED_ORDER, *FILE_ORDER), self.jobs_path, uuid.uuid4().hex)
 
     def write_job_skills(self, taxonomy: Taxonomy) -> None:
         """Replace the job_skills table by tagging the stored jobs."""
         build = self._build_of(self.jobs_path)
         if build is None:
             raise FileNotFoundError(f"{self.jobs_path} is incomplete; rebuild it from raw input")
-        job_skills(self.jobs(), taxonomy).write.parquet(self.job_skills_path, mode="overwrite")
-        storage.write_marker(self.spark, f"{self.job_skills_path}/{_BUILD_MARKER}", build)
+        _publish(job_skills(self.jobs(), taxonomy), self.job_skills_path, build)
 
     def in_step(self) -> bool:
         """Whether both tables are complete and belong to the same build."""
@@ -138,11 +140,12 @@ def build_job_skills(
 ) -> JobTables:
     """Replace job_skills straight from the raw folder, for those who need no jobs table.
 
-    Descriptions are then neither shuffled nor cleaned.
+    Descriptions are then not even parsed.
     """
     tables = JobTables(spark, out_dir)
-    jobs = jobs_from_batches(read_batches(spark, raw_dir))
-    job_skills(jobs, taxonomy).write.parquet(tables.job_skills_path, mode="overwrite")
+    fields = [*JOB_HEADLINE, "posted_date_raw", "technical_tools"]
+    jobs = jobs_from_batches(read_batches(spark, raw_dir, fields=fields))
+    _publish(job_skills(jobs, taxonomy), tables.job_skills_path, uuid.uuid4().hex)
     return tables
 
 
@@ -160,3 +163,15 @@ def rebuild(
     for job in preview(tables.jobs()).collect():
         log.info("Stored job: %s", job.asDict())
     return tables
+
+
+def _publish(rows: DataFrame, path: str, build: str) -> None:
+    spark, (folder, _, name) = rows.sparkSession, path.rpartition("/")
+    edition = f"{name}-{time.strftime('%Y%m%d_%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    draft = f"{folder}/_drafts/{edition}"
+    rows.write.parquet(draft)
+    storage.write_marker(spark, f"{draft}/{_BUILD_MARKER}", build)
+    if storage.is_folder(spark, path):
+        storage.rename(spark, path, f"{folder}/_replaced/{edition}")
+    storage.rename(spark, draft, path)
+    spark.catalog.refreshByPath(path)

@@ -4,6 +4,8 @@ A fetch reads pages 0, 1, 2 and so on. It stops at the first page that is absent
 full, and it is complete only in the last case. Pages after that one do not matter.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,10 @@ from skillsift.schema import BATCH_KEY
 
 COMPLETE, ERROR, MISSING_PAGE = "complete", "error", "missing_page"
 
+_FAILURES_IN_WARNING = 10
+
+log = logging.getLogger(__name__)
+
 
 def page_summaries(pages: DataFrame) -> DataFrame:
     """The pages with ``n_results`` in place of their postings."""
@@ -83,6 +89,20 @@ def failed_fetches(pages: DataFrame) -> DataFrame:
     )
 
 
+def failures(outcomes: DataFrame) -> DataFrame:
+    """The fetches that did not finish, with the error or 'missing_page' as their ``failure``."""
+    failure = F.coalesce("error_text", "outcome").alias("failure")
+    return outcomes.where(~_ended(COMPLETE)).select(*BATCH_KEY, failure)
+
+
+def warn_about_failures(outcomes: DataFrame) -> None:
+    """Log how many fetches failed, and why the latest of them did."""
+    failed = failures(outcomes)
+    if latest := failed.orderBy(F.desc("fetched_at"), "query").take(_FAILURES_IN_WARNING):
+        reasons = "; ".join(f"{row.query!r} in {row.fetched_at}: {row.failure}" for row in latest)
+        log.warning("%d phrases failed and were not saved. Latest: %s", failed.count(), reasons)
+
+
 def run_progress(outcomes: DataFrame, target: int = RUN_TARGET) -> DataFrame:
     """Per run: its phrases by outcome, and whether the complete ones reach the target."""
     runs = outcomes.groupBy("fetched_at").agg(

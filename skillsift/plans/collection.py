@@ -1,15 +1,17 @@
 """From result pages and searches to raw files."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skillsift.analytics.demand import skill_counts
-from skillsift.jobs import archive, collect
+from skillsift.jobs import archive, collect, salvage
 from skillsift.jobs.rebuild import JobTables
 from skillsift.operators import fetches
 from skillsift.operators.search import default_searches
 from skillsift.plans import inputs
+from skillsift.schema import BATCH_KEY, FIELD_PATHS
 from skillsift.sources.dataset import read_table
 from skillsift.sources.raw_folder import read_batches
 from skillsift.workspace import new_folder
@@ -21,7 +23,7 @@ def collect_raw_batches(
     """Save each complete fetch in the result pages as a batch file, and describe the files."""
     raw_dir = new_folder(spark, "raw")
     collect.collect_batches(read_table(spark, data_dir, "result_pages"), raw_dir, max_pages)
-    return collect.describe_batches(read_batches(spark, raw_dir, allow_empty=True))
+    return collect.describe_batches(_saved_ids(spark, raw_dir))
 
 
 def collect_and_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,14 +47,35 @@ def export_search_batches(
     raw_dir = new_folder(spark, "raw")
     searches = default_searches(read_table(spark, data_dir, "searches"))
     collect.export_searches(read_table(spark, data_dir, "raw_postings"), searches, raw_dir, started)
-    return collect.list_saved_hits(read_batches(spark, raw_dir, allow_empty=True))
+    return collect.list_saved_hits(_saved_ids(spark, raw_dir))
+
+
+def run_default_search(
+    spark: SparkSession,
+    data_dir: str,
+    raw_dir: str | None = None,
+    starts: Sequence[datetime] = inputs.MONTH_END_RUNS,
+) -> DataFrame:
+    """Add runs of the default search to a raw folder, and count what each file holds."""
+    raw_dir = raw_dir or new_folder(spark, "raw")
+    for started in starts:
+        collect.run_search(read_table(spark, data_dir, "raw_postings"), raw_dir, started)
+    return collect.describe_runs(_saved_ids(spark, raw_dir))
+
+
+def salvage_failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record every failed phrase, and rescue the postings that only such phrases received."""
+    pages = read_table(spark, data_dir, "result_pages")
+    rescued = salvage.salvage_postings(pages, new_folder(spark, "salvage"))
+    shown = (f"posting.{FIELD_PATHS[name]} AS {name}" for name in ("title", "company_name"))
+    return rescued.selectExpr("id", *BATCH_KEY, "page", *shown, "failure")
 
 
 def split_raw_batches(spark: SparkSession, data_dir: str, piece_size: int = 100) -> DataFrame:
     """Save the batches as files of bounded size, and describe each file."""
     raw_dir = new_folder(spark, "raw")
     collect.split_batches(read_table(spark, data_dir, "raw_batches"), raw_dir, piece_size)
-    return collect.describe_pieces(read_batches(spark, raw_dir, allow_empty=True))
+    return collect.describe_pieces(_saved_ids(spark, raw_dir))
 
 
 def archive_as_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +91,10 @@ def rebuild_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.top_skills()
 
 
+def _saved_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return read_batches(spark, raw_dir, allow_empty=True, fields=["id"])
+
+
 def _archived(spark: SparkSession, data_dir: str) -> DataFrame:
     archive_dir = new_folder(spark, "archive")
     archive.write_archive(read_batches(spark, inputs.raw_folder(spark, data_dir)), archive_dir)

@@ -17,6 +17,7 @@ from skillsift.workspace import new_folder
 RUN_STARTED = datetime(2026, 3, 31, 8)
 RUN_DATE = RUN_STARTED.date()
 CUTOFF = date(2026, 2, 1)
+MONTH_END_RUNS = (datetime(2026, 1, 31, 8), datetime(2026, 2, 28, 8), RUN_STARTED)
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,19 @@
 """Bringing stored tables up to date: from their state at a cutoff to the end of the dataset."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skillsift.analytics.demand import skill_counts
-from skillsift.jobs import merge
+from skillsift.defaults import LOOK_BACK_DAYS
+from skillsift.jobs import employers, merge, retention
 from skillsift.jobs.history import write_history
 from skillsift.jobs.ingest import FileLoader
 from skillsift.jobs.rebuild import JobTables
 from skillsift.operators.cleaning import clean_jobs
-from skillsift.operators.postings import flatten, unnest
+from skillsift.operators.joins import join_on
+from skillsift.operators.postings import flatten, union_sources, unnest
 from skillsift.operators.taxonomy import Taxonomy
 from skillsift.plans import inputs
 from skillsift.schema import BATCH_KEY, FEED_ORDER
@@ -90,6 +93,30 @@ def posting_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_history(inputs.feed(spark, data_dir), new_folder(spark, "history"))
 
 
+def expire_stale_jobs(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = inputs.RUN_DATE,
+    look_back: int = LOOK_BACK_DAYS,
+) -> DataFrame:
+    """Move the jobs that are no longer fetched to an archive, and show where each job is kept."""
+    live, archive = (retention.JobStore(spark, new_folder(spark, n)) for n in ("live", "archive"))
+    live.overwrite(inputs.jobs(spark, data_dir), inputs.taxonomy(spark, data_dir))
+    feed = inputs.feed(spark, data_dir)
+    retention.expire_jobs(live, archive, feed, run_date, look_back)
+    kept = union_sources(live=live.contents(), archive=archive.contents())
+    dated = join_on(kept, retention.last_seen(feed), ["id"])
+    return dated.selectExpr("id", "origin AS kept_in", "title", "last_seen", "n_skills")
+
+
+def resolve_employers(
+    spark: SparkSession, data_dir: str, legal_forms: Sequence[str] = employers.LEGAL_FORMS
+) -> DataFrame:
+    """Unite the spellings of each company's name in an employers table, and link the jobs to it."""
+    jobs = inputs.jobs(spark, data_dir)
+    return employers.write_employers(jobs, new_folder(spark, "employers"), legal_forms)
+
+
 def _deliveries(spark: SparkSession, data_dir: str, cutoff: date) -> list[DataFrame]:
     postings = read_table(spark, data_dir, "raw_postings")
     return [flatten(part, FEED_ORDER) for part in inputs.split_at(postings, "arrived_at", cutoff)]

@@ -21,6 +21,11 @@ def profile_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.profile_folder(spark, inputs.raw_folder(spark, data_dir))
 
 
+def inspect_first_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of each raw file's first posting as delivered, undeclared fields included."""
+    return inspection.inspect_folder(spark, inputs.raw_folder(spark, data_dir))
+
+
 def raw_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types in the raw files, to spot new fields and mixed types early."""
     return field_profile(read_table(spark, data_dir, "raw_files"))

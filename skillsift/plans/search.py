@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillsift.analytics.feed import phrase_overlap
+from skillsift.analytics.phrase_plan import plan_phrases
 from skillsift.analytics.quality import usable_jobs
 from skillsift.analytics.skill_sets import jobs_within_reach
+from skillsift.defaults import PHRASES
 from skillsift.functions.text import strip_html_tags
 from skillsift.models.similar_jobs import similar_jobs
 from skillsift.operators import search
@@ -56,6 +58,13 @@ def search_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return phrase_overlap(inputs.feed(spark, data_dir))
 
 
+def plan_search_phrases(
+    spark: SparkSession, data_dir: str, in_use: Sequence[str] = PHRASES
+) -> DataFrame:
+    """The phrases to add to those in use, in order of the further postings that each brings."""
+    return plan_phrases(inputs.feed(spark, data_dir), in_use)
+
+
 def jobs_for_skill_profile(
     spark: SparkSession, data_dir: str, profile: Sequence[str] = ANALYST_PROFILE
 ) -> DataFrame:

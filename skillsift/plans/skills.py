@@ -17,8 +17,8 @@ def top_skills(spark: SparkSession, data_dir: str, k: int = demand.TOP_SKILLS) -
 
 def top_skills_by_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most requested skills among the jobs that each search phrase returned."""
-    tagged = inputs.tagged_jobs(spark, data_dir)
-    return demand.top_skills_by_phrase(tagged, inputs.feed(spark, data_dir))
+    taxonomy = inputs.taxonomy(spark, data_dir)
+    return demand.top_skills_by_phrase(inputs.feed(spark, data_dir), taxonomy)
 
 
 def top_skills_by_city(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,11 @@
 SELECT *, sum(n_new) OVER (PARTITION BY query ORDER BY page)
           / nullif(sum(n_new) OVER (PARTITION BY query), 0) AS share_found
 FROM (
-    SELECT query, pos // 40 AS page, count(*) AS n_postings, count(j.id) AS n_new
-    FROM distinct_sightings s LEFT JOIN jobs j USING (fetched_at, query, pos)
-    WHERE s.id IS NOT NULL GROUP BY 1, 2
+    SELECT query, page, count(*) AS n_postings,
+           count(DISTINCT id) FILTER (page = lowest_page) AS n_new
+    FROM (
+        SELECT query, id, pos // 40 AS page, min(pos // 40) OVER (PARTITION BY query, id) AS lowest_page
+        FROM distinct_sightings WHERE id IS NOT NULL
+    )
+    GROUP BY 1, 2
 )

@@ -1,3 +1,4 @@
+-- Every version of every posting.
 WITH marked AS (
     SELECT *, [title, workplace_type, yearly_min_compensation, yearly_max_compensation] AS tracked,
            tracked IS DISTINCT FROM lag(tracked) OVER (

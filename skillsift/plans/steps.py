@@ -15,9 +15,9 @@ from skillsift.operators.dedup import first_sightings
 from skillsift.operators.postings import flatten, lists_as_text, unnest
 from skillsift.operators.taxonomy import job_skills
 from skillsift.plans import inputs
-from skillsift.schema import BATCH_KEY, FEED_ORDER, JOB_HEADLINE
+from skillsift.schema import BATCH_KEY, FEED_ORDER, JOB_HEADLINE, POSTING_COLUMNS
 from skillsift.sources.dataset import read_table
-from skillsift.sources.raw_folder import MAX_POSTINGS_PER_FILE, read_batches
+from skillsift.sources.raw_folder import read_batches
 from skillsift.workspace import new_folder
 
 
@@ -30,10 +30,10 @@ def label_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every batch as a raw file, and list the postings that the files give back."""
     raw_dir = new_folder(spark, "raw")
-    split_batches(read_table(spark, data_dir, "raw_batches"), raw_dir, MAX_POSTINGS_PER_FILE)
-    saved = unnest(read_batches(spark, raw_dir, allow_empty=True), ["file_path", *BATCH_KEY])
-    pos = stamps.piece_number() * MAX_POSTINGS_PER_FILE + F.col("pos")
-    return saved.select(*BATCH_KEY, pos.alias("pos"), "id", "title")
+    split_batches(read_table(spark, data_dir, "raw_batches"), raw_dir, piece_size=None)
+    shown = ["id", "title"]
+    saved = read_batches(spark, raw_dir, allow_empty=True, fields=shown)
+    return unnest(saved, BATCH_KEY, fields=shown)
 
 
 def flatten_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +42,10 @@ def flatten_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peek_raw_posting(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
-    """The very first sighting in the feed, to see what a posting looks like."""
-    return flatten_postings(spark, data_dir).orderBy(*FEED_ORDER).limit(n)
+    """The very first sighting in the feed as nested JSON, under the service's own field names."""
+    first = read_table(spark, data_dir, "raw_postings").orderBy(*FEED_ORDER).limit(n)
+    record = F.to_json(F.struct(*POSTING_COLUMNS), {"ignoreNullFields": "false"})
+    return first.select(*FEED_ORDER, record.alias("posting"))
 
 
 def parse_posted_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +189,7 @@ def filter_workplace_type(
     spark: SparkSession, data_dir: str, allowed: Sequence[str] = defaults.WORKPLACE_TYPES
 ) -> DataFrame:
     """The jobs with one of the allowed workplace types."""
-    is_allowed = predicates.has_workplace_type(F.col("workplace_type"), F.lit(list(allowed)))
+    is_allowed = predicates.has_workplace_type(F.col("workplace_type"), allowed)
     return _jobs_where(spark, data_dir, is_allowed)
 
 

@@ -43,7 +43,8 @@ POSTING_COLUMNS = (
 )
 
 # One batch holds everything that one search phrase returned in one collection run.
-BATCH = f"query STRING, fetched_at STRING, total_results BIGINT, jobs {POSTING_LIST}"
+BATCH_HEADER = "query STRING, fetched_at STRING, total_results BIGINT"
+BATCH = f"{BATCH_HEADER}, jobs {POSTING_LIST}"
 
 # The columns of a flat posting, and where each lies in the nested record.
 FIELD_PATHS = {

@@ -2,14 +2,14 @@
 
 Spark's writers choose their own file names, and its readers skip empty files and cannot take
 their list of files from a DataFrame. These helpers fill the three gaps with Arrow's file systems.
-File contents only ever pass through tasks.
+Names and contents only ever pass through tasks.
 """
 
 import posixpath
 import sys
 import uuid
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -24,18 +24,24 @@ from skillsift.sources import storage
 # Task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_NAMES_PER_BATCH = 10_000
 
-def list_files(spark: SparkSession, folder: str, suffix: str) -> pa.Table:
-    """``file_path`` and ``n_bytes`` of the visible files directly in a folder."""
-    file_system, root = _open(storage.qualify(spark, folder))
-    entries = [
-        entry
-        for entry in file_system.get_file_info(fs.FileSelector(root, allow_not_found=True))
-        if entry.is_file and entry.base_name.endswith(suffix) and entry.base_name[0] not in "._"
-    ]
-    names = pa.array([entry.base_name for entry in entries], pa.string())
-    sizes = pa.array([entry.size for entry in entries], pa.int64())
-    return pa.table({"file_path": names, "n_bytes": sizes})
+
+def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """``file_path`` and ``n_bytes`` of the visible files directly in a folder, listed by a task."""
+    uri = storage.qualify(spark, folder)
+
+    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = _open(uri)
+        entries = (
+            {"file_path": entry.base_name, "n_bytes": entry.size}
+            for entry in file_system.get_file_info(fs.FileSelector(root, allow_not_found=True))
+            if entry.is_file and entry.base_name.endswith(suffix) and entry.base_name[0] not in "._"
+        )
+        while page := list(islice(entries, _NAMES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(page)
+
+    return spark.range(1, numPartitions=1).mapInArrow(listing, "file_path STRING, n_bytes BIGINT")
 
 
 def read_files(names: DataFrame, folder: str) -> DataFrame:

@@ -4,20 +4,20 @@ Only files that lie directly in the folder and end in ``.json`` count. All reade
 file with ``file_path``, ``readable`` and the batch fields, which are null for an unreadable file.
 """
 
+import re
+import uuid
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillsift.functions.stamps import batch_file_name
-from skillsift.operators.ordering import top_per_group
-from skillsift.schema import BATCH, BATCH_KEY
+from skillsift.schema import BATCH, BATCH_HEADER, BATCH_KEY, FIELD_PATHS, POSTING
 from skillsift.sources import named_files, storage
 from skillsift.sources.dataset import file_stream
 
 SUFFIX = ".json"
 
-# A reader holds a whole file in memory, so a longer batch continues in numbered further files.
-MAX_POSTINGS_PER_FILE = 30_000
-
 _WHOLE_FILES = {
     "format": "binaryFile",
     "pathGlobFilter": f"*{SUFFIX}",
@@ -33,6 +33,8 @@ _JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "complaint",
 }
+# A key that no file can know.
+_END_MARK = f"end_{uuid.uuid4().hex}"
 
 
 def is_batch_file(file_path: Column) -> Column:
@@ -40,43 +42,72 @@ def is_batch_file(file_path: Column) -> Column:
     return file_path.endswith(SUFFIX) & ~file_path.contains("/")
 
 
-def parse_batches(files: DataFrame) -> DataFrame:
+def parse_batches(files: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
     """Parse ``body`` with the batch schema. Salaries may be numbers; unknown fields are skipped.
 
     A file is readable if it is one whole JSON object and nothing else. Spark's parser salvages
-    what it can and ignores what follows the first value, so the text is placed in front of a field
-    that the parser only reaches if the text ends cleanly. Where the parser complains, a second
-    look that converts nothing tells broken syntax from a value of an unexpected type.
+    what it can and ignores what follows the first value, so the text is put in a list, and a mark
+    must come out as the second and last element. Where the parser complains, a second look that
+    converts nothing tells broken syntax from a value of an unexpected type, and each posting is
+    then parsed alone, so that a bad one costs no other.
+
+    ``fields`` may name the flat fields that are needed; the others are passed over and stay null.
     """
-    wrapped = F.concat(F.lit('{"batch":'), "body", F.lit(',"reached":true}'))
-    typed = f"batch STRUCT<{BATCH}>, reached BOOLEAN, complaint STRING"
-    parsed = files.withColumn("parsed", F.from_json(wrapped, typed, _JSON_OPTIONS))
-    is_flawless = F.col("parsed.reached").isNotNull() & F.col("parsed.complaint").isNull()
-    is_well_formed = F.from_json(wrapped, "reached BOOLEAN", _JSON_OPTIONS)["reached"].isNotNull()
-    readable = F.col("body").rlike(r"^\s*\{") & (is_flawless | is_well_formed)
-    batch = F.when(F.col("readable"), F.col("parsed.batch"))
-    checked = parsed.withColumn("readable", readable).withColumn("batch", batch)
-    return checked.select("file_path", "readable", "batch.*")
+    posting = POSTING
+    for name in FIELD_PATHS.keys() - set(FIELD_PATHS if fields is None else fields):
+        posting = re.sub(rf"\b{FIELD_PATHS[name].split('.')[-1]}\b", f"{name}_{_END_MARK}", posting)
+
+    def parse(schema: str) -> Column:
+        text = F.concat(F.lit('{"values":['), "body", F.lit(f',{{"{_END_MARK}":true}}]}}'))
+        listed = f"values ARRAY<STRUCT<{schema}, {_END_MARK} BOOLEAN>>, complaint STRING"
+        return F.transform(F.array(F.from_json(text, listed, _JSON_OPTIONS)), _only_value)
+
+    def one_by_one(batch: Column) -> Column:
+        elements = F.from_json(batch["jobs"], "ARRAY<STRING>", _JSON_OPTIONS)
+        jobs = F.transform(elements, lambda element: F.from_json(element, posting, _JSON_OPTIONS))
+        total = batch["total_results"].try_cast("long")
+        return batch.withField("total_results", total).withField("jobs", jobs)
+
+    at_once = parse(f"{BATCH_HEADER}, jobs ARRAY<STRUCT<{posting}>>")
+    as_text = parse("query STRING, fetched_at STRING, total_results STRING, jobs STRING")
+    batch = F.coalesce(at_once[0], F.transform(as_text, one_by_one)[0]).cast(f"STRUCT<{BATCH}>")
+    # The generator keeps a later filter from parsing the file again.
+    once = F.explode_outer(F.array(F.when(F.col("body").rlike(r"^\s*\{"), batch))).alias("batch")
+    readable = F.col("batch").isNotNull().alias("readable")
+    return files.select("file_path", once).select("file_path", readable, "batch.*")
 
 
 def list_batch_files(spark: SparkSession, raw_dir: str) -> DataFrame:
     """``file_path`` and ``n_bytes`` of every file that counts, without opening any."""
-    return spark.createDataFrame(named_files.list_files(spark, raw_dir, SUFFIX))
+    return named_files.list_files(spark, raw_dir, SUFFIX)
 
 
-def read_batches(spark: SparkSession, raw_dir: str, allow_empty: bool = False) -> DataFrame:
-    """Every file of the folder, including the empty ones that Spark's scan skips.
+def read_bodies(spark: SparkSession, raw_dir: str, allow_empty: bool = False) -> DataFrame:
+    """``file_path`` and ``body`` of the files that count and are not empty.
 
-    Raises ``FileNotFoundError`` if there is no file, unless that is allowed.
+    Raises ``FileNotFoundError`` if no file counts, unless that is allowed.
     """
-    listing = named_files.list_files(spark, raw_dir, SUFFIX)
-    if listing.num_rows == 0 and not allow_empty:
-        raise FileNotFoundError(f"{raw_dir} holds no {SUFFIX} file")
-    files = _top_level(spark.read.load(raw_dir, **_WHOLE_FILES), raw_dir)
-    skipped = listing.filter(listing["n_bytes"].to_numpy() == 0)
-    if skipped.num_rows:
-        files = files.union(spark.createDataFrame(skipped).select("file_path", F.lit("")))
-    return parse_batches(files)
+    if storage.is_folder(spark, raw_dir):
+        files = _top_level(spark.read.load(raw_dir, **_WHOLE_FILES), raw_dir)
+        if allow_empty or not (files.isEmpty() and list_batch_files(spark, raw_dir).isEmpty()):
+            return files
+    raise FileNotFoundError(f"{raw_dir} holds no {SUFFIX} file")
+
+
+def read_batches(
+    spark: SparkSession,
+    raw_dir: str,
+    allow_empty: bool = False,
+    fields: Iterable[str] | None = None,
+) -> DataFrame:
+    """The files of :func:`read_bodies`, parsed as by :func:`parse_batches`."""
+    return parse_batches(read_bodies(spark, raw_dir, allow_empty), fields)
+
+
+def read_every_file(spark: SparkSession, raw_dir: str, fields: Iterable[str]) -> DataFrame:
+    """Like :func:`read_batches`, with the empty files too, which takes a second listing."""
+    skipped = list_batch_files(spark, raw_dir).where("n_bytes = 0").select("file_path", F.lit(""))
+    return parse_batches(read_bodies(spark, raw_dir).union(skipped), fields)
 
 
 def read_named_batches(names: DataFrame, raw_dir: str) -> DataFrame:
@@ -90,23 +121,27 @@ def stream_batches(spark: SparkSession, raw_dir: str) -> DataFrame:
     return parse_batches(_top_level(files, raw_dir))
 
 
-def write_batches(chunks: DataFrame, raw_dir: str) -> int:
+def write_batches(chunks: DataFrame, raw_dir: str, chunks_per_part: int = 1) -> int:
     """Write one file per (``fetched_at``, ``query``, ``piece_no``); return the number of files.
 
     A file's postings are the ``jobs`` lists of its rows, in order of ``chunk_no``; a repeated
-    row counts once. They are sorted and streamed out rather than gathered into one value. Other
-    files in the folder are left alone.
+    row counts once. They are encoded where they lie, and sorted in parts of ``chunks_per_part``
+    all over the cluster. The task of a file only streams out the finished parts. A file of the
+    same name is replaced, and other files in the folder are left alone.
     """
-    in_file = Window.partitionBy(*BATCH_KEY, "piece_no").orderBy("chunk_no")
+    file = [*BATCH_KEY, "piece_no"]
+    in_file = Window.partitionBy(*file).orderBy("part_no")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    once = top_per_group(chunks, [*BATCH_KEY, "piece_no", "chunk_no"], ["chunk_no"], 1, "_copy")
-    encoded = once.select(
-        *BATCH_KEY,
-        "piece_no",
-        "chunk_no",
-        F.coalesce(F.array_size("jobs"), F.lit(0)).alias("n_postings"),
-        F.btrim(F.to_json("jobs"), F.lit("[]")).alias("postings"),
+    size, postings = F.array_size("jobs"), F.btrim(F.to_json("jobs"), F.lit("[]"))
+    chunk = F.when(size > 0, F.struct("chunk_no", size.alias("size"), postings.alias("text")))
+    part_no = F.floor(F.col("chunk_no") / chunks_per_part).alias("part_no")
+    parts = chunks.groupBy(*file, part_no).agg(F.sort_array(F.collect_set(chunk)).alias("chunks"))
+    encoded = parts.select(
+        *file,
+        "part_no",
+        F.aggregate("chunks.size", F.lit(0), lambda total, n: total + n).alias("n_postings"),
+        F.array_join("chunks.text", ",\n").alias("postings"),
     )
     placed = encoded.withColumns(
         {
@@ -134,6 +169,12 @@ def restore_folder(files: DataFrame, raw_dir: str) -> int:
     return named_files.write_files(files.withColumnRenamed("body", "text"), raw_dir)
 
 
+def _only_value(parsed: Column) -> Column:
+    values = parsed["values"]
+    is_whole = parsed["complaint"].isNull() & (F.size(values) == 2) & F.get(values, 1)[_END_MARK]
+    return F.when(is_whole, values[0].dropFields(_END_MARK))
+
+
 def _top_level(files: DataFrame, raw_dir: str) -> DataFrame:
     """Name the files of a scan, and prune those in sub-folders before they are opened."""
     folder = F.lit(storage.qualify(files.sparkSession, raw_dir))

@@ -44,6 +44,11 @@ def test_plans_can_be_listed_and_run(spark, market_dir, tmp_path, run):
     assert "|2030-01-02|" in cleaned
 
 
+def test_the_default_search_is_saved_where_the_user_says(market_dir, tmp_path, run):
+    assert run("search", market_dir, tmp_path, "--started", "2026-03-31T08:00") == "3filessaved\n"
+    assert (tmp_path / "20260331_080000_data_analyst.json").stat().st_size > 1000
+
+
 def test_mistakes_end_with_a_message(tmp_path, run):
     with pytest.raises(SystemExit, match="no plan 'nothing'"):
         run("run", "nothing", tmp_path)

@@ -34,6 +34,7 @@ def test_only_complete_fetches_are_saved(spark, tmp_path, caplog):
             "earlier.json": batch("earlier", []),
         }
     assert f"{RUN} (42)" in caplog.text
+    assert f"2 phrases failed and were not saved. Latest: 'failed' in {RUN}: timeout" in caplog.text
 
 
 def test_a_run_that_reaches_its_target_causes_no_warning(spark, tmp_path, caplog):
@@ -50,7 +51,16 @@ def test_a_page_cap_ends_a_fetch_before_a_later_failure(spark, tmp_path):
         collect.collect_batches(pages, str(tmp_path), max_pages=0)
 
 
-def test_an_oversized_batch_continues_in_further_files(spark, tmp_path):
+def test_a_huge_batch_is_one_file_that_a_shorter_one_replaces(spark, tmp_path):
+    pages = [*(page("q", number, 40) for number in range(800)), page("q", 800, 1)]
+    assert collect.collect_batches(frame(spark, "result_pages", pages[::-1]), str(tmp_path)) == 1
+    whole = batch("q", [job for row in pages for job in row["results"]])
+    assert saved(tmp_path) == {f"{RUN}_q.json": whole}
+    collect.collect_batches(frame(spark, "result_pages", [page("q", 0, 0)]), str(tmp_path))
+    assert saved(tmp_path) == {f"{RUN}_q.json": batch("q", [])}
+
+
+def test_a_batch_continues_in_further_files_on_request(spark, tmp_path):
     pages = [*(page("q", number, 40) for number in range(4)), page("q", 4, 0)]
     collect.collect_batches(frame(spark, "result_pages", pages), str(tmp_path), pages_per_file=2)
     in_order = [job["id"] for row in pages for job in row["results"]]

@@ -1,12 +1,16 @@
 """Properties of physical plans that decide whether a query scales."""
 
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from skillsift.functions import predicates
 from skillsift.jobs.rebuild import jobs_from_batches
-from skillsift.plans import all_plans
+from skillsift.plans import all_plans, inputs
 from skillsift.sources.raw_folder import read_batches
+from skillsift.workspace import materialise
 from tests.builders import batch, save
 
 TAGGING_PLANS = [
@@ -70,4 +74,23 @@ def test_lists_of_postings_are_pruned_to_the_fields_in_use(explain, name):
 
 def test_a_raw_file_is_checked_once_and_parsed_once(spark, tmp_path, explain):
     save(tmp_path, "a.json", batch("analyst", []))
-    assert explain(jobs_from_batches(read_batches(spark, str(tmp_path)))).count("from_json") == 2
+    plan = explain(jobs_from_batches(read_batches(spark, str(tmp_path)).where("readable")))
+    assert plan.count('concat({"values":[') == 2
+
+
+@pytest.mark.parametrize("name", ["posting_coverage", "top_skills_by_phrase"])
+def test_the_feed_is_scanned_once(explain, name):
+    assert explain(name).count("raw_postings.parquet") == 1
+
+
+def test_filters_on_stored_jobs_reach_the_scan(spark, market_dir, explain):
+    wanted = (
+        predicates.has_salary(F.col("salary_max"))
+        & predicates.is_recent(F.col("posted_date"), F.lit(date(2026, 3, 31)), 30)
+        & predicates.has_workplace_type(F.col("workplace_type"), ["Hybrid", "Remote"])
+    )
+    plan = explain(materialise(inputs.jobs(spark, market_dir)).where(wanted))
+    pushed = plan.partition("PushedFilters")[2]
+    assert "Not(EqualTo(salary_max,0.0))" in pushed
+    assert "GreaterThanOrEqual(posted_date,2026-03-01)" in pushed
+    assert "In(workplace_type, [Hybrid,Remote])" in pushed

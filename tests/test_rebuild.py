@@ -1,14 +1,18 @@
 """The full build, from three small raw files to the published tables."""
 
 import logging
-from datetime import date
+from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from skillsift.jobs.inspection import profile_folder, scan_folder, validate_postings
+from skillsift.analytics.schema_drift import field_profile
+from skillsift.jobs.inspection import inspect_folder, profile_folder, scan_folder, validate_postings
 from skillsift.jobs.rebuild import JobTables, rebuild
 from skillsift.schema import JOB_HEADLINE
+from skillsift.sources.raw_folder import parse_batches
 from tests.builders import batch, frame, jobs, posting, save, sighting, taxonomy
 from tests.compare import rows
 
@@ -79,6 +83,56 @@ def test_a_strict_failure_leaves_the_published_tables_alone(spark, raw, out_dir)
     assert tables.jobs().count() == 6
 
 
+def test_a_failed_write_leaves_the_published_tables_readable(spark, raw, out_dir):
+    tables = rebuild(spark, str(raw), out_dir, taxonomy=taxonomy(spark, "sql"))
+    failing = jobs(spark, [posting("a")]).withColumn("title", F.raise_error("lost").cast("string"))
+    with pytest.raises(PySparkException):
+        tables.write_jobs(failing)
+    assert tables.in_step()
+    assert rows(tables.top_skills()) == [(1, "sql", 1, 6)]
+
+
+def test_the_run_date_defaults_to_today(spark):
+    zone = ZoneInfo(spark.conf.get("spark.sql.session.timeZone"))
+    before = datetime.now(zone).date()
+    [(stamped,)] = rows(jobs(spark, [posting("a")]), "ingestion_date")
+    assert before <= stamped <= datetime.now(zone).date()
+
+
+def test_a_bad_element_costs_no_other_posting_and_trailing_text_spoils_a_file(spark):
+    # These damaged files are made up for the test.
+    sound = '{"jobs":[{"id":"a"}]}'
+    trailing = [',"x":1', f',"batch":{sound}', f",{sound}", "]}", " x", ","]
+    bodies = {
+        "mixed.json": '{"total_results":5,"jobs":[{"id":"a"},1,"b",[{"id":"x"}],{"id":"c"}]}',
+        **{f"trailing {number}.json": sound + text for number, text in enumerate(trailing)},
+    }
+    files = frame(spark, "file_path STRING, body STRING", list(bodies.items()))
+    assert rows(parse_batches(files), "file_path", "readable", "total_results", "jobs.id") == [
+        ("mixed.json", True, 5, ["a", None, None, None, "c"]),
+        *((name, False, None, None) for name in list(bodies)[1:]),
+    ]
+    assert ("id", "string", 2, 1, "mixed.json") in rows(field_profile(files))
+
+
+def test_first_postings_are_shown_as_delivered(spark, tmp_path, caplog):
+    first = {"_geoloc": [{"lat": 52}], "a/b~": True, "id": "7", "gone": None}
+    save(tmp_path, "1.json", batch("q", [first, posting("other")]))
+    save(tmp_path, "2.json", batch("q", []))
+    with caplog.at_level(logging.INFO, "skillsift"):
+        values = inspect_folder(spark, str(tmp_path))
+    assert rows(values.drop("file_path")) == [
+        ("", "object", None, None),
+        ("/_geoloc", "array", None, None),
+        ("/_geoloc/0", "object", None, None),
+        ("/_geoloc/0/lat", "number", None, 52.0),
+        ("/a~1b~0", "boolean", "true", None),
+        ("/gone", "null", None, None),
+        ("/id", "string", "7", None),
+    ]
+    assert '"lat": 52\n' in caplog.text
+
+
 def test_resume_finishes_a_stopped_build_from_the_stored_jobs(spark, out_dir):
     terms, tables = taxonomy(spark, "sql", "r"), JobTables(spark, out_dir)
     with pytest.raises(FileNotFoundError):

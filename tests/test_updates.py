@@ -1,17 +1,19 @@
 """Stored tables under merges, repeats and stops."""
 
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from skillsift.jobs import merge
+from skillsift.jobs import merge, retention
 from skillsift.jobs.ingest import FileLoader
 from skillsift.operators.cleaning import clean_jobs
 from skillsift.operators.postings import lists_as_text
 from skillsift.plans.inputs import RUN_DATE
-from skillsift.sources.keyed_table import KeyedTable
+from skillsift.sources.keyed_table import BUCKET_BYTES, KeyedTable
 from tests.awkward import awkward_tables
 from tests.builders import batch, feed, frame, posting, save, sighting, taxonomy
 from tests.compare import rows
@@ -44,8 +46,8 @@ def test_rows_are_added_replaced_and_deleted_by_key(spark, table):
     assert all("snapshot" in file for file in table.read().inputFiles())
 
 
-@pytest.mark.parametrize("n_stored, n_folders_read", [(1, 1), (50_000, 3)])
-def test_compaction_waits_until_the_changes_weigh_enough(spark, table, n_stored, n_folders_read):
+@pytest.mark.parametrize("n_stored, n_folders_read", [(1, 1), (50_000, 2)])
+def test_a_large_base_is_not_rewritten_for_small_changes(spark, table, n_stored, n_folders_read):
     table.append(values(spark, *((str(number), number) for number in range(n_stored))))
     for value in range(2):
         table.replace(values(spark, ("0", value)))
@@ -54,6 +56,50 @@ def test_compaction_waits_until_the_changes_weigh_enough(spark, table, n_stored,
     assert table.read().count() == n_stored
 
 
+def test_a_small_delivery_opens_a_small_part_of_a_large_table(spark, table, settings):
+    settings({BUCKET_BYTES: "8000"})
+    stored = [sighting(f"job {number}", TUESDAY, number) for number in range(5000)]
+    merge.merge_first_sightings(table, feed(spark, stored))
+    table.compact_if_due()
+    settings({BUCKET_BYTES: str(1 << 30)})
+    assert table.read().count() == 5000
+
+    # Every file but the one with the delivered id is made unreadable, so opening it would fail.
+    files = list(Path(table.path).glob("*/key_bucket=*/*.parquet"))
+    for file in Path(table.path).rglob("*.parquet"):
+        if file not in files or "job 7" not in pq.ParquetFile(file).read()["id"].to_pylist():
+            footer_size = 8 + int.from_bytes(file.read_bytes()[-8:-4], "little")
+            with file.open("r+b") as content:
+                content.write(bytes(file.stat().st_size - footer_size))
+            file.with_name(f".{file.name}.crc").unlink()
+    delivery = feed(spark, [sighting("job 7", MONDAY)])
+    merge.merge_first_sightings(table, delivery)
+    assert len(files) >= 8
+    assert rows(table.entries(of=delivery), "fetched_at", "replaced_a_row") == [(MONDAY, True)]
+
+
+def test_old_folders_expire_and_the_latest_label_still_counts(spark, table):
+    for number in range(70):
+        table.overwrite(values(spark, ("a", number)), label=f"batch-{number}")
+        table.compact_if_due()
+    table.overwrite(values(spark, ("a", -1)), label="batch-69")
+    assert rows(table.read()) == [("a", 69)]
+    assert len(list(Path(table.path).iterdir())) <= 2 * 16
+
+
+def test_a_stopped_expiry_is_completed_by_the_next(spark, tmp_path, monkeypatch):
+    live, archive = (retention.JobStore(spark, str(tmp_path / name)) for name in ("live", "old"))
+    seen = feed(spark, [sighting(None, MONDAY, tools=["R"]), sighting("new", TUESDAY, tools=["R"])])
+    live.overwrite(clean_jobs(seen), taxonomy(spark, "r"))
+    with monkeypatch.context() as patch:
+        patch.setattr(live.jobs, "replace", lambda *_, **__: None)
+        retention.expire_jobs(live, archive, seen, date(2026, 3, 4), look_back=1)
+    for _ in range(2):
+        retention.expire_jobs(live, archive, seen, date(2026, 3, 4), look_back=1)
+    assert rows(live.contents()) == [("new", None, 1)]
+    assert rows(archive.contents()) == [(None, None, 1)]
+
+
 def test_a_labelled_change_applies_once(spark, table):
     for _ in range(2):
         table.append(values(spark, ("a", 1)), label="batch-0")

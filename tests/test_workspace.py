@@ -1,22 +1,30 @@
 """Where intermediate results go, and what is removed afterwards."""
 
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 
-from skillsift.workspace import discard_own_folders, materialise, shared_folder
+from skillsift.workspace import discard, discard_own_folders, materialise, shared_folder
 
 
-def session_without_shared_folder(master: str):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf={}, sparkContext=context)
+def test_only_a_local_session_may_fall_back_to_a_local_warehouse(spark, monkeypatch):
+    warehouse = {"spark.sql.warehouse.dir": spark.conf.get("spark.sql.warehouse.dir")}
+    monkeypatch.setattr(spark.conf, "get", warehouse.get)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert shared_folder(spark).startswith(spark.conf.get("spark.sql.warehouse.dir"))
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(spark)
 
 
-def test_only_a_local_session_may_leave_the_shared_folder_unset():
-    assert Path(shared_folder(session_without_shared_folder("local[2]"))).is_dir()
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_without_shared_folder("yarn"))
+def test_only_a_materialised_table_can_be_discarded(spark):
+    stored = materialise(spark.range(3))
+    file = Path(stored.inputFiles()[0].removeprefix("file:"))
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(stored.inputFiles()[0]))
+    assert file.exists()
+    discard(stored)
+    assert not file.exists()
 
 
 def test_results_go_to_the_shared_folder_and_only_they_are_discarded(spark):
