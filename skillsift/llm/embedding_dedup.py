@@ -33,7 +33,8 @@ def embedding_groups(
 
     A null label, or a vector that is null, empty, zero or has a null or non-finite component, links
     with nothing, and neither do vectors of different lengths. A repeated row is one more vector. A
-    row without an id links but is never kept. An empty table stays empty; other columns are ignored.
+    row without an id links but is never kept. An empty table stays empty, and other columns are
+    ignored.
     """
     if not (0 < min_cosine <= 1 and 0 < target_recall <= 1):
         raise ValueError("min_cosine and target_recall must be above 0 and at most 1")

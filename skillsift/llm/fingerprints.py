@@ -20,6 +20,7 @@ from skillsift.operators.ordering import top_per_group
 
 DEFAULT_K = 128
 
+_SKETCH = pa.list_(pa.int64())
 _HASH_RANGE = float(1 << 63)
 
 
@@ -45,7 +46,7 @@ def add_sketches(
     def sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             fields = [
-                pa.array([_sketch(t.as_py(), k, shingle_words) for t in texts], pa.list_(pa.int64()))
+                pa.array([_sketch(text.as_py(), k, shingle_words) for text in texts], _SKETCH)
                 for texts in batch.flatten()
             ]
             yield pa.StructArray.from_arrays(fields, names)

@@ -1,7 +1,7 @@
 """A conditional random field on a graph with loops, solved by loopy belief propagation.
 
 In a skip chain (Sutton and McCallum, 2004), neighbouring tokens are joined as in a linear chain,
-and distant mentions of one word are joined as well, so that what is known of one reaches the others.
+and distant mentions of one word are joined as well, so that evidence for one reaches the others.
 """
 
 from dataclasses import dataclass
@@ -85,8 +85,9 @@ class SkipChainCrf:
         messages = [np.zeros((2, n_labels, ends.shape[1])) for ends in graph.edges]
         anchors = graph.anchored[0]
         votes = (1, 1, np.minimum(1, _VOTES_ON_AN_ANCHOR / np.bincount(anchors)[anchors]))
+        potentials = np.exp(self.potentials)
         for _ in range(_SWEEPS):
-            for ends, sent, pairs, vote in zip(graph.edges, messages, np.exp(self.potentials), votes):
+            for ends, sent, pairs, vote in zip(graph.edges, messages, potentials, votes):
                 for sender, receiver, table, weight in ((0, 1, pairs.T, 1), (1, 0, pairs, vote)):
                     known = _softmax(beliefs.take(ends[sender], axis=1) - sent[sender])
                     message = weight * np.log(table @ known)

@@ -57,14 +57,14 @@ def judge_urls(
 ) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that fits and the ``verdict``.
 
-    ``rules`` have a ``host``, a ``path`` and a ``verdict``, allow or block. A rule fits its host and
-    all subdomains, if the URL's path starts with its own. The longest rule wins; ties go to the
+    ``rules`` have a ``host``, a ``path`` and a ``verdict``, allow or block. A rule fits its host
+    and all subdomains, if the URL's path starts with its own. The longest rule wins; ties go to the
     longer host and then to block. A page that no rule fits is blocked if its canonical URL is that
     of a ``url`` in ``blocked_urls``, and allowed otherwise.
 
-    A URL that is null or lacks ``://`` has an empty host and path, and is allowed. Rules with a null
-    or an empty host are ignored. Repeated pages stay, and an empty table stays empty. Other columns
-    are kept, unless they have the name of a result.
+    A URL that is null or lacks ``://`` has an empty host and path, and is allowed. A rule with a
+    null in it, or with an empty host, is ignored. Repeated pages stay, and an empty table stays
+    empty. Other columns are kept, unless they have the name of a result.
     """
     entries = settle(_entries(rules, blocked_urls))
     depths, lengths, n_bytes = _measure(entries)
@@ -127,7 +127,7 @@ def _measure(entries: DataFrame) -> tuple[list[int], list[int], int]:
         F.count_if(~is_sound),
     ).first()
     if n_unsound:
-        raise ValueError(f"Rules must allow or block, and have at most {_MAX_RULE_CHARS} characters")
+        raise ValueError(f"Rules must allow or block, in at most {_MAX_RULE_CHARS} characters")
     return sorted(depths), sorted(lengths), n_bytes or 0
 
 

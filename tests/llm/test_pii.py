@@ -33,7 +33,12 @@ def plain_spans(text: str) -> list[tuple]:
         ("card", r"[0-9]([ -]?[0-9])+", is_card),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 10 <= len(digits(match)) <= 15),
     ]
-    return [(kind, *m.span()) for kind, rule, ok in kinds for m in re.finditer(rule, text) if ok(m[0])]
+    return [
+        (kind, *match.span())
+        for kind, pattern, passes in kinds
+        for match in re.finditer(pattern, text)
+        if passes(match[0])
+    ]
 
 
 def test_patterns_equal_plain_regular_expressions():
@@ -55,7 +60,8 @@ def test_beliefs_on_a_loop_are_near_the_exact_marginals():
     edges = [np.array(pairs).T for pairs in ([(0, 1), (2, 3)], [(0, 2)], [(1, 3), (1, 4)])]
     exact = np.zeros((3, 5))
     for labels in map(np.array, itertools.product(range(3), repeat=5)):
-        pairs = [table[labels[a], labels[b]].sum() for table, (a, b) in zip(field.potentials, edges)]
+        by_kind = zip(field.potentials, edges)
+        pairs = [table[labels[a], labels[b]].sum() for table, (a, b) in by_kind]
         exact[labels, range(5)] += np.exp(field.weights[labels, range(5)].sum() + sum(pairs))
     found = field.marginals(Graph(np.arange(5)[:, None], *edges))
     assert found == pytest.approx(exact / exact.sum(axis=0), abs=0.02)
@@ -98,7 +104,8 @@ def test_report_on_a_corpus(spark, market_dir):
 
 
 def test_masking_odd_rows(spark, model):
-    docs = corpus.documents(spark, corpus.numbered([*corpus.ODD_TEXTS, "🙂 a@10.0.0.1 or 10.0.0.2"]))
+    rows = corpus.numbered([*corpus.ODD_TEXTS, "🙂 a@10.0.0.1 or 10.0.0.2"])
+    docs = corpus.documents(spark, rows)
     masked = pii.mask_pii(docs, model)
     assert masked.columns == docs.columns
     expected = corpus.numbered([*corpus.ODD_TEXTS, "🙂 [EMAIL] or [IP]"])

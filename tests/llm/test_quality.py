@@ -46,7 +46,8 @@ def test_a_mixed_document_scores_its_share_of_good_text(spark, market_dir, model
     good = next(text for doc_id, text in texts if truth.get(doc_id) and len(text) > 2000)
     # Junk made up for the test, three times as long as the good text.
     junk = "BUY!! NOW### " * (3 * len(good.encode()) // 13)
-    [row] = quality.score_quality(corpus.documents(spark, [(1, f"{good}\n{junk}")]), model).collect()
+    mixed = corpus.documents(spark, [(1, f"{good}\n{junk}")])
+    [row] = quality.score_quality(mixed, model).collect()
     assert row.score == pytest.approx(0.25, abs=0.08)
     assert row.line_scores[0] > 0.9 > 0.1 > row.line_scores[-1]
 

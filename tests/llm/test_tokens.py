@@ -72,7 +72,8 @@ def test_cuts_are_the_cheapest_of_all_choices():
 def test_packing_prefers_document_and_sentence_ends(spark):
     rows = [(1, "a b c"), (2, "a b"), (3, "a b c . d e f . g h i"), (4, "a")]
     pieces = pack_documents(corpus.documents(spark, rows), packing=Packing(window=8))
-    assert sorted(pieces.select("doc_id", "start", "length", "sequence_id", "offset").collect()) == [
+    placed = pieces.select("doc_id", "start", "length", "sequence_id", "offset")
+    assert sorted(placed.collect()) == [
         (1, 0, 4, 0, 0),
         (2, 0, 3, 0, 4),
         (3, 0, 8, 7, 0),

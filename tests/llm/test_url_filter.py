@@ -33,7 +33,7 @@ def test_rules_and_listed_urls(spark):
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://myexample.net/en/", "myexample.net", "/en/", "net/", "block"),
         ("http://both.test?to=http://a.net/", "both.test", "", "both.test", "block"),
-        ("https://www.shop.test:443/a/?y=2&utm_id=3&x=1", "www.shop.test:443", "/a/", None, "block"),
+        ("https://www.shop.test:443/a/?y=2&ref=3&x=1", "www.shop.test:443", "/a/", None, "block"),
         ("http://shop.test/a?x=2", "shop.test", "/a", None, "allow"),
         ("no host", "", "", None, "allow"),
         (None, "", "", None, "allow"),
