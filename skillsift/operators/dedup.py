@@ -42,7 +42,7 @@ def summarise_sightings(sightings: DataFrame, columns: Sequence[str]) -> DataFra
     summary = sightings.groupBy("id").agg(
         first.alias("first"),
         F.count("*").alias("n_rows"),
-        F.count_distinct("query").alias("n_queries"),
+        F.size(F.collect_set("query")).cast("long").alias("n_queries"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
     return summary.select("id", "first.*", "n_rows", "n_queries", "last_fetched_at")

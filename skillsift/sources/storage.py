@@ -10,6 +10,11 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString().rstrip("/")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """The folder on the default file system that Hadoop sets aside for working files."""
+    return spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
     file_system, location = locate(spark, path)

@@ -16,20 +16,21 @@ _STORED: "weakref.WeakKeyDictionary[DataFrame, str]" = weakref.WeakKeyDictionary
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, or else one in the session's warehouse.
 
-    A cluster whose warehouse is on a local disk has to name a folder. What this process puts in
-    the warehouse is removed when it ends.
+    Failing that, Hadoop's scratch folder on the session's file system serves. A cluster never falls
+    back to a local disk. What this process puts in either place is removed when it ends.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/skillsift-scratch"
-    file_system, own_part = storage.locate(spark, f"{folder}/{_THIS_RUN}")
     on_one_machine = spark.sparkContext.master.startswith("local")
-    if file_system.getUri().getScheme() == "file" and not on_one_machine:
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    file_system.mkdirs(own_part)
-    file_system.deleteOnExit(own_part)
-    return folder
+    for parent in (spark.conf.get("spark.sql.warehouse.dir"), storage.scratch_folder(spark)):
+        folder = f"{parent.rstrip('/')}/skillsift-scratch"
+        file_system, own_part = storage.locate(spark, f"{folder}/{_THIS_RUN}")
+        is_shared = on_one_machine or file_system.getUri().getScheme() != "file"
+        if is_shared and file_system.mkdirs(own_part):
+            file_system.deleteOnExit(own_part)
+            return folder
+    raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
