@@ -48,8 +48,10 @@ def _person(rng: random.Random) -> list[_Phrase]:
         [(rng.choice((f"{field.title()}: ", f"my {field} is ")), None), full],
         [(f"{'.'.join(names).lower()}@example.org", None)],
     )
-    mentions = rng.choices([*names, full[0], names[-1].upper()], k=rng.choice((0, 1, 2, 3, 12)))
-    return [rng.choice(introductions), *([(mention, "name")] for mention in mentions)]
+    mentions = rng.choices([*names, full[0], names[-1].upper()], k=rng.randint(0, 4))
+    openers = ("", "", f"{_invented_word(rng)} ")
+    repeats = [[(rng.choice(openers), None), (mention, "name")] for mention in mentions]
+    return [rng.choice(introductions), *repeats]
 
 
 def _credential(rng: random.Random) -> list[_Phrase]:

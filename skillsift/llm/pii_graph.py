@@ -54,10 +54,14 @@ class Candidates:
             self.first_node.append(self._add_text(text, spans, self.first_node[-1]))
         nodes = np.array(self._nodes, np.int64).reshape(-1, 5)
         self.starts, self.ends, shape, cue, opens_sentence = nodes.T
+        edges = (self._adjacent, self._repeated, self._anchored)
+        ends = [np.array(pairs, np.int64).reshape(-1, 2).T.copy() for pairs in edges]
+        # Shouting or opening a sentence says little about a word that repeats one with evidence.
+        echoes = ends[-1][1]
+        shape[echoes[shape[echoes] == _UPPER]] = _CAPITALISED
+        opens_sentence[echoes] = False
         slots = (shape, cue, shape * len(_CUES) + cue, opens_sentence)
         bases = np.cumsum([0, len(_SHAPES), len(_CUES), len(_SHAPES) * len(_CUES)])
-        edges = (self._adjacent, self._repeated, self._anchored)
-        ends = (np.array(pairs, np.int64).reshape(-1, 2).T.copy() for pairs in edges)
         self.graph = Graph(np.column_stack(slots) + bases, *ends)
 
     def _add_text(self, text: str, spans: list[Span], node: int) -> int:

@@ -13,9 +13,9 @@ from skillsift.llm.optimise import minimise
 
 _SWEEPS = 6
 # Mentions beyond this number share the say of so many, or any anchor could be outvoted.
-_VOTES_ON_AN_ANCHOR = 12
+_VOTES_ON_AN_ANCHOR = 4
 _PENALTY = 0.3
-_MAX_STEPS = 60
+_MAX_STEPS = 120
 
 
 class Graph(NamedTuple):
@@ -45,7 +45,11 @@ class SkipChainCrf:
 
     @classmethod
     def fit(cls, graph: Graph, labels: np.ndarray, shape: tuple[int, int]) -> "SkipChainCrf":
-        """Maximise the Bethe approximation of the likelihood. ``shape`` is (labels, features)."""
+        """Maximise the Bethe approximation of the likelihood. ``shape`` is (labels, features).
+
+        The two bonuses are held between -1 and 1. Stronger ones would let messages echo around
+        the loops, and the approximation would no longer be worth maximising.
+        """
         n_labels, n_features = shape
         truth, same = np.eye(n_labels)[:, labels], np.eye(n_labels)
 
@@ -61,15 +65,20 @@ class SkipChainCrf:
 
         observed = counts(truth, [truth[:, a] @ truth[:, b].T for a, b in graph.edges])
         degrees = np.bincount(np.concatenate(graph.edges, axis=1).ravel(), minlength=len(labels))
+        is_bonus = np.isin(np.arange(len(observed)) - n_labels * n_features, (0, 1))
+
+        def bounded(free: np.ndarray) -> np.ndarray:
+            return np.where(is_bonus, np.tanh(free), free)
 
-        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        def objective(free: np.ndarray) -> tuple[float, np.ndarray]:
+            point = bounded(free)
             nodes, pairs = unflatten(point)._beliefs(graph)
             surplus = counts(nodes, [pair.sum(axis=2) for pair in pairs]) - observed
             entropy = sum(_entropy(pair).sum() for pair in pairs) - _entropy(nodes) @ (degrees - 1)
-            value = surplus @ point + entropy + _PENALTY / 2 * point @ point
-            return value, surplus + _PENALTY * point
+            value = surplus @ point + entropy + _PENALTY / 2 * free @ free
+            return value, surplus * np.where(is_bonus, 1 - point**2, 1) + _PENALTY * free
 
-        return unflatten(minimise(objective, len(observed), _MAX_STEPS))
+        return unflatten(bounded(minimise(objective, len(observed), _MAX_STEPS)))
 
     def marginals(self, graph: Graph) -> np.ndarray:
         """The approximate probability of each label (row) at each node (column)."""
@@ -85,9 +94,10 @@ class SkipChainCrf:
         messages = [np.zeros((2, n_labels, ends.shape[1])) for ends in graph.edges]
         anchors = graph.anchored[0]
         votes = (1, 1, np.minimum(1, _VOTES_ON_AN_ANCHOR / np.bincount(anchors)[anchors]))
-        potentials = np.exp(self.potentials)
+        # Anchors speak first, before a crowd of mentions has agreed that there is nothing to find.
+        schedule = list(zip(graph.edges, messages, np.exp(self.potentials), votes))[::-1]
         for _ in range(_SWEEPS):
-            for ends, sent, pairs, vote in zip(graph.edges, messages, potentials, votes):
+            for ends, sent, pairs, vote in schedule:
                 for sender, receiver, table, weight in ((0, 1, pairs.T, 1), (1, 0, pairs, vote)):
                     known = _softmax(beliefs.take(ends[sender], axis=1) - sent[sender])
                     message = weight * np.log(table @ known)
