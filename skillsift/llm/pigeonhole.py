@@ -15,7 +15,6 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skillsift.llm import arrays
 from skillsift.llm.components import spanning_edges

@@ -42,6 +42,7 @@ _FIELD_ENDINGS = ("=", ":", "= ", ": ", '"', "'", " is ", " ist ", " est ")
 _LETTERS = re.compile(r"[^\W\d_]+")
 _ACCENTS = re.compile(r"[\u0300-\u036f]")
 _CONTEXT_CHARS = 24
+_CACHED_CHARS = 32
 
 
 class Candidates:
@@ -73,7 +74,8 @@ class Candidates:
         previous_end, previous_cue = -2, _NO_CUE
         for found in _CANDIDATE.finditer(text):
             start, end = found.span(found.lastindex)
-            shape, key = _describe(text[start:end])
+            describe = _describe_word if end - start <= _CACHED_CHARS else _describe
+            shape, key = describe(text[start:end])
             before = text[max(0, start - _CONTEXT_CHARS) : start]
             cue = _cue_in(before) or (_MAILBOX if key in mailboxes else _NO_CUE)
             if start == previous_end + 1 and before[-1] in " -'":
@@ -97,7 +99,6 @@ class Candidates:
         return node
 
 
-@functools.lru_cache(maxsize=1 << 16)
 def _describe(token: str) -> tuple[int, str]:
     """A token's shape, and the spelling that it shares with its variants in case and accents."""
     decomposed = unicodedata.normalize("NFKD", token.casefold())
@@ -113,6 +114,9 @@ def _describe(token: str) -> tuple[int, str]:
     return _LONG_MIXED if len(token) >= 16 else _MIXED, key
 
 
+_describe_word = functools.lru_cache(maxsize=1 << 16)(_describe)
+
+
 def _cue_in(before: str) -> int:
     if before.endswith(_FIELD_ENDINGS):
         field = _FIELD_BEFORE.search(before)
