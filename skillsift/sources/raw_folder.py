@@ -87,11 +87,9 @@ def read_bodies(spark: SparkSession, raw_dir: str, allow_empty: bool = False) ->
 
     Raises ``FileNotFoundError`` if no file counts, unless that is allowed.
     """
-    if storage.is_folder(spark, raw_dir):
-        files = _top_level(spark.read.load(raw_dir, **_WHOLE_FILES), raw_dir)
-        if allow_empty or not (files.isEmpty() and list_batch_files(spark, raw_dir).isEmpty()):
-            return files
-    raise FileNotFoundError(f"{raw_dir} holds no {SUFFIX} file")
+    if not (allow_empty or storage.has_file(spark, raw_dir, SUFFIX)):
+        raise FileNotFoundError(f"{raw_dir} holds no {SUFFIX} file")
+    return _top_level(spark.read.load(raw_dir, **_WHOLE_FILES), raw_dir)
 
 
 def read_batches(

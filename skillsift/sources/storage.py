@@ -21,6 +21,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def has_file(spark: SparkSession, folder: str, suffix: str) -> bool:
+    """Whether a visible file with the suffix lies directly in a folder. Stops at the first."""
+    if not is_folder(spark, folder):
+        return False
+    file_system, location = locate(spark, folder)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().getName()
+        if name.endswith(suffix) and name[0] not in "._" and entry.isFile():
+            return True
+    return False
+
+
 def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the sub-folders that a Spark write has completed."""
     file_system, pattern = locate(spark, f"{folder}/*/_SUCCESS")
