@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skillsift.llm import arrays
 from skillsift.llm.components import connected_components, lowest_reachable
 from skillsift.llm.multi_index import MultiIndex, unit_rows
-from skillsift.llm.runtime import settle, ship_package
+from skillsift.llm.runtime import settle, ship_package, training_sample
 from skillsift.llm.tiles import Tiles, compare_in_tiles
 
 _VECTORS_PER_STEP = 1024
@@ -53,16 +53,16 @@ def embedding_groups(
     distinct = settle(distinct.withColumn("node", F.monotonically_increasing_id()))
     result = alone
     if n_vectors := distinct.count():
-        index = MultiIndex.fit(_sample(distinct, sample_size), n_vectors, min_cosine, target_recall)
+        sample = training_sample(distinct.select("embedding"), sample_size, n_vectors)
+        index = MultiIndex.fit(_as_matrix(sample), n_vectors, min_cosine, target_recall)
         groups = _groups(distinct, settle(_search(distinct, index, min_cosine, tile_side)))
         result = rows.where(usable).join(groups, content).select(alone.columns).union(alone)
     kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))
     return result.withColumn("kept", kept)
 
 
-def _sample(distinct: DataFrame, size: int) -> np.ndarray:
-    chosen = distinct.select("embedding").orderBy(F.xxhash64("embedding")).limit(size)
-    vectors = chosen.toArrow()["embedding"].combine_chunks()
+def _as_matrix(sample: DataFrame) -> np.ndarray:
+    vectors = sample.toArrow()["embedding"].combine_chunks()
     usual_length = int(np.bincount(vectors.value_lengths().to_numpy()).argmax())
     return _unit_matrix(vectors, max(2, usual_length))
 

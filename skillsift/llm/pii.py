@@ -15,7 +15,7 @@ from skillsift.llm import arrays
 from skillsift.llm.pii_examples import insert_examples
 from skillsift.llm.pii_graph import LABELS, N_FEATURES, Candidates
 from skillsift.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
-from skillsift.llm.runtime import ship_package, whole_text
+from skillsift.llm.runtime import ship_package, training_sample, whole_text
 from skillsift.llm.skip_chain import SkipChainCrf
 
 KINDS = (*PATTERN_KINDS, *LABELS[1:])
@@ -31,7 +31,7 @@ def fit_pii_model(docs: DataFrame, n_examples: int = 400, max_chars: int = 2000)
     teaches the field what the harmless capitalised words of this corpus look like.
     """
     texts = docs.select(whole_text().alias("text")).where(F.length("text").between(1, max_chars))
-    carriers = texts.orderBy(F.xxhash64("text")).limit(n_examples).collect()
+    carriers = training_sample(texts, n_examples, docs.count()).collect()
     return fit_annotated(insert_examples([row.text for row in carriers], n_examples))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skillsift.llm import arrays
 from skillsift.llm.chain_crf import ChainCrf
-from skillsift.llm.runtime import computed_once, ship_package, whole_text
+from skillsift.llm.runtime import computed_once, ship_package, training_sample, whole_text
 
 # The kinds of byte whose share in a line is a feature: capitals, digits, blanks, the punctuation
 # of prose, and other signs.
@@ -82,9 +82,9 @@ def fit_quality_model(
             yield arrays.as_lists(arrays.as_lists(features.ravel(), borders), offsets)
 
     quality = F.col("quality").cast("int")
-    votes = labels.where(quality.isin(0, 1)).groupBy("doc_id").agg(F.avg(quality).alias("label"))
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = votes.where(F.col("label").isin(0, 1)).orderBy(*order).limit(max_documents)
+    given = labels.where(quality.isin(0, 1))
+    votes = given.groupBy("doc_id").agg(F.avg(quality).alias("label"))
+    chosen = training_sample(votes.where(F.col("label").isin(0, 1)), max_documents, given.count())
     texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
     labelled = texts.join(F.broadcast(chosen), "doc_id").distinct()
     lines = labelled.select(
@@ -93,7 +93,7 @@ def fit_quality_model(
         F.xxhash64("text").alias("content"),
         F.posexplode(lines_of("text")).alias("line", "features"),
     )
-    first = lines.orderBy(*order, "content", "line").limit(max_lines)
+    first = lines.orderBy(F.xxhash64("doc_id"), "content", "line").limit(max_lines)
     sample = first.select(F.col("label").cast("long"), "features").toArrow()
 
     features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, _N_FEATURES)

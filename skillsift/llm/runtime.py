@@ -14,6 +14,7 @@ from skillsift.workspace import discard, materialise, session_settings, shared_f
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SAMPLE_MARGIN = 8
 _shipped_to: set[str] = set()
 
 
@@ -70,6 +71,17 @@ def computed_once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
+def training_sample(rows: DataFrame, size: int, n_rows: int) -> DataFrame:
+    """At most ``size`` distinct rows of about ``n_rows``, those whose first column hashes lowest.
+
+    A plain top-k would take ``size`` rows from every partition to one place. Here a threshold on
+    the hash first thins out the rows where they lie.
+    """
+    draw = F.xxhash64(rows.columns[0])
+    share = _SAMPLE_MARGIN * size / max(n_rows, 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).distinct().orderBy(draw).limit(size)
+
+
 def bucket_count(spark: SparkSession, n_records: int, per_bucket: int) -> int:
     """Enough hash buckets to keep each near ``per_bucket`` records and every core at work."""
     return max(spark.sparkContext.defaultParallelism, -(-n_records // per_bucket))
