@@ -1,8 +1,10 @@
 """The recurring themes of job descriptions (latent Dirichlet allocation)."""
 
+import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import HashingTF, StopWordsRemover
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ _ENTITY = r"&#?[A-Za-z0-9]+;"
 _HASHED_WORDS = 1 << 16
 _WORDS_PER_TOPIC = 8
 _PASSES = 12
+# Every description weighs as much as this many words, or a few huge ones would set all the themes.
+_WORDS_PER_JOB = 50.0
+# Most hash slots are empty, so the prior count of each has to be small.
+_WORD_PRIOR = 0.002
 
 
 def description_topics(jobs: DataFrame, n_topics: int = 8, seed: int = 1) -> DataFrame:
@@ -34,10 +40,11 @@ def description_topics(jobs: DataFrame, n_topics: int = 8, seed: int = 1) -> Dat
         encoder = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS)
         # With all jobs in every update and next to no decay, online learning is batch learning.
         lda = LDA(k=n_topics, maxIter=_PASSES, subsamplingRate=1.0, learningDecay=1e-9, seed=seed)
-        model = lda.setOptimizeDocConcentration(False).fit(encoder.transform(texts))
+        lda.setOptimizeDocConcentration(False).setTopicConcentration(_WORD_PRIOR)
+        documents = _equally_long(encoder.transform(texts))
+        model = lda.setFeaturesCol("counts").fit(documents)
         names = _topic_names(model, texts, encoder)
-        mixed = model.transform(encoder.transform(texts))
-        mixed = mixed.withColumn("mix", vector_to_array(F.col("topicDistribution")))
+        mixed = model.transform(documents).withColumn("mix", vector_to_array(F.col("topicDistribution")))
 
     weight = F.when(F.size("words") > 0, F.col("weight")).otherwise(1 / n_topics).alias("weight")
     rows = mixed.select("id", "words", F.posexplode("mix").alias("topic_no", "weight"))
@@ -53,9 +60,21 @@ def _words() -> Column:
     return F.filter(words, lambda word: ~word.isin(sorted(stop_words)))
 
 
+def _equally_long(hashed: DataFrame) -> DataFrame:
+    shares = Normalizer(p=1, inputCol="features", outputCol="shares").transform(hashed)
+    factors = Vectors.dense([_WORDS_PER_JOB] * _HASHED_WORDS)
+    scale = ElementwiseProduct(scalingVec=factors, inputCol="shares", outputCol="counts")
+    return scale.transform(shares)
+
+
 def _topic_names(model: LDAModel, texts: DataFrame, encoder: HashingTF) -> list[str]:
-    """Each topic's strongest hash slots, spelled as the commonest word in each."""
-    strongest = (-model.topicsMatrix().toArray()).argsort(axis=0)[:_WORDS_PER_TOPIC].T
+    """The hash slots that most set each topic apart, spelled as the commonest word in each.
+
+    Boilerplate, which all topics share, thus names none of them.
+    """
+    counts = model.topicsMatrix().toArray()
+    lift = counts / counts.sum(axis=0) / (counts.sum(axis=1, keepdims=True) / counts.sum())
+    strongest = (-counts * np.log(lift)).argsort(axis=0)[:_WORDS_PER_TOPIC].T
     uses = texts.select(F.explode("words").alias("word")).groupBy("word").count()
     hashed = encoder.transform(uses.withColumn("words", F.array("word")))
     slotted = hashed.withColumn("slot", F.unwrap_udt("features")["indices"][0])
