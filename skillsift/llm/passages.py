@@ -26,6 +26,7 @@ _BLOCK_BYTES = 8 << 20
 _RECORDS_PER_BUCKET = 1 << 20
 # Anchors are compared on this many bits more than it takes to number them.
 _SPARE_BITS = 12
+_PACKET = "bucket long, records binary"
 _PASSAGE = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -102,20 +103,28 @@ def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            anchors = [segments_of(text.as_py(), window)[1] for text in block["bytes"]]
+            distinct, _ = arrays.runs(block["doc_id"].to_numpy(), block["content"].to_numpy())
+            anchors = [segments_of(block["bytes"][row].as_py(), window)[1] for row in distinct]
             counts = np.array([len(own) for own in anchors])
-            doc_ids = np.repeat(block["doc_id"].to_numpy(), counts)
+            doc_ids = np.repeat(block["doc_id"].to_numpy()[distinct], counts)
             numbers = arrays.ranges(np.zeros_like(counts), counts)
-            yield _packets(np.concatenate(anchors) >> unused_bits, doc_ids, numbers, n_buckets)
+            yield _by_anchor(np.concatenate(anchors) >> unused_bits, doc_ids, numbers, n_buckets)
+
+    def answer(packets: pa.Table) -> pa.Table:
+        anchors, doc_ids, numbers, shared = _records(packets, 4)
+        order = np.argsort(anchors)
+        _, counts = arrays.runs(anchors[order])
+        shared[order[np.repeat(counts > 1, counts)]] = 1
+        doc_ids, numbers = doc_ids[shared == 1], numbers[shared == 1]
+        return pa.table(_deal(_bucket_of(doc_ids, n_buckets), doc_ids, numbers))
 
     # A task that runs again must form the same blocks, since they decide where records go.
-    ordered = texts.select("doc_id", "bytes").sortWithinPartitions("doc_id", "bytes")
-    packets = ordered.mapInArrow(send, "bucket long, records binary")
-    found = packets.groupBy("bucket").applyInArrow(_repeated, "doc_id long, segments array<int>")
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_set("segments")).alias("segments"))
+    sent = texts.sortWithinPartitions("doc_id", "content").mapInArrow(send, _PACKET)
+    answers = sent.groupBy("bucket").applyInArrow(answer, _PACKET)
+    return answers.groupBy("bucket").applyInArrow(_by_document, "doc_id long, segments array<int>")
 
 
-def _packets(
+def _by_anchor(
     anchors: np.ndarray, doc_ids: np.ndarray, numbers: np.ndarray, n_buckets: int
 ) -> pa.RecordBatch:
     """Deal segments to buckets by anchor.
@@ -127,29 +136,37 @@ def _packets(
     starts, counts = arrays.runs(anchors[order])
     known = np.empty_like(anchors)
     known[order] = np.repeat(counts > 1, counts)
-    buckets = doc_ids % n_buckets
+    buckets = _bucket_of(doc_ids + numbers // _WINDOWS_PER_STEP, n_buckets)
     firsts = np.minimum.reduceat(order, starts)
     buckets[firsts] = anchors[firsts] % n_buckets
+    return _deal(buckets, anchors, doc_ids, numbers, known)
 
-    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-    starts, _ = arrays.runs(buckets[order])
-    columns = (anchors, doc_ids, numbers, known)
-    parts = (np.stack([column[own] for column in columns]) for own in np.split(order, starts[1:]))
-    packed = [arrays.pack(part) for part in parts]
-    return pa.record_batch({"bucket": buckets[order[starts]], "records": packed})
 
+def _by_document(packets: pa.Table) -> pa.Table:
+    doc_ids, numbers = _records(packets, 2)
+    order = np.argsort(doc_ids)
+    starts, counts = arrays.runs(doc_ids[order])
+    segments = arrays.as_lists(numbers[order].astype(np.int32), arrays.offsets_of(counts))
+    return pa.table({"doc_id": doc_ids[order[starts]], "segments": segments})
 
-def _repeated(bucket: pa.Table) -> pa.Table:
-    records = (arrays.unpack(packet, np.int64, 4) for packet in bucket["records"].to_pylist())
-    anchors, doc_ids, numbers, shared = np.concatenate(list(records), axis=1)
-    order = np.argsort(anchors)
-    _, counts = arrays.runs(anchors[order])
-    shared[order[np.repeat(counts > 1, counts)]] = 1
-    kept = np.flatnonzero(shared)
-    kept = kept[np.argsort(doc_ids[kept], kind="stable")]
-    starts, counts = arrays.runs(doc_ids[kept])
-    segments = arrays.as_lists(numbers[kept].astype(np.int32), arrays.offsets_of(counts))
-    return pa.table({"doc_id": doc_ids[kept[starts]], "segments": segments})
+
+def _bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
+    return (arrays.scramble(keys.view(np.uint64)) >> np.uint64(32)).view(np.int64) % n_buckets
+
+
+def _deal(buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """The rows of some columns as one compressed packet per bucket."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    starts, counts = arrays.runs(buckets[order])
+    parts = (order[start : start + count] for start, count in zip(starts, counts))
+    packed = [arrays.pack(np.stack([column[part] for column in columns])) for part in parts]
+    records = pa.array(packed, pa.binary())
+    return pa.record_batch({"bucket": buckets[order[starts]], "records": records})
+
+
+def _records(packets: pa.Table, n_columns: int) -> np.ndarray:
+    parts = [arrays.unpack(packet.as_py(), np.int64, n_columns) for packet in packets["records"]]
+    return np.concatenate(parts, axis=1)
 
 
 def _passages(text: bytes, shared: np.ndarray, window: int) -> Iterator[tuple]:
