@@ -42,11 +42,13 @@ def drop_near_duplicates(
     of rows that are equal in id and text any one stays.
     """
     members = _members(_fingerprints(docs, shingle_words), max_distance, n_partitions)
-    keepers = members.groupBy("component").agg(F.min("first")["key"].alias("key"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    keyed = docs.select(F.struct("*").alias("row"), row_key().alias("key"))
+    keepers = members.groupBy("component").agg(F.min("first").alias("first")).select("first.key.*")
+    # An inner join on plain columns stays above the window, and shares its shuffle of the texts.
+    key = keepers.columns
+    keyed = docs.select(F.struct("*").alias("row"), *(row_key()[name].alias(name) for name in key))
+    copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
     distinct = keyed.withColumn("copy", copy).where(F.col("copy") == 1)
-    return distinct.join(keepers, "key", "left_semi").select("row.*")
+    return distinct.join(keepers, key).select("row.*")
 
 
 def simhash(text: bytes, shingle_words: int) -> int:

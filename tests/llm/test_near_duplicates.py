@@ -49,6 +49,12 @@ def test_simhash_groups_equal_brute_force(spark):
     assert sorted(row.doc_id for row in kept.collect()) == sorted(one_each.values())
 
 
+def test_dropping_shuffles_the_texts_once(spark, spread_out, capsys):
+    drop_near_duplicates(materialise(corpus.documents(spark, [(1, "a")]))).explain()
+    above_the_texts = capsys.readouterr().out.partition("FileScan")[0]
+    assert above_the_texts.count("Exchange") == 1
+
+
 def test_simhash_of_a_text_that_is_hashed_in_parts():
     text = " ".join(f"{number}{'x' * 9000}" for number in range(150))
     assert simhash(text.encode(), 4) % (1 << 64) == plain_simhash(text)
