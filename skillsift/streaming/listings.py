@@ -18,14 +18,20 @@ from skillsift.streaming.runner import LiveTable, first_arrivals, keep_current
 def live_search_alerts(
     sightings: DataFrame, searches: DataFrame, path: str, interval: str | None = None
 ) -> LiveTable:
-    """One alert per search and posting, with a run in which it was found to match.
+    """One alert per search and posting, with the first run in which it was found to match.
 
     Phrases are read when the stream starts, so a new one takes effect after a restart.
     """
     table = KeyedTable(sightings.sparkSession, path, ["search_id", "id"])
     hits = search_hits(standardise(identified(sightings)), searches, fetch_day())
-    alerts = first_arrivals(hits.select(*table.keys, "phrase", "fetched_at"), table.keys)
-    return keep_current(table, alerts, table.append, interval)
+
+    def alert(found: DataFrame, label: str) -> None:
+        alerts = found.groupBy(*table.keys, "phrase").agg(F.min("fetched_at").alias("fetched_at"))
+        if table.version():
+            alerts = alerts.join(table.entries(of=found), table.keys, "left_anti")
+        table.append(alerts, label)
+
+    return keep_current(table, hits.select(*table.keys, "phrase", "fetched_at"), alert, interval)
 
 
 def live_listing_spells(

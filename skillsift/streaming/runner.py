@@ -4,7 +4,7 @@ Postings arrive weeks late and none may be dropped, so no stream has a watermark
 grows with the number of keys, and is kept in RocksDB rather than on the executors' heaps.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -76,13 +76,13 @@ def keep_current(
     return LiveTable(table, query, create_empty)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """One row of a stream for each value of ``keys`` (by default all columns), as it first arrives.
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once, in the micro-batch in which it first arrives.
 
     Keyed state decides what is new, so no clock has a say. The copies of a row are first thinned
     out in separate lanes, or all of them would go to one task.
     """
-    keys = list(keys or stream.columns)
+    keys = stream.columns
     in_lanes = stream.withColumn("_lane", F.spark_partition_id() % _LANES)
     return in_lanes.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(keys)
 
