@@ -21,6 +21,31 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of unsigned 64-bit hashes, and the hashes in that order.
+
+    Sorting values is several times faster than sorting places, so each place rides in the low bits
+    of its hash. The rare hashes that differ only in those bits are put right afterwards.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    order = tagged.view(np.int64)
+    in_order = hashes[order]
+    if (in_order[1:] < in_order[:-1]).any():
+        mended = np.argsort(in_order, kind="stable")
+        return order[mended], in_order[mended]
+    return order, in_order
+
+
+def group_equal(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A stable order that brings equal 64-bit integers together, and its :func:`runs`."""
+    order, in_order = sort_hashes(scramble(values.view(np.uint64)))
+    return order, *runs(in_order)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of the consecutive items starts, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -76,7 +101,7 @@ def flatten_groups(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
 def pack(numbers: np.ndarray) -> bytes:
     """Compress a vector or the rows of a matrix byte by byte, so that unused high bytes vanish."""
     planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(*numbers.shape, numbers.itemsize)
-    return _COMPRESSOR.compress(planes.swapaxes(-1, -2).tobytes())
+    return _COMPRESSOR.compress(planes.swapaxes(-1, -2).ravel())
 
 
 def unpack(packed: bytes, dtype: type, n_rows: int = 1) -> np.ndarray:

@@ -10,6 +10,7 @@ of hashes only lets a passage through needlessly.
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,10 @@ from pyspark.sql import functions as F
 from skillsift.llm import arrays
 from skillsift.llm.runtime import bucket_count, row_key, settle, whole_text
 
-_WINDOWS_PER_STEP = 1 << 16
+# The hashes of one step stay in the processor's cache.
+_WINDOWS_PER_STEP = 1 << 14
+# Segments and passages also end after this many windows of a text, however monotonous it is.
+_MAX_WINDOWS = 1 << 16
 _SEGMENTS_PER_PASSAGE = 16
 _BLOCK_BYTES = 8 << 20
 _RECORDS_PER_BUCKET = 1 << 20
@@ -40,6 +44,19 @@ _PASSAGE = pa.schema(
 )
 
 
+class _Segments(NamedTuple):
+    """The segments of several texts, in order. Places count from the start of ``content``."""
+
+    content: bytes
+    borders: np.ndarray
+    starts: np.ndarray
+    anchors: np.ndarray
+
+    @property
+    def per_text(self) -> np.ndarray:
+        return np.diff(np.searchsorted(self.starts, self.borders))
+
+
 def candidate_passages(docs: DataFrame, window: int) -> DataFrame:
     """Passages that between them hold every window that occurs in two documents.
 
@@ -54,14 +71,7 @@ def candidate_passages(docs: DataFrame, window: int) -> DataFrame:
     ).where(F.col("doc_id").isNotNull() & (F.octet_length("bytes") >= window))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            found = [
-                (doc_id.as_py(), content.as_py(), *passage)
-                for doc_id, content, text, shared in zip(*block.columns)
-                for passage in _passages(text.as_py(), shared.values.to_numpy(), window)
-            ]
-            if found:
-                yield pa.record_batch(list(zip(*found)), schema=_PASSAGE)
+        return (_passages(block, window) for block in _blocks(batches))
 
     marked = texts.join(settle(_shared_segments(texts, window)), "doc_id")
     return marked.select("doc_id", "content", "bytes", "segments").mapInArrow(
@@ -71,27 +81,43 @@ def candidate_passages(docs: DataFrame, window: int) -> DataFrame:
     )
 
 
-def segments_of(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first window and the anchor of each segment of a text that has at least one window."""
-    anchor_length, starts, anchors = window * 2 // 3 // 8 * 8, [], []
-    for origin in range(0, len(text) - window + 1, _WINDOWS_PER_STEP):
-        n_bytes = min(len(text) - origin, _WINDOWS_PER_STEP + window - 1)
-        hashes, covered = np.ndarray(n_bytes - 7, "<u8", text, origin, strides=(1,)).copy(), 8
-        while covered < anchor_length:
-            step = min(covered, anchor_length - covered)
-            hashes = arrays.scramble(hashes[:-step] + np.uint64(step)) + hashes[step:]
-            covered += step
-        lowest = arrays.scramble(hashes)
-        while covered < window:
-            step = min(covered - anchor_length + 1, window - covered)
-            lowest = np.minimum(lowest[:-step], lowest[step:])
-            covered += step
-        firsts = np.append(0, np.flatnonzero(lowest[1:] != lowest[:-1]) + 1)
+def _segments_of(texts: pa.Array, window: int) -> _Segments:
+    """Cut texts that each have a window, all in one sweep. No text affects the cuts of another."""
+    content, lengths = b"".join(texts.to_pylist()), pc.binary_length(texts).to_numpy()
+    borders, n_parts = arrays.offsets_of(lengths), (lengths - window) // _MAX_WINDOWS + 1
+    within = _MAX_WINDOWS * arrays.ranges(np.zeros_like(n_parts), n_parts)
+    must_start, may_start = np.zeros(len(content), bool), np.ones(len(content), bool)
+    must_start[np.repeat(borders[:-1], n_parts) + within] = True
+    for overhang in range(1, window):
+        may_start[borders[1:] - overhang] = False
+
+    starts, anchors, previous = [], [], 0
+    for origin in range(0, len(content) - window + 1, _WINDOWS_PER_STEP):
+        lowest = _lowest_hashes(content[origin : origin + _WINDOWS_PER_STEP + window - 1], window)
+        changes = np.append(lowest[0] != previous, lowest[1:] != lowest[:-1])
+        step, previous = slice(origin, origin + len(lowest)), lowest[-1]
+        firsts = np.flatnonzero(changes & may_start[step] | must_start[step])
         starts.append(origin + firsts)
         anchors.append(lowest[firsts])
     # Minima crowd near zero; hashing them again makes all their bits even.
     evened = arrays.scramble(np.concatenate(anchors)) >> np.uint64(1)
-    return np.concatenate(starts), evened.view(np.int64)
+    return _Segments(content, borders, np.concatenate(starts), evened.view(np.int64))
+
+
+def _lowest_hashes(content: bytes, window: int) -> np.ndarray:
+    """For each window, the lowest hash of the strings of about two thirds its length inside it."""
+    anchor_length = window * 2 // 3 // 8 * 8
+    hashes, covered = np.ndarray(len(content) - 7, "<u8", content, strides=(1,)).copy(), 8
+    while covered < anchor_length:
+        step = min(covered, anchor_length - covered)
+        hashes = arrays.scramble(hashes[:-step] + np.uint64(step)) + hashes[step:]
+        covered += step
+    lowest = arrays.scramble(hashes)
+    while covered < window:
+        step = min(covered - anchor_length + 1, window - covered)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        covered += step
+    return lowest
 
 
 def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
@@ -104,16 +130,15 @@ def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             distinct, _ = arrays.runs(block["doc_id"].to_numpy(), block["content"].to_numpy())
-            anchors = [segments_of(block["bytes"][row].as_py(), window)[1] for row in distinct]
-            counts = np.array([len(own) for own in anchors])
+            segments = _segments_of(block["bytes"].take(distinct), window)
+            counts = segments.per_text
             doc_ids = np.repeat(block["doc_id"].to_numpy()[distinct], counts)
             numbers = arrays.ranges(np.zeros_like(counts), counts)
-            yield _by_anchor(np.concatenate(anchors) >> unused_bits, doc_ids, numbers, n_buckets)
+            yield _by_anchor(segments.anchors >> unused_bits, doc_ids, numbers, n_buckets)
 
     def answer(packets: pa.Table) -> pa.Table:
         anchors, doc_ids, numbers, shared = _records(packets, 4)
-        order = np.argsort(anchors)
-        _, counts = arrays.runs(anchors[order])
+        order, _, counts = arrays.group_equal(anchors)
         shared[order[np.repeat(counts > 1, counts)]] = 1
         doc_ids, numbers = doc_ids[shared == 1], numbers[shared == 1]
         return pa.table(_deal(_bucket_of(doc_ids, n_buckets), doc_ids, numbers))
@@ -132,20 +157,18 @@ def _by_anchor(
     Only one segment per block has to reach its anchor's own bucket. Any others are known to be
     shared already and are scattered, so that a very common anchor overfills no bucket.
     """
-    order = np.argsort(anchors)
-    starts, counts = arrays.runs(anchors[order])
+    order, starts, counts = arrays.group_equal(anchors)
     known = np.empty_like(anchors)
     known[order] = np.repeat(counts > 1, counts)
-    buckets = _bucket_of(doc_ids + numbers // _WINDOWS_PER_STEP, n_buckets)
-    firsts = np.minimum.reduceat(order, starts)
+    buckets = _bucket_of(doc_ids + numbers // _MAX_WINDOWS, n_buckets)
+    firsts = order[starts]
     buckets[firsts] = anchors[firsts] % n_buckets
     return _deal(buckets, anchors, doc_ids, numbers, known)
 
 
 def _by_document(packets: pa.Table) -> pa.Table:
     doc_ids, numbers = _records(packets, 2)
-    order = np.argsort(doc_ids)
-    starts, counts = arrays.runs(doc_ids[order])
+    order, starts, counts = arrays.group_equal(doc_ids)
     segments = arrays.as_lists(numbers[order].astype(np.int32), arrays.offsets_of(counts))
     return pa.table({"doc_id": doc_ids[order[starts]], "segments": segments})
 
@@ -169,21 +192,40 @@ def _records(packets: pa.Table, n_columns: int) -> np.ndarray:
     return np.concatenate(parts, axis=1)
 
 
-def _passages(text: bytes, shared: np.ndarray, window: int) -> Iterator[tuple]:
-    """Join neighbouring shared segments. Texts with one id see each other's numbers, harmlessly."""
-    starts, anchors = segments_of(text, window)
-    ends = np.append(starts[1:] + window - 1, len(text))
-    shared = np.unique(shared[shared < len(starts)])
-    if not len(shared):
-        return
-    starts, ends, anchors = starts[shared], ends[shared], anchors[shared]
-    begins = ((anchors >> 32) % _SEGMENTS_PER_PASSAGE == 0) | (starts % _WINDOWS_PER_STEP == 0)
-    firsts = np.flatnonzero(begins | np.append(True, shared[1:] != shared[:-1] + 1))
-    lasts = np.append(firsts[1:], len(shared)) - 1
-    lowest = np.minimum.reduceat(anchors, firsts)
-    for start, end, anchor in zip(starts[firsts].tolist(), ends[lasts].tolist(), lowest.tolist()):
-        content = text[start:end]
-        yield start, end - start, anchor, hashlib.blake2b(content, digest_size=16).digest(), content
+def _passages(block: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """Join neighbouring shared segments."""
+    content, borders, starts, anchors = segments = _segments_of(block["bytes"], window)
+    shared = _listed_segments(block["segments"], segments.per_text)
+    rows = np.searchsorted(borders, starts[shared], "right") - 1
+    within = starts[shared] - borders[rows]
+    begins = ((anchors[shared] >> 32) % _SEGMENTS_PER_PASSAGE == 0) | (within % _MAX_WINDOWS == 0)
+    firsts, counts = arrays.runs(np.cumsum(begins), shared - np.arange(len(shared)))
+
+    rows, first, following = rows[firsts], starts[shared[firsts]], shared[firsts] + counts
+    ends = np.minimum(np.append(starts, len(content))[following] + window - 1, borders[rows + 1])
+    found = [content[start:end] for start, end in zip(first.tolist(), ends.tolist())]
+    columns = {
+        "doc_id": block["doc_id"].take(rows),
+        "content": block["content"].take(rows),
+        "start": within[firsts],
+        "length": ends - first,
+        "anchor": np.minimum.reduceat(anchors[shared], firsts),
+        "passage": [hashlib.blake2b(passage, digest_size=16).digest() for passage in found],
+        "bytes": found,
+    }
+    return pa.record_batch(columns, schema=_PASSAGE)
+
+
+def _listed_segments(lists: pa.ListArray, per_text: np.ndarray) -> np.ndarray:
+    """The places, among all segments, of those that each text lists by its own numbers.
+
+    Texts with one id see each other's numbers, harmlessly.
+    """
+    numbers = lists.flatten().to_numpy()
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    is_listed = np.zeros(per_text.sum(), bool)
+    is_listed[(arrays.offsets_of(per_text)[rows] + numbers)[numbers < per_text[rows]]] = True
+    return np.flatnonzero(is_listed)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -199,10 +199,9 @@ def _sort_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]
     fills the buckets evenly and sorts as one machine word, and then by the pair itself.
     """
     keys = arrays.scramble(arrays.scramble(first.view(np.uint64)) + second.view(np.uint64))
-    order = np.argsort(keys)
-    in_order = keys[order]
+    order, in_order = arrays.sort_hashes(keys)
     starts, counts = arrays.runs(in_order, first[order])
-    if (in_order[starts[1:]] == in_order[starts[:-1]]).any():
+    if len(starts) > 1 + np.count_nonzero(in_order[1:] != in_order[:-1]):
         order = np.lexsort((first, keys))
         starts, counts = arrays.runs(in_order, first[order])
     return order, starts, counts, in_order[starts]
