@@ -15,7 +15,8 @@ class TermMatcher:
 
     Up to ``max_inline`` terms are compiled into the query, where matching is one expression with
     no join. A longer table stays distributed: each text is cut into all spans that are as long as
-    some term, and those are joined to the table. Both ways find the same terms.
+    some term, and those are joined to the table. Both ways find the same terms. A few terms that
+    are too long to compile go the second way alone, without slowing the search for the others.
     """
 
     def __init__(
@@ -25,12 +26,14 @@ class TermMatcher:
         self._whole_words = whole_words
         if_short = F.when(F.length("term") <= _MAX_INLINE_TERM_LENGTH, F.col("term"))
         head = [row[0] for row in self._terms.select(if_short).take(max_inline + 1)]
-        self._inline = head if len(head) <= max_inline and None not in head else None
+        self._is_few = len(head) <= max_inline
+        self._has_long = None in head
+        self._inline = [term for term in head if term is not None] if self._is_few else []
 
     @property
     def is_small(self) -> bool:
         """Whether the table passed the size check."""
-        return self._inline is not None
+        return self._is_few and not self._has_long
 
     def tag(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
         """Add the list of terms in ``text``: each once, in no set order, never null."""
@@ -45,10 +48,12 @@ class TermMatcher:
 
     def explode(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
         """One row per input row and term in its ``text``. Also works on a stream."""
+        found = find_terms(text, self._inline, self._whole_words)
         if self.is_small:
-            found = find_terms(text, self._inline, self._whole_words)
             return rows.withColumn(name, F.explode(found))
-        lengths = self._terms.select(span_length(F.col("term"), self._whole_words)).distinct()
+        is_long = F.length("term") > _MAX_INLINE_TERM_LENGTH
+        others = self._terms.where(is_long) if self._is_few else self._terms
+        lengths = others.select(span_length(F.col("term"), self._whole_words)).distinct()
         spans = find_spans(text, [row[0] for row in lengths.collect()], self._whole_words)
-        candidates = rows.withColumn(name, F.explode(spans))
+        candidates = rows.withColumn(name, F.explode(F.array_union(found, spans)))
         return candidates.join(self._terms.toDF(name), name, "left_semi").select(candidates.columns)

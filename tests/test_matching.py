@@ -78,6 +78,16 @@ def test_a_very_long_term_is_not_compiled(spark):
     assert rows(matcher.explode(texts, F.col("text"), "found")) == [(f"a {term}.", term)]
 
 
+@pytest.mark.parametrize("whole_words", [True, False])
+def test_short_terms_stay_compiled_beside_a_very_long_one(spark, whole_words):
+    long = "x" * 300
+    matcher = TermMatcher(frame(spark, "term STRING", [("sql",), ("c++",), (long,)]), whole_words)
+    texts = frame(spark, "no INT, text STRING", [(1, f"SQL, {long}"), (2, "c++ sql"), (3, None)])
+    found = matcher.explode(texts, F.col("text"), "found")
+    assert rows(found, "no", "found") == [(1, "sql"), (1, long), (2, "c++"), (2, "sql")]
+    assert "|sql)" in found._jdf.queryExecution().analyzed().toString()
+
+
 def occurs(term: str, text: str, whole_words: bool) -> bool:
     for start in range(len(text) + 1):
         neighbours = {text[:start][-1:], text[start + len(term) :][:1]}
