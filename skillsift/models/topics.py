@@ -44,7 +44,8 @@ def description_topics(jobs: DataFrame, n_topics: int = 8, seed: int = 1) -> Dat
         documents = _equally_long(encoder.transform(texts))
         model = lda.setFeaturesCol("counts").fit(documents)
         names = _topic_names(model, texts, encoder)
-        mixed = model.transform(documents).withColumn("mix", vector_to_array(F.col("topicDistribution")))
+        mix = vector_to_array(F.col("topicDistribution"))
+        mixed = model.transform(documents).withColumn("mix", mix)
 
     weight = F.when(F.size("words") > 0, F.col("weight")).otherwise(1 / n_topics).alias("weight")
     rows = mixed.select("id", "words", F.posexplode("mix").alias("topic_no", "weight"))

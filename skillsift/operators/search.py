@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from skillsift import defaults
 from skillsift.functions import predicates
 from skillsift.operators.matching import TermMatcher
-from skillsift.operators.ordering import SlicedWindow
+from skillsift.operators.ordering import SlicedWindow, top_per_group
 from skillsift.workspace import materialise
 
 _FILTER_COUNTS = ("n_keyword", "n_country", "n_recent", "n_workplace", "n_commitment", "n_hits")
+# The largest rank up to which Spark, by default, limits a window's groups before the shuffle.
+_MAX_EARLY_LIMIT = 1000
 
 
 def default_searches(phrases: DataFrame) -> DataFrame:
@@ -42,14 +44,14 @@ def search_hits(jobs: DataFrame, searches: DataFrame, as_of: Column) -> DataFram
 
 def number_hits(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``pos``, a hit's place in its search from 0: newest first, then by id, nulls last."""
-    window = SlicedWindow(keys, [F.desc_nulls_last("posted_date"), F.asc_nulls_last("id")])
+    window = SlicedWindow(keys, _newest_first())
     return window.position(window.slice(hits), "pos").select(*hits.columns, "pos")
 
 
 def paginate(hits: DataFrame, page_size: int = defaults.PAGE_SIZE) -> DataFrame:
     """Put each search's hits on pages numbered from 0, up to the search's own ``max_pages``."""
     listed = hits.select("search_id", "max_pages", "id", "posted_date")
-    numbered = number_hits(listed, ["search_id"])
+    numbered = number_hits(_within_reach(listed, page_size), ["search_id"])
     paged = numbered.withColumn("page", F.floor(F.col("pos") / page_size).cast("int"))
     wanted = F.col("max_pages").isNull() | (F.col("page") < F.col("max_pages"))
     return paged.where(wanted).select("search_id", "page", "pos", "id", "posted_date")
@@ -93,6 +95,22 @@ def filter_counts(jobs: DataFrame, searches: DataFrame, as_of: Column) -> DataFr
     return counts.groupBy("search_id").agg(*totals)
 
 
+def _within_reach(hits: DataFrame, page_size: int) -> DataFrame:
+    """Drop, in each task, hits that lie far beyond the last page of a search with few pages.
+
+    The hits of other searches all stay, because each is a group of its own.
+    """
+    has_few_pages = F.col("max_pages") <= _MAX_EARLY_LIMIT // page_size
+    alone = F.when(has_few_pages, None).otherwise(F.struct("id"))
+    grouped, keys = hits.withColumn("alone", alone), ["search_id", "alone"]
+    leading = top_per_group(grouped, keys, _newest_first(), _MAX_EARLY_LIMIT, "rank")
+    return leading.select(hits.columns)
+
+
+def _newest_first() -> list[Column]:
+    return [F.desc_nulls_last("posted_date"), F.asc_nulls_last("id")]
+
+
 def _phrase_matcher(searches: DataFrame) -> TermMatcher:
     return TermMatcher(searches.select(F.lower("phrase")), whole_words=False)
 

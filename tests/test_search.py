@@ -57,6 +57,17 @@ def test_pages_run_from_new_to_undated_and_stop_at_the_cap(spark, listed):
     ]
 
 
+def test_every_page_up_to_the_cap_is_filled_however_many_hits_there_are(spark):
+    caps = F.array(*(F.lit(cap).cast("int") for cap in (0, 25, 26, None)))
+    hits = spark.range(2500).select(
+        F.posexplode(caps).alias("search_id", "max_pages"),
+        F.format_string("%04d", "id").alias("id"),
+        F.lit(TODAY).alias("posted_date"),
+    )
+    in_place = paginate(hits).where(F.col("pos") == F.col("id").cast("long"))
+    assert rows(in_place.groupBy("search_id").count()) == [(1, 1000), (2, 1040), (3, 2500)]
+
+
 def test_relevance_prefers_rare_words_and_short_texts_and_reads_to_the_end(spark):
     texts = [
         ("rare", "Rust"),
