@@ -1,16 +1,17 @@
 """For every job, the most similar jobs at other companies, by the Jaccard similarity of tools.
 
 Nearly a third of all jobs list SQL, so pairing the jobs that share a tool is out of the question.
-Equal lists are searched once, in an LSH forest (Bawa, Condie and Ganesan, 2005). In each tree the
-lists are sorted by a string of MinHashes, so a crowd that shares the first ones is split by the
-next, as far as needed. Each list is then compared exactly with the lists around it, which are those
-that share the longest prefix. The work is linear, and the same for lists of any length.
+Equal lists are searched once, with a prefix filter (Chaudhuri, Ganti and Kaushik, 2006): two lists
+that reach the threshold must share one of the rarest tools of each, so they meet in that tool's
+bucket. All lists of a bucket are compared, which makes the result exact. That work is quadratic in
+a bucket's size, so a crowded one is cut into tiles that go to different tasks.
 
 To recommend k jobs, a *shortlist* twice that long with at most k from one company is enough:
 whatever a job's own company, that leaves k others at least as good as any job not on the list.
 """
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,23 +20,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillsift.functions.text import folded_set
-from skillsift.operators.ordering import SlicedWindow, top_per_group
+from skillsift.operators.ordering import top_per_group
 from skillsift.workspace import materialise, spread
 
 # Task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PAIR = "list BIGINT, other BIGINT, similarity DOUBLE"
-_DEPTH = 24
-_LISTS_PER_TASK = 8192
+_TILE = ["bucket", "low", "high"]
+# These divide up the work, and have no bearing on the similarities found.
+_COMMON_SHARE = 1 / 32
+_LISTS_PER_BUCKET = 128
+_ROWS_PER_STEP = 128
+_TOOLS_PER_STEP = 1024
 
 
 def similar_jobs(
-    jobs: DataFrame, k: int = 5, threshold: float = 0.6, n_trees: int = 12, reach: int = 128
+    jobs: DataFrame, k: int = 5, threshold: float = 0.6, block: int = 4096
 ) -> DataFrame:
     """Up to ``k`` rows per job: ``similar_id``, ``match_rank`` and the exact ``similarity``.
 
-    More trees, or a longer ``reach`` to either side within one, miss fewer of the best matches.
+    No better match is left out. A task compares about ``block`` lists with as many at a time.
     """
     tools = F.sort_array(F.transform(folded_set("technical_tools"), lambda tool: F.xxhash64(tool)))
     listed = jobs.dropna(subset=["id", "company_name"]).select(
@@ -48,7 +53,7 @@ def similar_jobs(
     owner = F.when(F.min("company") == F.max("company"), F.min("company")).otherwise(F.col("list"))
     lists = materialise(profiles.groupBy("list", "tools").agg(owner.alias("company")))
     itself = lists.select("list", "list", F.lit(1.0))
-    others = _similar_lists(lists, k, threshold, n_trees, reach)
+    others = _similar_lists(lists, k, threshold, block)
     pairs = materialise(others.distinct().union(itself))
 
     offers = _shortlist(profiles, ["id"], k).select("list", "company", "id")
@@ -65,55 +70,99 @@ def _shortlist(jobs: DataFrame, order: list[Column | str], k: int) -> DataFrame:
     return top_per_group(per_company, ["list"], order, 2 * k, "_rank").drop("_rank")
 
 
-def _similar_lists(
-    lists: DataFrame, k: int, threshold: float, n_trees: int, reach: int
-) -> DataFrame:
-    """For each ``list`` and tree, a shortlist of ``other`` lists with their ``similarity``."""
-
-    @F.pandas_udf("array<binary>")
-    def paths(tool_lists: pd.Series) -> pd.Series:
-        return tool_lists.map(lambda tools: _paths(tools, multipliers))
-
-    def compare(leaves: pd.DataFrame) -> pd.DataFrame:
-        leaves = leaves.sort_values("place", ignore_index=True)
-        starts = range(0, len(leaves), reach)
-        return pd.concat([_best_around(leaves, start, reach, k, threshold) for start in starts])
-
-    multipliers = np.random.default_rng(0).integers(1 << 63, size=(n_trees, _DEPTH, 1)) | 1
-    planted = spread(lists, "list").select("*", F.posexplode_outer(paths("tools")))
-    window = SlicedWindow(["tree"], ["path", "list"])
-    leaves = window.position(window.slice(planted.toDF(*lists.columns, "tree", "path")), "place")
-    stretch = F.xxhash64("tree", F.floor(F.col("place") / _LISTS_PER_TASK)).alias("stretch")
-    stretches = spread(leaves.select(*lists.columns, "place", stretch), "stretch")
-    return stretches.groupBy("stretch").applyInPandas(compare, _PAIR)
-
-
-def _paths(tools: np.ndarray, multipliers: np.ndarray) -> list[bytes]:
-    """Per tree, two bytes of each of a list's MinHashes."""
-    return [path.tobytes() for path in ((multipliers * tools).min(axis=2) >> 16).astype(np.uint16)]
-
-
-def _best_around(
-    leaves: pd.DataFrame, start: int, reach: int, k: int, threshold: float
-) -> pd.DataFrame:
-    """Compare the ``reach`` lists from ``start`` on with those around, as a matrix product."""
-    around = leaves[max(0, start - reach) : start + 2 * reach]
-    own = np.arange(len(around))[min(start, reach) :][:reach]
-    sizes = around["tools"].map(len).to_numpy()
-    _, tools, uses = np.unique(
-        np.concatenate(around["tools"].to_list()), return_inverse=True, return_counts=True
+def _similar_lists(lists: DataFrame, k: int, threshold: float, block: int) -> DataFrame:
+    """For each ``list`` and tile, a shortlist of ``other`` lists with their ``similarity``."""
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        by_size = tile.assign(size=tile["tools"].map(len)).sort_values(["size", "list"])
+        blocks = [part for _, part in by_size.groupby("block")]
+        left, right = blocks[0], blocks[-1]
+        shared = _count_shared(left["tools"], right["tools"])
+        found = list(_best_matches(left, right, shared, k, threshold))
+        if left is not right:
+            found += _best_matches(right, left, shared.T, k, threshold)
+        columns = map(np.concatenate, zip(*found))
+        return pd.DataFrame(dict(zip(("list", "other", "similarity"), columns)))
+
+    members = materialise(spread(lists, "list").join(_buckets(lists, threshold), "list"))
+    counts = members.groupBy("bucket").agg(F.ceil(F.count("*") / block).alias("n_blocks"))
+    tiles = (
+        members.join(materialise(counts), "bucket")
+        .withColumn("block", F.pmod("list", "n_blocks"))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
+        .select(*lists.columns, "block", *_TILE)
     )
-    can_match, column = uses[tools] > 1, np.cumsum(uses > 1)
-    holds = np.zeros((len(around), column[-1] + 1), np.float32)
-    holds[np.repeat(np.arange(len(around)), sizes)[can_match], column[tools[can_match]]] = 1
-    shared = holds[own] @ holds.T
-    shared[np.arange(len(own)), own] = -1
-    similarity = shared / (sizes[own, None] + sizes - shared)
-
-    rows, others = np.nonzero(similarity >= threshold)
-    names, companies = around["list"].to_numpy(), around["company"].to_numpy()
-    pairs = pd.DataFrame({"list": names[own[rows]], "other": names[others]})
-    pairs = pairs.assign(similarity=similarity[rows, others], company=companies[others])
-    ranked = pairs.sort_values("similarity", ascending=False, kind="stable")
-    kept = ranked.groupby(["list", "company"]).head(k).groupby("list").head(2 * k)
-    return kept.drop(columns="company")
+    return spread(tiles, *_TILE).groupBy(*_TILE).applyInPandas(compare, _PAIR)
+
+
+def _buckets(lists: DataFrame, threshold: float) -> DataFrame:
+    """Each ``list`` with the ``bucket`` of its rarest tools: one more than a match may lack.
+
+    Letting tools share a bucket loses no pair. Rare ones do so to fill a task, and all common ones
+    share one, since they would bring the same lists together over and over.
+    """
+    n_lists = lists.count()
+    listings = lists.select("list", F.explode("tools").alias("tool"))
+    is_common = (F.col("count") > n_lists * _COMMON_SHARE) | F.lit(threshold <= 0)
+    bucket = F.when(is_common, -1).otherwise(F.pmod("tool", n_lists // _LISTS_PER_BUCKET + 1))
+    tools = materialise(listings.groupBy("tool").count().withColumn("bucket", bucket))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "tool", "bucket")))
+    ordered = listings.join(tools, "tool").groupBy("list").agg(rarest_first.alias("tools"))
+    may_lack = F.floor(F.size("tools") * (1 - threshold) + 1e-6).cast("int")
+    prefix = F.filter("tools.bucket", lambda _, place: place <= may_lack)
+    return ordered.select("list", F.explode(F.array_distinct(prefix)).alias("bucket"))
+
+
+def _count_shared(left: pd.Series, right: pd.Series) -> np.ndarray:
+    """How many tools each list on the left shares with each on the right, as a matrix product."""
+    both = [*left, *right]
+    rows = np.repeat(np.arange(len(both)), list(map(len, both)))
+    tools, names = pd.factorize(np.concatenate(both))
+    on_left = np.bincount(tools[rows < len(left)], minlength=len(names))
+    can_match = (on_left > 0) & (on_left < np.bincount(tools))
+    rows, columns = rows[can_match[tools]], (np.cumsum(can_match) - 1)[tools[can_match[tools]]]
+    shared, n_columns = np.zeros((len(left), len(right)), np.float32), can_match.sum()
+    for start in range(0, n_columns, _TOOLS_PER_STEP):
+        holds = np.zeros((len(both), min(_TOOLS_PER_STEP, n_columns - start)), np.float32)
+        in_step = (columns >= start) & (columns < start + _TOOLS_PER_STEP)
+        holds[rows[in_step], columns[in_step] - start] = 1
+        shared += holds[: len(left)] @ holds[len(left) :].T
+    return shared
+
+
+def _best_matches(
+    own: pd.DataFrame, others: pd.DataFrame, shared: np.ndarray, k: int, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The shortlist of each of the ``own`` lists among the ``others``; both are sorted by size."""
+    names, their_names = own["list"].to_numpy(), others["list"].to_numpy()
+    sizes, their_sizes = (side["size"].to_numpy(float) for side in (own, others))
+    companies = others["company"].to_numpy()
+    for start in range(0, len(own), _ROWS_PER_STEP):
+        step = slice(start, start + _ROWS_PER_STEP)
+        # No similarity exceeds the ratio of the two sizes.
+        too_short = np.count_nonzero(their_sizes / sizes[start] < threshold)
+        too_long = np.count_nonzero(sizes[step][-1] / their_sizes < threshold)
+        near = slice(max(0, too_short - 1), len(others) - too_long + 1)
+        in_both = shared[step, near].astype(float, order="C")
+        similarity = in_both / (sizes[step, None] + their_sizes[near] - in_both)
+        similarity[names[step, None] == their_names[near]] = -np.inf
+        has_match = similarity.max(axis=1) >= threshold
+        best, scores = _take_best(similarity[has_match], pd.factorize(companies[near])[0], k)
+        kept = np.nonzero(scores >= threshold)
+        yield names[step][has_match][kept[0]], their_names[near][best[kept]], scores[kept]
+
+
+def _take_best(scores: np.ndarray, companies: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Take each row's 2k best columns and their scores out, at most ``k`` of one company."""
+    rows, n_taken = np.arange(len(scores)), np.zeros(scores.shape, np.int32)
+    columns, values = [], []
+    for _ in range(2 * k):
+        best = scores.argmax(axis=1)
+        columns.append(best)
+        values.append(scores[rows, best])
+        scores[rows, best] = -np.inf
+        n_taken[rows, companies[best]] += 1
+        full = n_taken[rows, companies[best]] == k
+        scores[full] = np.where(companies == companies[best[full], None], -np.inf, scores[full])
+    return np.column_stack(columns), np.column_stack(values)

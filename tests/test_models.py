@@ -3,6 +3,7 @@
 import random
 from datetime import date
 
+import numpy as np
 import pytest
 
 from skillsift.models import imputation
@@ -18,12 +19,12 @@ from tests.similarity import assert_good_recommendations
 CUTOFF = date(2026, 2, 1)
 
 
-def check_similar_jobs(spark, tool_lists, min_recall):
+def check_similar_jobs(spark, tool_lists, min_recall, **options):
     rng = random.Random(5)
     companies = ["agency"] * 6 + ["a", "b", "c"]
     profiles = [(str(n), rng.choice(companies), tools) for n, tools in enumerate(tool_lists)]
     listed = jobs(spark, [posting(id, company_name=c, tools=tools) for id, c, tools in profiles])
-    assert_good_recommendations(similar_jobs(listed), profiles, min_recall)
+    assert_good_recommendations(similar_jobs(listed, **options), profiles, min_recall)
 
 
 def test_similar_short_lists_are_exact_even_in_a_crowd_of_copies(spark):
@@ -50,6 +51,28 @@ def test_similar_lists_are_found_among_many_that_overlap(spark, n_jobs, sizes, n
     check_similar_jobs(spark, lists, min_recall=0.98)
 
 
+def test_no_best_match_is_lost_in_a_crowd_of_distinct_lists(spark):
+    holds = np.random.default_rng(2).permuted(np.tile(np.arange(190) < 140, (3000, 1)), axis=1)
+    listed = [
+        posting(str(n), company_name=str(n), tools=[f"t{tool}" for tool in np.flatnonzero(row)])
+        for n, row in enumerate(holds)
+    ]
+    found = np.zeros((len(holds), 5))
+    for row in similar_jobs(jobs(spark, listed)).collect():
+        found[int(row.id), row.match_rank - 1] = row.similarity
+    shared = holds.astype(float) @ holds.T
+    np.fill_diagonal(shared, 0)
+    assert np.array_equal(found, np.sort(shared / (280 - shared))[:, :-6:-1])
+
+
+def test_similar_lists_meet_across_buckets_and_tiles(spark):
+    rng, names = random.Random(3), [f"t{n}" for n in range(3000)]
+    templates = [rng.sample(names, rng.choice([4, 9, 40])) + ["sql"] for _ in range(100)]
+    rare = [rng.sample(tools, round(len(tools) * rng.uniform(0.6, 1))) for tools in templates * 6]
+    common = [rng.sample("abcdefghij", rng.randint(1, 8)) for _ in range(400)]
+    check_similar_jobs(spark, rare + common, min_recall=1, block=100)
+
+
 def test_a_rare_trait_earns_its_premium(spark):
     def paid(name, n, salary, *more):
         tools = [*(f"t{(n + 60 * k) % 600}" for k in range(10)), *more]
