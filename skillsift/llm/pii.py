@@ -5,6 +5,7 @@ which only their context gives away, and carries each finding to the other menti
 """
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skillsift.llm import arrays
 from skillsift.llm.pii_examples import insert_examples
-from skillsift.llm.pii_graph import LABELS, N_FEATURES, Candidates
+from skillsift.llm.pii_graph import LABELS, N_FEATURES, Candidates, ordinary_words
 from skillsift.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from skillsift.llm.runtime import ship_package, training_sample, whole_text
 from skillsift.llm.skip_chain import SkipChainCrf
@@ -24,7 +25,14 @@ _BLOCK_BYTES = 1 << 20
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
-def fit_pii_model(docs: DataFrame, n_examples: int = 400, max_chars: int = 2000) -> SkipChainCrf:
+class PiiModel(NamedTuple):
+    """The random field, and the lower-case words that its training texts use as plain words."""
+
+    field: SkipChainCrf
+    ordinary: frozenset[str]
+
+
+def fit_pii_model(docs: DataFrame, n_examples: int = 400, max_chars: int = 2000) -> PiiModel:
     """Learn without annotations, from invented names and secrets put into texts of ``docs``.
 
     The sample is at most ``n_examples`` texts of at most ``max_chars``, chosen by their hash. It
@@ -35,19 +43,21 @@ def fit_pii_model(docs: DataFrame, n_examples: int = 400, max_chars: int = 2000)
     return fit_annotated(insert_examples([row.text for row in carriers], n_examples))
 
 
-def fit_annotated(examples: Sequence[tuple[str, list[Span]]]) -> SkipChainCrf:
+def fit_annotated(examples: Sequence[tuple[str, list[Span]]]) -> PiiModel:
     """Learn from texts with their (kind, start, end) of the kinds ``name`` and ``secret``."""
     texts = [text for text, _ in examples]
-    candidates = Candidates(texts, [pattern_spans(text) for text in texts])
+    known = [pattern_spans(text) for text in texts]
+    ordinary = ordinary_words(texts, [[*a, *b] for a, (_, b) in zip(known, examples)])
+    candidates = Candidates(texts, known, ordinary)
     labels, borders = np.zeros(len(candidates.starts), np.int64), candidates.first_node
     for (_, spans), first, last in zip(examples, borders, borders[1:]):
         for kind, start, end in spans:
             low, high = first + np.searchsorted(candidates.starts[first:last], [start, end])
             labels[low:high] = LABELS.index(kind)
-    return SkipChainCrf.fit(candidates.graph, labels, (len(LABELS), N_FEATURES))
+    return PiiModel(SkipChainCrf.fit(candidates.graph, labels, (len(LABELS), N_FEATURES)), ordinary)
 
 
-def find_pii(docs: DataFrame, model: SkipChainCrf) -> DataFrame:
+def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """Add or replace ``spans``: the ``kind``, ``start`` and ``end`` of all personal data in a text.
 
     Offsets are code points, with the end excluded. Spans are ordered by start and then as in
@@ -64,7 +74,7 @@ def find_pii(docs: DataFrame, model: SkipChainCrf) -> DataFrame:
     return docs.withColumn("spans", spans_of(whole_text()))
 
 
-def mask_pii(docs: DataFrame, model: SkipChainCrf) -> DataFrame:
+def mask_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     """Replace what :func:`find_pii` finds in ``text`` by its kind, as in ``[EMAIL]``.
 
     Overlapping spans become one mark. A null text stays null, and no other column changes.
@@ -80,11 +90,11 @@ def mask_pii(docs: DataFrame, model: SkipChainCrf) -> DataFrame:
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), masked(whole_text())))
 
 
-def find_spans(texts: Sequence[str], model: SkipChainCrf) -> list[list[Span]]:
+def find_spans(texts: Sequence[str], model: PiiModel) -> list[list[Span]]:
     """Within a task: the ordered spans of each text. The words of one name are one span."""
     found = [pattern_spans(text) for text in texts]
-    candidates = Candidates(texts, found)
-    labels = model.marginals(candidates.graph).argmax(axis=0)
+    candidates = Candidates(texts, found, model.ordinary)
+    labels = model.field.marginals(candidates.graph).argmax(axis=0)
     left, right = candidates.graph.adjacent
     continues = np.zeros(len(labels) + 1, bool)
     continues[right] = labels[left] == labels[right]

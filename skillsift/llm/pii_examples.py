@@ -58,18 +58,19 @@ def _credential(rng: random.Random) -> list[_Phrase]:
     if rng.random() < 0.25:
         body = "".join(rng.choices(string.ascii_uppercase + string.digits, k=15))
         return [[(f"{rng.choice(KEY_PREFIXES)}{body}7", "secret")]]
-    secret, (opening, closing) = (_code(rng), "secret"), rng.choice(_ASSIGNMENTS)
+    value = _invented_word(rng).lower() if rng.random() < 0.25 else _code(rng)
+    secret, (opening, closing) = (value, "secret"), rng.choice(_ASSIGNMENTS)
     assignment = [(rng.choice(CREDENTIAL_FIELDS) + opening, None), secret, (closing, None)]
     return [assignment, *[[secret]] * rng.choice((0, 0, 1, 2))]
 
 
 def _look_alikes(rng: random.Random, words: list[str]) -> list[_Phrase]:
     common = rng.choice([word for word in words if word.isalpha() and word.islower()] or ["all"])
-    cue = rng.choice([*GREETINGS, *TITLES, *(f"{field}:" for field in NAME_FIELDS)])
     phrases = [
         *[_invented_word(rng)] * rng.randint(1, 3),
         rng.choice(("", "id=", "commit: ", "version ")) + _code(rng),
-        f"{common} {cue} {common.capitalize()},",
+        rng.choice(("mode=", "status: ")) + _invented_word(rng).lower(),
+        f"the {common} {rng.choice(GREETINGS)} {common.capitalize()},",
         f"the {rng.choice(CREDENTIAL_FIELDS)} is {_invented_word(rng)}",
     ]
     return [[(phrase, None)] for phrase in phrases]

@@ -1,14 +1,16 @@
 """The skip chain of a text: which tokens could be a name or a secret, and what ties them together.
 
-Lower-case words are never either, so they are fixed at the label "other" and appear only as the
-context of the tokens that remain open.
+A lower-case word is open if it is the value of a field or repeats a token that has a cue. The rest
+are fixed at the label "other" and appear only as the context of the tokens that remain open.
 """
 
 import functools
+import itertools
 import re
 import unicodedata
 from array import array
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence, Set
 
 import numpy as np
 
@@ -39,16 +41,31 @@ _CANDIDATE = re.compile(
 )
 _FIELD_BEFORE = re.compile(r"""([^\W_]+)(?:["']? ?[=:] ?| is | ist | est )["']?$""")
 _FIELD_ENDINGS = ("=", ":", "= ", ": ", '"', "'", " is ", " ist ", " est ")
+_ASSIGNMENT = re.compile(r"""(?:[=:] ?| is | ist | est )["']?""")
+# A credential runs to its closing quote, or else to white space without the punctuation before it.
+_QUOTED = {quote: re.compile(rf"(?:\\.|[^\\\n{quote}])*+(?={quote})") for quote in "\"'"}
+_UNQUOTED = re.compile(r"""\S*[^\s"',;.]""")
+_PIECE = re.compile(r"[^\W_]+|\S")
+_ARTICLES = "the|an?|der|die|das|eine?|les?|las?|el|los|un[ae]?"
+_AFTER_ARTICLE = re.compile(rf"\b(?:{_ARTICLES}) (?=([^\W\d_]+))", re.IGNORECASE)
 _LETTERS = re.compile(r"[^\W\d_]+")
 _ACCENTS = re.compile(r"[\u0300-\u036f]")
 _CONTEXT_CHARS = 24
 _CACHED_CHARS = 32
+_ORDINARY_TEXTS = 3
+
+# The start, end, shape, folded spelling and cue of a token.
+_Token = tuple[int, int, int, str, int]
 
 
 class Candidates:
-    """The open tokens of some texts, as one :class:`Graph` in which no edge joins two texts."""
+    """The open tokens of some texts, as one :class:`Graph` in which no edge joins two texts.
+
+    ``ordinary`` holds the lower-case words that the corpus is known to use as plain words.
+    """
 
-    def __init__(self, texts: Sequence[str], known_spans: Sequence[list[Span]]):
+    def __init__(self, texts: Sequence[str], known_spans: Sequence[list[Span]], ordinary: Set[str]):
+        self._ordinary = ordinary
         self._nodes, self._adjacent, self._repeated, self._anchored = (array("q") for _ in range(4))
         self.first_node = [0]
         for text, spans in zip(texts, known_spans):
@@ -69,36 +86,125 @@ class Candidates:
         addresses = (text[a:b].partition("@")[0] for kind, a, b in spans if kind == "email")
         mailboxes = {w for box in addresses for w in _LETTERS.findall(box.lower()) if len(w) > 2}
         text = _blank_out(text, spans)
-        vocabulary = functools.cache(lambda: set(_LETTERS.findall(text)))
-        latest, anchors, unsupported = {}, {}, []
-        previous_end, previous_cue = -2, _NO_CUE
-        for found in _CANDIDATE.finditer(text):
-            start, end = found.span(found.lastindex)
-            describe = _describe_word if end - start <= _CACHED_CHARS else _describe
-            shape, key = describe(text[start:end])
-            before = text[max(0, start - _CONTEXT_CHARS) : start]
-            cue = _cue_in(before) or (_MAILBOX if key in mailboxes else _NO_CUE)
-            if start == previous_end + 1 and before[-1] in " -'":
+        tokens = list(_tokens(text, mailboxes, self._ordinary))
+        latest, anchors, unsupported, previous_end = {}, {}, [], -2
+        for start, end, shape, key, cue in _with_repeats(text, tokens):
+            if start == previous_end + 1 and text[previous_end] in " -'":
                 self._adjacent.extend((node - 1, node))
-                if not cue and previous_cue in _FIRST_NAME_CUES:
-                    cue = _SURNAME
-            if cue and shape <= _UPPER and text[start:end].lower() in vocabulary():
-                cue = _COMMON
             if key in latest:
                 self._repeated.extend((latest[key], node))
             if cue in (_NO_CUE, _COMMON):
                 unsupported.append((key, node))
             else:
                 anchors.setdefault(key, node)
-            opens_sentence = not before or before.endswith((". ", "\n", "! ", "? "))
+            opens_sentence = not start or text.endswith((". ", "\n", "! ", "? "), 0, start)
             self._nodes.extend((start, end, shape, cue, opens_sentence))
-            latest[key], previous_end, previous_cue, node = node, end, cue, node + 1
+            latest[key], previous_end, node = node, end, node + 1
         for key, mention in unsupported if anchors else ():
             if key in anchors:
                 self._anchored.extend((anchors[key], mention))
         return node
 
 
+def ordinary_words(texts: Sequence[str], spans: Sequence[list[Span]]) -> frozenset[str]:
+    """The words that several of the texts use in lower case, outside their personal data."""
+    harmless = map(_blank_out, texts, spans)
+    uses = Counter(word for text in harmless for word in set(_LETTERS.findall(text)))
+    return frozenset(word for word, n in uses.items() if n >= _ORDINARY_TEXTS and word.islower())
+
+
+def _tokens(text: str, mailboxes: Set[str], ordinary: Set[str]) -> Iterator[_Token]:
+    """The tokens that are open by their own form or place.
+
+    Greetings and mailboxes also go with plain words, as in "Hello World". They are no cue for a
+    word that the text has in lower case too, provided that an article or the corpus shows it plain.
+    """
+    vocabulary = functools.cache(lambda: set(_LETTERS.findall(text)))
+    nouns = functools.cache(lambda: set(_AFTER_ARTICLE.findall(text)))
+    previous_end, previous_cue = -2, _NO_CUE
+    for start, end in _open_spans(text, ordinary):
+        describe = _describe_word if end - start <= _CACHED_CHARS else _describe
+        shape, key = describe(text[start:end])
+        before = text[max(0, start - _CONTEXT_CHARS) : start]
+        cue = _cue_in(before) or (_MAILBOX if key in mailboxes else _NO_CUE)
+        is_adjacent = start == previous_end + 1 and before[-1] in " -'"
+        if is_adjacent and previous_cue in _FIRST_NAME_CUES:
+            cue = cue or _SURNAME
+        elif cue in (_GREETING, _MAILBOX) and shape <= _UPPER:
+            word = text[start:end].lower()
+            if word in vocabulary() and (word in ordinary or word in nouns()):
+                cue = _COMMON
+        yield start, end, shape, key, cue
+        previous_end, previous_cue = end, cue
+
+
+def _open_spans(text: str, ordinary: Set[str]) -> Iterator[tuple[int, int]]:
+    """In order, the whole values of credential fields and the candidates between them."""
+    done = 0
+    for sign in _ASSIGNMENT.finditer(text):
+        start = sign.end()
+        if start <= done or _cue_in(text[max(0, start - _CONTEXT_CHARS) : start]) != _CREDENTIAL:
+            continue
+        quoted = sign[0][-1] in _QUOTED and _QUOTED[sign[0][-1]].match(text, start)
+        value = quoted or _UNQUOTED.match(text, start)
+        if not value or not value[0].strip("=:> "):
+            continue
+        if quoted or not _is_prose(sign[0], value[0], ordinary):
+            yield from _candidates(text, done, start)
+            yield value.span()
+            done = value.end()
+    yield from _candidates(text, done, len(text))
+
+
+def _is_prose(sign: str, value: str, ordinary: Set[str]) -> bool:
+    """Whether a sentence merely goes on, as in "the key is lost" or "the key: to wait"."""
+    if sign.startswith(" "):
+        return value.rstrip("!?:)").replace("-", "").isalpha()
+    return sign == ": " and value in ordinary
+
+
+def _candidates(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    return (found.span(found.lastindex) for found in _CANDIDATE.finditer(text, start, end))
+
+
+def _with_repeats(text: str, tokens: list[_Token]) -> list[_Token]:
+    """Add each mention of a token that has a cue. It displaces tokens that have no evidence."""
+    anchors = [token for token in tokens if token[4] not in (_NO_CUE, _COMMON)]
+    if not anchors:
+        return tokens
+    keys = (token for token in tokens if token[2] == _KEY)
+    kept, taken = [], bytearray(len(text))
+    for token in itertools.chain(anchors, keys, _mentions(text, anchors), tokens):
+        start, end = token[:2]
+        if taken.find(1, start, end) < 0:
+            taken[start:end] = b"\1" * (end - start)
+            kept.append(token)
+    return sorted(kept)
+
+
+def _mentions(text: str, anchors: list[_Token]) -> Iterator[_Token]:
+    """What is spelt like an anchor but for case and accents, with the shape of that anchor."""
+    shapes, lengths = {}, {}
+    for start, end, shape, key, _ in anchors:
+        shapes.setdefault(key, shape)
+        lengths.setdefault(_fold(_PIECE.search(text, start, end)), set()).add(end - start)
+    for piece in _PIECE.finditer(text):
+        if (opening := _fold(piece)) not in lengths:
+            continue
+        start = piece.start()
+        for length in sorted({len(piece[0]), *lengths[opening]}, reverse=True):
+            word, end = text[start : start + length], start + length
+            if end > len(text) or (end < len(text) and text[end - 1 : end + 1].isalnum()):
+                continue
+            if (key := _describe(word)[1]) in shapes:
+                yield start, end, shapes[key], key, _NO_CUE
+
+
+def _fold(piece: re.Match | None) -> str:
+    word = piece[0] if piece else ""
+    return word.lower() if word.isascii() else _describe(word)[1]
+
+
 def _describe(token: str) -> tuple[int, str]:
     """A token's shape, and the spelling that it shares with its variants in case and accents."""
     decomposed = unicodedata.normalize("NFKD", token.casefold())

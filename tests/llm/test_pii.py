@@ -87,6 +87,25 @@ def test_one_cue_labels_every_mention(model, text, expected):
     assert [text[start:end] for _, start, end in spans] == expected
 
 
+# The names and credentials are made up for the test.
+WHOLE_MENTIONS = [
+    ("Set password=swordfish and then type swordfish.", ["swordfish"] * 2),
+    ("Set secret=wJ4l/K7MD;bPx,Rf9 and paste wJ4l/K7MD;bPx,Rf9.", ["wJ4l/K7MD;bPx,Rf9"] * 2),
+    ('Use password="red fox/9, ok" to log in.', ["red fox/9, ok"]),
+    ("Set pwd=swordfish in dsn=admin:swordfish@db, not swordfishes.", ["swordfish"] * 2),
+    ("We met Dr. Okafor, and later okafor left.", ["Okafor", "okafor"]),
+    ("Dear Inés, please sign as ines.", ["Inés", "ines"]),
+    ("Mr Baker went to the baker family.", ["Baker", "baker"]),
+    ("Sadly the key is lost, and lost it stays.", []),
+]
+
+
+@pytest.mark.parametrize(("text", "expected"), WHOLE_MENTIONS)
+def test_mentions_are_found_whole_and_in_any_case(model, text, expected):
+    [spans] = pii.find_spans([text], model)
+    assert [text[start:end] for _, start, end in spans] == expected
+
+
 def test_report_on_a_corpus(spark, market_dir):
     texts = dict(corpus.table_rows(market_dir, "documents", "doc_id", "text"))
     n_false = 0
