@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillsift.functions.lists import each_and_total
@@ -15,10 +15,12 @@ from skillsift.workspace import materialise, spread
 
 # How often a job names a skill as well as its synonym, relative to an unrelated tool.
 _BOTH_NAMES_RATE = 0.15
-# A rare tool's context is known only roughly, so a few of the most similar skills are candidates.
-_CANDIDATES = 3
+# A rare tool's context is known only roughly, so a few of the most similar skills start out equal.
+_EQUALLY_LIKELY = 3
 # The log odds that a tool stands for one of those, before its jobs are looked at.
 _PRIOR = -4.0
+# Among many skills some avoid a tool by chance, so the others' odds fall with this power of rank.
+_PRIOR_DECAY = 4
 # The likelihood ratio from which evidence is worth a person's look.
 _REVIEW_RATIO = 10
 
@@ -29,8 +31,9 @@ def propose_synonyms(jobs: DataFrame, taxonomy: Taxonomy, min_confidence: float
     A synonym has much the same *context* as its skill: the tools that a name is listed with. So
     do the tools of one ecosystem, but a synonym also *replaces* the skill. ``n_expected`` is how
     many of the tool's jobs would list the skill going by their roles, ``n_together`` how many do,
-    and ``confidence`` weighs that shortfall as a binomial likelihood ratio. The tool may be a
-    skill itself. Spelling is no evidence.
+    and ``confidence`` weighs that shortfall as a binomial likelihood ratio. Every skill that shares
+    any context is tested, and the more skills have a closer one, the more evidence it takes. The
+    tool may be a skill itself. Spelling is no evidence.
 
     The ``proposal`` is 'merge', except for a longer word that is built on the skill's name. Such a
     word is coined to tell two things apart as often as not, and usage cannot show which, so it is
@@ -38,12 +41,14 @@ def propose_synonyms(jobs: DataFrame, taxonomy: Taxonomy, min_confidence: float
     """
     role = F.coalesce(fold("core_job_title"), F.lit("")).alias("role")
     profiles = materialise(jobs.select(role, folded_set("technical_tools").alias("tools")))
-    evidence = _with_expectations(_nearest_skills(profiles, taxonomy), profiles)
+    evidence = _with_expectations(_related_skills(profiles, taxonomy), profiles)
 
     rate = F.col("n_expected") / (F.col("n_jobs") + 1)
     n_apart = F.col("n_jobs") - F.col("n_together")
+    remoteness = F.log(F.greatest(F.col("context_rank") / _EQUALLY_LIKELY, F.lit(1.0)))
     log_odds = (
         _PRIOR
+        - F.when(_is_compound(), 0.0).otherwise(_PRIOR_DECAY * remoteness)
         + F.col("n_together") * math.log(_BOTH_NAMES_RATE)
         + n_apart * F.log((1 - rate * _BOTH_NAMES_RATE) / (1 - rate))
     )
@@ -56,7 +61,8 @@ def propose_synonyms(jobs: DataFrame, taxonomy: Taxonomy, min_confidence: float
     best = top_per_group(judged, ["tool"], [F.round(log_odds, 6).desc(), "skill"], 1, "_rank")
     is_suggestive = log_odds - _PRIOR > math.log(_REVIEW_RATIO)
     is_likely = (F.col("confidence") >= min_confidence) | (_is_compound() & is_suggestive)
-    return best.where(is_likely & ~contains_word(F.col("tool"), F.col("skill"))).drop("_rank")
+    proposed = best.where(is_likely & ~contains_word(F.col("tool"), F.col("skill")))
+    return proposed.drop("_rank", "context_rank")
 
 
 def _is_compound() -> Column:
@@ -65,8 +71,8 @@ def _is_compound() -> Column:
     return is_built_on & F.replace(tool, skill, F.lit(" ")).rlike(r"\p{L}{2}")
 
 
-def _nearest_skills(profiles: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Per ``tool``: each ``skill`` among the few with the closest context, or that it builds on.
+def _related_skills(profiles: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Per ``tool``: each ``skill`` that shares a companion with it, and its ``context_rank``.
 
     A companion weighs the less the commoner it is. Only a skill listed by its exact name counts,
     since false hits such as 'Go-live' would blur its context.
@@ -84,10 +90,9 @@ def _nearest_skills(profiles: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     products = vectors.join(materialise(of_skills), "companion").where("tool != skill")
     cosine = F.round(F.sum(F.col("weight") * F.col("theirs")), 9).alias("context_similarity")
     cosines = products.groupBy("tool", "skill").agg(cosine)
-    most_similar = [F.desc("context_similarity"), "skill"]
-    nearest = top_per_group(cosines, ["tool"], most_similar, _CANDIDATES, "_rank").drop("_rank")
-    chosen = nearest.union(cosines.where(_is_compound())).distinct()
-    counted = chosen.join(contexts.toDF("tool", "skill", "n_together"), ["tool", "skill"], "left")
+    most_similar = Window.partitionBy("tool").orderBy(F.desc("context_similarity"))
+    ranked = cosines.withColumn("context_rank", F.rank().over(most_similar))
+    counted = ranked.join(contexts.toDF("tool", "skill", "n_together"), ["tool", "skill"], "left")
     return materialise(counted.fillna({"n_together": 0}))
 
 

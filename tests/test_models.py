@@ -173,3 +173,15 @@ def test_a_synonym_replaces_a_skill_whereas_a_companion_joins_it(spark):
         ("k8s", "kubernetes", "merge"),
         ("kubernetes", "k8s", "merge"),
     ]
+
+
+def test_a_synonym_is_found_behind_many_skills_with_a_closer_context(spark):
+    closer = [f"addon{n}" for n in range(30)]
+    platform = [["Kubernetes", "Helm", "Rancher"]] * 60 + [["K8s", "Helm"]] * 20
+    listed = [
+        posting(f"{role} {n}", core_job_title=role, tools=tools)
+        for role, lists in (("platform", platform), ("support", [[s, "Helm"] for s in closer]))
+        for n, tools in enumerate(lists)
+    ]
+    proposals = propose_synonyms(jobs(spark, listed), taxonomy(spark, "kubernetes", *closer))
+    assert rows(proposals, "tool", "skill") == [("k8s", "kubernetes")]
