@@ -1,13 +1,12 @@
 """The recurring themes of job descriptions (latent Dirichlet allocation)."""
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skillsift.models.lda import fit_topics, topic_mixes
 from skillsift.workspace import materialise, spread
 
 _LANGUAGES = ("english", "dutch")
@@ -35,22 +34,20 @@ def description_topics(jobs: DataFrame, n_topics: int = 8, seed: int = 1) -> Dat
     texts = materialise(spread(jobs.select("id", _words().alias("words")), F.xxhash64("id")))
     if texts.where(F.size("words") > 0).isEmpty():
         names = [""] * n_topics
-        mixed = texts.withColumn("mix", F.array_repeat(F.lit(0.0), n_topics))
+        mixed = texts.withColumn("mix", F.array_repeat(F.lit(1 / n_topics), n_topics))
     else:
         encoder = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS)
-        # With all jobs in every update and next to no decay, online learning is batch learning.
-        lda = LDA(k=n_topics, maxIter=_PASSES, subsamplingRate=1.0, learningDecay=1e-9, seed=seed)
-        lda.setOptimizeDocConcentration(False).setTopicConcentration(_WORD_PRIOR)
-        documents = _equally_long(encoder.transform(texts))
-        model = lda.setFeaturesCol("counts").fit(documents)
-        names = _topic_names(model, texts, encoder)
-        mix = vector_to_array(F.col("topicDistribution"))
-        mixed = model.transform(documents).withColumn("mix", mix)
+        hashed = encoder.transform(texts)
+        documents = materialise(_equally_long(hashed))
+        # Without iterations this is the seed's random start; the row only gives the model's width.
+        start = LDA(k=n_topics, maxIter=0, seed=seed).fit(hashed.limit(1)).topicsMatrix().toArray()
+        topics = fit_topics(documents, np.ascontiguousarray(start), _PASSES, _WORD_PRIOR)
+        names = _topic_names(topics, texts, encoder)
+        mixed = topic_mixes(documents, topics)
 
-    weight = F.when(F.size("words") > 0, F.col("weight")).otherwise(1 / n_topics).alias("weight")
-    rows = mixed.select("id", "words", F.posexplode("mix").alias("topic_no", "weight"))
+    rows = mixed.select("id", F.posexplode("mix").alias("topic_no", "weight"))
     topic_words = F.get(F.lit(names), "topic_no").alias("topic_words")
-    return rows.select("id", "topic_no", weight, topic_words)
+    return rows.select("id", "topic_no", "weight", topic_words)
 
 
 def _words() -> Column:
@@ -62,21 +59,20 @@ def _words() -> Column:
 
 
 def _equally_long(hashed: DataFrame) -> DataFrame:
-    shares = Normalizer(p=1, inputCol="features", outputCol="shares").transform(hashed)
-    factors = Vectors.dense([_WORDS_PER_JOB] * _HASHED_WORDS)
-    scale = ElementwiseProduct(scalingVec=factors, inputCol="shares", outputCol="counts")
-    return scale.transform(shares)
+    vector = F.unwrap_udt("features")
+    counts = F.transform(vector["values"], lambda count: count / F.size("words") * _WORDS_PER_JOB)
+    return hashed.select("id", vector["indices"].alias("slots"), counts.alias("counts"))
 
 
-def _topic_names(model: LDAModel, texts: DataFrame, encoder: HashingTF) -> list[str]:
+def _topic_names(counts: np.ndarray, texts: DataFrame, encoder: HashingTF) -> list[str]:
     """The hash slots that most set each topic apart, spelled as the commonest word in each.
 
     Boilerplate, which all topics share, thus names none of them.
     """
-    counts = model.topicsMatrix().toArray()
     lift = counts / counts.sum(axis=0) / (counts.sum(axis=1, keepdims=True) / counts.sum())
     strongest = (-counts * np.log(lift)).argsort(axis=0)[:_WORDS_PER_TOPIC].T
-    uses = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+    # Stored, or Spark would hash every use of a word in order to filter before counting.
+    uses = materialise(texts.select(F.explode("words").alias("word")).groupBy("word").count())
     hashed = encoder.transform(uses.withColumn("words", F.array("word")))
     slotted = hashed.withColumn("slot", F.unwrap_udt("features")["indices"][0])
     shown = slotted.where(F.col("slot").isin(strongest.ravel().tolist())).groupBy("slot")
