@@ -1,10 +1,16 @@
 """For every job, the most similar jobs at other companies, by the Jaccard similarity of tools.
 
 Nearly a third of all jobs list SQL, so pairing the jobs that share a tool is out of the question.
-Equal lists are searched once, with a prefix filter (Chaudhuri, Ganti and Kaushik, 2006): two lists
-that reach the threshold must share one of the rarest tools of each, so they meet in that tool's
-bucket. All lists of a bucket are compared, which makes the result exact. That work is quadratic in
-a bucket's size, so a crowded one is cut into tiles that go to different tasks.
+Equal lists are searched once, in one of two ways that are both exact.
+
+Two short lists meet under the set of tools that they share. Each list is filed under all its
+subsets that are large enough for a match, and under a subset the shortest lists are everyone's best
+matches. No pairs are compared, so this work is linear in the number of lists.
+
+A long list has too many subsets, and is searched with a prefix filter (Chaudhuri, Ganti and
+Kaushik, 2006): two lists that reach the threshold must share one of the rarest tools of each, so
+they meet in that tool's bucket. There every long list is compared with all other lists. That work
+is quadratic, so a crowded bucket is cut into tiles that go to different tasks.
 
 To recommend k jobs, a *shortlist* twice that long with at most k from one company is enough:
 whatever a job's own company, that leaves k others at least as good as any job not on the list.
@@ -12,11 +18,14 @@ whatever a job's own company, that leaves k others at least as good as any job n
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillsift.functions.text import folded_set
@@ -26,9 +35,11 @@ from skillsift.workspace import materialise, spread
 # Task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_PAIR = "list BIGINT, other BIGINT, similarity DOUBLE"
+_PAIR = "list BIGINT, other BIGINT, company BIGINT, similarity DOUBLE"
 _TILE = ["bucket", "low", "high"]
 # These divide up the work, and have no bearing on the similarities found.
+_SUBSETS_PER_LIST = 1000
+_LONGEST_SHORT_LIST = 31
 _COMMON_SHARE = 1 / 32
 _LISTS_PER_BUCKET = 128
 _ROWS_PER_STEP = 128
@@ -52,26 +63,99 @@ def similar_jobs(
     # A list that several companies have offers a job to everyone, like a company of its own.
     owner = F.when(F.min("company") == F.max("company"), F.min("company")).otherwise(F.col("list"))
     lists = materialise(profiles.groupBy("list", "tools").agg(owner.alias("company")))
-    itself = lists.select("list", "list", F.lit(1.0))
-    others = _similar_lists(lists, k, threshold, block)
-    pairs = materialise(others.distinct().union(itself))
+    pairs = materialise(_similar_lists(lists, k, threshold, block))
 
     offers = _shortlist(profiles, ["id"], k).select("list", "company", "id")
     offered = pairs.join(materialise(offers.toDF("other", "company", "similar_id")), "other")
     best_first = [F.desc("similarity"), "similar_id"]
-    choices = materialise(_shortlist(offered, best_first, k).withColumnRenamed("company", "theirs"))
+    # A list has few offers by now, so one shuffle can serve both rankings.
+    shortlists = _shortlist(spread(offered, "list"), best_first, k)
+    choices = materialise(shortlists.withColumnRenamed("company", "theirs"))
     allowed = profiles.join(choices, "list").where(F.col("company") != F.col("theirs"))
     best = top_per_group(allowed, ["id"], best_first, k, "match_rank")
     return best.select("id", "similar_id", "match_rank", "similarity")
 
 
-def _shortlist(jobs: DataFrame, order: list[Column | str], k: int) -> DataFrame:
-    per_company = top_per_group(jobs, ["list", "company"], order, k, "_rank")
+def _shortlist(rows: DataFrame, order: list[Column | str], k: int) -> DataFrame:
+    per_company = top_per_group(rows, ["list", "company"], order, k, "_rank")
     return top_per_group(per_company, ["list"], order, 2 * k, "_rank").drop("_rank")
 
 
 def _similar_lists(lists: DataFrame, k: int, threshold: float, block: int) -> DataFrame:
-    """For each ``list`` and tile, a shortlist of ``other`` lists with their ``similarity``."""
+    """Each ``list`` with itself and a shortlist of ``other`` lists, and their ``similarity``."""
+    omissions = _omissions(threshold)
+    is_long = F.size("tools") > len(omissions)
+    found = _match_by_subsets(lists.where(~is_long), omissions, k, threshold)
+    shortest_long = lists.where(is_long).agg(F.min(F.size("tools"))).first()[0]
+    if shortest_long is not None:
+        in_reach = lists.where(F.size("tools") / shortest_long >= threshold)
+        found = found.union(_match_in_tiles(in_reach, is_long, k, threshold, block))
+    pairs = spread(found, "list").groupBy("list", "other", "company")
+    scored = pairs.agg(F.max("similarity").alias("similarity"))
+    best = _shortlist(scored, [F.desc("similarity"), "other"], k).drop("company")
+    return best.union(lists.select("list", "list", F.lit(1.0)))
+
+
+def _omissions(threshold: float) -> list[list[int]]:
+    """For short lists of 1, 2, ... tools: each choice of tools that a match may lack, as bits."""
+    by_size = []
+    for size in range(1, _LONGEST_SHORT_LIST + 1):
+        may_lack = [n for n in range(size + 1) if n == 0 or (size - n) / size >= threshold]
+        if sum(comb(size, n) for n in may_lack) > _SUBSETS_PER_LIST:
+            break
+        bits = [1 << place for place in range(size)]
+        by_size.append([sum(choice) for n in may_lack for choice in combinations(bits, n)])
+    return by_size
+
+
+def _match_by_subsets(
+    lists: DataFrame, omissions: list[list[int]], k: int, threshold: float
+) -> DataFrame:
+    """Each ``list`` with the shortlist of each of its subsets, scored as if they shared no more.
+
+    A list that is shortlisted under a subset is so under its larger subsets too, where it has fewer
+    rivals. The highest ``similarity`` that a pair gets here is therefore its true one.
+    """
+    table = ", ".join(f"array({', '.join(map(str, choices))})" for choices in omissions)
+    omitted = F.explode(F.get(F.expr(f"array({table})"), F.size("tools") - 1)).alias("omitted")
+    tools_left = (
+        F.when(F.getbit("omitted", F.lit(place)) == 0, F.get("tools", place))
+        for place in range(len(omissions))
+    )
+    digest = reduce(lambda a, b: a.bitwiseXOR(b), map(F.zeroifnull, tools_left))
+    members = spread(lists, "list").select("*", omitted).select(
+        "list",
+        "company",
+        F.size("tools").alias("size"),
+        (F.size("tools") - F.bit_count("omitted")).alias("n_shared"),
+        digest.alias("subset"),
+    )
+    in_company = Window.partitionBy("subset", "company").orderBy("size", "list")
+    in_subset = Window.partitionBy("subset").orderBy(F.desc("is_offered"), "size", "list")
+    whole_subset = in_subset.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_best = F.col("is_offered") & (F.col("place") <= 2 * k)
+    shortlist = F.collect_list(F.when(is_best, F.struct("list", "company", "size")))
+    offered = (
+        spread(members, "subset")
+        .withColumn("is_offered", F.row_number().over(in_company) <= k)
+        .withColumn("place", F.row_number().over(in_subset))
+        .withColumn("shortlist", shortlist.over(whole_subset))
+        .withColumn("offer", F.explode("shortlist"))
+    )
+    similarity = F.col("n_shared") / (F.col("size") + F.col("offer.size") - F.col("n_shared"))
+    pairs = offered.select(
+        "list", F.col("offer.list").alias("other"), "offer.company", similarity.alias("similarity")
+    )
+    return pairs.where((F.col("list") != F.col("other")) & (F.col("similarity") >= threshold))
+
+
+def _match_in_tiles(
+    lists: DataFrame, is_long: Column, k: int, threshold: float, block: int
+) -> DataFrame:
+    """For each ``list`` and tile, a shortlist of ``other`` lists with their ``similarity``.
+
+    A bucket's long lists fill its first blocks, and the blocks of short ones face only those.
+    """
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         by_size = tile.assign(size=tile["tools"].map(len)).sort_values(["size", "list"])
@@ -82,14 +166,20 @@ def _similar_lists(lists: DataFrame, k: int, threshold: float, block: int) -> Da
         if left is not right:
             found += _best_matches(right, left, shared.T, k, threshold)
         columns = map(np.concatenate, zip(*found))
-        return pd.DataFrame(dict(zip(("list", "other", "similarity"), columns)))
+        return pd.DataFrame(dict(zip(("list", "other", "company", "similarity"), columns)))
 
     members = materialise(spread(lists, "list").join(_buckets(lists, threshold), "list"))
-    counts = members.groupBy("bucket").agg(F.ceil(F.count("*") / block).alias("n_blocks"))
+    counts = members.groupBy("bucket").agg(
+        F.ceil(F.count_if(is_long) / block).alias("n_long"),
+        F.ceil(F.count_if(~is_long) / block).alias("n_short"),
+    )
+    n_long, n_short = F.col("n_long"), F.col("n_short")
+    own_block = F.when(is_long, F.pmod("list", n_long)).otherwise(n_long + F.pmod("list", n_short))
+    n_facing = F.when(is_long, n_long + n_short).otherwise(n_long)
     tiles = (
-        members.join(materialise(counts), "bucket")
-        .withColumn("block", F.pmod("list", "n_blocks"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        members.join(materialise(counts.where(n_long > 0)), "bucket")
+        .withColumn("block", own_block)
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), n_facing - 1)))
         .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
         .select(*lists.columns, "block", *_TILE)
     )
@@ -133,7 +223,7 @@ def _count_shared(left: pd.Series, right: pd.Series) -> np.ndarray:
 
 def _best_matches(
     own: pd.DataFrame, others: pd.DataFrame, shared: np.ndarray, k: int, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+) -> Iterator[tuple[np.ndarray, ...]]:
     """The shortlist of each of the ``own`` lists among the ``others``; both are sorted by size."""
     names, their_names = own["list"].to_numpy(), others["list"].to_numpy()
     sizes, their_sizes = (side["size"].to_numpy(float) for side in (own, others))
@@ -150,7 +240,8 @@ def _best_matches(
         has_match = similarity.max(axis=1) >= threshold
         best, scores = _take_best(similarity[has_match], pd.factorize(companies[near])[0], k)
         kept = np.nonzero(scores >= threshold)
-        yield names[step][has_match][kept[0]], their_names[near][best[kept]], scores[kept]
+        matched, chosen = names[step][has_match][kept[0]], best[kept]
+        yield matched, their_names[near][chosen], companies[near][chosen], scores[kept]
 
 
 def _take_best(scores: np.ndarray, companies: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -15,6 +15,7 @@ from skillsift.models.topics import description_topics
 from tests.builders import jobs, posting, taxonomy
 from tests.compare import assert_same_rows, rows
 from tests.similarity import assert_good_recommendations
+from tests.work import stages_of
 
 CUTOFF = date(2026, 2, 1)
 
@@ -73,6 +74,35 @@ def test_similar_lists_meet_across_buckets_and_tiles(spark):
     check_similar_jobs(spark, rare + common, min_recall=1, block=100)
 
 
+def test_short_lists_of_common_tools_cost_work_in_proportion_to_their_number(spark):
+    def rows_shuffled(n_jobs):
+        rng, names = random.Random(4), [f"t{n}" for n in range(40)]
+        listed = [
+            posting(str(n), company_name=str(n), tools=rng.sample(names, 6)) for n in range(n_jobs)
+        ]
+        stages = stages_of(spark, lambda: similar_jobs(jobs(spark, listed), block=50).collect())
+        return sum(stage.shuffleWriteRecords() for stage in stages)
+
+    assert rows_shuffled(2000) < 5 * rows_shuffled(500)
+
+
+@pytest.mark.parametrize("threshold", [0, 0.6, 0.9])
+def test_short_and_long_lists_find_each_other(spark, threshold):
+    rng, names = random.Random(11), [f"t{n}" for n in range(30)]
+    lists = [set(rng.sample(names[: size + 3], size)) for size in list(range(1, 27)) * 4]
+    listed = [posting(str(n), company_name=str(n % 3), tools=list(t)) for n, t in enumerate(lists)]
+    found = similar_jobs(jobs(spark, listed), threshold=threshold, block=30).collect()
+
+    def similarity(a, b):
+        return len(lists[a] & lists[b]) / len(lists[a] | lists[b])
+
+    assert all(row.similarity == similarity(int(row.id), int(row.similar_id)) for row in found)
+    for a in range(len(lists)):
+        scores = sorted(similarity(a, b) for b in range(len(lists)) if a % 3 != b % 3)
+        best = [score for score in scores[-5:] if score >= threshold]
+        assert sorted(row.similarity for row in found if row.id == str(a)) == best
+
+
 def test_a_rare_trait_earns_its_premium(spark):
     def paid(name, n, salary, *more):
         tools = [*(f"t{(n + 60 * k) % 600}" for k in range(10)), *more]
