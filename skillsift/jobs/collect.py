@@ -158,24 +158,22 @@ def describe_batches(files: DataFrame, target: int = RUN_TARGET) -> DataFrame:
 
 def list_saved_hits(files: DataFrame, piece_size: int | None = None) -> DataFrame:
     """The ids in exported batches with their ``pos``; an empty batch gives one row of nulls."""
-    pieces = materialise(
-        files.select(*BATCH_KEY, piece_number().alias("piece_no"), F.col("jobs.id").alias("ids"))
-    )
+    pieces = materialise(_listed_ids(files).withColumn("piece_no", piece_number()))
     sizes = materialise(pieces.groupBy(*BATCH_KEY).agg(F.sum(F.size("ids")).alias("total_results")))
-    sized = pieces.join(sizes, list(BATCH_KEY))
+    sized = pieces.drop("total_results").join(sizes, list(BATCH_KEY))
     hits = sized.select("*", F.posexplode_outer("ids").alias("place", "id"))
-    pos = (F.col("piece_no") * (piece_size or 0) + F.col("place")).alias("pos")
+    pos = (F.col("piece_no") * (piece_size or 0) + F.col("first_pos") + F.col("place")).alias("pos")
     return hits.select("query", batch_label().alias("label"), "total_results", pos, "id")
 
 
 def describe_runs(files: DataFrame, target: int = RUN_TARGET) -> DataFrame:
     """Per saved file: its hits, those that no earlier run had, and whether its run fell short."""
-    saved = materialise(files.withColumn("ids", F.col("jobs.id")).drop("jobs"))
+    saved = materialise(_listed_ids(files))
     hits = saved.select("file_path", "fetched_at", F.explode("ids").alias("id"))
     debuts = hits.groupBy("id").agg(F.min("fetched_at").alias("fetched_at"))
     new = hits.join(debuts, ["id", "fetched_at"]).groupBy("file_path").count()
     run_total = F.sum("total_results").over(Window.partitionBy("fetched_at"))
-    return saved.join(new, "file_path", "left").select(
+    return saved.where(F.col("first_pos") == 0).join(new, "file_path", "left").select(
         F.col("fetched_at").alias("run_stamp"),
         F.col("query").alias("phrase"),
         F.col("file_path").alias("file_name"),
@@ -185,5 +183,11 @@ def describe_runs(files: DataFrame, target: int = RUN_TARGET) -> DataFrame:
     )
 
 
+def _listed_ids(files: DataFrame) -> DataFrame:
+    """The ``ids`` in each row of a whole file, or of its part from ``first_pos`` on."""
+    first_pos = F.col("first_pos") if "first_pos" in files.columns else F.lit(0)
+    return files.withColumns({"ids": F.col("jobs.id"), "first_pos": first_pos}).drop("jobs")
+
+
 def _piece_no(place: str, piece_size: int | None) -> Column:
     return (F.floor(F.col(place) / piece_size) if piece_size else F.lit(0)).alias("piece_no")

@@ -13,7 +13,7 @@ from skillsift.operators.search import default_searches
 from skillsift.plans import inputs
 from skillsift.schema import BATCH_KEY, FIELD_PATHS
 from skillsift.sources.dataset import read_table
-from skillsift.sources.raw_folder import read_batches
+from skillsift.sources.raw_folder import read_batches, read_saved_ids
 from skillsift.workspace import new_folder
 
 
@@ -47,7 +47,7 @@ def export_search_batches(
     raw_dir = new_folder(spark, "raw")
     searches = default_searches(read_table(spark, data_dir, "searches"))
     collect.export_searches(read_table(spark, data_dir, "raw_postings"), searches, raw_dir, started)
-    return collect.list_saved_hits(_saved_ids(spark, raw_dir))
+    return collect.list_saved_hits(read_saved_ids(spark, raw_dir))
 
 
 def run_default_search(
@@ -60,7 +60,7 @@ def run_default_search(
     raw_dir = raw_dir or new_folder(spark, "raw")
     for started in starts:
         collect.run_search(read_table(spark, data_dir, "raw_postings"), raw_dir, started)
-    return collect.describe_runs(_saved_ids(spark, raw_dir))
+    return collect.describe_runs(read_saved_ids(spark, raw_dir))
 
 
 def salvage_failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,28 @@
 """The raw folder: one JSON object per file, each a batch of postings.
 
-Only files that lie directly in the folder and end in ``.json`` count. All readers give a row per
-file with ``file_path``, ``readable`` and the batch fields, which are null for an unreadable file.
+Only files that lie directly in the folder and end in ``.json`` count. Batch readers give a row
+per file with ``file_path``, ``readable`` and the batch fields, all null for an unreadable file.
 """
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillsift.functions.stamps import batch_file_name
+from skillsift.operators.ordering import SlicedWindow
 from skillsift.schema import BATCH, BATCH_HEADER, BATCH_KEY, FIELD_PATHS, POSTING
 from skillsift.sources import named_files, storage
 from skillsift.sources.dataset import file_stream
+from skillsift.workspace import materialise
 
 SUFFIX = ".json"
+# The session setting for the size above which several tasks share the reading of a file's ids.
+WHOLE_FILE_BYTES = "spark.skillsift.wholeFileBytes"
 
+_DEFAULT_WHOLE_FILE_BYTES = 16 << 20
 _WHOLE_FILES = {
     "format": "binaryFile",
     "pathGlobFilter": f"*{SUFFIX}",
@@ -42,7 +47,9 @@ def is_batch_file(file_path: Column) -> Column:
     return file_path.endswith(SUFFIX) & ~file_path.contains("/")
 
 
-def parse_batches(files: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
+def parse_batches(
+    files: DataFrame, fields: Iterable[str] | None = None, keep: Sequence[str] = ("file_path",)
+) -> DataFrame:
     """Parse ``body`` with the batch schema. Salaries may be numbers; unknown fields are skipped.
 
     A file is readable if it is one whole JSON object and nothing else. Spark's parser salvages
@@ -74,7 +81,7 @@ def parse_batches(files: DataFrame, fields: Iterable[str] | None = None) -> Data
     # The generator keeps a later filter from parsing the file again.
     once = F.explode_outer(F.array(F.when(F.col("body").rlike(r"^\s*\{"), batch))).alias("batch")
     readable = F.col("batch").isNotNull().alias("readable")
-    return files.select("file_path", once).select("file_path", readable, "batch.*")
+    return files.select(*keep, once).select(*keep, readable, "batch.*")
 
 
 def list_batch_files(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -102,6 +109,27 @@ def read_batches(
     return parse_batches(read_bodies(spark, raw_dir, allow_empty), fields)
 
 
+def read_saved_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The header of each file that is not empty, and its ``jobs`` reduced to their ids.
+
+    A large file from :func:`write_batches` is divided among tasks, and may be of any size. It gives
+    a row per line of postings, with the place of the line's first posting in ``first_pos``. Any
+    other file is read whole and gives one row.
+    """
+    limit = int(spark.conf.get(WHOLE_FILE_BYTES, str(_DEFAULT_WHOLE_FILE_BYTES)))
+    files, is_large = spark.read.load(raw_dir, **_WHOLE_FILES), F.col("_metadata.file_size") > limit
+
+    def read_whole(some: DataFrame) -> DataFrame:
+        batches = parse_batches(_top_level(some, raw_dir), ["id"]).drop("readable")
+        return batches.withColumns({"jobs": _only_ids(), "first_pos": F.lit(0)})
+
+    if files.where(is_large).select("length").isEmpty():
+        return read_whole(files)
+    lines = spark.read.load(raw_dir, **{**_WHOLE_FILES, "format": "text", "lineSep": "\n"})
+    parts, names = _read_by_line(lines.where(is_large), raw_dir)
+    return read_whole(files.where(~F.col("_metadata.file_name").isin(names))).unionByName(parts)
+
+
 def read_every_file(spark: SparkSession, raw_dir: str, fields: Iterable[str]) -> DataFrame:
     """Like :func:`read_batches`, with the empty files too, which takes a second listing."""
     skipped = list_batch_files(spark, raw_dir).where("n_bytes = 0").select("file_path", F.lit(""))
@@ -167,17 +195,67 @@ def restore_folder(files: DataFrame, raw_dir: str) -> int:
     return named_files.write_files(files.withColumnRenamed("body", "text"), raw_dir)
 
 
+def _read_by_line(text: DataFrame, raw_dir: str) -> tuple[DataFrame, list[str]]:
+    """The lines of postings in the files laid out by :func:`write_batches`, and those files' names.
+
+    Such a file has a head, lines of whole postings with a comma after all but the last, and a foot.
+    """
+    line, kind, n_postings = F.col("content"), F.col("kind"), F.array_size("jobs")
+    origin = {
+        "file_name": F.col("_metadata.file_name"),
+        "file_size": F.col("_metadata.file_size"),
+        "split": F.col("_metadata.file_block_start"),
+        "line_no": F.monotonically_increasing_id(),
+        "n_bytes": F.octet_length(line) + 1,
+        "kind": F.when(line.endswith(',"jobs":['), "head")
+        .when(line == "]}", "foot")
+        .when(line.endswith(","), "more")
+        .otherwise("last"),
+    }
+    lines = _top_level(text.withColumn("content", F.col("value")), raw_dir, **origin)
+    postings = F.left("body", F.length("body") - (kind == "more").cast("int"))
+    opening = F.when(kind != "head", '{"jobs":[')
+    closed = lines.withColumn("body", F.concat_ws("", opening, postings, F.lit("]}")))
+    parsed = parse_batches(closed, ["id"], ["file_path", *origin]).withColumn("jobs", _only_ids())
+    in_file, place = SlicedWindow(["file_path"], ["split", "line_no"]), F.struct("split", "line_no")
+    stored = in_file.slice(parsed)
+
+    header = ["query", "fetched_at", "total_results"]
+    is_laid_out = (
+        (F.min_by(kind, place) == "head")
+        & (F.max_by(kind, place) == "foot")
+        & (F.max_by(kind, F.when(kind != "foot", place)) == "last")
+        & (F.count_if(kind != "more") == 3)
+        & (F.count_if((kind != "head") & (n_postings > 0)) == F.count("*") - 2)
+        # The text reader hides a byte order mark.
+        & (F.sum("n_bytes") == F.max("file_size"))
+    )
+    summaries = stored.groupBy("file_path", "file_name").agg(
+        *(F.min_by(name, place).alias(name) for name in header),
+        F.when(is_laid_out, F.sum(n_postings)).alias("n_postings"),
+    )
+    heads = materialise(summaries.where(F.col("n_postings") == F.col("total_results")))
+    numbered = in_file.total_before(stored.where(n_postings > 0), n_postings, "first_pos")
+    parts = numbered.select("file_path", "jobs", F.col("first_pos").cast("int"))
+    names = [name for (name,) in heads.select("file_name").collect()]
+    return parts.join(heads.select("file_path", *header), "file_path"), names
+
+
+def _only_ids() -> Column:
+    return F.transform("jobs.id", lambda id: F.struct(id.alias("id")))
+
+
 def _only_value(parsed: Column) -> Column:
     values = parsed["values"]
     is_whole = parsed["complaint"].isNull() & (F.size(values) == 2) & F.get(values, 1)[_END_MARK]
     return F.when(is_whole, values[0].dropFields(_END_MARK))
 
 
-def _top_level(files: DataFrame, raw_dir: str) -> DataFrame:
+def _top_level(files: DataFrame, raw_dir: str, **more: Column) -> DataFrame:
     """Name the files of a scan, and prune those in sub-folders before they are opened."""
     folder = F.lit(storage.qualify(files.sparkSession, raw_dir))
     step = F.lit("/+")
     is_top_level = F.regexp_count("_metadata.file_path", step) <= F.regexp_count(folder, step) + 1
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    body = F.col("content").cast("string")
-    return files.where(is_top_level).select(name.alias("file_path"), body.alias("body"))
+    columns = {"file_path": name, "body": F.col("content").cast("string"), **more}
+    return files.where(is_top_level).select([value.alias(key) for key, value in columns.items()])
