@@ -20,11 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillsift.sources import storage
+from skillsift.workspace import session_settings
 
 # Task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NAMES_PER_BATCH = 10_000
+# Rows of text are large, and by default each Python worker would be handed 64 MB of them at once.
+_SMALL_CHUNKS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20)}
 
 
 def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
@@ -86,7 +89,8 @@ def write_files(fragments: DataFrame, folder: str) -> int:
         yield pa.record_batch({"n_files": [n_files]})
 
     written = fragments.select("file_path", "text").mapInArrow(write, "n_files BIGINT")
-    return written.agg(F.sum("n_files")).first()[0] or 0
+    with session_settings(fragments.sparkSession, _SMALL_CHUNKS):
+        return written.agg(F.sum("n_files")).first()[0] or 0
 
 
 def _text_by_file(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
