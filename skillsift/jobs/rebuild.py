@@ -17,7 +17,7 @@ from skillsift.operators.taxonomy import Taxonomy, job_skills
 from skillsift.schema import FEED_ORDER, FILE_ORDER, JOB_HEADLINE
 from skillsift.sources import storage
 from skillsift.sources.raw_folder import read_batches
-from skillsift.workspace import materialise
+from skillsift.workspace import materialise, small_splits
 
 log = logging.getLogger(__name__)
 
@@ -169,7 +169,8 @@ def _publish(rows: DataFrame, path: str, build: str) -> None:
     spark, (folder, _, name) = rows.sparkSession, path.rpartition("/")
     edition = f"{name}-{time.strftime('%Y%m%d_%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
     draft = f"{folder}/_drafts/{edition}"
-    rows.write.parquet(draft)
+    with small_splits(spark):
+        rows.write.parquet(draft)
     storage.write_marker(spark, f"{draft}/{_BUILD_MARKER}", build)
     if storage.is_folder(spark, path):
         storage.rename(spark, path, f"{folder}/_replaced/{edition}")

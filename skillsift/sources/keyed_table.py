@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skillsift.operators.joins import join_on
 from skillsift.sources import storage
+from skillsift.workspace import small_splits
 
 COMMIT_NO = "commit_no"
 # The session setting for the size at which compaction divides its result into key buckets.
@@ -158,7 +159,8 @@ class KeyedTable:
         commits = self._commits()
         if not any(commit.label == label for commit in commits):
             number = commits[-1].number + 1 if commits else 1
-            self._write(number, kind, label or "rows", rows.withColumn(_DELETED, deleted))
+            with small_splits(rows.sparkSession):
+                self._write(number, kind, label or "rows", rows.withColumn(_DELETED, deleted))
 
     def _write(self, number: int, form: str, label: str, rows: DataFrame) -> None:
         folder = f"{self.path}/commit={number:010d}.{form}.{uuid.uuid4().hex[:8]}.{label}"

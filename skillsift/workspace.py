@@ -3,7 +3,7 @@
 import uuid
 import weakref
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -11,6 +11,7 @@ from skillsift.sources import storage
 
 _THIS_RUN = f"skillsift-{uuid.uuid4().hex}"
 _STORED: "weakref.WeakKeyDictionary[DataFrame, str]" = weakref.WeakKeyDictionary()
+_SMALL_SPLIT_BYTES = 16 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,6 +73,21 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a ``with`` block, divide files among tasks in splits of at most 16 MB.
+
+    To drop repeats before a shuffle a task sorts its whole split, and whole postings take over ten
+    times the room in memory that they take in Parquet. Tiny files share a task as they did before.
+    """
+    split_bytes = spark._jconf.filesMaxPartitionBytes()
+    open_cost = spark._jconf.filesOpenCostInBytes() * _SMALL_SPLIT_BYTES // split_bytes
+    smaller = {
+        "spark.sql.files.maxPartitionBytes": str(_SMALL_SPLIT_BYTES),
+        "spark.sql.files.openCostInBytes": str(open_cost),
+    }
+    return session_settings(spark, smaller if split_bytes > _SMALL_SPLIT_BYTES else {})
+
+
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a ``with`` block."""

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from skillsift.jobs import merge, retention
 from skillsift.jobs.ingest import FileLoader
+from skillsift.jobs.rebuild import JobTables
 from skillsift.operators.cleaning import clean_jobs
 from skillsift.operators.postings import lists_as_text
+from skillsift.plans import inputs
 from skillsift.plans.inputs import RUN_DATE
 from skillsift.sources.keyed_table import BUCKET_BYTES, KeyedTable
 from tests.awkward import awkward_tables
-from tests.builders import batch, feed, frame, posting, save, sighting, taxonomy
+from tests.builders import arrow_table, batch, feed, frame, posting, save, sighting, taxonomy
 from tests.compare import rows
+from tests.work import stages_of
 
 MONDAY, TUESDAY, WEDNESDAY = "20260302_080000", "20260303_080000", "20260304_080000"
 
@@ -56,6 +59,24 @@ def test_a_large_base_is_not_rewritten_for_small_changes(spark, table, n_stored,
     assert table.read().count() == n_stored
 
 
+@pytest.mark.parametrize("job", ["merge", "rebuild"])
+def test_no_task_sorts_a_large_file_of_postings_whole(spark, table, tmp_path, settings, job):
+    settings({"spark.sql.files.minPartitionNum": "1"})
+    delivery = [sighting(str(n), pos=n, description_html=f"{n:06}" * 4000) for n in range(1700)]
+    file, sightings = tmp_path / "raw_postings.parquet", arrow_table(delivery, "raw_postings")
+    pq.write_table(sightings, file, row_group_size=100, compression="none")
+    tables = JobTables(spark, str(tmp_path))
+    work = {
+        "merge": lambda: merge.merge_first_sightings(table, inputs.feed(spark, str(tmp_path))),
+        "rebuild": lambda: tables.write_jobs(inputs.jobs(spark, str(tmp_path))),
+    }
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    scans = [stage for stage in stages_of(spark, work[job]) if stage.inputRecords()]
+    assert [stage.numTasks() for stage in scans] == [3]
+    assert (table.read() if job == "merge" else tables.jobs()).count() == len(delivery)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_bytes
+
+
 def test_a_small_delivery_opens_a_small_part_of_a_large_table(spark, table, settings):
     settings({BUCKET_BYTES: "8000"})
     stored = [sighting(f"job {number}", TUESDAY, number) for number in range(5000)]
