@@ -11,6 +11,7 @@ from tests.builders import batch, page, posting, write_dataset
 PLANS = [
     "build_jobs_table",
     "archive_as_json_lines",
+    "collect_and_rebuild",
 ]
 
 
