@@ -10,6 +10,7 @@ from tests.builders import batch, page, posting, write_dataset
 
 PLANS = [
     "build_jobs_table",
+    "rebuild_from_archive",
     "archive_as_json_lines",
     "collect_and_rebuild",
 ]
