@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillsift.sources import storage
@@ -28,6 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _NAMES_PER_BATCH = 10_000
 # Rows of text are large, and by default each Python worker would be handed 64 MB of them at once.
 _SMALL_CHUNKS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20)}
+# A chunk ends only between rows, so longer texts are cut into rows of this size.
+_SLICE_BYTES = 256 << 10
 
 
 def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
@@ -68,6 +70,7 @@ def write_files(fragments: DataFrame, folder: str) -> int:
     A row with a ``file_path`` starts a file, and the rows without one that follow it in the same
     partition continue it. Text is streamed to a hidden file that gets its name once it is
     complete, so a reader never sees half a file, and a repeated task only writes the same again.
+    A Python worker is handed about a megabyte at a time, however long a text or a file is.
     """
     uri = storage.qualify(fragments.sparkSession, folder)
     target, target_root = _open(uri)
@@ -88,11 +91,25 @@ def write_files(fragments: DataFrame, folder: str) -> int:
             n_files += 1
         yield pa.record_batch({"n_files": [n_files]})
 
-    written = fragments.select("file_path", "text").mapInArrow(write, "n_files BIGINT")
+    written = _in_slices(fragments).mapInArrow(write, "n_files BIGINT")
     with session_settings(fragments.sparkSession, _SMALL_CHUNKS):
         return written.agg(F.sum("n_files")).first()[0] or 0
 
 
+def _in_slices(fragments: DataFrame) -> DataFrame:
+    """The same fragments as short rows of UTF-8 bytes, which may end within a character."""
+
+    def slices(text: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)), F.lit(_SLICE_BYTES))
+        return F.transform(starts, lambda start: F.substring(text, start, _SLICE_BYTES))
+
+    # As a function's argument the text is copied once, and not again for every slice.
+    sliced = F.transform(F.array(F.col("text").cast("binary")), slices)[0]
+    rows = fragments.select("file_path", F.posexplode(sliced).alias("slice_no", "text"))
+    name = F.when(F.col("slice_no") == 0, F.col("file_path"))
+    return rows.select(name.alias("file_path"), "text")
+
+
 def _text_by_file(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
     """For each chunk, the joined text of every file that it holds rows of."""
     name = None
@@ -100,7 +117,7 @@ def _text_by_file(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Bu
         names, texts = chunk.columns
         starts = sorted({0, *pc.indices_nonzero(names.is_valid()).to_pylist()})
         runs = pa.ListArray.from_arrays([*starts, len(texts)], texts)
-        for start, text in zip(starts, pc.binary_join(runs, pa.scalar("", texts.type))):
+        for start, text in zip(starts, pc.binary_join(runs, pa.scalar(b"", texts.type))):
             name = names[start].as_py() or name
             yield name, text.as_buffer()
 

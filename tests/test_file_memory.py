@@ -4,9 +4,11 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark import AccumulatorParam
 
 from skillsift.plans import all_plans
-from tests.builders import batch, page, posting, write_dataset
+from skillsift.sources.raw_folder import restore_folder
+from tests.builders import batch, frame, page, posting, write_dataset
 
 PLANS = [
     "build_jobs_table",
@@ -54,3 +56,61 @@ def test_a_worker_holds_little_of_its_text_at_a_time(spark, wordy_dir, settings,
     assert all_plans()[name](spark, wordy_dir).collect()
     assert n_bytes.value > 8_000_000
     assert n_large.value == 0
+
+
+@pytest.fixture(scope="module")
+def one_batch_dir(spark, tmp_path_factory):
+    """A single batch of 6 MB, as a raw file and as a result page."""
+    jobs = [posting(str(n), tools=["SQL"], description_html="10 € " * 30_000) for n in range(30)]
+    body = json.dumps(batch("analyst", jobs), ensure_ascii=False)
+    return write_dataset(
+        tmp_path_factory.mktemp("one_batch"),
+        raw_files=[{"file_path": "a.json", "modified_at": datetime(2026, 3, 1), "body": body}],
+        result_pages=[{**page("analyst", 0, 0), "results": jobs}],
+        skill_terms=[{"skill": "sql", "skill_category": "languages", "term_no": 0}],
+    )
+
+
+@pytest.fixture
+def largest_chunk(spark, monkeypatch):
+    """An accumulator of the most bytes that a Python worker was handed at once."""
+
+    class Largest(AccumulatorParam):
+        def zero(self, value):
+            return 0
+
+        addInPlace = staticmethod(max)
+
+    largest = spark.sparkContext.accumulator(0, Largest())
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def measure(chunk):
+        largest.add(chunk.nbytes)
+        return chunk
+
+    def measured(rows, function, schema):
+        return map_in_arrow(rows, lambda chunks: function(map(measure, chunks)), schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", measured)
+    return largest
+
+
+def test_large_files_are_restored_byte_for_byte(spark, tmp_path, largest_chunk):
+    bodies = {
+        "empty.json": "",
+        "wide.json": "".join(f"{n}é€😀" for n in range(400_000)),
+        "old/small.json": "{}",
+        **{f"{n}.json": "x" * n for n in ((1 << 20) - 1, 1 << 20, (1 << 20) + 1)},
+    }
+    files = frame(spark, "file_path STRING, body STRING", list(bodies.items())).coalesce(1)
+    assert restore_folder(files, str(tmp_path)) == len(bodies)
+    for name, body in bodies.items():
+        assert (tmp_path / name).read_bytes() == body.encode()
+    assert 0 < largest_chunk.value < 2_000_000
+
+
+def test_no_worker_holds_a_whole_file_to_rebuild_from_it(spark, one_batch_dir, largest_chunk):
+    skills = all_plans()["rebuild_from_archive"](spark, one_batch_dir)
+    assert skills.select("skill", "n_jobs", "total_jobs").collect() == [("sql", 30, 30)]
+    assert 0 < largest_chunk.value < 2_000_000
