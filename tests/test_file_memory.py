@@ -114,3 +114,9 @@ def test_no_worker_holds_a_whole_file_to_rebuild_from_it(spark, one_batch_dir, l
     skills = all_plans()["rebuild_from_archive"](spark, one_batch_dir)
     assert skills.select("skill", "n_jobs", "total_jobs").collect() == [("sql", 30, 30)]
     assert 0 < largest_chunk.value < 2_000_000
+
+
+def test_no_worker_holds_a_whole_file_to_archive_it(spark, one_batch_dir, largest_chunk):
+    totals = all_plans()["archive_as_json_lines"](spark, one_batch_dir)
+    assert totals.collect() == [("20260301", 1, 30, 30, 30 * 150_000)]
+    assert 0 < largest_chunk.value < 2_000_000
