@@ -120,3 +120,9 @@ def test_no_worker_holds_a_whole_file_to_archive_it(spark, one_batch_dir, larges
     totals = all_plans()["archive_as_json_lines"](spark, one_batch_dir)
     assert totals.collect() == [("20260301", 1, 30, 30, 30 * 150_000)]
     assert 0 < largest_chunk.value < 2_000_000
+
+
+def test_no_worker_holds_a_whole_page_of_long_postings(spark, one_batch_dir, largest_chunk):
+    counts = all_plans()["collect_and_rebuild"](spark, one_batch_dir)
+    assert counts.collect() == [("sql", "languages", 30)]
+    assert 0 < largest_chunk.value < 2_000_000
