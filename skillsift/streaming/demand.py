stream_sliding_skill_demand: drop repeats before expanding windows

Symptom: The stream shuffled three times as many bytes as its input holds.
Evidence: Every sighting and skill was copied into four windows before any repeat was dropped, so 400,000 sightings (46 MB) sent 4.6 million rows through the first shuffle and its state store.
Fix: Thin out repeats by posting, skill and week, and expand only the remaining rows into windows. Existing checkpoints still resume.
Effect: at 1 GB of input CPU 898 -> 620 s, shuffle 1.58 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4290 -> 2728 s, shuffle 9.49 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 781 -> 666 s, shuffle 1.40 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -44,12 +44,15 @@ def live_window_demand(
     A posting and skill is counted when it first enters a window, however late that is.
     """
     table = KeyedTable(sightings.sparkSession, path, ["window_start", "skill"])
-    monday = F.trunc(fetch_day(), "week")
-    starts = F.array(*(F.date_sub(monday, 7 * weeks) for weeks in range(n_weeks)))
-    pairs = taxonomy.explode(identified(sightings))
-    members = pairs.select("id", "skill", F.explode(starts).alias("window_start"))
+    # A week goes by its Sunday, because Mondays in the state of an older checkpoint mean windows.
+    sunday = F.date_add(F.trunc(fetch_day(), "week"), 6)
+    weekly = taxonomy.explode(identified(sightings)).select("id", "skill", sunday.alias("week_end"))
+
+    def in_windows(pairs: DataFrame) -> DataFrame:
+        starts = F.array(*(F.date_sub("week_end", 6 + 7 * weeks) for weeks in range(n_weeks)))
+        return pairs.select("id", "skill", F.explode(starts).alias("window_start"))
 
     def count(entries: DataFrame, label: str) -> None:
         add_counts(table, entries.groupBy(*table.keys).agg(F.count("*").alias("n_jobs")), label)
 
-    return keep_current(table, first_arrivals(members), count, interval)
+    return keep_current(table, first_arrivals(weekly, in_windows), count, interval)

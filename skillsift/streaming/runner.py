@@ -76,15 +76,21 @@ def keep_current(
     return LiveTable(table, query, create_empty)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
+def first_arrivals(
+    stream: DataFrame, expand: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Each distinct row of a stream, once, in the micro-batch in which it first arrives.
 
     Keyed state decides what is new, so no clock has a say. The copies of a row are first thinned
     out in separate lanes, or all of them would go to one task.
+
+    ``expand`` may turn each row into several, and the result then has each of those once. It is
+    applied after the thinning, so the rows that it makes pass through one shuffle instead of two.
     """
-    keys = stream.columns
     in_lanes = stream.withColumn("_lane", F.spark_partition_id() % _LANES)
-    return in_lanes.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(keys)
+    thinned = in_lanes.dropDuplicates(in_lanes.columns).drop("_lane")
+    rows = expand(thinned) if expand else thinned
+    return rows.dropDuplicates(rows.columns)
 
 
 def add_counts(table: KeyedTable, increments: DataFrame, label: str) -> None:

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,9 +16,11 @@ from skillsift.sources.dataset import TABLES, read_table, stream_table
 from skillsift.sources.keyed_table import KeyedTable
 from skillsift.sources.raw_folder import stream_batches
 from skillsift.streaming import demand, listings, monitoring, tables
+from skillsift.streaming.runner import first_arrivals
 from tests.awkward import awkward_tables
 from tests.builders import deliver, save, sighting, taxonomy
 from tests.compare import assert_same_rows, connect, rows
+from tests.work import stages_of
 
 
 @pytest.fixture
@@ -132,6 +135,39 @@ def test_a_late_sighting_joins_two_spells_while_the_stream_runs(spark, tmp_path)
         query.stop()
 
 
+def window_demand(spark, folder, **options):
+    feed, terms = inputs.feed_stream(spark, str(folder)), taxonomy(spark, "sql")
+    return demand.live_window_demand(feed, terms, f"{folder}/table", **options).result()
+
+
+def test_repeats_within_a_week_are_not_shuffled_once_per_window(spark, tmp_path):
+    week = [sighting("a", f"2026030{2 + n % 7}_080000", n, tools=["SQL"]) for n in range(100)]
+    deliver(tmp_path, "raw_postings", week)
+    stages = stages_of(spark, lambda: window_demand(spark, tmp_path))
+    assert len(week) <= sum(stage.shuffleWriteRecords() for stage in stages) < 2 * len(week)
+
+
+def test_windows_of_odd_sightings_and_of_the_ends_of_a_week(spark, tmp_path):
+    sunday = sighting("a", "20260301_235959", tools=["SQL", None, "T-SQL"])
+    monday = sighting("b", "20260302_000000", tools=["SQL"])
+    undated = {**sunday, "fetched_at": None}
+    uncounted = [sighting(None, tools=["SQL"]), sighting("c", tools=[]), sighting("d")]
+    deliver(tmp_path, "raw_postings", [sunday, monday, undated, *uncounted] * 2)
+    counts = window_demand(spark, tmp_path, n_weeks=2).select("window_start", "n_jobs").collect()
+    expected = {None: 1, date(2026, 2, 16): 1, date(2026, 2, 23): 2, date(2026, 3, 2): 1}
+    assert dict(counts) == expected
+
+
+def test_a_checkpoint_with_windows_in_its_lanes_takes_late_sightings(spark, tmp_path, monkeypatch):
+    deliver(tmp_path, "raw_postings", [sighting("a", "20260309_080000", tools=["SQL"])])
+    with monkeypatch.context() as patch:
+        patch.setattr(demand, "first_arrivals", lambda weeks, expand: first_arrivals(expand(weeks)))
+        window_demand(spark, tmp_path)
+    deliver(tmp_path, "raw_postings", [sighting("a", "20260302_080000", tools=["SQL"])])
+    expected = [(date(2026, 2, 9) + timedelta(weeks=n), "sql", 1) for n in range(5)]
+    assert sorted(window_demand(spark, tmp_path).collect()) == expected
+
+
 def test_a_stream_compacts_its_table_and_keeps_counting(spark, tmp_path):
     for number in range(19):
         deliver(tmp_path, "raw_postings", [sighting("a", pos=number), sighting("a", pos=0)])
