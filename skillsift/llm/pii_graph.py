personal_data (op9): build the token graph with less Python work

Symptom: Finding personal data took 297 CPU seconds a GB, 272 of them in Python.
Evidence: Over 90% of the profile was graph building, not inference: patterns were tried at every character, and each token had its context parsed and its edges added one at a time.
Fix: Let the searches skip characters that cannot start a match, work out cues only where a sign, salutation or address gives one, and derive a block's edges with NumPy. The graph, the model and the spans stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 269 -> 239 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1990 -> 1217 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 46 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 175 -> 180 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 0 -> 34 MB.

@@ -8,7 +8,6 @@ import functools
 import itertools
 import re
 import unicodedata
-from array import array
 from collections import Counter
 from collections.abc import Iterator, Sequence, Set
 
@@ -35,13 +34,21 @@ _SALUTATIONS = dict.fromkeys(TITLES, _TITLE) | dict.fromkeys(GREETINGS, _GREETIN
 _FIELDS = dict.fromkeys(NAME_FIELDS, _NAME_FIELD) | dict.fromkeys(CREDENTIAL_FIELDS, _CREDENTIAL)
 _FIRST_NAME_CUES = (_TITLE, _GREETING, _NAME_FIELD)
 _CAPITALS = "".join(filter(str.isupper, map(chr, range(0x2000))))
-# The value of a field, a word with a capital first, or a word with a digit.
+# A word with a capital or a digit first, the value of a field, or a word's tail from its first
+# digit. As the pattern opens with one set of characters, the search skips all others untried.
 _CANDIDATE = re.compile(
-    rf"""[=:] ?["']?([^\s"',;/]{{5,}}[^\s"',;/.])|\b([{_CAPITALS}]\w*|[^\W\d]*+\d\w*)"""
+    rf"[=:{_CAPITALS}\d]"
+    r"(?:(?<=\b\w)\w*+"
+    r"""|(?<=[=:]) ?["']?(?P<value>[^\s"',;/]{5,}[^\s"',;/.])"""
+    r"|(?<=\d)(?P<tail>\w*))"
 )
-_FIELD_BEFORE = re.compile(r"""([^\W_]+)(?:["']? ?[=:] ?| is | ist | est )["']?$""")
+_FIELD_BEFORE = re.compile(r"""([^\W_]++)(?:["']? ?[=:] ?| is | ist | est )["']?$""")
 _FIELD_ENDINGS = ("=", ":", "= ", ": ", '"', "'", " is ", " ist ", " est ")
-_ASSIGNMENT = re.compile(r"""(?:[=:] ?| is | ist | est )["']?""")
+# What can stand before a token that has a cue. One search for each is faster than one for all.
+_LEAD_INS = (
+    *(re.compile(f"""{sign}["']?""") for sign in ("= ?", ": ?", " ist? ", " est ")),
+    re.compile(rf"(?:{'|'.join(sorted(_SALUTATIONS, key=len, reverse=True))})[.,]*\s*"),
+)
 # A credential runs to its closing quote, or else to white space without the punctuation before it.
 _QUOTED = {quote: re.compile(rf"(?:\\.|[^\\\n{quote}])*+(?={quote})") for quote in "\"'"}
 _UNQUOTED = re.compile(r"""\S*[^\s"',;.]""")
@@ -50,12 +57,15 @@ _ARTICLES = "the|an?|der|die|das|eine?|les?|las?|el|los|un[ae]?"
 _AFTER_ARTICLE = re.compile(rf"\b(?:{_ARTICLES}) (?=([^\W\d_]+))", re.IGNORECASE)
 _LETTERS = re.compile(r"[^\W\d_]+")
 _ACCENTS = re.compile(r"[\u0300-\u036f]")
+_JOINERS = " -'"
+_SENTENCE_BREAKS = (". ", "\n", "! ", "? ")
 _CONTEXT_CHARS = 24
 _CACHED_CHARS = 32
 _ORDINARY_TEXTS = 3
 
 # The start, end, shape, folded spelling and cue of a token.
 _Token = tuple[int, int, int, str, int]
+_NO_NODES = np.empty((7, 0), np.int64)
 
 
 class Candidates:
@@ -65,45 +75,22 @@ class Candidates:
     """
 
     def __init__(self, texts: Sequence[str], known_spans: Sequence[list[Span]], ordinary: Set[str]):
-        self._ordinary = ordinary
-        self._nodes, self._adjacent, self._repeated, self._anchored = (array("q") for _ in range(4))
-        self.first_node = [0]
+        self.first_node, by_text = [0], [_NO_NODES]
         for text, spans in zip(texts, known_spans):
-            self.first_node.append(self._add_text(text, spans, self.first_node[-1]))
-        nodes = np.array(self._nodes, np.int64).reshape(-1, 5)
-        self.starts, self.ends, shape, cue, opens_sentence = nodes.T
-        edges = (self._adjacent, self._repeated, self._anchored)
-        ends = [np.array(pairs, np.int64).reshape(-1, 2).T.copy() for pairs in edges]
+            by_text.append(_nodes(text, spans, ordinary, self.first_node[-1]))
+            self.first_node.append(self.first_node[-1] + by_text[-1].shape[1])
+        nodes = np.hstack(by_text)
+        self.starts, self.ends, shape, cue, opens_sentence, is_adjacent, first_mention = nodes
+        followers = np.flatnonzero(is_adjacent)
+        adjacent = np.stack([followers - 1, followers])
+        repeated, anchored = _repeat_edges(first_mention), _anchor_edges(first_mention, cue)
         # Shouting or opening a sentence says little about a word that repeats one with evidence.
-        echoes = ends[-1][1]
+        echoes = anchored[1]
         shape[echoes[shape[echoes] == _UPPER]] = _CAPITALISED
         opens_sentence[echoes] = False
         slots = (shape, cue, shape * len(_CUES) + cue, opens_sentence)
         bases = np.cumsum([0, len(_SHAPES), len(_CUES), len(_SHAPES) * len(_CUES)])
-        self.graph = Graph(np.column_stack(slots) + bases, *ends)
-
-    def _add_text(self, text: str, spans: list[Span], node: int) -> int:
-        addresses = (text[a:b].partition("@")[0] for kind, a, b in spans if kind == "email")
-        mailboxes = {w for box in addresses for w in _LETTERS.findall(box.lower()) if len(w) > 2}
-        text = _blank_out(text, spans)
-        tokens = list(_tokens(text, mailboxes, self._ordinary))
-        latest, anchors, unsupported, previous_end = {}, {}, [], -2
-        for start, end, shape, key, cue in _with_repeats(text, tokens):
-            if start == previous_end + 1 and text[previous_end] in " -'":
-                self._adjacent.extend((node - 1, node))
-            if key in latest:
-                self._repeated.extend((latest[key], node))
-            if cue in (_NO_CUE, _COMMON):
-                unsupported.append((key, node))
-            else:
-                anchors.setdefault(key, node)
-            opens_sentence = not start or text.endswith((". ", "\n", "! ", "? "), 0, start)
-            self._nodes.extend((start, end, shape, cue, opens_sentence))
-            latest[key], previous_end, node = node, end, node + 1
-        for key, mention in unsupported if anchors else ():
-            if key in anchors:
-                self._anchored.extend((anchors[key], mention))
-        return node
+        self.graph = Graph(np.column_stack(slots) + bases, adjacent, repeated, anchored)
 
 
 def ordinary_words(texts: Sequence[str], spans: Sequence[list[Span]]) -> frozenset[str]:
@@ -113,8 +100,62 @@ def ordinary_words(texts: Sequence[str], spans: Sequence[list[Span]]) -> frozens
     return frozenset(word for word, n in uses.items() if n >= _ORDINARY_TEXTS and word.islower())
 
 
-def _tokens(text: str, mailboxes: Set[str], ordinary: Set[str]) -> Iterator[_Token]:
-    """The tokens that are open by their own form or place.
+def _nodes(text: str, spans: list[Span], ordinary: Set[str], first_node: int) -> np.ndarray:
+    """A column for each open token of a text, whose nodes are numbered from ``first_node``.
+
+    The rows are its start, end, shape and cue, whether it opens a sentence, whether it directly
+    follows the token before, and the first node of the text that has its spelling.
+    """
+    addresses = (text[a:b].partition("@")[0] for kind, a, b in spans if kind == "email")
+    mailboxes = {w for box in addresses for w in _LETTERS.findall(box.lower()) if len(w) > 2}
+    text = _blank_out(text, spans)
+    tokens = _with_repeats(text, list(_tokens(text, mailboxes, ordinary)))
+    if not tokens:
+        return _NO_NODES
+    starts, ends, shapes, keys, cues = zip(*tokens)
+    opens_sentence = [not start or text.endswith(_SENTENCE_BREAKS, 0, start) for start in starts]
+    neighbours = zip((-2, *ends), starts)
+    is_adjacent = [start == end + 1 and text[end] in _JOINERS for end, start in neighbours]
+    firsts = {}
+    first_mentions = [firsts.setdefault(key, node) for node, key in enumerate(keys, first_node)]
+    rows = [starts, ends, shapes, cues, opens_sentence, is_adjacent, first_mentions]
+    return np.array(rows, np.int64)
+
+
+def _repeat_edges(first_mention: np.ndarray) -> np.ndarray:
+    """From each mention of a word to its next one, in order of the latter."""
+    by_word = np.argsort(first_mention, kind="stable")
+    pairs = np.stack([by_word[:-1], by_word[1:]])
+    pairs = pairs[:, first_mention[pairs[0]] == first_mention[pairs[1]]]
+    return pairs.take(np.argsort(pairs[1]), axis=1)
+
+
+def _anchor_edges(first_mention: np.ndarray, cue: np.ndarray) -> np.ndarray:
+    """From a word's earliest mention with a cue to each of its mentions without one."""
+    has_cue, n_nodes = (cue != _NO_CUE) & (cue != _COMMON), len(cue)
+    earliest = np.full(n_nodes, n_nodes)
+    np.minimum.at(earliest, first_mention[has_cue], np.flatnonzero(has_cue))
+    anchors = earliest[first_mention]
+    echoes = np.flatnonzero(~has_cue & (anchors < n_nodes))
+    return np.stack([anchors[echoes], echoes])
+
+
+def _tokens(text: str, mailboxes: Set[str], ordinary: Set[str]) -> list[_Token]:
+    """The tokens that are open by their own form or place."""
+    cues, signs = _cues(text)
+    tokens = []
+    for start, end in _open_spans(text, signs, ordinary):
+        describe = _describe_word if end - start <= _CACHED_CHARS else _describe
+        shape, key = describe(text[start:end])
+        cue = cues.get(start) or (_MAILBOX if key in mailboxes else _NO_CUE)
+        tokens.append((start, end, shape, key, cue))
+    if cues or mailboxes:
+        _revise_cues(text, tokens, ordinary)
+    return tokens
+
+
+def _revise_cues(text: str, tokens: list[_Token], ordinary: Set[str]) -> None:
+    """Mark the surnames and the common words among the tokens, in place.
 
     Greetings and mailboxes also go with plain words, as in "Hello World". They are no cue for a
     word that the text has in lower case too, provided that an article or the corpus shows it plain.
@@ -122,28 +163,37 @@ def _tokens(text: str, mailboxes: Set[str], ordinary: Set[str]) -> Iterator[_Tok
     vocabulary = functools.cache(lambda: set(_LETTERS.findall(text)))
     nouns = functools.cache(lambda: set(_AFTER_ARTICLE.findall(text)))
     previous_end, previous_cue = -2, _NO_CUE
-    for start, end in _open_spans(text, ordinary):
-        describe = _describe_word if end - start <= _CACHED_CHARS else _describe
-        shape, key = describe(text[start:end])
-        before = text[max(0, start - _CONTEXT_CHARS) : start]
-        cue = _cue_in(before) or (_MAILBOX if key in mailboxes else _NO_CUE)
-        is_adjacent = start == previous_end + 1 and before[-1] in " -'"
+    for place, (start, end, shape, key, cue) in enumerate(tokens):
+        is_adjacent = start == previous_end + 1 and text[previous_end] in _JOINERS
         if is_adjacent and previous_cue in _FIRST_NAME_CUES:
             cue = cue or _SURNAME
         elif cue in (_GREETING, _MAILBOX) and shape <= _UPPER:
             word = text[start:end].lower()
             if word in vocabulary() and (word in ordinary or word in nouns()):
                 cue = _COMMON
-        yield start, end, shape, key, cue
+        tokens[place] = start, end, shape, key, cue
         previous_end, previous_cue = end, cue
 
 
-def _open_spans(text: str, ordinary: Set[str]) -> Iterator[tuple[int, int]]:
+def _cues(text: str) -> tuple[dict[int, int], list[re.Match]]:
+    """The cue of each place that has one, and in order the signs that lead to a credential."""
+    cues, signs = {}, []
+    for pattern in _LEAD_INS:
+        for lead_in in pattern.finditer(text):
+            place = lead_in.end()
+            if cue := _cue_in(text[max(0, place - _CONTEXT_CHARS) : place]):
+                cues[place] = cue
+            if cue == _CREDENTIAL:
+                signs.append(lead_in)
+    return cues, sorted(signs, key=re.Match.end)
+
+
+def _open_spans(text: str, signs: list[re.Match], ordinary: Set[str]) -> Iterator[tuple[int, int]]:
     """In order, the whole values of credential fields and the candidates between them."""
     done = 0
-    for sign in _ASSIGNMENT.finditer(text):
+    for sign in signs:
         start = sign.end()
-        if start <= done or _cue_in(text[max(0, start - _CONTEXT_CHARS) : start]) != _CREDENTIAL:
+        if start <= done:
             continue
         quoted = sign[0][-1] in _QUOTED and _QUOTED[sign[0][-1]].match(text, start)
         value = quoted or _UNQUOTED.match(text, start)
@@ -164,7 +214,19 @@ def _is_prose(sign: str, value: str, ordinary: Set[str]) -> bool:
 
 
 def _candidates(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
-    return (found.span(found.lastindex) for found in _CANDIDATE.finditer(text, start, end))
+    for found in _CANDIDATE.finditer(text, start, end):
+        if not found.lastindex:
+            yield found.span()
+        elif found.lastgroup == "value":
+            yield found.span("value")
+        else:
+            yield _word_start(text, found.start()), found.end()
+
+
+def _word_start(text: str, place: int) -> int:
+    while place and (text[place - 1].isalnum() or text[place - 1] == "_"):
+        place -= 1
+    return place
 
 
 def _with_repeats(text: str, tokens: list[_Token]) -> list[_Token]:

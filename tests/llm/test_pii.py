@@ -4,11 +4,12 @@ import hashlib
 import itertools
 import random
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from skillsift.llm import pii, plans
+from skillsift.llm import pii, pii_graph, plans
 from skillsift.llm.pii_patterns import pattern_spans
 from skillsift.llm.skip_chain import Graph, SkipChainCrf
 from tests.llm import corpus
@@ -49,6 +50,45 @@ def test_patterns_equal_plain_regular_expressions():
         assert pattern_spans(text) == plain_spans(text)
 
 
+def jumbled_texts(n_texts: int) -> list[str]:
+    """Scraps of names, fields and credentials in random order, made up for the test."""
+    rng = random.Random(0)
+    words = ["Mr", "Mrs", "Dear", "name", "Key", " is ", " ist ", " est ", "Émile", "swordfish"]
+    pieces = [*"   ==::\"'.,;/-_\n xé中7٣²🙂", " " * 21, *words]
+    return ["".join(rng.choices(pieces, k=14)) for _ in range(n_texts)]
+
+
+def test_candidates_equal_a_plain_regular_expression():
+    plain = re.compile(r"""[=:] ?["']?([^\s"',;/]{5,}[^\s"',;/.])|\b([A-ZÉ]\w*|\w*\d\w*)""")
+    for text in jumbled_texts(20_000):
+        expected = [found.span(found.lastindex) for found in plain.finditer(text)]
+        assert list(pii_graph._candidates(text, 0, len(text))) == expected
+
+
+def test_every_token_has_the_cue_that_its_context_gives():
+    for text in jumbled_texts(20_000):
+        for start, *_, cue in pii_graph._tokens(text, set(), set()):
+            expected = pii_graph._cue_in(text[:start][-pii_graph._CONTEXT_CHARS :])
+            assert cue == expected or (cue == pii_graph._SURNAME and not expected)
+
+
+def test_context_is_read_only_after_a_sign_or_a_salutation(monkeypatch):
+    monkeypatch.setattr(pii_graph, "_cue_in", reader := Mock(wraps=pii_graph._cue_in))
+    text = "Dr. Okafor is here. " + "Then Okafor left. " * 100
+    assert pii_graph.Candidates([text], [[]], set()).graph.anchored.shape == (2, 100)
+    assert reader.call_count == 2
+
+
+def test_edges_stay_within_repeated_texts_and_pass_over_empty_ones():
+    text = "Varga met Dr Varga, then Mr Varga and VARGA"
+    candidates = pii_graph.Candidates(["", text, " ", text], [[]] * 4, set())
+    assert candidates.first_node == [0, 0, 6, 6, 12]
+    in_one_text = ([[1, 2], [3, 4]], [[0, 2], [2, 4], [4, 5]], [[2, 0], [2, 5]])
+    for edges, pairs in zip(candidates.graph.edges, in_one_text):
+        assert edges.T.tolist() == pairs + [[a + 6, b + 6] for a, b in pairs]
+    assert {edges.shape for edges in pii_graph.Candidates([], [], set()).graph.edges} == {(2, 0)}
+
+
 def test_long_runs_take_linear_time(model):
     texts = ["a" * 10**6, "7" * 10**6 + ".1.1.1", " @a.b" * 10**5, "Dear Sam " * 10**4]
     assert pii.find_spans(texts, model)[:3] == [[], [], []]
